@@ -1,0 +1,110 @@
+"""Folders on the cluster's shared file system, and scratch space inside them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach: ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder. A cluster has to name one,
+    because a machine's own disk is lost with the machine.
+    """
+    context = spark.sparkContext
+    checkpoints = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or checkpoints
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="starloom-")
+    if not checkpoints:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def unique_name() -> str:
+    """A folder name that no other run uses, sorting by time of creation."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def new_shared_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/starloom-{purpose}-{unique_name()}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Fix the rows, their partitions and their order in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class FileSystem:
+    """The few calls the library makes to the Hadoop file system that holds ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def subfolders(self, folder: str) -> list[str]:
+        statuses = self._fs.globStatus(self._path(f"{folder}/*")) or []
+        return sorted(status.getPath().getName() for status in statuses if status.isDirectory())
+
+    def last_file(self, pattern: str) -> str | None:
+        """The name that sorts last among the files matching a glob pattern."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        return statuses[len(statuses) - 1].getPath().getName() if statuses else None
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a file appear complete or not at all. Raises ``FileExistsError`` if the name is taken."""
+        draft, final = self._path(f"{path}.{unique_name()}.tmp"), self._path(path)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            self._fs.delete(draft, False)
+            raise FileExistsError(path)
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that this run created under a ``unique_name``."""
+        self._fs.delete(self._path(folder), True)
+
+
+class Scratch:
+    """Intermediate tables in a new folder under the shared one.
+
+    Keeping a result cuts its lineage, so a lost executor costs a re-read and not a recomputation,
+    and it gives Spark the result's true size, from which it decides whether a join may broadcast it.
+    Used in a ``with`` block, the folder is removed at the end; otherwise it stays for the lazy
+    results that still read from it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_shared_folder(spark, "scratch")
+        self._used = False
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        self._used = True
+        path = f"{self._folder}/{unique_name()}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        if self._used:
+            FileSystem(self._spark, self._folder).remove_own(self._folder)
