@@ -1 +1,5 @@
-"""Column expressions: bands, region codes, CSV fields, exact arithmetic and name folding."""
+"""Column expressions: bands, region codes, CSV fields, exact arithmetic and name folding.
+
+Most are Spark SQL text, for use in ``selectExpr``, ``where`` and ``expr``. A 25-column projection
+then reaches the JVM in one call, where ``Column`` operators would take thousands.
+"""

@@ -41,6 +41,10 @@ def source_column(name: str) -> str:
     return BANDS[name].source if name in BANDS else name
 
 
+def label(name: str) -> str:
+    """SQL for the value of a grouping column, computing it if it is a band."""
+    return BANDS[name].sql if name in BANDS else name
+
+
 def labelled(name: str) -> str:
-    """SQL that selects a grouping column, computing it if it is a band."""
-    return f"{BANDS[name].sql} AS {name}" if name in BANDS else name
+    return f"{label(name)} AS {name}"

@@ -1,4 +1,4 @@
-"""SQL expressions that split a line of CSV text and type its fields.
+"""SQL expressions that split a line of CSV text and judge its fields.
 
 Spark's CSV reader repairs stray quotes, reads ``""`` and an empty field alike and cannot tell which
 field of a record is at fault, so the strict loads apply the rules themselves:
@@ -14,17 +14,18 @@ The patterns are possessive, so matching takes linear time and no stack on a tex
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from starloom.schemas import Field
 
 BARE_FIELD = r'[^",\r\n]*+'
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-FIELD = f"(?:{QUOTED_FIELD}|{BARE_FIELD})"
-WHOLE_NUMBER = r" *+[+-]?[0-9]++ *+"
-NUMBER = r" *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
+FIELD = f"(?>{QUOTED_FIELD}|{BARE_FIELD})"
+WHOLE_NUMBER = r" *+[+-]?\d++ *+"
+NUMBER = r" *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
 
-# Digits that always fit each integer type.
-SAFE_DIGITS = {"int": 9, "bigint": 18}
+# The integer types, with the number of digits that always fit each.
+INTEGER_DIGITS = {"int": 9, "bigint": 18}
 
 
 def matches(text: str, pattern: str) -> str:
@@ -36,14 +37,14 @@ def is_well_formed(line: str) -> str:
     return matches(line, f"{FIELD}(?:,{FIELD})*+")
 
 
-def split_well_formed(line: str) -> str:
-    """The fields of a line that is known to be well formed, still in their quotes."""
-    return f"""IF(contains({line}, '"'), regexp_extract_all({line} || ',', r'({FIELD}),', 1), split({line}, ','))"""
+def has_fields(line: str, count: int) -> str:
+    """True if the line is well formed and has exactly ``count`` fields."""
+    return matches(line, f"{FIELD}(?:,{FIELD}){{{count - 1}}}+")
 
 
-def split_fields(line: str) -> str:
-    """The fields of a line, still in their quotes; null if the line is malformed."""
-    return f"IF({is_well_formed(line)}, {split_well_formed(line)}, NULL)"
+def raw_fields(line: str) -> str:
+    """The fields of a well-formed line, still in their quotes."""
+    return f"""IF(contains({line}, '"'), regexp_extract_all({line} || ',', r'({FIELD}),', 1), split({line}, ','))"""
 
 
 def unquoted(raw: str) -> str:
@@ -51,49 +52,64 @@ def unquoted(raw: str) -> str:
     return f"""IF(startswith({raw}, '"'), replace(substring({raw}, 2, length({raw}) - 2), '""', '"'), {raw})"""
 
 
+def header_names(line: str) -> str:
+    """The unquoted fields of a line; none if it is malformed."""
+    return f"IF({is_well_formed(line)}, transform({raw_fields(line)}, raw -> {unquoted('raw')}), array())"
+
+
+def field_texts(line: str) -> str:
+    """The unquoted fields of a well-formed line, with null for each one that is empty and has no quotes."""
+    return f"transform({raw_fields(line)}, raw -> IF(raw = '', NULL, {unquoted('raw')}))"
+
+
 def as_double(text: str) -> str:
     """The number in a text, or null if it holds none."""
     return f"IF({matches(text, NUMBER)}, CAST({text} AS DOUBLE), NULL)"
 
 
-def _as_number(text: str, sql_type: str) -> str:
-    """A text that is known to be a number in the given type, or null if it is out of range."""
-    cast = f"try_cast({text} AS {sql_type})"
-    if sql_type in SAFE_DIGITS:
-        return cast
-    # The decimal cast expands an exponent digit by digit, so extreme ones are settled as doubles.
-    size = f"abs(CAST({text} AS DOUBLE))"
-    return (
-        f"CASE WHEN NOT (contains({text}, 'e') OR contains({text}, 'E')) THEN {cast} "
-        f"WHEN {size} < 1e-3 THEN CAST(0 AS {sql_type}) WHEN {size} < 1e38 THEN {cast} END"
-    )
+def has_long_exponent(text: str) -> str:
+    return rf"({text} RLIKE r'[eE][+-]?\d\d')"
+
 
+def castable_to_decimal(number: str) -> str:
+    """A number's text, made safe for the decimal cast, which would expand ``1e-999999999`` digit by digit.
 
-def typed_value(raw: str, field: Field) -> str:
-    """The value of a field that is known to fit its column. Only an unquoted empty field is null."""
-    value = unquoted(raw) if field.max_length else _as_number(f"""btrim({raw}, '"')""", field.type)
-    return f"IF({raw} = '', NULL, {value})"
+    A number that rounds to zero becomes ``0``, and one beyond every decimal type becomes null.
+    """
+    size = f"abs(CAST({number} AS DOUBLE))"
+    return f"CASE WHEN {size} < 1e-3 THEN '0' WHEN {size} < 1e38 THEN {number} END"
 
 
 def fault(text: str, field: Field) -> str:
     """Why a field's unquoted text does not fit its column, or null if it does."""
     if field.max_length:
         return f"IF(length({text}) > {field.max_length}, 'too_long', NULL)"
-    pattern = WHOLE_NUMBER if field.type in SAFE_DIGITS else NUMBER
-    return (
-        f"CASE WHEN NOT {matches(text, pattern)} THEN 'not_a_number' "
-        f"WHEN {_as_number(text, field.type)} IS NULL THEN 'out_of_range' END"
-    )
+    pattern, number = (WHOLE_NUMBER, text) if field.type in INTEGER_DIGITS else (NUMBER, castable_to_decimal(text))
+    return f"""
+        CASE WHEN {text} IS NULL THEN NULL
+             WHEN NOT {matches(text, pattern)} THEN 'not_a_number'
+             WHEN try_cast({number} AS {field.type}) IS NULL THEN 'out_of_range'
+        END"""
+
+
+def surely_fits(line: str, fields: Sequence[Field]) -> str:
+    """True if the line writes each of the fields in one of the usual ways, all of which fit.
+
+    A line that fails this test may still be valid, for instance with an exponent or leading zeros.
+    """
+    return matches(f"{line} || ','", "".join(f"(?>(?:{_usual_forms(field)}),)" for field in fields))
 
 
-def surely_fits(field: Field) -> str:
-    """A pattern for the usual ways to write a field, all of which fit its column."""
+def _usual_forms(field: Field) -> str:
+    """Alternative patterns for a field, commonest first."""
     if field.max_length:
-        return rf'(?:"(?:[^"]|""){{0,{field.max_length}}}+"|[^",\r\n]{{0,{field.max_length}}}+)'
-    if field.type in SAFE_DIGITS:
-        number = rf" *+[+-]?[0-9]{{1,{SAFE_DIGITS[field.type]}}}+ *+"
+        up_to_limit = f"{{0,{field.max_length}}}+"
+        return rf'[^",\r\n]{up_to_limit}|"[^"]{up_to_limit}"|"(?:[^"]|""){up_to_limit}"'
+    if field.type in INTEGER_DIGITS:
+        digits = rf"\d{{1,{INTEGER_DIGITS[field.type]}}}+"
     else:
         precision, scale = map(int, re.findall(r"\d+", field.type))
         # A fraction that rounds up to a whole number could carry past the precision.
-        number = rf" *+[+-]?[0-9]{{1,{precision - scale}}}+(?:\.(?!9{{{scale}}}[5-9])[0-9]*+)?+ *+"
-    return f'(?:{number}|"{number}")?+'
+        digits = rf"\d{{1,{precision - scale}}}+(?:\.(?!{'9' * scale}[5-9])\d*+)?+"
+    padded = f" *+[+-]?{digits} *+"
+    return f'{digits}||{padded}|"{padded}"'

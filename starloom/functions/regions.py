@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 # The code of each region, spelt exactly so.
 REGION_CODES = {"NORTH AMERICA": 1, "EUROPE": 2, "ASIA": 3, "SOUTH AMERICA": 4, "AFRICA": 5, "OCEANIA": 6}
 UNKNOWN_REGION = 0
@@ -11,10 +9,5 @@ UNKNOWN_REGION = 0
 
 def region_code(region: str) -> str:
     """SQL for the region's code. Another spelling, case or surrounding blank, or a null, is unknown."""
-    codes = ", ".join(f"'{name}', {code}" for name, code in REGION_CODES.items())
-    return f"coalesce(try_element_at(map({codes}), {region}), {UNKNOWN_REGION})"
-
-
-def tidied(text: str) -> str:
-    """SQL for the text without surrounding spaces and with its ASCII letters in upper case."""
-    return f"translate(trim({text}), '{ascii_lowercase}', '{ascii_uppercase}')"
+    branches = " ".join(f"WHEN '{name}' THEN {code}" for name, code in REGION_CODES.items())
+    return f"CASE {region} {branches} ELSE {UNKNOWN_REGION} END"

@@ -1,8 +1,11 @@
-"""Not-null, length, primary-key and foreign-key rules, which Parquet itself does not enforce."""
+"""Not-null, length, primary-key and foreign-key rules, which Parquet itself does not enforce.
+
+The ``verify_*`` functions guard a load and raise on a breach. The others report on stored data.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +27,10 @@ def is_missing(field: Field) -> str:
     return f"({field.name} IS NULL OR isnan({field.name}))" if field.type == "double" else f"{field.name} IS NULL"
 
 
-def column_rules(table: Table) -> dict[str, str]:
-    """Each not-null and length rule of a table: its description, and SQL that is true where it is broken."""
+def column_rules(fields: Iterable[Field]) -> dict[str, str]:
+    """Each not-null and length rule of the fields: its description, and SQL that is true where it is broken."""
     rules = {}
-    for field in table.fields:
+    for field in fields:
         if field.required:
             rules[f"{field.name} is null"] = is_missing(field)
         if field.max_length:
@@ -35,31 +38,31 @@ def column_rules(table: Table) -> dict[str, str]:
     return rules
 
 
-def broken_rules(*tables: Table) -> str:
-    """SQL for the array of the rules that a row breaks among the tables' value columns."""
-    rules = {
-        rule: broken
-        for table in tables
-        for rule, broken in column_rules(Table(table.name, table.fields[1:] if table.key else table.fields)).items()
-    }
-    return "array_compact(array({}))".format(", ".join(f"IF({broken}, '{rule}', NULL)" for rule, broken in rules.items()))
+def verify_columns(rows: DataFrame, table: Table) -> None:
+    """Raise ``ConstraintViolation`` if a value column of the table breaks a not-null or length rule."""
+    rules = column_rules(table.value_fields)
+    if not rules:
+        return
+    counts = rows.selectExpr(*(f"count_if({broken})" for broken in rules.values())).first()
+    breaches = [f"{table.name}: {rule} in {count} rows" for rule, count in zip(rules, counts) if count]
+    if breaches:
+        raise ConstraintViolation(breaches)
 
 
-def verify_keys(star: StarFrames, *, fact_key: str = "fact_id") -> None:
+def verify_keys(star: StarFrames) -> None:
     """Raise ``ConstraintViolation`` unless all keys are unique and non-null and all foreign keys have members.
 
-    The check is exact and takes one shuffle and no join: ids are packed 64 to a word, as one bit set
-    for those that exist and one for those that facts use, so serial ids shrink 64-fold before the
-    shuffle and a hot id is a single bit.
+    The check is exact and needs no join: ids are packed 64 to a word, as one bit set for those that
+    exist and one for those that facts use, so serial ids shrink 64-fold before the shuffle and a hot
+    id is a single bit.
     """
-    in_facts = [f"named_struct('key', '{key}', 'id', {key}, 'declared', false)" for key in star.members]
-    in_facts.append(f"named_struct('key', '{fact_key}', 'id', {fact_key}, 'declared', true)")
-    ids = union_all(
-        [
-            star.facts.selectExpr(f"inline(array({', '.join(in_facts)}))"),
-            *(rows.selectExpr(f"'{key}' AS key", f"{key} AS id", "true AS declared") for key, rows in star.members.items()),
-        ]
-    )
+    keys = ("fact_id", *star.members)
+    in_facts = star.facts.selectExpr(f"posexplode(array({', '.join(keys)})) AS (key, id)")
+    in_dimensions = [
+        members.selectExpr(f"{keys.index(key)} AS key", f"{key} AS id", "true AS declared")
+        for key, members in star.members.items()
+    ]
+    ids = union_all([in_facts.selectExpr("*", "key = 0 AS declared"), *in_dimensions])
     bit = "shiftleft(1L, CAST(id & 63 AS INT))"
     words = ids.groupBy("key", F.expr("shiftright(id, 6) AS word")).agg(
         F.expr("count_if(declared) AS declared_rows"),
@@ -72,7 +75,7 @@ def verify_keys(star: StarFrames, *, fact_key: str = "fact_id") -> None:
         F.expr("sum(bit_count(used & ~existing)) AS `ids without a member`"),
     )
     breaches = [
-        f"{row.key}: {row[finding]} {finding}"
+        f"{keys[row.key]}: {row[finding]} {finding}"
         for row in findings.collect()
         for finding in findings.columns[1:]
         if row[finding]
@@ -81,62 +84,59 @@ def verify_keys(star: StarFrames, *, fact_key: str = "fact_id") -> None:
         raise ConstraintViolation(sorted(breaches))
 
 
-def key_usage(star: StarFrames) -> DataFrame:
-    """One row per non-null id that a dimension or a fact holds.
+def dangling_ids(star: StarFrames, key: str) -> DataFrame:
+    """The values of a foreign key that match no member: ``missing_id``, ``facts`` and ``first_fact_id``.
 
-    Columns: ``key_column``, ``id``, ``is_member``, ``facts`` (the rows that use the id) and
-    ``first_fact_id``. Members and uses meet in one aggregation, so a hot id is reduced to a count
-    before it is shuffled.
+    Uses are counted before the join, so a hot id is one row by the time it is shuffled.
     """
-    pairs = ", ".join(f"'{key}', {key}" for key in star.members)
-    uses = star.facts.selectExpr("fact_id", f"stack({len(star.members)}, {pairs}) AS (key_column, id)", "false AS is_member")
-    members = [
-        rows.selectExpr(f"'{key}' AS key_column", f"{key} AS id", "true AS is_member") for key, rows in star.members.items()
-    ]
-    return (
-        union_all([uses, *members])
-        .where("id IS NOT NULL")
-        .groupBy("key_column", "id")
-        .agg(
-            F.expr("bool_or(is_member) AS is_member"),
-            F.expr("count_if(NOT is_member) AS facts"),
-            F.expr("min(fact_id) AS first_fact_id"),
-        )
-    )
+    uses = star.facts.where(f"{key} IS NOT NULL").groupBy(key)
+    counted = uses.agg(F.expr("count(1) AS facts"), F.expr("min(fact_id) AS first_fact_id"))
+    return counted.join(star.members[key], key, "left_anti").withColumnRenamed(key, "missing_id")
+
 
+def unused_ids(star: StarFrames, key: str) -> DataFrame:
+    """The ``member_id`` of each member of a dimension that no fact refers to."""
+    used = star.facts.select(key).distinct()
+    return star.members[key].join(used, key, "left_anti").selectExpr(f"{key} AS member_id")
 
-def offending_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The null and repeated values of each table's first column: ``table_name``, ``key_value``, ``row_count``."""
-    keys = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"{rows.columns[0]} AS key_value") for name, rows in tables.items()
+
+def offending_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """The null and repeated keys of each table: ``table_name``, ``key_value`` and ``row_count``."""
+    counts = union_all(
+        rows.groupBy(table.key)
+        .count()
+        .selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS key_value", "count AS row_count")
+        for table, rows in tables.items()
     )
-    counts = keys.groupBy("table_name", "key_value").agg(F.expr("count(1) AS row_count"))
     return counts.where("key_value IS NULL OR row_count > 1")
 
 
-def primary_key_report(tables: Mapping[str, DataFrame], offenders: DataFrame) -> DataFrame:
+def primary_key_report(tables: Mapping[Table, DataFrame], offenders: DataFrame) -> DataFrame:
     """Count each table's rows and key faults, given its stored ``offending_keys``.
 
     Whole rows are compared only for repeated keys, and only after their copies have been merged.
     """
-    repeated = offenders.where("key_value IS NOT NULL")
-    parts = [
-        offenders.selectExpr(
-            "table_name",
-            "IF(key_value IS NULL, row_count, 0) AS null_keys",
-            "IF(key_value IS NULL, 0, 1) AS repeated_keys",
-            "IF(key_value IS NULL, 0, row_count - 1) AS surplus_rows",
-        )
-    ]
-    for name, rows in tables.items():
-        key = rows.columns[0]
-        suspects = repeated.where(f"table_name = '{name}'").selectExpr(f"key_value AS {key}")
-        versions = rows.join(suspects, key, "left_semi").distinct().groupBy(key).count()
-        parts.append(versions.where("count > 1").selectExpr(f"'{name}' AS table_name", "1 AS conflicting_keys"))
-        parts.append(rows.selectExpr(f"'{name}' AS table_name", "count(1) AS row_count"))
+    faults = offenders.selectExpr(
+        "table_name",
+        "IF(key_value IS NULL, row_count, 0) AS null_keys",
+        "IF(key_value IS NULL, 0, 1) AS repeated_keys",
+        "IF(key_value IS NULL, 0, row_count - 1) AS surplus_rows",
+    )
+    sizes = [rows.selectExpr(f"'{table.name}' AS table_name", "count(1) AS row_count") for table, rows in tables.items()]
+    versions = union_all(_rows_with_repeated_keys(table, rows, offenders) for table, rows in tables.items()).distinct()
+    conflicts = versions.groupBy("table_name", "key_value").agg(F.expr("int(count(1) > 1) AS conflicting_keys"))
     counts = ("row_count", "null_keys", "repeated_keys", "conflicting_keys", "surplus_rows")
-    report = union_all(parts).groupBy("table_name").agg(*(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in counts))
-    return report.selectExpr("*", "null_keys = 0 AND repeated_keys = 0 AS passed")
+    report = union_all([faults, conflicts, *sizes]).groupBy("table_name")
+    return report.agg(*(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts)).selectExpr(
+        "*", "null_keys = 0 AND repeated_keys = 0 AS passed"
+    )
+
+
+def _rows_with_repeated_keys(table: Table, rows: DataFrame, offenders: DataFrame) -> DataFrame:
+    repeated = offenders.where(f"table_name = '{table.name}'").selectExpr(f"key_value AS {table.key}")
+    return rows.join(repeated, table.key, "left_semi").selectExpr(
+        f"'{table.name}' AS table_name", f"{table.key} AS key_value", "to_json(struct(*)) AS content"
+    )
 
 
 def not_null_report(table_name: str, rows: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
-def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The rows in which none of ``columns`` is null, as a filter that reaches the Parquet scan."""
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+def literal_rows(spark: SparkSession, *expressions: str) -> DataFrame:
+    """Constant rows, such as the placeholders that make a group appear when it has no data."""
+    return spark.range(1, numPartitions=1).selectExpr(*expressions)
+
+
+def all_present(columns: Iterable[str]) -> str:
+    """SQL that is true where none of ``columns`` is null, in a form that reaches the Parquet scan."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)

@@ -7,18 +7,23 @@ each task's ids by the rows of the tasks before it. The rows themselves are neve
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.files import checkpoint
+from starloom.operators.joins import union_all
+from starloom.sources.files import Scratch
 
 # monotonically_increasing_id keeps the row's place in these low bits and the task above them.
 ROW_BITS = 33
 
 
+def number_rows(rows: DataFrame, name: str, scratch: Scratch, first_id: int = 1) -> DataFrame:
+    """Number rows without gaps in their present order; sort them first to choose that order."""
+    return close_gaps(scratch.keep(with_provisional_ids(rows, name, first_id)), name, first_id)
+
+
 def with_provisional_ids(rows: DataFrame, name: str, first_id: int = 1) -> DataFrame:
     """Add unique ids that rise with the row order, but jump between tasks."""
     return rows.selectExpr(f"monotonically_increasing_id() + {first_id}L AS {name}", "*")
@@ -27,29 +32,21 @@ def with_provisional_ids(rows: DataFrame, name: str, first_id: int = 1) -> DataF
 def close_gaps(stored: DataFrame, name: str, first_id: int = 1) -> DataFrame:
     """Turn stored provisional ids into ``first_id, first_id + 1, ...`` in the same order.
 
-    Only one count per task is collected, however many rows there are.
+    Returns ``stored`` itself if its ids have no gaps. Only one count per task is collected, however
+    many rows there are.
     """
     task = f"CAST(shiftright({name} - {first_id}L, {ROW_BITS}) AS INT)"
     counts = dict(stored.groupBy(F.expr(task)).count().collect())
-    rows_before = accumulate((counts.get(index, 0) for index in range(max(counts, default=0))), initial=0)
+    last_task = max(counts, default=0)
+    if last_task == 0:
+        return stored
+    rows_before = accumulate((counts.get(index, 0) for index in range(last_task)), initial=0)
     shifts = ",".join(str((index << ROW_BITS) - before) for index, before in enumerate(rows_before))
     # One text literal folds to one array constant, where a literal per task would bloat the plan.
     return stored.withColumn(name, F.expr(f"{name} - CAST(split('{shifts}', ',') AS ARRAY<BIGINT>)[{task}]"))
 
 
-def number_rows(
-    rows: DataFrame, name: str, first_id: int = 1, keep: Callable[[DataFrame], DataFrame] = checkpoint
-) -> DataFrame:
-    """Number rows without gaps in their present order; sort them first to choose that order.
-
-    ``keep`` stores the rows between the two passes.
-    """
-    return close_gaps(keep(with_provisional_ids(rows, name, first_id)), name, first_id)
-
-
-def next_id(*id_columns: DataFrame) -> int:
-    """The id after the largest one in the given single-column frames, or 1 if they hold none."""
-    ids = id_columns[0].toDF("id")
-    for more in id_columns[1:]:
-        ids = ids.union(more)
-    return ids.selectExpr("coalesce(max(id), 0) + 1").first()[0]
+def next_id(column: str, *tables: DataFrame) -> int:
+    """The id after the largest one that any of the tables holds in ``column``, or 1 if they hold none."""
+    ids = union_all(rows.select(column) for rows in tables)
+    return ids.selectExpr(f"coalesce(max({column}), 0) + 1").first()[0]

@@ -53,9 +53,17 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.storage_type}" for field in self.fields)
 
-    def requiring(self, *columns: str) -> Table:
-        """The same table with NOT NULL on ``columns``."""
-        fields = tuple(replace(field, required=True) if field.name in columns else field for field in self.fields)
+    @property
+    def value_fields(self) -> tuple[Field, ...]:
+        return tuple(field for field in self.fields if field.name != self.key)
+
+    @property
+    def value_columns(self) -> tuple[str, ...]:
+        return tuple(field.name for field in self.value_fields)
+
+    def altering(self, column: str, **changes: object) -> Table:
+        """The same table with one column's ``required`` or ``default`` changed."""
+        fields = tuple(replace(field, **changes) if field.name == column else field for field in self.fields)
         return replace(self, fields=fields)
 
 
@@ -77,7 +85,7 @@ class Dimension:
 
     @property
     def attributes(self) -> tuple[str, ...]:
-        return self.table.columns[1:]
+        return self.table.value_columns
 
     @property
     def fans_out(self) -> bool:
@@ -96,13 +104,17 @@ class Star:
     def tables(self) -> tuple[Table, ...]:
         return (*(dimension.table for dimension in self.dimensions), self.fact)
 
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return tuple(dimension.key for dimension in self.dimensions)
+
     @property
     def match_columns(self) -> tuple[str, ...]:
         """The staged columns in which a null means that the row yields no fact."""
         return tuple(column for dimension in self.dimensions for column in dimension.match_on)
 
     def dimension(self, key: str) -> Dimension:
-        return {dimension.key: dimension for dimension in self.dimensions}[key]
+        return self.dimensions[self.keys.index(key)]
 
 
 class StarFrames(NamedTuple):
@@ -141,7 +153,6 @@ FLAT_FIELDS = (
     Field("mortality_rate", "decimal(5,2)"),
 )
 FLAT_COLUMNS = tuple(field.name for field in FLAT_FIELDS)
-COLUMN_TYPES = {field.name: field.type for field in FLAT_FIELDS} | {"country_name": FLAT_FIELDS[0].type}
 
 COUNTRY_DESCRIPTION = ("region", "hdi_category", "urbanization_rate", "gdp_per_capita")
 DEMOGRAPHIC_COLUMNS = ("median_age", "education_level")
@@ -167,30 +178,37 @@ MEASURE_COLUMNS = (
 )
 DIMENSION_KEYS = ("country_id", "demo_id", "factor_id", "healthcare_id")
 
-
-def _typed(*columns: str) -> tuple[Field, ...]:
-    return tuple(Field(column, COLUMN_TYPES[column]) for column in columns)
+COLUMN_TYPES = {
+    **{field.name: field.type for field in FLAT_FIELDS},
+    **dict.fromkeys(("file_id", "line_no", "revision_id", "fact_id", *DIMENSION_KEYS), "bigint"),
+    "country_name": "varchar(100)",
+    "year": "int",
+    "issued_at": "timestamp_ntz",
+    "received_at": "timestamp_ntz",
+    "withdrawn": "boolean",
+}
 
 
-def _ids(*columns: str) -> tuple[Field, ...]:
-    return tuple(Field(column, "bigint") for column in columns)
+def fields_of(*columns: str) -> tuple[Field, ...]:
+    """Declare columns with the types that they have throughout the warehouse."""
+    return tuple(Field(column, COLUMN_TYPES[column]) for column in columns)
 
 
 def _keyed(name: str, key: str, *fields: Field) -> Table:
     return Table(name, (Field(key, "bigint", required=True), *fields), key=key)
 
 
-DIM_COUNTRY = _keyed("dim_country", "country_id", *_typed("country_name", *COUNTRY_DESCRIPTION))
-DIM_DEMOGRAPHICS = _keyed("dim_demographics", "demo_id", *_typed(*DEMOGRAPHIC_COLUMNS))
-DIM_HEALTH_FACTORS = _keyed("dim_health_factors", "factor_id", *_typed(*FACTOR_COLUMNS))
-DIM_HEALTHCARE = _keyed("dim_healthcare", "healthcare_id", *_typed(*HEALTHCARE_COLUMNS))
+DIM_COUNTRY = _keyed("dim_country", "country_id", *fields_of("country_name", *COUNTRY_DESCRIPTION))
+DIM_DEMOGRAPHICS = _keyed("dim_demographics", "demo_id", *fields_of(*DEMOGRAPHIC_COLUMNS))
+DIM_HEALTH_FACTORS = _keyed("dim_health_factors", "factor_id", *fields_of(*FACTOR_COLUMNS))
+DIM_HEALTHCARE = _keyed("dim_healthcare", "healthcare_id", *fields_of(*HEALTHCARE_COLUMNS))
 FACT = replace(
     _keyed(
         "fact_breast_cancer",
         "fact_id",
-        *_ids(*DIMENSION_KEYS),
+        *fields_of(*DIMENSION_KEYS),
         Field("year", "int", default=DEFAULT_YEAR),
-        *_typed(*MEASURE_COLUMNS),
+        *fields_of(*MEASURE_COLUMNS),
     ),
     partition_by="year",
 )
@@ -210,9 +228,9 @@ STAR_V1 = Star(
 # Version 2 keeps one member per country but links factors and healthcare by their first two
 # columns only, so a row becomes one fact per pair of members that share them.
 STAR_V2 = Star(
-    FACT.requiring("year"),
+    FACT.altering("year", required=True),
     (
-        Dimension(DIM_COUNTRY.requiring("country_name"), ("country_name",), one_per_match=True),
+        Dimension(DIM_COUNTRY.altering("country_name", required=True), ("country_name",), one_per_match=True),
         Dimension(DIM_DEMOGRAPHICS, DEMOGRAPHIC_COLUMNS),
         Dimension(DIM_HEALTH_FACTORS, FACTOR_COLUMNS[:2]),
         Dimension(DIM_HEALTHCARE, HEALTHCARE_COLUMNS[:2]),
@@ -249,7 +267,7 @@ REGION_FACT = _keyed(
     *(Field(table.key, "bigint", required=True) for table in REGION_DIMENSIONS),
 )
 
-LINE_POSITION = _ids("file_id", "line_no")
+LINE_POSITION = fields_of("file_id", "line_no")
 STAGING = Table("staging", (*LINE_POSITION, *FLAT_FIELDS))
 QUARANTINE = Table("quarantine", (*LINE_POSITION, Field("raw_line", "string")))
 
@@ -275,14 +293,7 @@ CLEAN_STATS = Table(
 )
 STAT_REVISIONS = Table(
     "stat_revisions",
-    (
-        *_ids("revision_id", "fact_id"),
-        Field("issued_at", "timestamp_ntz"),
-        Field("received_at", "timestamp_ntz"),
-        Field("withdrawn", "boolean"),
-        Field("year", "int"),
-        *FLAT_FIELDS,
-    ),
+    fields_of("revision_id", "fact_id", "issued_at", "received_at", "withdrawn", "year", *FLAT_COLUMNS),
 )
 STORED_FACTS = replace(FACT, name="stored_facts", partition_by=None)
 STORED_DIMENSIONS = {

@@ -1,4 +1,4 @@
-"""The Spark session the jobs are tuned for, and a way to run independent jobs side by side."""
+"""The Spark session the jobs are tuned for, and a way to run independent actions side by side."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ SETTINGS = {
     # Adaptive execution picks broadcast joins from measured sizes and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hash a dimension partition of up to this measured size instead of sorting the facts against it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

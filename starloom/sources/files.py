@@ -16,14 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
     because a machine's own disk is lost with the machine.
     """
     context = spark.sparkContext
-    checkpoints = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or checkpoints
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="starloom-")
-    if not checkpoints:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -36,12 +34,6 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starloom-{purpose}-{unique_name()}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Fix the rows, their partitions and their order in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class FileSystem:
     """The few calls the library makes to the Hadoop file system that holds ``root``."""
 

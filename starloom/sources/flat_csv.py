@@ -6,52 +6,61 @@ record is valid if it is well formed, has 25 fields and each of them fits its co
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_fields
-from starloom.functions.regions import tidied
-from starloom.schemas import FLAT_COLUMNS, FLAT_FIELDS
+from starloom.functions.text import literals, tidied
+from starloom.schemas import FLAT_COLUMNS, FLAT_FIELDS, Field
+
+_IS_RECORD = "line_no <> 1"
+_COLUMN_NAMES = f"array({literals(FLAT_COLUMNS)})"
+_TEXTS = csv_fields.field_texts("line_text")
+_HAS_SHAPE = csv_fields.has_fields("line_text", len(FLAT_FIELDS))
+_SURELY_VALID = csv_fields.surely_fits("line_text", FLAT_FIELDS)
+
 
-IS_RECORD = "line_no <> 1"
-COLUMN_NAMES = "array({})".format(", ".join(f"'{column}'" for column in FLAT_COLUMNS))
+def _indexes(chosen: Callable[[Field], bool]) -> str:
+    return ", ".join(str(index) for index, field in enumerate(FLAT_FIELDS) if chosen(field))
 
 
-def _fault_at(raw: str, index: str) -> str:
+def _fault(text: str, index: str) -> str:
     """SQL for the fault of the field at a zero-based index, with one branch per column type."""
-    branches = []
-    for field in {field.type: field for field in FLAT_FIELDS}.values():
-        indexes = ", ".join(str(i) for i, other in enumerate(FLAT_FIELDS) if other.type == field.type)
-        branches.append(f"WHEN {index} IN ({indexes}) THEN {csv_fields.fault(csv_fields.unquoted(raw), field)}")
-    return f"CASE WHEN {raw} = '' THEN NULL {' '.join(branches)} END"
+    branches = [
+        f"WHEN {index} IN ({_indexes(lambda other: other.type == field.type)}) THEN {csv_fields.fault(text, field)}"
+        for field in {field.type: field for field in FLAT_FIELDS}.values()
+    ]
+    return f"CASE {' '.join(branches)} END"
 
 
 # One pattern clears nearly all valid records; only the rest are split and judged field by field.
-_SURELY_VALID = csv_fields.matches("line_text", ",".join(map(csv_fields.surely_fits, FLAT_FIELDS)))
-_HAS_SHAPE = csv_fields.matches("line_text", f"{csv_fields.FIELD}(?:,{csv_fields.FIELD}){{{len(FLAT_FIELDS) - 1}}}+")
-_FIELDS = csv_fields.split_well_formed("line_text")
-IS_VALID = f"""
+_IS_VALID = f"""
     CASE WHEN {_SURELY_VALID} THEN true
-         WHEN {_HAS_SHAPE} THEN forall(transform({_FIELDS}, (raw, i) -> {_fault_at("raw", "i")}), f -> f IS NULL)
+         WHEN {_HAS_SHAPE} THEN array_size(filter({_TEXTS}, (text, i) -> {_fault("text", "i")} IS NOT NULL)) = 0
          ELSE false
     END"""
 
 
 def valid_records(lines: DataFrame) -> DataFrame:
     """The valid records with their 25 typed values."""
-    return typed_records(lines.where(f"{IS_RECORD} AND {IS_VALID}"))
+    return typed_records(lines.where(_IS_VALID))
 
 
 def invalid_records(lines: DataFrame) -> DataFrame:
     """The invalid records with their text, as ``raw_line``."""
-    return lines.where(f"{IS_RECORD} AND NOT {IS_VALID}").selectExpr("file_id", "line_no", "line_text AS raw_line")
+    return lines.where(f"{_IS_RECORD} AND NOT {_IS_VALID}").selectExpr("file_id", "line_no", "line_text AS raw_line")
 
 
 def typed_records(valid_lines: DataFrame) -> DataFrame:
     """The 25 typed values of records that are known to be valid."""
-    values = (f"{csv_fields.typed_value(f'fields[{i}]', field)} AS {field.name}" for i, field in enumerate(FLAT_FIELDS))
-    fields = valid_lines.where(IS_RECORD).selectExpr("file_id", "line_no", f"{_FIELDS} AS fields")
-    return fields.selectExpr("file_id", "line_no", *values)
+    decimals = _indexes(lambda field: field.type.startswith("decimal"))
+    guarded = f"transform({_TEXTS}, (text, i) -> IF(i IN ({decimals}), {csv_fields.castable_to_decimal('text')}, text))"
+    texts = f"IF({csv_fields.has_long_exponent('line_text')}, {guarded}, {_TEXTS}) AS texts"
+    values = (f"CAST(texts[{i}] AS {field.storage_type}) AS {field.name}" for i, field in enumerate(FLAT_FIELDS))
+    records = valid_lines.where(_IS_RECORD).selectExpr("file_id", "line_no", texts)
+    return records.selectExpr("file_id", "line_no", *values)
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
@@ -62,7 +71,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     judged = lines.selectExpr(
         "file_id",
         "line_no",
-        f"IF({IS_RECORD}, {IS_VALID}, NULL) AS valid",
+        f"IF({_IS_RECORD}, {_IS_VALID}, NULL) AS valid",
         "startswith(line_text, ',') AS null_country",
     )
     counts = judged.groupBy("file_id").agg(
@@ -79,13 +88,10 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 def field_faults(lines: DataFrame) -> DataFrame:
     """One row per field that does not fit its column, or one at position 0 for a record of the wrong shape."""
     per_field = f"""
-        transform({_FIELDS}, (raw, i) -> named_struct(
-            'position', i + 1,
-            'column_name', get({COLUMN_NAMES}, i),
-            'reason', {_fault_at("raw", "i")},
-            'raw_value', {csv_fields.unquoted("raw")}))"""
+        transform({_TEXTS}, (text, i) -> named_struct(
+            'position', i + 1, 'column_name', {_COLUMN_NAMES}[i], 'reason', {_fault("text", "i")}, 'raw_value', text))"""
     whole_line = "named_struct('position', 0, 'column_name', string(NULL), 'reason', 'shape', 'raw_value', line_text)"
-    suspects = lines.where(f"{IS_RECORD} AND NOT {_SURELY_VALID}")
+    suspects = lines.where(f"{_IS_RECORD} AND NOT {_SURELY_VALID}")
     findings = suspects.selectExpr("file_id", "line_no", f"inline(IF({_HAS_SHAPE}, {per_field}, array({whole_line})))")
     return findings.where("reason IS NOT NULL")
 
@@ -95,19 +101,16 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
     A malformed or absent header has no fields, so all 25 names are missing from it.
     """
-    headers = lines.where(f"NOT {IS_RECORD}").selectExpr(
-        "file_id", f"transform({csv_fields.split_fields('line_text')}, raw -> {csv_fields.unquoted('raw')}) AS found"
-    )
+    headers = lines.where("line_no = 1").selectExpr("file_id", f"{csv_fields.header_names('line_text')} AS found")
     files = lines.select("file_id").distinct().join(headers, "file_id", "left")
-    side_by_side = f"zip_with({COLUMN_NAMES}, coalesce(found, array()), (expected_name, found_name) -> (expected_name, found_name))"
-    positions = files.selectExpr("file_id", f"posexplode({side_by_side}) AS (index, names)").selectExpr(
-        "file_id", "index + 1 AS position", "names.*"
-    )
-    found, known = tidied("found_name"), ", ".join(f"'{column.upper()}'" for column in FLAT_COLUMNS)
+    names = files.selectExpr("file_id", f"{_COLUMN_NAMES} AS expected_name", "coalesce(found, array()) AS found_name")
+    pairs = names.selectExpr("file_id", "posexplode(arrays_zip(expected_name, found_name)) AS (index, pair)")
+    positions = pairs.selectExpr("file_id", "index + 1 AS position", "pair.*")
+    found = tidied("found_name")
     kind = f"""
         CASE WHEN found_name IS NULL THEN 'missing'
              WHEN expected_name IS NULL THEN 'extra'
-             WHEN {found} IN ({known}) THEN 'moved'
+             WHEN {found} IN ({literals(column.upper() for column in FLAT_COLUMNS)}) THEN 'moved'
              ELSE 'renamed'
         END"""
     return positions.where(f"NOT {found} <=> {tidied('expected_name')}").selectExpr("*", f"{kind} AS kind")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.schemas import HEALTH_STATS, STORED_DIMENSIONS, STORED_FACTS, StarFrames, Table
+from starloom.schemas import DEFAULT_YEAR, HEALTH_STATS, STAT_REVISIONS, STORED_DIMENSIONS, STORED_FACTS, StarFrames, Table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -22,7 +23,15 @@ def as_staged(flat_rows: DataFrame) -> DataFrame:
     return flat_rows.withColumnRenamed("country", "country_name")
 
 
-def read_stored_star(spark: SparkSession, data_dir: str) -> StarFrames:
-    """The earlier warehouse, which was kept without constraints."""
-    members = {key: read_table(spark, data_dir, table) for key, table in STORED_DIMENSIONS.items()}
+def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_default_year(read_table(spark, data_dir, STAT_REVISIONS))
+
+
+def with_default_year(revisions: DataFrame) -> DataFrame:
+    return revisions.withColumn("year", F.expr(f"coalesce(year, {DEFAULT_YEAR})"))
+
+
+def read_stored_star(spark: SparkSession, data_dir: str, *keys: str) -> StarFrames:
+    """The earlier warehouse, which was kept without constraints, with the named dimensions or all four."""
+    members = {key: read_table(spark, data_dir, STORED_DIMENSIONS[key]) for key in keys or STORED_DIMENSIONS}
     return StarFrames(read_table(spark, data_dir, STORED_FACTS), members)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_fields
+from starloom.functions.text import literals
 
 # The header names that the split needs, with the type each is read as.
 REQUIRED_COLUMNS = {
@@ -30,14 +31,8 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-IS_RECORD = "line_no <> 1 AND trim(line_text) <> ''"
-_REQUIRED_NAMES = "array({})".format(", ".join(f"'{name}'" for name in REQUIRED_COLUMNS))
-
-
-def _present(text: str) -> str:
-    """SQL for the text, or null if it marks a missing value."""
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return f"IF({text} IN ({markers}), NULL, {text})"
+_IS_RECORD = "line_no <> 1 AND trim(line_text) <> ''"
+_FIELDS = csv_fields.raw_fields("line_text")
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -46,17 +41,15 @@ def describe_files(lines: DataFrame) -> DataFrame:
     A file is unusable if a line is malformed, its header lacks a required name or a line has more
     fields than the header.
     """
-    fields = csv_fields.split_fields("line_text")
-    widths = lines.selectExpr("file_id", "line_no", f"{IS_RECORD} AS is_record", f"array_size({fields}) AS width")
+    width = f"IF({csv_fields.is_well_formed('line_text')}, array_size({_FIELDS}), NULL)"
+    widths = lines.selectExpr("file_id", "line_no", f"{_IS_RECORD} AS is_record", f"{width} AS width")
     files = widths.groupBy("file_id").agg(
         F.expr("count_if(is_record) AS records"),
         F.expr("max(width) AS widest_line"),
         F.expr("min(IF(width IS NULL, line_no, NULL)) AS first_malformed_line"),
     )
-    headers = lines.where("line_no = 1").selectExpr(
-        "file_id", f"transform({fields}, raw -> {csv_fields.unquoted('raw')}) AS header"
-    )
-    lacking = f"array_except({_REQUIRED_NAMES}, coalesce(header, array()))"
+    headers = lines.where("line_no = 1").selectExpr("file_id", f"{csv_fields.header_names('line_text')} AS header")
+    lacking = f"array_except(array({literals(REQUIRED_COLUMNS)}), coalesce(header, array()))"
     fault = f"""
         CASE WHEN first_malformed_line IS NOT NULL THEN 'line ' || first_malformed_line || ' is malformed'
              WHEN array_size({lacking}) > 0 THEN 'the header lacks ' || array_join({lacking}, ', ')
@@ -65,27 +58,23 @@ def describe_files(lines: DataFrame) -> DataFrame:
     return files.join(headers, "file_id", "left").selectExpr("file_id", "header", "records", f"{fault} AS fault")
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    return files.where("fault IS NOT NULL").select("file_id", "records", "fault")
-
-
-def _split_records(lines: DataFrame, usable_files: DataFrame) -> DataFrame:
-    records = lines.where(IS_RECORD).join(usable_files, "file_id")
-    return records.withColumn("fields", F.expr(csv_fields.split_well_formed("line_text"))).drop("line_text")
-
-
 def read_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The required columns of every record in the usable files, given the stored ``describe_files``.
 
     Missing values, fields beyond the end of a short record and words in numeric columns are null.
     Of a repeated header name, the first counts.
     """
-    positions = [f"CAST(array_position(header, '{name}') - 1 AS INT) AS {name.lower()}" for name in REQUIRED_COLUMNS]
-    records = _split_records(lines, files.where("fault IS NULL").selectExpr("file_id", *positions))
-    columns = {name.lower(): sql_type for name, sql_type in REQUIRED_COLUMNS.items()}
-    texts = records.selectExpr("file_id", "line_no", *(f"{csv_fields.unquoted(f'get(fields, {c})')} AS {c}" for c in columns))
-    values = (f"{_present(c) if sql_type == 'string' else csv_fields.as_double(c)} AS {c}" for c, sql_type in columns.items())
-    return texts.selectExpr("file_id", "line_no", *values)
+    columns = [name.lower() for name in REQUIRED_COLUMNS]
+    indexes = (f"CAST(array_position(header, '{column.upper()}') - 1 AS INT) AS {column}" for column in columns)
+    layouts = files.where("fault IS NULL").selectExpr("file_id", *indexes)
+    texts = (f"{csv_fields.unquoted(f'get(fields, {column})')} AS {column}" for column in columns)
+    return (
+        lines.where(_IS_RECORD)
+        .join(layouts, "file_id")
+        .selectExpr("*", f"{_FIELDS} AS fields")
+        .selectExpr("file_id", "line_no", *texts)
+        .selectExpr("file_id", "line_no", *(f"{_value(column)} AS {column}" for column in columns))
+    )
 
 
 def infer_types(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -94,29 +83,29 @@ def infer_types(lines: DataFrame, files: DataFrame) -> DataFrame:
     A column is ``bigint`` if every record holds a whole number of 64 bits, ``double`` if every value
     that is present is a number, and otherwise, or in a file without records, ``string``.
     """
-    usable = files.where("fault IS NULL")
     values = (
-        _split_records(lines, usable.select("file_id"))
-        .selectExpr("file_id", "posexplode(fields) AS (index, raw)")
+        lines.where(f"{_IS_RECORD} AND {csv_fields.is_well_formed('line_text')}")
+        .selectExpr("file_id", f"posexplode({_FIELDS}) AS (index, raw)")
         .selectExpr("file_id", "index", f"{csv_fields.unquoted('raw')} AS text")
     )
+    whole, number, word = range(3)
     kind = f"""
-        CASE WHEN {_present("text")} IS NULL THEN NULL
-             WHEN IF({csv_fields.matches("text", csv_fields.WHOLE_NUMBER)}, try_cast(text AS BIGINT), NULL) IS NOT NULL THEN 0
-             WHEN {csv_fields.matches("text", csv_fields.NUMBER)} THEN 1
-             ELSE 2
+        CASE WHEN {csv_fields.matches("text", csv_fields.WHOLE_NUMBER)}
+                  THEN IF(try_cast(text AS BIGINT) IS NULL, {number}, {whole})
+             WHEN {csv_fields.matches("text", csv_fields.NUMBER)} THEN {number}
+             WHEN NOT {_marks_missing("text")} THEN {word}
         END"""
     seen = (
         values.selectExpr("file_id", "index", f"{kind} AS kind")
         .groupBy("file_id", "index")
         .agg(F.expr("count(kind) AS present"), F.expr("max(kind) AS widest_kind"))
     )
-    inferred = """
-        CASE WHEN records = 0 OR widest_kind = 2 THEN 'string'
-             WHEN present = records AND widest_kind = 0 THEN 'bigint'
+    inferred = f"""
+        CASE WHEN records = 0 OR widest_kind = {word} THEN 'string'
+             WHEN present = records AND widest_kind = {whole} THEN 'bigint'
              ELSE 'double'
         END"""
-    columns = usable.selectExpr("file_id", "records", "posexplode(header) AS (index, column_name)")
+    columns = files.where("fault IS NULL").selectExpr("*", "posexplode(header) AS (index, column_name)")
     return columns.join(seen, ["file_id", "index"], "left").selectExpr(
         "file_id",
         "index + 1 AS position",
@@ -125,3 +114,14 @@ def infer_types(lines: DataFrame, files: DataFrame) -> DataFrame:
         "records",
         "records - coalesce(present, 0) AS missing_values",
     )
+
+
+def _marks_missing(text: str) -> str:
+    return f"({text} IN ({literals(MISSING_MARKERS)}))"
+
+
+def _value(column: str) -> str:
+    """SQL for the value of a required column, given its unquoted text."""
+    if REQUIRED_COLUMNS[column.upper()] == "double":
+        return csv_fields.as_double(column)
+    return f"IF({_marks_missing(column)}, NULL, {column})"

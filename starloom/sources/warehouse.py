@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.constraints import ConstraintViolation, column_rules
+from starloom.operators.constraints import verify_columns
+from starloom.operators.joins import literal_rows
 from starloom.operators.keys import close_gaps, with_provisional_ids
-from starloom.schemas import Star, StarFrames, Table
+from starloom.schemas import Field, Star, StarFrames, Table
 from starloom.sources.files import FileSystem, Scratch, new_shared_folder, unique_name
 
 log = logging.getLogger(__name__)
@@ -43,14 +43,24 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self.contents["tables"])
 
+    @property
+    def streams(self) -> dict[str, dict]:
+        """For each stream that feeds these tables, its checkpoint and the last micro-batch they include."""
+        return self.contents["streams"]
+
+    def declaration(self, name: str) -> Table:
+        """A table's columns with their declared types and rules."""
+        if name not in self:
+            raise LookupError(f"No table {name} in version {self.version} of {self.root}")
+        entry = self.contents["tables"][name]
+        return Table(name, tuple(Field(**field) for field in entry["fields"]), entry["key"], entry["partition_by"])
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's rows, relative to the table's own folder."""
         return self.contents["tables"][name]["folders"] if name in self else []
 
     def table(self, name: str) -> DataFrame:
-        if name not in self:
-            raise LookupError(f"No table {name} in version {self.version} of {self.root}")
-        return self._read(name, self.contents["tables"][name]["schema"], self.folders(name))
+        return self._read(self.declaration(name), self.folders(name))
 
     def star(self, star: Star) -> StarFrames:
         members = {dimension.key: self.table(dimension.table.name) for dimension in star.dimensions}
@@ -60,18 +70,14 @@ class Snapshot:
         """Where the current files of an export lie."""
         return f"{self.root}/{name}/{self.contents['exports'][name]}"
 
-    def last_batch(self, stream: str) -> int | None:
-        """The last micro-batch of a stream that these tables include."""
-        return self.contents["streams"].get(stream)
-
-    def _read(self, name: str, schema: dict[str, str], folders: list[str]) -> DataFrame:
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [f"CAST(NULL AS {sql_type}) AS `{column}`" for column, sql_type in schema.items()]
-            return self.spark.range(1).where("false").selectExpr(*nulls)
-        base = f"{self.root}/{name}"
-        ddl = ", ".join(f"`{column}` {sql_type}" for column, sql_type in schema.items())
-        rows = self.spark.read.schema(ddl).option("basePath", base).parquet(*(f"{base}/{f}" for f in folders))
-        return rows.selectExpr(*(f"`{column}`" for column in schema))
+            nulls = [f"CAST(NULL AS {field.storage_type}) AS `{field.name}`" for field in table.fields]
+            return literal_rows(self.spark, *nulls).where("false")
+        base = f"{self.root}/{table.name}"
+        reader = self.spark.read.schema(table.ddl).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        return rows.selectExpr(*(f"`{column}`" for column in table.columns))
 
 
 class Load(Snapshot):
@@ -79,8 +85,8 @@ class Load(Snapshot):
 
     Every write casts the rows to the table's declared types, fills in defaults, numbers the rows
     from ``first_id`` in their order if they lack the table's key, and raises ``ConstraintViolation``
-    if a not-null or length rule is broken. It returns the rows just written. A table given by name
-    alone takes the columns of its rows. Different tables may be written from different threads.
+    if a not-null or length rule is broken. It returns the rows just written. Different tables may be
+    written from different threads.
     """
 
     def __init__(self, base: Snapshot, files: FileSystem, scratch: Scratch, rebuild: bool):
@@ -89,76 +95,91 @@ class Load(Snapshot):
         self._files = files
         self._created: list[str] = []
 
-    def replace(self, table: Table | str, rows: DataFrame, *, first_id: int = 1) -> DataFrame:
-        return self._put(table, rows, first_id, kept=[])
-
-    def append(self, table: Table | str, rows: DataFrame, *, first_id: int = 1) -> DataFrame:
-        return self._put(table, rows, first_id, kept=self.folders(getattr(table, "name", table)))
-
-    def replace_partition(self, table: Table, value: int, rows: DataFrame, *, first_id: int = 1) -> DataFrame:
-        """Put ``rows`` in place of one partition; the files of the others are neither read nor written."""
-        kept = [folder for folder in self.folders(table.name) if not folder.endswith(f"/{table.partition_by}={value}")]
-        return self._put(table, rows.withColumn(table.partition_by, F.lit(value)), first_id, kept)
+    def create(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
+        """The table as it stands. If it does not exist yet, it is created, empty or holding ``rows``."""
+        if table.name not in self:
+            if rows is not None:
+                return self.replace(table, rows)
+            self._declare(table, [])
+        return self.table(table.name)
+
+    def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content. A table given by name alone takes their columns."""
+        return self._put(Table.like(table, rows) if isinstance(table, str) else table, rows, 1, kept=[])
+
+    def append(self, table: Table, rows: DataFrame, *, first_id: int = 1) -> DataFrame:
+        """Add ``rows`` to the table. Adding none leaves it exactly as it was."""
+        kept = self.folders(table.name)
+        written = self._put(table, rows, first_id, kept)
+        if not written.isEmpty():
+            return written
+        for folder in self.folders(table.name)[len(kept) :]:
+            self._files.remove_own(f"{self.root}/{table.name}/{folder}")
+        self._declare(table, kept)
+        return self._read(table, [])
+
+    def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame, *, first_id: int = 1) -> DataFrame:
+        """Put ``rows`` in place of some partitions; the files of the others are neither read nor written."""
+        replaced = tuple(f"/{table.partition_by}={value}" for value in values)
+        kept = [folder for folder in self.folders(table.name) if not folder.endswith(replaced)]
+        return self._put(table, rows, first_id, kept)
 
     def replace_export(self, name: str) -> str:
         """A new folder for files in another format, which the commit makes the export's current one."""
         self.contents["exports"][name] = self._new_folder(name)
         return self.export_folder(name)
 
-    def record_batch(self, stream: str, batch_id: int) -> None:
-        self.contents["streams"][stream] = batch_id
-
     def discard(self) -> None:
         """Remove the folders that this load created."""
         for folder in self._created:
             self._files.remove_own(folder)
 
-    def _new_folder(self, name: str) -> str:
-        folder = f"load={unique_name()}"
-        self._created.append(f"{self.root}/{name}/{folder}")
+    def _put(self, table: Table, rows: DataFrame, first_id: int, kept: list[str]) -> DataFrame:
+        needs_ids = table.key is not None and table.key not in rows.columns
+        folder = self._write_numbered(table, rows, first_id) if needs_ids else self._write(table, rows)
+        folders = [folder]
+        if table.partition_by:
+            folders = [f"{folder}/{part}" for part in self._files.subfolders(f"{self.root}/{table.name}/{folder}")]
+        written = self._read(table, folders)
+        verify_columns(written, table)
+        self._declare(table, kept + folders)
+        log.info("Wrote %s/%s", table.name, folder)
+        return written
+
+    def _write_numbered(self, table: Table, rows: DataFrame, first_id: int) -> str:
+        """Write the rows with provisional ids, and once more if those turn out to have gaps."""
+        draft_folder = self._write(table, with_provisional_ids(rows, table.key, first_id))
+        # Defaults are left to be filled in again: Spark need not sort by a constant partition column.
+        draft = self._read(table, [draft_folder]).drop(*(set(table.value_columns) - set(rows.columns)))
+        numbered = close_gaps(draft, table.key, first_id)
+        if numbered is draft:
+            return draft_folder
+        folder = self._write(table, numbered)
+        self._files.remove_own(f"{self.root}/{table.name}/{draft_folder}")
         return folder
 
-    def _put(self, table: Table | str, rows: DataFrame, first_id: int, kept: list[str]) -> DataFrame:
-        table = Table.like(table, rows) if isinstance(table, str) else table
-        schema = {field.name: field.storage_type for field in table.fields}
-        given = rows.columns
-        needs_ids = table.key is not None and table.key not in given
-        folder, seen = self._write(table, with_provisional_ids(rows, table.key, first_id) if needs_ids else rows)
-        if needs_ids and seen["rows"] and seen["last_id"] != first_id + seen["rows"] - 1:
-            draft = folder
-            numbered = self._read(table.name, schema, [draft]).select(table.key, *(c for c in given if c in schema))
-            folder, _ = self._write(table, close_gaps(numbered, table.key, first_id))
-            self._files.remove_own(f"{self.root}/{table.name}/{draft}")
-        if table.partition_by:
-            written = [f"{folder}/{part}" for part in self._files.subfolders(f"{self.root}/{table.name}/{folder}")]
-        else:
-            written = [folder] if seen["rows"] else []
-        self.contents["tables"][table.name] = {"schema": schema, "folders": kept + written}
-        log.info("Wrote %d rows to %s", seen["rows"], table.name)
-        return self._read(table.name, schema, written)
-
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, dict]:
-        """Write one folder, counting rows and broken rules in the same pass."""
+    def _write(self, table: Table, rows: DataFrame) -> str:
         given = set(rows.columns)
         values = []
         for field in table.fields:
             value = f"`{field.name}`" if field.name in given or field.default is None else field.default
             values.append(f"CAST({value} AS {field.storage_type}) AS `{field.name}`")
-        rules = column_rules(table)
-        metrics = ["count(1) AS rows", *(f"count_if({broken}) AS `{rule}`" for rule, broken in rules.items())]
-        if table.key:
-            metrics.append(f"max({table.key}) AS last_id")
-        observation = Observation()
-        writer = rows.selectExpr(*values).observe(observation, *map(F.expr, metrics)).write
-        if table.partition_by:
-            writer = writer.partitionBy(table.partition_by)
         folder = self._new_folder(table.name)
-        writer.parquet(f"{self.root}/{table.name}/{folder}")
-        seen = observation.get
-        broken = [f"{table.name}: {rule} in {seen[rule]} rows" for rule in rules if seen[rule]]
-        if broken:
-            raise ConstraintViolation(broken)
-        return folder, seen
+        rows.selectExpr(*values).write.parquet(f"{self.root}/{table.name}/{folder}", partitionBy=table.partition_by)
+        return folder
+
+    def _new_folder(self, name: str) -> str:
+        folder = f"load={unique_name()}"
+        self._created.append(f"{self.root}/{name}/{folder}")
+        return folder
+
+    def _declare(self, table: Table, folders: list[str]) -> None:
+        self.contents["tables"][table.name] = {
+            "fields": [vars(field) for field in table.fields],
+            "key": table.key,
+            "partition_by": table.partition_by,
+            "folders": folders,
+        }
 
 
 class Warehouse:
@@ -197,6 +218,7 @@ class Warehouse:
                 raise
         if load.contents != base.contents:
             self._files.create_text(self._commit_file(load.version), json.dumps(load.contents, indent=1))
+            log.info("Published version %d of %s", load.version, self.root)
 
     def publish(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as written."""
