@@ -65,7 +65,8 @@ def quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int])
     return (
         lanes.selectExpr(f"array({merged}) AS merged")
         .selectExpr("inline(merged)")
-        .selectExpr("column_name", "value_count", f"explode(map({found})) AS (percent, quantile)")
+        .selectExpr("*", f"explode(map({found})) AS (percent, quantile)")
+        .select("column_name", "percent", "value_count", "quantile")
     )
 
 

@@ -46,4 +46,5 @@ def with_members(star: StarFrames, how: str = "inner") -> DataFrame:
     for key, members in star.members.items():
         rows = rows.join(members, key, how)
     values = [column for key, members in star.members.items() for column in members.columns if column != key]
-    return rows.selectExpr(*star.facts.columns, *values)
+    measures = [column for column in star.facts.columns if column in MEASURE_COLUMNS]
+    return rows.selectExpr(*(column for column in star.facts.columns if column not in measures), *values, *measures)
