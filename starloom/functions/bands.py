@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from operator import gt, lt
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -13,25 +18,26 @@ class Band:
     """
 
     source: str
-    comparison: str
-    labels: tuple[tuple[int, str], ...]
+    passes: Callable[[Column, int], Column]
+    labels: Mapping[int, str]
     otherwise: str
 
-    @property
-    def sql(self) -> str:
-        branches = (f"WHEN {self.source} {self.comparison} {limit} THEN '{label}'" for limit, label in self.labels)
-        return f"CASE {' '.join(branches)} ELSE '{self.otherwise}' END"
+    def label(self) -> Column:
+        value, label = F.col(self.source), F.lit(self.otherwise)
+        for limit, text in reversed(self.labels.items()):
+            label = F.when(self.passes(value, limit), text).otherwise(label)
+        return label
 
 
 # Limits and (Spanish) labels of the published marts, under the names of their output columns.
 BANDS = {
-    "obesity_category": Band("obesity_rate", ">", ((25, "Alta"), (15, "Media")), "Baja"),
-    "smoking_category": Band("smoking_rate", ">", ((30, "Alta"), (20, "Media")), "Baja"),
-    "screening_category": Band("screening_rate", ">", ((60, "Alta"), (30, "Media")), "Baja"),
-    "expenditure_category": Band("healthcare_expenditure", ">", ((5000, "Alto"), (2000, "Medio")), "Bajo"),
-    "diagnosis_age_category": Band("average_diagnosis_age", "<", ((50, "Temprana"), (60, "Media")), "Tardía"),
-    "obesidad": Band("obesity_rate", ">", ((25, "Alta"),), "Normal"),
-    "tabaquismo": Band("smoking_rate", ">", ((30, "Alta"),), "Normal"),
+    "obesity_category": Band("obesity_rate", gt, {25: "Alta", 15: "Media"}, "Baja"),
+    "smoking_category": Band("smoking_rate", gt, {30: "Alta", 20: "Media"}, "Baja"),
+    "screening_category": Band("screening_rate", gt, {60: "Alta", 30: "Media"}, "Baja"),
+    "expenditure_category": Band("healthcare_expenditure", gt, {5000: "Alto", 2000: "Medio"}, "Bajo"),
+    "diagnosis_age_category": Band("average_diagnosis_age", lt, {50: "Temprana", 60: "Media"}, "Tardía"),
+    "obesidad": Band("obesity_rate", gt, {25: "Alta"}, "Normal"),
+    "tabaquismo": Band("smoking_rate", gt, {30: "Alta"}, "Normal"),
 }
 BANDED_COLUMNS = tuple(dict.fromkeys(band.source for band in BANDS.values()))
 
@@ -41,10 +47,6 @@ def source_column(name: str) -> str:
     return BANDS[name].source if name in BANDS else name
 
 
-def label(name: str) -> str:
-    """SQL for the value of a grouping column, computing it if it is a band."""
-    return BANDS[name].sql if name in BANDS else name
-
-
-def labelled(name: str) -> str:
-    return f"{label(name)} AS {name}"
+def grouping_column(name: str) -> Column:
+    """The band of that name, or else the plain column."""
+    return BANDS[name].label().alias(name) if name in BANDS else F.col(name)

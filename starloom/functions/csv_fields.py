@@ -1,7 +1,7 @@
-"""SQL expressions that split a line of CSV text and judge its fields.
+"""Splitting a line of CSV text and judging its fields.
 
-Spark's CSV reader repairs stray quotes, reads ``""`` and an empty field alike and cannot tell which
-field of a record is at fault, so the strict loads apply the rules themselves:
+Spark's CSV reader repairs stray quotes and cannot tell which field of a record is at fault, so the
+strict loads check these rules themselves before they let it parse a line:
 
 - Commas separate fields. A field holds no comma, quote or line break, or stands wholly in double
   quotes with its inner quotes doubled. Any other line is malformed.
@@ -13,9 +13,11 @@ The patterns are possessive, so matching takes linear time and no stack on a tex
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from starloom.schemas import Field
 
 BARE_FIELD = r'[^",\r\n]*+'
@@ -27,77 +29,64 @@ NUMBER = r" *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
 # The integer types, with the number of digits that always fit each.
 INTEGER_DIGITS = {"int": 9, "bigint": 18}
 
+# A cast to decimal would expand a text such as 1e-999999999 digit by digit, so it sees only numbers between
+# these sizes. Smaller ones round to zero, and larger ones fit no decimal type.
+SMALLEST_DECIMAL, LARGEST_DECIMAL = 1e-3, 1e38
+
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: Column, pattern: str) -> Column:
     """True if the whole text matches the pattern."""
-    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def is_well_formed(line: str) -> str:
+def is_well_formed(line: Column) -> Column:
     return matches(line, f"{FIELD}(?:,{FIELD})*+")
 
 
-def has_fields(line: str, count: int) -> str:
+def has_fields(line: Column, count: int) -> Column:
     """True if the line is well formed and has exactly ``count`` fields."""
     return matches(line, f"{FIELD}(?:,{FIELD}){{{count - 1}}}+")
 
 
-def raw_fields(line: str) -> str:
+def raw_fields(line: Column) -> Column:
     """The fields of a well-formed line, still in their quotes."""
-    return f"""IF(contains({line}, '"'), regexp_extract_all({line} || ',', r'({FIELD}),', 1), split({line}, ','))"""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def unquoted(raw: str) -> str:
-    """A field's text without its quoting."""
-    return f"""IF(startswith({raw}, '"'), replace(substring({raw}, 2, length({raw}) - 2), '""', '"'), {raw})"""
+def unquoted(raw: Column) -> Column:
+    """A field's text without its enclosing quotes and the doubling of its inner ones."""
+    return F.when(raw.startswith('"'), F.regexp_replace(raw, r'\A"|"("?)', "$1")).otherwise(raw)
 
 
-def header_names(line: str) -> str:
-    """The unquoted fields of a line; none if it is malformed."""
-    return f"IF({is_well_formed(line)}, transform({raw_fields(line)}, raw -> {unquoted('raw')}), array())"
+def header_names(line: Column) -> Column:
+    """The unquoted fields of a line, or null if it is malformed."""
+    return F.when(is_well_formed(line), F.transform(raw_fields(line), unquoted))
 
 
-def field_texts(line: str) -> str:
+def field_texts(line: Column) -> Column:
     """The unquoted fields of a well-formed line, with null for each one that is empty and has no quotes."""
-    return f"transform({raw_fields(line)}, raw -> IF(raw = '', NULL, {unquoted('raw')}))"
-
-
-def as_double(text: str) -> str:
-    """The number in a text, or null if it holds none."""
-    return f"IF({matches(text, NUMBER)}, CAST({text} AS DOUBLE), NULL)"
-
-
-def has_long_exponent(text: str) -> str:
-    return rf"({text} RLIKE r'[eE][+-]?\d\d')"
-
-
-def castable_to_decimal(number: str) -> str:
-    """A number's text, made safe for the decimal cast, which would expand ``1e-999999999`` digit by digit.
-
-    A number that rounds to zero becomes ``0``, and one beyond every decimal type becomes null.
-    """
-    size = f"abs(CAST({number} AS DOUBLE))"
-    return f"CASE WHEN {size} < 1e-3 THEN '0' WHEN {size} < 1e38 THEN {number} END"
+    return F.transform(raw_fields(line), lambda raw: F.when(raw != "", unquoted(raw)))
 
 
-def fault(text: str, field: Field) -> str:
-    """Why a field's unquoted text does not fit its column, or null if it does."""
+def fault(text: Column, field: Field) -> Column:
+    """Why a field's unquoted text does not fit its column, or null if it does. A null always fits."""
     if field.max_length:
-        return f"IF(length({text}) > {field.max_length}, 'too_long', NULL)"
-    pattern, number = (WHOLE_NUMBER, text) if field.type in INTEGER_DIGITS else (NUMBER, castable_to_decimal(text))
-    return f"""
-        CASE WHEN {text} IS NULL THEN NULL
-             WHEN NOT {matches(text, pattern)} THEN 'not_a_number'
-             WHEN try_cast({number} AS {field.type}) IS NULL THEN 'out_of_range'
-        END"""
+        return F.when(F.length(text) > field.max_length, "too_long")
+    fits = text.try_cast(field.type).isNotNull()
+    if field.type not in INTEGER_DIGITS:
+        size = F.abs(text.try_cast("double"))
+        fits = F.when(size < SMALLEST_DECIMAL, True).when(size < LARGEST_DECIMAL, fits).otherwise(False)
+    is_number = matches(text, WHOLE_NUMBER if field.type in INTEGER_DIGITS else NUMBER)
+    return F.when(~is_number, "not_a_number").when(text.isNotNull() & ~fits, "out_of_range")
 
 
-def surely_fits(line: str, fields: Sequence[Field]) -> str:
+def surely_fits(line: Column, fields: Sequence[Field]) -> Column:
     """True if the line writes each of the fields in one of the usual ways, all of which fit.
 
     A line that fails this test may still be valid, for instance with an exponent or leading zeros.
     """
-    return matches(f"{line} || ','", "".join(f"(?>(?:{_usual_forms(field)}),)" for field in fields))
+    return matches(F.concat(line, F.lit(",")), "".join(f"(?>(?:{_usual_forms(field)}),)" for field in fields))
 
 
 def _usual_forms(field: Field) -> str:
@@ -108,8 +97,8 @@ def _usual_forms(field: Field) -> str:
     if field.type in INTEGER_DIGITS:
         digits = rf"\d{{1,{INTEGER_DIGITS[field.type]}}}+"
     else:
-        precision, scale = map(int, re.findall(r"\d+", field.type))
+        precision, scale = field.type_parameters
         # A fraction that rounds up to a whole number could carry past the precision.
         digits = rf"\d{{1,{precision - scale}}}+(?:\.(?!{'9' * scale}[5-9])\d*+)?+"
-    padded = f" *+[+-]?{digits} *+"
-    return f'{digits}||{padded}|"{padded}"'
+    empty, padded = "", f" *+[+-]?{digits} *+"
+    return "|".join([digits, empty, padded, f'"{padded}"'])

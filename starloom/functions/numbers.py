@@ -1,33 +1,33 @@
-"""Exact rounding and plain formatting of numbers, as SQL expressions."""
+"""Exact rounding and plain formatting of numbers."""
 
 from __future__ import annotations
 
+from decimal import Decimal
 
-def rounded_ratio(numerator: str, denominator: str, sql_type: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# One decimal place always, and as many more as the smallest double can need.
+_PLAIN_FORMAT = "0.0" + "#" * 339
+
+
+def rounded_ratio(numerator: Column, denominator: Column, sql_type: str) -> Column:
     """The quotient rounded once to two places, half away from zero; null unless the denominator is positive.
 
     Spark's own decimal division and ``avg`` round their result, and rounding that again turns a mean
     of 1.004999996 into 1.01. Whole-number division of the doubled numerator has no such step.
     """
-    top, bottom = f"CAST({numerator} AS DECIMAL(32,2))", f"CAST({denominator} AS DECIMAL(32,0))"
-    hundredths = f"({top} * 200 + IF({top} < 0, -{bottom}, {bottom})) DIV ({bottom} * 2)"
-    return f"IF({bottom} > 0, CAST(({hundredths}) * 0.01 AS {sql_type}), NULL)"
-
-
-def nan_as_null(column: str) -> str:
-    return f"IF(isnan({column}), NULL, {column})"
-
-
-def plain_notation(column: str) -> str:
-    """A double as text without an exponent, in just the digits that read back as the same double."""
-    text = f"CAST(abs({column}) AS STRING)"
-    digits = f"rtrim('0', replace(substring_index({text}, 'E', 1), '.', ''))"
-    whole_digits = f"(CAST(substring_index({text}, 'E', -1) AS INT) + 1)"
-    return f"""
-        CASE WHEN NOT contains({text}, 'E') THEN CAST({column} AS STRING)
-             ELSE IF({column} < 0, '-', '') ||
-                  CASE WHEN {whole_digits} <= 0 THEN '0.' || repeat('0', -{whole_digits}) || {digits}
-                       WHEN {whole_digits} >= length({digits}) THEN rpad({digits}, {whole_digits}, '0') || '.0'
-                       ELSE left({digits}, {whole_digits}) || '.' || substring({digits}, {whole_digits} + 1)
-                  END
-        END"""
+    top, bottom = numerator.cast("decimal(32,2)"), denominator.cast("decimal(32,0)")
+    half = F.when(top < 0, -bottom).otherwise(bottom)
+    hundredths = F.call_function("div", top * 200 + half, bottom * 2)
+    return F.when(bottom > 0, hundredths * Decimal("0.01")).cast(sql_type)
+
+
+def nan_as_null(value: Column | str) -> Column:
+    return F.nanvl(value, F.lit(None))
+
+
+def plain_notation(value: Column) -> Column:
+    """A double as text without an exponent, in digits that read back as the same double."""
+    text = value.cast("string")
+    return F.when(text.contains("E"), F.call_function("format_number", value, F.lit(_PLAIN_FORMAT))).otherwise(text)

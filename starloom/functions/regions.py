@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The code of each region, spelt exactly so.
 REGION_CODES = {"NORTH AMERICA": 1, "EUROPE": 2, "ASIA": 3, "SOUTH AMERICA": 4, "AFRICA": 5, "OCEANIA": 6}
 UNKNOWN_REGION = 0
 
 
-def region_code(region: str) -> str:
-    """SQL for the region's code. Another spelling, case or surrounding blank, or a null, is unknown."""
-    branches = " ".join(f"WHEN '{name}' THEN {code}" for name, code in REGION_CODES.items())
-    return f"CASE {region} {branches} ELSE {UNKNOWN_REGION} END"
+def region_code(region: Column | str) -> Column:
+    """The region's code. Another spelling, case or surrounding blank, or a null, is unknown."""
+    codes = F.map_from_arrays(F.lit(list(REGION_CODES)), F.lit(list(REGION_CODES.values())))
+    return F.coalesce(F.try_element_at(codes, region), F.lit(UNKNOWN_REGION))

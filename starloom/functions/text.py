@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def literals(texts: Iterable[str]) -> str:
-    """The library's own names and labels as a comma-separated list of SQL strings."""
-    return ", ".join(f"'{text}'" for text in texts)
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition holds, joined by commas."""
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
 
 
-def names_where(conditions: Mapping[str, str]) -> str:
-    """SQL for the names whose condition holds, joined by commas."""
-    names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in conditions.items())
-    return f"concat_ws(',', {names})"
-
-
-def tidied(text: str) -> str:
-    """SQL for the text without surrounding spaces and with its ASCII letters in upper case."""
-    return f"translate(trim({text}), '{ascii_lowercase}', '{ascii_uppercase}')"
+def tidied(text: Column | str) -> Column:
+    """The text without surrounding spaces and with its ASCII letters in upper case."""
+    return F.translate(F.trim(text), ascii_lowercase, ascii_uppercase)
 
 
 def normalised_lower(text: Column | str, form: str) -> Column:

@@ -1,4 +1,7 @@
-"""What the linear models share. Spark reduces the rows to a few sums, and NumPy solves a small system from them."""
+"""What the linear models share. Spark reduces the rows to a few sums, and NumPy solves a small system from them.
+
+Features and terms are SQL text, so that the hundred or so sums of a pass reach the JVM in one call.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A matrix whose eigenvalues are further apart than this is singular but for rounding errors.
 SINGULAR_BELOW = 1e-12
@@ -38,7 +42,10 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Mapping[str, str]) -> Scaler:
         values = rows.selectExpr(*(f"{_as_double(sql)} AS {name}" for name, sql in features.items()))
-        summaries = (f"array(avg({f}), IF(min({f}) < max({f}), stddev_pop({f}), 0), min({f}), max({f}))" for f in features)
+        summaries = (
+            f"array(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 0), min({name}), max({name}))"
+            for name in features
+        )
         row_count, *found = values.selectExpr("count(1)", *summaries).first()
         spreads = {name: Spread(*(value or 0.0 for value in summary)) for name, summary in zip(features, found)}
         return cls(features, spreads, row_count)
@@ -73,11 +80,15 @@ def sums_of_products(
     rows: DataFrame, terms: Sequence[str], also: Sequence[str], weight: str = "1"
 ) -> tuple[np.ndarray, np.ndarray]:
     """In one pass, the matrix of the sums of ``weight * a * b`` over all terms a and b, and the sums of ``also``."""
-    products = [f"{weight} * {a} * {b}" for a, b in combinations_with_replacement(terms, 2)]
-    sums = np.array(rows.selectExpr(*(f"coalesce(sum({sql}), 0D)" for sql in (*products, *also))).first())
-    upper = np.zeros((len(terms), len(terms)))
-    upper[np.triu_indices(len(terms))] = sums[: len(products)]
-    return upper + np.triu(upper, 1).T, sums[len(products) :]
+    others = ", ".join(f"coalesce(sum({sql}), 0D)" for sql in also)
+    products, sums = rows.selectExpr(_product_sums(terms, weight), f"array({others})").first()
+    return _symmetric(products, len(terms)), np.array(sums)
+
+
+def sums_of_products_by(rows: DataFrame, label: str, terms: Sequence[str]) -> dict[str, np.ndarray]:
+    """The same matrix for each value of a ``label`` that the caller has limited to a few values."""
+    groups = rows.groupBy(label).agg(F.expr(_product_sums(terms, "1"))).collect()
+    return {value: _symmetric(products, len(terms)) for value, products in sorted(groups)}
 
 
 def solve_if_unique(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray | None:
@@ -87,7 +98,8 @@ def solve_if_unique(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray | None
 
 
 def linear(coefficients: Iterable[float], terms: Iterable[str]) -> str:
-    return "({})".format(" + ".join(f"{number(coefficient)} * {term}" for coefficient, term in zip(coefficients, terms)))
+    products = (f"{number(coefficient)} * {term}" for coefficient, term in zip(coefficients, terms))
+    return f"({' + '.join(products)})"
 
 
 def number(value: float | None) -> str:
@@ -97,3 +109,14 @@ def number(value: float | None) -> str:
 
 def _as_double(sql: str) -> str:
     return f"nanvl(double({sql}), NULL)"
+
+
+def _product_sums(terms: Sequence[str], weight: str) -> str:
+    sums = (f"coalesce(sum({weight} * {a} * {b}), 0D)" for a, b in combinations_with_replacement(terms, 2))
+    return f"array({', '.join(sums)})"
+
+
+def _symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = upper_triangle
+    return upper + np.triu(upper, 1).T

@@ -8,72 +8,83 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.summaries import sum_by_country
 from starloom.schemas import StarFrames
+from starloom.sources.files import Scratch
 from starloom.sources.inputs import read_stored_star
 
 # The yearly change that is plausible before any data is seen. Trends from little data shrink towards none.
 PRIOR_TREND_DEVIATION = 0.02
+# Stands in for a total of no deaths, so that such a country still gets a rate and a range.
+FEWEST_DEATHS = 0.5
 
 
-def project_rates(history: DataFrame, years_ahead: int, confidence: float) -> DataFrame:
-    """Project deaths per 100,000 women from one row per ``country_name`` and ``year`` with ``deaths`` and ``women``.
+def yearly_deaths(star: StarFrames) -> DataFrame:
+    """Each named country's ``deaths`` and ``women`` per year, over the facts that state both."""
+    facts = star.facts.where("year IS NOT NULL AND breast_cancer_deaths >= 0 AND women_population > 0")
+    sums = sum_by_country(StarFrames(facts, star.members), ["country_name", "year"], ["deaths", "women"])
+    return sums.where("country_name IS NOT NULL").selectExpr(
+        "country_name", "year", "double(deaths_sum) AS deaths", "double(women_sum) AS women"
+    )
+
+
+def fit_trends(history: DataFrame) -> DataFrame:
+    """Fit each country of ``yearly_deaths``; a window holds one row per year.
 
-    Every country gets the ``years_ahead`` years after the last one in the whole history. ``low`` and
-    ``high`` bound the rate that will be observed: they allow for the uncertain level and trend and
-    for a single year's noise, and widen where past years scatter more than chance explains.
+    ``rate`` is its overall rate, which applies in its ``centre`` year, and ``trend`` the yearly change
+    in the rate's logarithm. ``dispersion`` is how much more its years scatter than chance explains.
     """
-    # Years are counted from 2000, so that their squares stay small beside their spread.
-    years = history.selectExpr("country_name", "year - 2000D AS t", "double(deaths) AS deaths", "double(women) AS women")
-    sums = years.groupBy("country_name").agg(
-        F.expr("int(count(1)) AS years_observed"),
-        F.expr("greatest(sum(deaths), 0.5) AS deaths"),
-        F.expr("sum(women) AS women"),
-        F.expr("sum(women * t) / sum(women) AS centre"),
-        F.expr("sum(women * t * t) / sum(women) - pow(sum(women * t) / sum(women), 2) AS spread"),
-        F.expr("sum(deaths * t) - sum(deaths) * sum(women * t) / sum(women) AS drift"),
-        F.expr("sum(deaths * deaths / women) * sum(women) - pow(sum(deaths), 2) AS scatter"),
+    country, deaths, women = Window.partitionBy("country_name"), F.col("deaths"), F.col("women")
+    all_women = F.sum(women).over(country)
+    years = history.withColumns(
+        {
+            "rate": F.greatest(F.sum(deaths).over(country), F.lit(FEWEST_DEATHS)) / all_women,
+            "centre": F.sum(women * F.col("year")).over(country) / all_women,
+        }
     )
-    unexplained = "(scatter - drift * drift / spread) / deaths / (years_observed - 2)"
-    fits = (
-        sums.selectExpr("*", f"IF(years_observed > 2, greatest({unexplained}, 1), 1) AS dispersion")
-        .selectExpr("*", f"1 / (deaths * spread / dispersion + {PRIOR_TREND_DEVIATION**-2}D) AS trend_variance")
-        .selectExpr("*", "drift / dispersion * trend_variance AS trend")
+    time, expected = F.col("year") - F.col("centre"), women * F.col("rate")
+    score, information = F.sum((deaths - expected) * time), F.sum(expected * time**2)
+    unexplained = F.sum((deaths - expected) ** 2 / expected) - score**2 / information
+    dispersion = F.greatest(F.when(F.count("*") > 2, unexplained / (F.count("*") - 2)), F.lit(1.0))
+    trend_variance = 1 / (information / dispersion + PRIOR_TREND_DEVIATION**-2)
+    return years.groupBy("country_name", "rate", "centre").agg(
+        F.count("*").cast("int").alias("years_observed"),
+        dispersion.alias("dispersion"),
+        (dispersion / F.sum(expected)).alias("rate_variance"),
+        (score / dispersion * trend_variance).alias("trend"),
+        trend_variance.alias("trend_variance"),
     )
-    future = (
-        fits.withColumn("last_year", history.selectExpr("max(year)").scalar())
-        .selectExpr("*", f"explode(sequence(last_year + 1, last_year + {int(years_ahead)})) AS year")
-        .selectExpr("*", "year - 2000 - centre AS ahead")
-    )
-    variance = "dispersion * (1 + years_observed) / deaths + ahead * ahead * trend_variance"
-    projected = future.selectExpr(
-        "*",
-        "100000 * deaths / women * exp(trend * ahead) AS death_rate",
-        f"exp({NormalDist().inv_cdf((1 + confidence) / 2)}D * sqrt({variance})) AS margin",
-    )
-    return projected.selectExpr(
+
+
+def project_rates(history: DataFrame, years_ahead: int, confidence: float) -> DataFrame:
+    """Project deaths per 100,000 women for the ``years_ahead`` years after the last one in the whole history.
+
+    ``low`` and ``high`` bound the rate that will be observed: they allow for the uncertain rate and
+    trend and for the noise of a single year, which is that of the overall rate times the years observed.
+    """
+    last_year = history.select(F.max("year")).scalar()
+    future = fit_trends(history).withColumn("years", F.sequence(last_year + 1, last_year + years_ahead))
+    ahead = F.col("year") - F.col("centre")
+    death_rate = 100_000 * F.col("rate") * F.exp(F.col("trend") * ahead)
+    variance = F.col("rate_variance") * (1 + F.col("years_observed")) + F.col("trend_variance") * ahead**2
+    margin = F.exp(NormalDist().inv_cdf((1 + confidence) / 2) * F.sqrt(variance))
+    return future.withColumn("year", F.explode("years")).select(
         "country_name",
         "year",
-        "death_rate",
-        "death_rate / margin AS low",
-        "death_rate * margin AS high",
-        "expm1(trend) AS yearly_change",
+        death_rate.alias("death_rate"),
+        (death_rate / margin).alias("low"),
+        (death_rate * margin).alias("high"),
+        F.expm1("trend").alias("yearly_change"),
         "years_observed",
     )
 
 
-def yearly_deaths(star: StarFrames) -> DataFrame:
-    """Each named country's ``deaths`` and ``women`` per year, over the facts that state both."""
-    facts = star.facts.where("year IS NOT NULL AND breast_cancer_deaths >= 0 AND women_population > 0")
-    sums = sum_by_country(StarFrames(facts, star.members), ["country_name", "year"], ["deaths", "women"])
-    return sums.where("country_name IS NOT NULL").selectExpr(
-        "country_name", "year", "deaths_sum AS deaths", "women_sum AS women"
-    )
-
-
-def forecast_death_rates(spark: SparkSession, data_dir: str, years_ahead: int = 3, confidence: float = 0.95) -> DataFrame:
+def forecast_death_rates(
+    spark: SparkSession, data_dir: str, years_ahead: int = 3, confidence: float = 0.95
+) -> DataFrame:
     """Project each country's deaths per 100,000 women for the coming years, with a 95% range."""
-    return project_rates(yearly_deaths(read_stored_star(spark, data_dir, "country_id")), years_ahead, confidence)
+    history = Scratch(spark).keep(yearly_deaths(read_stored_star(spark, data_dir, "country_id")))
+    return project_rates(history, years_ahead, confidence)

@@ -10,9 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.text import literals
-from starloom.models.fitting import Scaler, linear, sums_of_products
+from starloom.models.fitting import Scaler, linear, sums_of_products, sums_of_products_by
 from starloom.schemas import CLEAN_STATS, FACTOR_COLUMNS, HEALTH_STATS, STAT_REVISIONS
 from starloom.sources.inputs import read_table
 
@@ -23,15 +23,15 @@ HDI_FEATURES = {
 }
 
 # Deaths per case say little where there are few cases; at this many they count half.
-HALF_TRUST_CASES = 100
-_COUNTS_ARE_SOUND = "breast_cancer_deaths BETWEEN 0 AND breast_cancer_cases"
+HALF_TRUST = 100
+_PADDED_CASES = f"IF(breast_cancer_deaths BETWEEN 0 AND breast_cancer_cases, breast_cancer_cases, NULL) + {HALF_TRUST}L"
 SURVIVAL_FEATURES = {
     "urbanization_rate": "urbanization_rate",
     "access_to_care": "access_to_care",
     "log_gdp": "ln(gdp_per_capita)",
     "log_expenditure": "ln(healthcare_expenditure)",
-    "trusted_fatality": f"IF({_COUNTS_ARE_SOUND}, breast_cancer_deaths / (breast_cancer_cases + {HALF_TRUST_CASES}L), NULL)",
-    "trust": f"IF({_COUNTS_ARE_SOUND}, breast_cancer_cases / (breast_cancer_cases + {HALF_TRUST_CASES}L), NULL)",
+    "trusted_fatality": f"breast_cancer_deaths / ({_PADDED_CASES})",
+    "trust": f"breast_cancer_cases / ({_PADDED_CASES})",
 }
 SURVIVAL_IS_KNOWN = "survival_rate BETWEEN 0 AND 100"
 
@@ -52,22 +52,21 @@ class Model(NamedTuple):
 
 def fit_classifier(rows: DataFrame, features: Mapping[str, str], label: str, classes: Sequence[str]) -> Model:
     """Linear discriminant analysis, learnt from the rows whose ``label`` is one of the classes."""
-    labelled = rows.where(f"{label} IN ({literals(classes)})")
+    labelled = rows.where(F.col(label).isin(*classes))
     scaler = Scaler.fit(labelled, features)
     if not scaler.row_count:
-        return Model(scaler, literals(classes[:1]))
+        return Model(scaler, f"'{classes[0]}'")
     terms = ["1D", *scaler.scores]
-    scored = scaler.apply(labelled).selectExpr(*scaler.scores, f"array_position(array({literals(classes)}), {label}) AS class")
-    per_class = [f"IF(class = {index + 1}, {term}, 0)" for index in range(len(classes)) for term in terms]
-    products, class_sums = sums_of_products(scored, scaler.scores, per_class)
-    seen = {name: sums for name, sums in zip(classes, class_sums.reshape(len(classes), -1)) if sums[0]}
-    within = products - sum(np.outer(sums[1:], sums[1:]) / sums[0] for sums in seen.values())
+    # With the constant as first term, the first row of a matrix holds the class's size and the sums of its scores.
+    sums = sums_of_products_by(scaler.apply(labelled), label, terms)
+    sizes = {name: matrix[0, 0] for name, matrix in sums.items()}
+    centres = {name: matrix[0, 1:] / sizes[name] for name, matrix in sums.items()}
+    within = sum(sums[name][1:, 1:] - sizes[name] * np.outer(centre, centre) for name, centre in centres.items())
     precision = np.linalg.inv(within / scaler.row_count + RIDGE * np.eye(len(features)))
     candidates = []
-    for name, sums in seen.items():
-        centre = sums[1:] / sums[0]
+    for name, centre in centres.items():
         weights = precision @ centre
-        score = linear([np.log(sums[0]) - weights @ centre / 2, *weights], terms)
+        score = linear([np.log(sizes[name]) - weights @ centre / 2, *weights], terms)
         candidates.append(f"struct({score} AS score, '{name}' AS class)")
     return Model(scaler, f"array_max(array({', '.join(candidates)})).class")
 
@@ -94,9 +93,9 @@ def impute_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the cleaned table's missing or impossible survival rates from a model of the staged reports."""
     training = read_table(spark, data_dir, HEALTH_STATS).where(SURVIVAL_IS_KNOWN)
     model = fit_estimator(training, SURVIVAL_FEATURES, "survival_rate", default=50)
-    estimates = model.predict(read_table(spark, data_dir, CLEAN_STATS), "estimate").selectExpr(
+    estimates = model.predict(read_table(spark, data_dir, CLEAN_STATS), "estimate").select(
         "line_no",
-        f"IF({SURVIVAL_IS_KNOWN}, survival_rate, NULL) AS known_survival",
-        "least(greatest(estimate, 0), 100) AS predicted_survival",
+        F.when(F.expr(SURVIVAL_IS_KNOWN), F.col("survival_rate")).alias("known_survival"),
+        F.least(F.greatest("estimate", F.lit(0)), F.lit(100)).alias("predicted_survival"),
     )
-    return estimates.selectExpr("*", "coalesce(known_survival, predicted_survival) AS filled_survival")
+    return estimates.withColumn("filled_survival", F.coalesce("known_survival", "predicted_survival"))

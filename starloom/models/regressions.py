@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.models.fitting import Scaler, linear, number, solve_if_unique, sums_of_products
-from starloom.operators.joins import all_present, literal_rows
+from starloom.models.fitting import Scaler, linear, solve_if_unique, sums_of_products
+from starloom.operators.joins import all_present, constant_rows
 from starloom.schemas import FACTOR_COLUMNS, HEALTH_STATS
 from starloom.sources.inputs import read_table
 
@@ -84,24 +85,22 @@ def fit_poisson(rows: DataFrame, features: Mapping[str, str], count: str, exposu
 
 def survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how survival depends on screening, access, smoking and the logarithm of spending."""
-    usable = f"survival_rate BETWEEN 0 AND 100 AND healthcare_expenditure > 0 AND {all_present(SURVIVAL_TERMS.values())}"
+    usable = F.expr("survival_rate BETWEEN 0 AND 100") & all_present(SURVIVAL_TERMS.values())
     fit = fit_least_squares(read_table(spark, data_dir, HEALTH_STATS).where(usable), SURVIVAL_TERMS, "survival_rate")
-    rows = _term_rows(spark, list(SURVIVAL_TERMS), "coefficient", fit.coefficients, fit.rows_used)
-    return rows.selectExpr("*", f"{number(fit.r_squared)} AS r_squared")
+    return _term_rows(spark, SURVIVAL_TERMS, fit).withColumn("r_squared", F.lit(fit.r_squared).cast("double"))
 
 
 def incidence_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the factor by which one unit of each risk rate multiplies incidence, allowing for area size."""
-    usable = f"breast_cancer_cases >= 0 AND women_population > 0 AND {all_present(INCIDENCE_TERMS)}"
+    usable = F.expr("breast_cancer_cases >= 0 AND women_population > 0") & all_present(INCIDENCE_TERMS)
     reports = read_table(spark, data_dir, HEALTH_STATS).where(usable)
     fit = fit_poisson(reports, INCIDENCE_TERMS, "breast_cancer_cases", "women_population / 100000")
-    ratios = None if fit.coefficients is None else np.exp(fit.coefficients)
-    return _term_rows(spark, list(INCIDENCE_TERMS), "rate_ratio", ratios, fit.rows_used)
+    return _term_rows(spark, INCIDENCE_TERMS, fit).select("term", F.exp("coefficient").alias("rate_ratio"), "rows_used")
 
 
-def _term_rows(
-    spark: SparkSession, features: Sequence[str], name: str, values: np.ndarray | None, rows_used: int
-) -> DataFrame:
+def _term_rows(spark: SparkSession, features: Iterable[str], fit: Fit) -> DataFrame:
     terms = ["intercept", *features]
-    entries = (f"'{term}', {number(None if values is None else values[i])}" for i, term in enumerate(terms))
-    return literal_rows(spark, f"explode(map({', '.join(entries)})) AS (term, {name})", f"{rows_used}L AS rows_used")
+    values = [None] * len(terms) if fit.coefficients is None else fit.coefficients.tolist()
+    by_term = F.map_from_arrays(F.lit(terms), F.lit(values).cast("array<double>"))
+    rows_used = F.lit(fit.rows_used).cast("bigint")
+    return constant_rows(spark, F.explode(by_term).alias("term", "coefficient"), rows_used.alias("rows_used"))

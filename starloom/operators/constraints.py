@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
@@ -15,40 +15,36 @@ from starloom.schemas import Field, StarFrames, Table
 
 
 class ConstraintViolation(Exception):
-    """A load broke declared rules, and was not published."""
+    """A load broke declared rules, and was not published. ``breaches`` counts the cases of each."""
 
-    def __init__(self, breaches: Sequence[str]):
-        super().__init__("; ".join(breaches))
-        self.breaches = list(breaches)
+    def __init__(self, breaches: Mapping[str, int]):
+        super().__init__("; ".join(f"{rule} ({count})" for rule, count in sorted(breaches.items())))
+        self.breaches = dict(breaches)
 
 
-def is_missing(field: Field) -> str:
-    """SQL that is true where the column is null or, for doubles, NaN."""
-    return f"({field.name} IS NULL OR isnan({field.name}))" if field.type == "double" else f"{field.name} IS NULL"
+def raise_on_breach(counts: Mapping[str, int | None]) -> None:
+    """Raise ``ConstraintViolation`` for the rules that were broken at least once."""
+    if breaches := {rule: count for rule, count in counts.items() if count}:
+        raise ConstraintViolation(breaches)
+
+
+def is_missing(field: Field) -> Column:
+    """True where the column is null or, for doubles, NaN."""
+    return F.isnull(field.name) | F.isnan(field.name) if field.type == "double" else F.isnull(field.name)
 
 
-def column_rules(fields: Iterable[Field]) -> dict[str, str]:
-    """Each not-null and length rule of the fields: its description, and SQL that is true where it is broken."""
+def column_rules(table_name: str, fields: Iterable[Field]) -> dict[str, Column]:
+    """Each way to break a not-null or length rule of the fields, and the condition under which a row does."""
     rules = {}
     for field in fields:
+        column = f"{table_name}.{field.name}"
         if field.required:
-            rules[f"{field.name} is null"] = is_missing(field)
+            rules[f"{column} is null"] = is_missing(field)
         if field.max_length:
-            rules[f"{field.name} is longer than {field.max_length}"] = f"length({field.name}) > {field.max_length}"
+            rules[f"{column} is longer than {field.max_length}"] = F.length(field.name) > field.max_length
     return rules
 
 
-def verify_columns(rows: DataFrame, table: Table) -> None:
-    """Raise ``ConstraintViolation`` if a value column of the table breaks a not-null or length rule."""
-    rules = column_rules(table.value_fields)
-    if not rules:
-        return
-    counts = rows.selectExpr(*(f"count_if({broken})" for broken in rules.values())).first()
-    breaches = [f"{table.name}: {rule} in {count} rows" for rule, count in zip(rules, counts) if count]
-    if breaches:
-        raise ConstraintViolation(breaches)
-
-
 def verify_keys(star: StarFrames) -> None:
     """Raise ``ConstraintViolation`` unless all keys are unique and non-null and all foreign keys have members.
 
@@ -56,32 +52,25 @@ def verify_keys(star: StarFrames) -> None:
     exist and one for those that facts use, so serial ids shrink 64-fold before the shuffle and a hot
     id is a single bit.
     """
-    keys = ("fact_id", *star.members)
-    in_facts = star.facts.selectExpr(f"posexplode(array({', '.join(keys)})) AS (key, id)")
+    keys = ["fact_id", *star.members]
+    in_facts = star.facts.select(F.posexplode(F.array(*keys)).alias("key", "id")).selectExpr("*", "key = 0 AS primary")
     in_dimensions = [
-        members.selectExpr(f"{keys.index(key)} AS key", f"{key} AS id", "true AS declared")
+        members.selectExpr(f"{keys.index(key)} AS key", f"{key} AS id", "true AS primary")
         for key, members in star.members.items()
     ]
-    ids = union_all([in_facts.selectExpr("*", "key = 0 AS declared"), *in_dimensions])
-    bit = "shiftleft(1L, CAST(id & 63 AS INT))"
-    words = ids.groupBy("key", F.expr("shiftright(id, 6) AS word")).agg(
-        F.expr("count_if(declared) AS declared_rows"),
-        F.expr(f"bit_or(IF(declared, {bit}, 0L)) AS existing"),
-        F.expr(f"bit_or(IF(declared, 0L, {bit})) AS used"),
+    bits = union_all([in_facts, *in_dimensions]).selectExpr("*", "id >> 6 AS word", "1L << int(id & 63) AS bit")
+    words = bits.groupBy("key", "word").agg(
+        F.count_if("primary").alias("primary_rows"),
+        F.bit_or(F.expr("IF(primary, bit, 0)")).alias("existing"),
+        F.bit_or(F.expr("IF(primary, 0, bit)")).alias("used"),
     )
-    findings = words.groupBy("key").agg(
-        F.expr("sum(IF(word IS NULL, declared_rows, 0)) AS `null keys`"),
-        F.expr("sum(IF(word IS NULL, 0, declared_rows - bit_count(existing))) AS `repeated keys`"),
-        F.expr("sum(bit_count(used & ~existing)) AS `ids without a member`"),
-    )
-    breaches = [
-        f"{keys[row.key]}: {row[finding]} {finding}"
-        for row in findings.collect()
-        for finding in findings.columns[1:]
-        if row[finding]
-    ]
-    if breaches:
-        raise ConstraintViolation(sorted(breaches))
+    findings = {
+        "is null": "IF(word IS NULL, primary_rows, 0)",
+        "is repeated": "IF(word IS NULL, 0, primary_rows - bit_count(existing))",
+        "has no member": "bit_count(used & ~existing)",
+    }
+    per_key = words.groupBy("key").agg(*(F.sum(F.expr(cases)).alias(name) for name, cases in findings.items()))
+    raise_on_breach({f"{keys[row.key]} {name}": row[name] for row in per_key.collect() for name in findings})
 
 
 def dangling_ids(star: StarFrames, key: str) -> DataFrame:
@@ -89,23 +78,21 @@ def dangling_ids(star: StarFrames, key: str) -> DataFrame:
 
     Uses are counted before the join, so a hot id is one row by the time it is shuffled.
     """
-    uses = star.facts.where(f"{key} IS NOT NULL").groupBy(key)
-    counted = uses.agg(F.expr("count(1) AS facts"), F.expr("min(fact_id) AS first_fact_id"))
+    uses = star.facts.where(F.isnotnull(key)).groupBy(key)
+    counted = uses.agg(F.count("*").alias("facts"), F.min("fact_id").alias("first_fact_id"))
     return counted.join(star.members[key], key, "left_anti").withColumnRenamed(key, "missing_id")
 
 
 def unused_ids(star: StarFrames, key: str) -> DataFrame:
     """The ``member_id`` of each member of a dimension that no fact refers to."""
     used = star.facts.select(key).distinct()
-    return star.members[key].join(used, key, "left_anti").selectExpr(f"{key} AS member_id")
+    return star.members[key].join(used, key, "left_anti").select(F.col(key).alias("member_id"))
 
 
 def offending_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The null and repeated keys of each table: ``table_name``, ``key_value`` and ``row_count``."""
     counts = union_all(
-        rows.groupBy(table.key)
-        .count()
-        .selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS key_value", "count AS row_count")
+        rows.groupBy(table.key).count().select(*_identity(table), F.col("count").alias("row_count"))
         for table, rows in tables.items()
     )
     return counts.where("key_value IS NULL OR row_count > 1")
@@ -116,34 +103,39 @@ def primary_key_report(tables: Mapping[Table, DataFrame], offenders: DataFrame)
 
     Whole rows are compared only for repeated keys, and only after their copies have been merged.
     """
+    sizes = [
+        rows.select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        for table, rows in tables.items()
+    ]
     faults = offenders.selectExpr(
         "table_name",
         "IF(key_value IS NULL, row_count, 0) AS null_keys",
         "IF(key_value IS NULL, 0, 1) AS repeated_keys",
         "IF(key_value IS NULL, 0, row_count - 1) AS surplus_rows",
     )
-    sizes = [rows.selectExpr(f"'{table.name}' AS table_name", "count(1) AS row_count") for table, rows in tables.items()]
     versions = union_all(_rows_with_repeated_keys(table, rows, offenders) for table, rows in tables.items()).distinct()
-    conflicts = versions.groupBy("table_name", "key_value").agg(F.expr("int(count(1) > 1) AS conflicting_keys"))
+    conflicts = versions.groupBy("table_name", "key_value").agg((F.count("*") > 1).cast("int").alias("conflicting_keys"))
     counts = ("row_count", "null_keys", "repeated_keys", "conflicting_keys", "surplus_rows")
-    report = union_all([faults, conflicts, *sizes]).groupBy("table_name")
-    return report.agg(*(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts)).selectExpr(
-        "*", "null_keys = 0 AND repeated_keys = 0 AS passed"
-    )
-
-
-def _rows_with_repeated_keys(table: Table, rows: DataFrame, offenders: DataFrame) -> DataFrame:
-    repeated = offenders.where(f"table_name = '{table.name}'").selectExpr(f"key_value AS {table.key}")
-    return rows.join(repeated, table.key, "left_semi").selectExpr(
-        f"'{table.name}' AS table_name", f"{table.key} AS key_value", "to_json(struct(*)) AS content"
+    return (
+        union_all([*sizes, faults, conflicts])
+        .groupBy("table_name")
+        .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in counts))
+        .selectExpr("*", "null_keys = 0 AND repeated_keys = 0 AS passed")
     )
 
 
 def not_null_report(table_name: str, rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per field with the number of rows in which it is missing, from a single scan."""
-    counts = ", ".join(f"'{field.name}', count_if({is_missing(field)})" for field in fields)
-    return (
-        rows.selectExpr("count(1) AS row_count", f"map({counts}) AS missing")
-        .selectExpr("row_count", "explode(missing) AS (column_name, null_rows)")
-        .selectExpr(f"'{table_name}' AS table_name", "column_name", "row_count", "null_rows", "null_rows = 0 AS passed")
+    counts = rows.agg(F.count("*").alias("row_count"), *(F.count_if(is_missing(f)).alias(f.name) for f in fields))
+    return counts.unpivot("row_count", None, "column_name", "null_rows").selectExpr(
+        f"'{table_name}' AS table_name", "column_name", "row_count", "null_rows", "null_rows = 0 AS passed"
     )
+
+
+def _identity(table: Table) -> tuple[Column, Column]:
+    return F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value")
+
+
+def _rows_with_repeated_keys(table: Table, rows: DataFrame, offenders: DataFrame) -> DataFrame:
+    repeated = offenders.where(F.col("table_name") == table.name).select(F.col("key_value").alias(table.key))
+    return rows.join(repeated, table.key, "left_semi").select(*_identity(table), F.to_json(F.struct("*")).alias("row"))

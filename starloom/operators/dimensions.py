@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import join_null_safe
@@ -15,14 +15,14 @@ def members_of(staged: DataFrame, dimension: Dimension) -> DataFrame:
     """The distinct combinations of the dimension's attributes, null being a value.
 
     A dimension with ``one_per_match`` keeps the smallest combination for each match value, nulls
-    first, so the choice does not depend on the order or the partitioning of the rows.
+    first, so the choice does not depend on the order or the partitioning of the rows. Spark applies
+    that limit in each task before it shuffles, so a value with many combinations is no burden.
     """
-    combinations = staged.selectExpr(*dimension.attributes).distinct()
+    combinations = staged.select(*dimension.attributes).distinct()
     if not dimension.one_per_match:
         return combinations
-    described_by = ", ".join(column for column in dimension.attributes if column not in dimension.match_on)
-    smallest = combinations.groupBy(*dimension.match_on).agg(F.expr(f"min(struct({described_by})) AS smallest"))
-    return smallest.selectExpr(*dimension.match_on, "smallest.*")
+    place = F.row_number().over(Window.partitionBy(*dimension.match_on).orderBy(*dimension.attributes))
+    return combinations.withColumn("place", place).where("place = 1").drop("place")
 
 
 def in_key_order(members: DataFrame, table: Table) -> DataFrame:
@@ -32,19 +32,18 @@ def in_key_order(members: DataFrame, table: Table) -> DataFrame:
 
 def unseen_members(rows: DataFrame, members: DataFrame, table: Table) -> DataFrame:
     """The distinct combinations in ``rows`` that equal none of the table's ``members``, null equalling null."""
-    combinations = rows.selectExpr(*table.value_columns).distinct()
-    return join_null_safe(combinations, members, table.value_columns, "left_anti")
+    return rows.select(*table.value_columns).subtract(members.select(*table.value_columns))
 
 
 def smallest_ids(members: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     """One row per combination of ``by``, with the smallest id among the members that hold it."""
-    return members.groupBy(*by).agg(F.expr(f"min({key}) AS {key}"))
+    return members.groupBy(*by).agg(F.min(key).alias(key))
 
 
 def retired_members(members: DataFrame, survivors: DataFrame, table: Table) -> DataFrame:
     """The id of each member that duplicates one of the ``survivors``, with that one's ``surviving_id``."""
     paired = join_null_safe(members, survivors.withColumnRenamed(table.key, "surviving_id"), table.value_columns)
-    return paired.where(f"{table.key} <> surviving_id").select(table.key, "surviving_id")
+    return paired.where(F.col(table.key) != F.col("surviving_id")).select(table.key, "surviving_id")
 
 
 def versions_over_time(daily: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -53,9 +52,13 @@ def versions_over_time(daily: DataFrame, key: str, attributes: Sequence[str]) ->
     Adds ``version``, ``valid_from`` and an exclusive ``valid_to``, which is null for the current
     version. A window holds one row per day, however many reports a key has.
     """
-    description = f"struct({', '.join(attributes)})"
-    by_day = f"OVER (PARTITION BY {key} ORDER BY day)"
-    changes = daily.selectExpr("*", f"NOT {description} <=> lag({description}) {by_day} AS changed").where("changed")
-    return changes.selectExpr(
-        key, f"row_number() {by_day} AS version", *attributes, "day AS valid_from", f"lead(day) {by_day} AS valid_to"
+    by_day = Window.partitionBy(key).orderBy("day")
+    description = F.struct(*attributes)
+    changes = daily.withColumn("same", description.eqNullSafe(F.lag(description).over(by_day))).where("NOT same")
+    return changes.select(
+        key,
+        F.row_number().over(by_day).alias("version"),
+        *attributes,
+        F.col("day").alias("valid_from"),
+        F.lead("day").over(by_day).alias("valid_to"),
     )

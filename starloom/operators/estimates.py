@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import join_null_safe, literal_rows, splittable, union_all
-
-_LANE = "spark_partition_id() & 255 AS lane"
+from starloom.operators.joins import join_null_safe, with_empty_groups
+from starloom.sources.files import Scratch
 
+LANES = 256
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # With this size, 99 in 100 quantiles are within 0.02% of the rows of their true rank.
@@ -28,75 +28,82 @@ def distinct_combinations(rows: DataFrame, by: str, groups: Mapping[str, Sequenc
 
     Columns: ``name``, ``overall``, ``by``, the exact ``row_count`` and the ``estimate``.
     """
-    sketches = []
-    for name, columns in groups.items():
-        # The hash skips nulls, so their positions are hashed as well.
-        parts = ", ".join(f"{column}, {column} IS NULL" for column in columns)
-        sketches.append(F.expr(f"hll_sketch_agg(xxhash64({parts}), {DISTINCT_SKETCH_BITS}) AS {name}_sketch"))
-    lanes = rows.groupBy(by, F.expr(_LANE)).agg(F.expr("count(1) AS row_count"), *sketches)
-    estimates = ", ".join(f"'{name}', hll_sketch_estimate(hll_union_agg({name}_sketch))" for name in groups)
-    merged = (
-        union_all([lanes, literal_rows(rows.sparkSession, "0L AS row_count")])
+    hashes = rows.select(by, *(_fingerprint(columns).alias(name) for name, columns in groups.items()))
+    sketches = (F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS).alias(name) for name in groups)
+    lanes = hashes.groupBy(by, _lane()).agg(F.count("*").alias("row_count"), *sketches)
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in groups)
+    return (
+        with_empty_groups(lanes, "row_count")
         .rollup(by)
-        .agg(
-            F.expr("grouping_id() = 1 AS overall"),
-            F.expr("sum(row_count) AS row_count"),
-            F.expr(f"map({estimates}) AS estimates"),
-        )
+        .agg((F.grouping_id() == 1).alias("overall"), F.sum("row_count").alias("row_count"), *estimates)
+        .where("overall OR row_count > 0")
+        .unpivot(["overall", by, "row_count"], None, "name", "estimate")
+        .select("name", "overall", by, "row_count", "estimate")
     )
-    exploded = merged.where("overall OR row_count > 0").selectExpr("*", "explode(estimates) AS (name, estimate)")
-    return exploded.select("name", "overall", by, "row_count", "estimate")
 
 
 def quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row per ``column_name`` and ``percent``: the exact ``value_count`` and a value near that ``quantile``."""
-    counts = (F.expr(f"count({column}) AS {column}_count") for column in columns)
-    sketches = (F.expr(f"kll_sketch_agg_double(double({c}), {QUANTILE_SKETCH_SIZE}) AS {c}") for c in columns)
-    lanes = rows.groupBy(F.expr(_LANE)).agg(*counts, *sketches)
-    merged = ", ".join(
-        f"""struct('{column}' AS column_name, coalesce(sum({column}_count), 0) AS value_count,
-                   kll_merge_agg_double({column}, {QUANTILE_SKETCH_SIZE}) AS sketch)"""
-        for column in columns
-    )
-    found = ", ".join(
-        f"{percent}, IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {percent / 100}D), NULL)"
-        for percent in percents
+    size = F.lit(QUANTILE_SKETCH_SIZE)
+    lanes = rows.groupBy(_lane()).agg(
+        *(F.count(column).alias(f"{column}_count") for column in columns),
+        *(F.kll_sketch_agg_double(F.col(column).cast("double"), size).alias(column) for column in columns),
     )
+    merged = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.zeroifnull(F.sum(f"{column}_count")).alias("value_count"),
+            F.call_function("kll_merge_agg_double", F.col(column), size).alias("sketch"),
+        )
+        for column in columns
+    ]
+    has_values = F.col("value_count") > 0
+    found = [F.when(has_values, F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100))) for p in percents]
     return (
-        lanes.selectExpr(f"array({merged}) AS merged")
-        .selectExpr("inline(merged)")
-        .selectExpr("*", f"explode(map({found})) AS (percent, quantile)")
+        lanes.select(F.inline(F.array(*merged)))
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), F.array(*found))).alias("percent", "quantile"))
         .select("column_name", "percent", "value_count", "quantile")
     )
 
 
 def common_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """Per ``column_name``, each non-null ``value`` whose ``estimate`` reaches ``min_share`` of the rows."""
-    sketches = (F.expr(f"approx_top_k_accumulate({c}, {FREQUENT_SKETCH_SIZE}) AS {c}") for c in columns)
-    lanes = rows.groupBy(F.expr(_LANE)).agg(F.expr("count(1) AS row_count"), *sketches)
-    counted = ", ".join(
-        f"'{c}', approx_top_k_estimate(approx_top_k_combine({c}, {FREQUENT_SKETCH_SIZE}), {FREQUENT_SKETCH_SIZE})"
-        for c in columns
-    )
+
+    def top_k(step: str, column: Column) -> Column:
+        return F.call_function(f"approx_top_k_{step}", column, F.lit(FREQUENT_SKETCH_SIZE))
+
+    sketches = (top_k("accumulate", F.col(column)).alias(column) for column in columns)
+    counts = (top_k("estimate", top_k("combine", F.col(column))).alias(column) for column in columns)
     return (
-        lanes.selectExpr("sum(row_count) AS row_count", f"map({counted}) AS counted")
-        .selectExpr("row_count", "explode(counted) AS (column_name, counts)")
-        .selectExpr("row_count", "column_name", "inline(counts) AS (value, estimate)")
-        .where(f"value IS NOT NULL AND estimate >= {min_share} * row_count")
+        rows.groupBy(_lane())
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .agg(F.sum("row_count").alias("row_count"), *counts)
+        .unpivot("row_count", None, "column_name", "counts")
+        .select("row_count", "column_name", F.inline("counts").alias("value", "estimate"))
+        .where(F.isnotnull("value") & (F.col("estimate") >= F.col("row_count") * min_share))
         .drop("row_count")
     )
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int, scratch: Scratch) -> DataFrame:
     """Draw ``size`` rows without replacement from each stratum, or all it has, adding its ``stratum_rows``.
 
     The rows with the smallest random numbers are the sample. Only rows whose number is small enough
     to stand a chance are shuffled, about twice ``size`` in a stratum of any size (Meng, "Scalable
     simple random sampling and stratified sampling", 2013). The odds that too few pass are below 1e-30.
     """
-    sizes = rows.groupBy(*strata).agg(F.expr("count(1) AS stratum_rows"))
+    sizes = scratch.keep(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
     # Drawn straight off the scan, where a retried task sees the same rows in the same order.
-    drawn = rows.selectExpr("*", f"rand({seed}) AS draw")
-    candidates = join_null_safe(drawn, splittable(sizes), strata).where(f"draw * stratum_rows < {2 * size + 200}")
-    ranked = candidates.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(strata)} ORDER BY draw) AS place")
-    return ranked.where(f"place <= {size}").drop("draw", "place")
+    drawn = join_null_safe(rows.withColumn("draw", F.rand(seed)), sizes, strata)
+    candidates = drawn.where(F.col("draw") * F.col("stratum_rows") < 2 * size + 200)
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy("draw"))
+    return candidates.withColumn("place", place).where(F.col("place") <= size).drop("draw", "place")
+
+
+def _lane() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(LANES)).alias("lane")
+
+
+def _fingerprint(columns: Sequence[str]) -> Column:
+    """A hash of a combination of values. The hash function skips nulls, so their positions are hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import members_of
-from starloom.operators.joins import all_present, splittable
+from starloom.operators.joins import all_present
 from starloom.schemas import MEASURE_COLUMNS, Dimension, Star, StarFrames
+from starloom.sources.files import Scratch
 
 
 def link_facts(staged: DataFrame, star: Star, members: Mapping[str, DataFrame]) -> DataFrame:
@@ -18,33 +19,36 @@ def link_facts(staged: DataFrame, star: Star, members: Mapping[str, DataFrame])
     A null matches nothing, so a row with one in a natural key gives no fact. Joins that multiply
     rows come last, and each join drops the columns it has used, which keeps the shuffles small.
     """
-    rows = staged.where(all_present(star.match_columns)).selectExpr(*star.match_columns, *MEASURE_COLUMNS)
+    rows = staged.where(all_present(star.match_columns)).select(*star.match_columns, *MEASURE_COLUMNS)
     for dimension in sorted(star.dimensions, key=lambda dimension: dimension.fans_out):
-        ids = members[dimension.key].selectExpr(dimension.key, *dimension.match_on)
+        ids = members[dimension.key].select(dimension.key, *dimension.match_on)
         rows = rows.join(ids, list(dimension.match_on)).drop(*dimension.match_on)
     return rows
 
 
-def with_weight(rows: DataFrame, staged: DataFrame, dimensions: Iterable[Dimension], name: str = "weight") -> DataFrame:
-    """Add the number of facts that each of the ``staged`` rows in ``rows`` would become in these dimensions.
+def with_weight(staged: DataFrame, dimensions: Iterable[Dimension], scratch: Scratch) -> DataFrame:
+    """Add each staged row's ``weight``, the number of facts that linking it to these dimensions would give.
 
-    Every staged row matches the member made from it, so only the natural keys that several members
-    share are looked up. The weight of a row with a null natural key is meaningless.
+    Every row matches the member made from it, so only the natural keys that several members share
+    are looked up. The weight of a row with a null natural key is meaningless.
     """
-    rows = rows.selectExpr("*", f"1L AS {name}")
-    for dimension in dimensions:
-        if dimension.fans_out:
-            counts = members_of(staged, dimension).groupBy(*dimension.match_on).agg(F.expr("count(1) AS matches"))
-            rows = rows.join(splittable(counts.where("matches > 1")), list(dimension.match_on), "left")
-            rows = rows.withColumn(name, F.expr(f"{name} * coalesce(matches, 1)")).drop("matches")
+    fanning = [dimension for dimension in dimensions if dimension.fans_out]
+    shared_keys = scratch.keep_all(
+        members_of(staged, dimension).groupBy(*dimension.match_on).count().where("count > 1") for dimension in fanning
+    )
+    rows = staged.withColumn("weight", F.lit(1))
+    for dimension, shared in zip(fanning, shared_keys):
+        rows = rows.join(shared, list(dimension.match_on), "left")
+        rows = rows.withColumn("weight", F.col("weight") * F.coalesce("count", F.lit(1))).drop("count")
     return rows
 
 
 def with_members(star: StarFrames, how: str = "inner") -> DataFrame:
-    """The facts with the values of their members. An inner join keeps only the facts that have all of them."""
+    """The facts with their members' values before the measures. An inner join drops facts that lack a member."""
     rows = star.facts
     for key, members in star.members.items():
         rows = rows.join(members, key, how)
+    identity = [column for column in star.facts.columns if column not in MEASURE_COLUMNS]
     values = [column for key, members in star.members.items() for column in members.columns if column != key]
     measures = [column for column in star.facts.columns if column in MEASURE_COLUMNS]
-    return rows.selectExpr(*(column for column in star.facts.columns if column not in measures), *values, *measures)
+    return rows.select(*identity, *values, *measures)

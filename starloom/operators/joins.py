@@ -2,8 +2,11 @@
 
 No join in the library forces a broadcast. Spark broadcasts a side whose stored or measured size is
 under its threshold, and otherwise shuffles, with adaptive execution splitting the partitions of hot
-keys. It can split only joins that shuffle both sides themselves, so a side that is the result of
-an aggregation is either stored first (``Scratch.keep``) or passed through ``splittable``.
+keys. A side that is the result of an aggregation needs help with both:
+
+- Spark learns its size only after it has begun to shuffle the other side. If a large table is
+  joined to a summary of itself, the summary is therefore stored first (``Scratch.keep``).
+- Spark splits hot keys only in joins that shuffle both sides themselves, which ``splittable`` ensures.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,16 +30,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def all_present(columns: Iterable[str]) -> Column:
+    """True where none of ``columns`` is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
-def literal_rows(spark: SparkSession, *expressions: str) -> DataFrame:
-    """Constant rows, such as the placeholders that make a group appear when it has no data."""
-    return spark.range(1, numPartitions=1).selectExpr(*expressions)
+def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
+    """One row of constants, or as many as a generator among them yields."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
 
+def with_empty_groups(counted: DataFrame, count: str, **keys: Sequence) -> DataFrame:
+    """Add a row with a ``count`` of 0 for each combination of ``keys``, or just one if there are none.
 
-def all_present(columns: Iterable[str]) -> str:
-    """SQL that is true where none of ``columns`` is null, in a form that reaches the Parquet scan."""
-    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    A later aggregation then reports those groups even if they have no data. In particular a rollup
+    gets its grand total, which Spark, unlike standard SQL, leaves out for empty input.
+    """
+    rows = constant_rows(counted.sparkSession, F.lit(0).alias(count))
+    for name, values in keys.items():
+        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
+    return union_all([counted, rows])

@@ -7,6 +7,8 @@ each task's ids by the rows of the tasks before it. The rows themselves are neve
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -26,27 +28,24 @@ def number_rows(rows: DataFrame, name: str, scratch: Scratch, first_id: int = 1)
 
 def with_provisional_ids(rows: DataFrame, name: str, first_id: int = 1) -> DataFrame:
     """Add unique ids that rise with the row order, but jump between tasks."""
-    return rows.selectExpr(f"monotonically_increasing_id() + {first_id}L AS {name}", "*")
+    return rows.select((F.monotonically_increasing_id() + first_id).alias(name), "*")
 
 
 def close_gaps(stored: DataFrame, name: str, first_id: int = 1) -> DataFrame:
     """Turn stored provisional ids into ``first_id, first_id + 1, ...`` in the same order.
 
-    Returns ``stored`` itself if its ids have no gaps. Only one count per task is collected, however
-    many rows there are.
+    Only one count per task is collected, however many rows there are.
     """
-    task = f"CAST(shiftright({name} - {first_id}L, {ROW_BITS}) AS INT)"
-    counts = dict(stored.groupBy(F.expr(task)).count().collect())
-    last_task = max(counts, default=0)
-    if last_task == 0:
-        return stored
-    rows_before = accumulate((counts.get(index, 0) for index in range(last_task)), initial=0)
-    shifts = ",".join(str((index << ROW_BITS) - before) for index, before in enumerate(rows_before))
-    # One text literal folds to one array constant, where a literal per task would bloat the plan.
-    return stored.withColumn(name, F.expr(f"{name} - CAST(split('{shifts}', ',') AS ARRAY<BIGINT>)[{task}]"))
-
-
-def next_id(column: str, *tables: DataFrame) -> int:
-    """The id after the largest one that any of the tables holds in ``column``, or 1 if they hold none."""
-    ids = union_all(rows.select(column) for rows in tables)
-    return ids.selectExpr(f"coalesce(max({column}), 0) + 1").first()[0]
+    task = F.shiftright(F.col(name) - first_id, ROW_BITS).cast("int")
+    counts = dict(stored.groupBy(task).count().collect())
+    rows_before = accumulate((counts.get(index, 0) for index in range(max(counts, default=0))), initial=0)
+    gaps = [(index << ROW_BITS) - before for index, before in enumerate(rows_before)]
+    # The text folds to one array constant, where a literal per task would bloat the plan.
+    gap = F.get(F.from_json(F.lit(json.dumps(gaps)), "array<bigint>"), task)
+    return stored.withColumn(name, F.col(name) - gap)
+
+
+def next_ids(columns: Sequence[str], tables: Iterable[DataFrame]) -> dict[str, int]:
+    """For each id column, the id after the largest that any of the tables holds in it, or 1 if they hold none."""
+    largest = union_all(tables).agg(*map(F.max, columns)).first()
+    return {column: (value or 0) + 1 for column, value in zip(columns, largest)}

@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import splittable
 
 # Of two revisions, the one issued later counts, and on a tie the one with the greater id.
 ORDER_COLUMNS = ("issued_at", "revision_id")
-REVISION_ORDER = f"struct({', '.join(ORDER_COLUMNS)})"
+
+
+def recency() -> Column:
+    """A value that is greater for the revision that counts."""
+    return F.struct(*ORDER_COLUMNS)
 
 
 def latest(revisions: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -21,19 +25,22 @@ def latest(revisions: DataFrame, by: Sequence[str], columns: Sequence[str]) -> D
     This is an aggregate and not a window, so each task sends on one row per group, however many
     revisions one report has.
     """
-    newest = F.expr(f"max_by(struct({', '.join(columns)}), {REVISION_ORDER}) AS latest")
-    return revisions.groupBy(*by).agg(newest).selectExpr(*by, "latest.*")
+    newest = F.max_by(F.struct(*columns), recency())
+    return revisions.groupBy(*by).agg(newest.alias("latest")).select(*by, "latest.*")
 
 
 def latest_as_of(revisions: DataFrame, cutoffs: Sequence[date], columns: Sequence[str]) -> DataFrame:
-    """For each cut-off ``as_of``, the ``columns`` of every report that stood by the revisions received before it."""
-    revision = f"struct(withdrawn, {', '.join(columns)})"
-    known = ", ".join(
-        f"DATE'{cutoff}', max_by({revision}, {REVISION_ORDER}) FILTER (WHERE received_at < TIMESTAMP_NTZ'{cutoff}')"
-        for cutoff in dict.fromkeys(cutoffs)
-    )
-    reports = revisions.groupBy("fact_id").agg(F.expr(f"map({known}) AS known"))
-    return reports.selectExpr("explode(known) AS (as_of, report)").select("as_of", "report.*").where("NOT withdrawn")
+    """For each cut-off ``as_of``, the ``columns`` of every report that stood by the revisions received before it.
+
+    All cut-offs are answered by one aggregation, without copying the feed for each.
+    """
+    revision, order, received = F.struct("withdrawn", *columns), recency(), F.to_date("received_at")
+    known = [
+        F.struct(F.lit(cutoff).alias("as_of"), F.max_by(revision, F.when(received < cutoff, order)).alias("report"))
+        for cutoff in sorted(set(cutoffs))
+    ]
+    reports = revisions.groupBy("fact_id").agg(F.array(*known).alias("known"))
+    return reports.select(F.inline("known")).select("as_of", "report.*").where("NOT withdrawn")
 
 
 def merge_into(stored: DataFrame, revisions: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,8 +50,7 @@ def merge_into(stored: DataFrame, revisions: DataFrame, columns: Sequence[str])
     is a withdrawal.
     """
     revised_ids = splittable(revisions.select("fact_id").distinct())
-    kept = stored.join(revised_ids, "fact_id", "left_anti").selectExpr("fact_id", *columns, "'kept' AS action")
-    stored_ids = stored.select("fact_id").distinct().selectExpr("fact_id", "'updated' AS action")
-    standing = latest(revisions, ["fact_id"], ["withdrawn", *columns]).where("NOT withdrawn")
-    revised = standing.join(stored_ids, "fact_id", "left")
-    return kept.unionByName(revised.selectExpr("fact_id", *columns, "coalesce(action, 'inserted') AS action"))
+    kept = stored.join(revised_ids, "fact_id", "left_anti").select("fact_id", *columns, F.lit("kept").alias("action"))
+    stored_ids = stored.select("fact_id").distinct().withColumn("action", F.lit("updated"))
+    standing = latest(revisions, ["fact_id"], ["withdrawn", *columns]).where("NOT withdrawn").drop("withdrawn")
+    return kept.unionByName(standing.join(stored_ids, "fact_id", "left").fillna({"action": "inserted"}))

@@ -2,132 +2,170 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.text import literals
-from starloom.operators.joins import literal_rows, union_all
+from starloom.operators.joins import all_present, union_all, with_empty_groups
 
-# A profile stacks all columns of a table, each in the lane for its kind of type.
-_LANES = {"whole": "bigint", "fraction": "decimal(18,2)", "text": "string"}
+# Holds the squared sums of a trillion five-digit values without rounding.
+_WHOLE = "decimal(38,0)"
 
 
 def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of the tables: its rows, nulls, distinct values, and extremes or greatest length.
+    """One row per integer, decimal or text column: its rows, nulls, distinct values, and extremes or greatest length.
 
-    Each table is read once, and each task shuffles only the distinct values it has seen.
+    Columns of one kind are stacked and counted together, so each is read once and each task shuffles
+    only the distinct values it has seen.
     """
-    spark = next(iter(tables.values())).sparkSession
-    profiled = [(name, column) for name, rows in tables.items() for column in rows.columns]
-    cells = [literal_rows(spark, f"explode(sequence(0, {len(profiled) - 1})) AS index", "0L AS count")]
+    extremes = [extreme("value").cast("decimal(21,2)") for extreme in (F.min, F.max)]
+    of_numbers = dict(zip(("min_value", "max_value"), extremes))
+    of_text = {"max_length": F.max(F.length("value"))}
+    kinds = [
+        (("int", "bigint"), "bigint", of_numbers),
+        (("decimal",), "decimal(18,2)", of_numbers),
+        (("string",), "string", of_text),
+    ]
+    return union_all(_profile(tables, *kind) for kind in kinds)
+
+
+def _profile(
+    tables: Mapping[str, DataFrame], types: tuple[str, ...], common_type: str, extras: Mapping[str, Column]
+) -> DataFrame:
+    """The statistics of the tables' columns of some ``types``. In the stack, a column goes by its ``index``."""
+    table_names, column_names, stacks = [], [], []
     for name, rows in tables.items():
-        stacked = ", ".join(_cell(profiled.index((name, column)), column, sql_type) for column, sql_type in rows.dtypes)
-        cells.append(rows.selectExpr(f"inline(array({stacked}))", "1L AS count"))
-    values = union_all(cells).groupBy("index", *_LANES).agg(F.expr("sum(count) AS count"))
-    is_null = " AND ".join(f"{lane} IS NULL" for lane in _LANES)
-    profiles = values.groupBy("index").agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr(f"sum(IF({is_null}, count, 0)) AS null_count"),
-        F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-        F.expr("CAST(coalesce(min(whole), min(fraction)) AS DECIMAL(21,2)) AS min_value"),
-        F.expr("CAST(coalesce(max(whole), max(fraction)) AS DECIMAL(21,2)) AS max_value"),
-        F.expr("max(length(text)) AS max_length"),
+        columns = [column for column, sql_type in rows.dtypes if sql_type.startswith(types)]
+        cells = rows.select(F.posexplode(F.array(*columns).cast(f"array<{common_type}>")).alias("position", "value"))
+        stack = cells.selectExpr(f"position + {len(column_names)} AS index", "value", "1 AS count")
+        stacks.append(stack if columns else stack.limit(0))
+        table_names += [name] * len(columns)
+        column_names += columns
+    values = union_all(stacks).groupBy("index", "value").agg(F.sum("count").alias("count"))
+    profiles = (
+        with_empty_groups(values, "count", index=range(len(column_names)))
+        .groupBy("index")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            *(extra.alias(name) for name, extra in extras.items()),
+        )
+    )
+    return profiles.select(
+        F.get(F.lit(table_names), "index").alias("table_name"),
+        F.get(F.lit(column_names), "index").alias("column_name"),
+        *profiles.columns[1:],
     )
-    table_names, column_names = map(literals, zip(*profiled))
-    named = profiles.selectExpr(f"array({table_names})[index] AS table_name", f"array({column_names})[index] AS column_name", "*")
-    return named.drop("index")
-
-
-def _cell(index: int, column: str, sql_type: str) -> str:
-    own_lane = "text" if sql_type == "string" else "fraction" if sql_type.startswith("decimal") else "whole"
-    lanes = (f"CAST({column if lane == own_lane else 'NULL'} AS {kind}) AS {lane}" for lane, kind in _LANES.items())
-    return f"struct({index} AS index, {', '.join(lanes)})"
 
 
 def histogram(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Per group, each non-null ``value`` of a column with its ``count``.
+    """Per group, each non-null ``value`` of a ``decimal(5,2)`` column with its ``count``.
 
-    A ``decimal(5,2)`` column has under 200,000 possible values, so whatever follows works on groups
-    of that size at most, however many rows they stand for.
+    That type has under 200,000 values, so whatever follows works on groups of that size at most,
+    however many rows they stand for.
     """
-    return rows.where(f"{column} IS NOT NULL").groupBy(*by, F.expr(f"{column} AS value")).count()
+    if dict(rows.dtypes)[column] != "decimal(5,2)":
+        raise TypeError(f"{column} is not a decimal(5,2), so its histogram could grow with the rows")
+    return rows.where(F.isnotnull(column)).groupBy(*by, F.col(column).alias("value")).count()
 
 
 def quartile_rollup(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """The exact, interpolated quartiles of a ``decimal(5,2)`` column at every ``level`` of a rollup."""
-    counts = union_all([histogram(rows, by, column), literal_rows(rows.sparkSession, "0L AS count")])
-    groups = counts.rollup(*by).agg(
-        F.expr("int(grouping_id()) AS level"),
-        F.expr("sum(count) AS reports"),
-        F.expr("percentile(double(value), array(0.25, 0.5, 0.75), count) AS quartiles"),
-    )
-    return groups.where(f"reports > 0 OR level = {2 ** len(by) - 1}").selectExpr(
-        "level", *by, "reports", "quartiles[0] AS q1", "quartiles[1] AS median", "quartiles[2] AS q3"
+    """The exact, interpolated quartiles of a column at every ``level`` of a rollup, from its histogram."""
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    groups = (
+        with_empty_groups(histogram(rows, by, column), "count")
+        .rollup(*by)
+        .agg(
+            F.grouping_id().cast("int").alias("level"),
+            F.sum("count").alias("reports"),
+            F.percentile("value", list(quartiles.values()), F.col("count")).alias("found"),
+        )
     )
+    named = (F.get("found", index).alias(name) for index, name in enumerate(quartiles))
+    return groups.where(f"reports > 0 OR level = {2 ** len(by) - 1}").select("level", *by, "reports", *named)
 
 
 def clip_outliers(rows: DataFrame, by: Sequence[str], column: str, deviations: int, max_passes: int) -> DataFrame:
-    """Per group, repeatedly remove the values of a ``decimal(5,2)`` column that lie far from the mean of the rest.
+    """Per group, repeatedly remove the values of a column that lie far from the mean of the rest.
 
     Returns the ``reports`` at the start, those ``kept``, the ``passes`` that removed something, and
     the ``clipped_mean``, ``lowest`` and ``highest`` of what is left. The table is read once; the
-    passes run over each group's histogram.
+    passes run over the bars of each group's histogram.
     """
-    whole = "DECIMAL(38,0)"
-    bar = f"struct(CAST(value * 100 AS {whole}) AS x, CAST(count AS {whole}) AS n, value)"
-    groups = histogram(rows, by, column).groupBy(*by).agg(F.expr("sum(count) AS reports"), F.expr(f"collect_list({bar}) AS bars"))
-
-    def with_sums(bars: str, result: str) -> str:
-        """SQL for ``result``, in which ``s`` holds the count, sum and sum of squares of the bars."""
-        zero = f"CAST(0 AS {whole})"
-        return f"""aggregate({bars}, struct({zero} AS n, {zero} AS x, {zero} AS xx),
-            (s, b) -> struct(s.n + b.n AS n, s.x + b.n * b.x AS x, s.xx + b.n * b.x * b.x AS xx), s -> {result})"""
-
-    # |x - mean| <= k * deviation, squared and multiplied by n twice so that it holds whole numbers only.
-    is_near = f"(s.n * v.x - s.x) * (s.n * v.x - s.x) <= {deviations**2} * (s.n * s.xx - s.x * s.x)"
-    one_pass = f"""struct(
-        {with_sums("state.bars", f"filter(state.bars, v -> {is_near})")} AS bars,
-        array_size(state.bars) AS size_before,
-        state.passes + 1 AS passes)"""
-    settled = "array_size(state.bars) = state.size_before"
-    clipped = groups.selectExpr(
-        "*",
-        f"""aggregate(sequence(1, {max_passes}), struct(bars, -1 AS size_before, 0 AS passes),
-            (state, pass) -> IF({settled}, state, {one_pass})) AS state""",
-    )
-    return clipped.selectExpr(
+
+    def one_pass(state: Column, number: Column) -> Column:
+        def keep_near(sums: Column) -> Column:
+            kept = F.filter(state.bars, lambda bar: _is_near(bar.x, sums, deviations))
+            passes = F.when(F.size(kept) < F.size(state.bars), number).otherwise(state.passes)
+            return F.struct(kept.alias("bars"), passes.alias("passes"))
+
+        return F.when(state.passes == number - 1, _with_sums(state.bars, keep_near)).otherwise(state)
+
+    bar = F.struct("value", (F.col("value") * 100).cast(_WHOLE).alias("x"), F.col("count").cast(_WHOLE).alias("n"))
+    start = F.struct(F.collect_list(bar).alias("bars"), F.lit(0).alias("passes"))
+    groups = histogram(rows, by, column).groupBy(*by).agg(F.sum("count").alias("reports"), start.alias("state"))
+    clipped = groups.withColumn("state", F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), "state", one_pass))
+    return clipped.withColumn("sums", _with_sums(F.col("state.bars"))).selectExpr(
         *by,
         "reports",
-        f"{with_sums('state.bars', 'bigint(s.n)')} AS kept",
-        f"state.passes - int({settled}) AS passes",
-        f"{with_sums('state.bars', 'double(s.x) / double(s.n * 100)')} AS clipped_mean",
+        "bigint(sums.n) AS kept",
+        "state.passes",
+        "double(sums.x) / double(sums.n * 100) AS clipped_mean",
         "array_min(state.bars.value) AS lowest",
         "array_max(state.bars.value) AS highest",
     )
 
 
+def _with_sums(bars: Column, finish: Callable[[Column], Column] | None = None) -> Column:
+    """The count ``n``, sum ``x`` and sum of squares ``xx`` of a histogram, or what ``finish`` makes of them."""
+
+    def add(sums: Column, bar: Column) -> Column:
+        weighted = bar.n * bar.x
+        return F.struct((sums.n + bar.n).alias("n"), (sums.x + weighted).alias("x"), (sums.xx + weighted * bar.x).alias("xx"))
+
+    zero = F.lit(0).cast(_WHOLE)
+    return F.aggregate(bars, F.struct(zero.alias("n"), zero.alias("x"), zero.alias("xx")), add, finish)
+
+
+def _is_near(x: Column, sums: Column, deviations: int) -> Column:
+    """``|x - mean| <= deviations * deviation``, multiplied by n and squared so that it holds whole numbers only."""
+    distance = sums.n * x - sums.x
+    return distance * distance <= (sums.n * sums.xx - sums.x * sums.x) * deviations**2
+
+
 def pairwise_correlations(rows: DataFrame, xs: Sequence[str], ys: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` of each ``x_column`` with each ``y_column``, over the ``pairs`` that have both.
 
-    It is null for fewer than two pairs or a constant column. Constancy is judged from the extremes,
-    because a computed variance of equal values need not be exactly zero.
+    It is null for fewer than two pairs or a constant column. Rows are first grouped by the columns
+    in which they are null. Within such a group all pairs use the same rows, so they share their sums.
     """
-    x_values, y_values = (", ".join(f"double({column})" for column in columns) for columns in (xs, ys))
-    pairs = (
-        rows.selectExpr(f"array({y_values}) AS ys", f"array({x_values}) AS xs")
-        .selectExpr("xs", "posexplode(ys) AS (j, y)")
-        .selectExpr("j", "y", "posexplode(xs) AS (i, x)")
+    columns = [*xs, *ys]
+    values = rows.selectExpr(*(f"double({column})" for column in columns))
+    # Measuring from one of the rows keeps the sums of squares exact where values differ little beside their size.
+    origin = values.where(all_present(columns)).first() or [0.0] * len(columns)
+    centred = values.selectExpr(*(f"{column} - {value}D AS {column}" for column, value in zip(columns, origin)))
+    per_pattern = (
+        centred.groupBy(*map(F.isnull, columns))
+        .agg(F.array(*(_pair_sums(x, y) for x in xs for y in ys)).alias("sums"))
+        .select(F.inline("sums"))
+        .where("xy IS NOT NULL")
     )
-    every_pair = literal_rows(rows.sparkSession, f"explode(sequence(0, {len(xs) - 1})) AS i").selectExpr(
-        "i", f"explode(sequence(0, {len(ys) - 1})) AS j"
-    )
-    coefficient = "greatest(-1, least(1, covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y))))"
-    fitted = union_all([pairs.where("x IS NOT NULL AND y IS NOT NULL"), every_pair]).groupBy("i", "j").agg(
-        F.expr("count(x) AS pairs"),
-        F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS correlation"),
-    )
-    return fitted.selectExpr(
-        f"array({literals(xs)})[i] AS x_column", f"array({literals(ys)})[j] AS y_column", "pairs", "correlation"
+    # Constancy is judged from the extremes, because the computed variance of equal values need not be zero.
+    both_vary = (F.min("x_min") < F.max("x_max")) & (F.min("y_min") < F.max("y_max"))
+    coefficient = "try_divide(n * xy - x * y, sqrt((n * xx - x * x) * (n * yy - y * y)))"
+    return (
+        with_empty_groups(per_pattern, "n", x_column=xs, y_column=ys)
+        .groupBy("x_column", "y_column")
+        .agg(both_vary.alias("both_vary"), *(F.sum(name).alias(name) for name in ("n", "x", "y", "xx", "yy", "xy")))
+        .withColumn("correlation", F.when(F.col("both_vary"), F.expr(f"greatest(-1, least(1, {coefficient}))")))
+        .select("x_column", "y_column", F.col("n").alias("pairs"), "correlation")
     )
+
+
+def _pair_sums(x: str, y: str) -> Column:
+    return F.expr(f"""struct(
+        '{x}' AS x_column, sum({x}) AS x, sum({x} * {x}) AS xx, min({x}) AS x_min, max({x}) AS x_max,
+        '{y}' AS y_column, sum({y}) AS y, sum({y} * {y}) AS yy, min({y}) AS y_min, max({y}) AS y_max,
+        count(1) AS n, sum({x} * {y}) AS xy)""")

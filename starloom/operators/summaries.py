@@ -8,19 +8,20 @@ copied. Sums can also be weighted, added and subtracted, which means cannot.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.bands import labelled, source_column
+from starloom.functions.bands import grouping_column, source_column
 from starloom.functions.numbers import rounded_ratio
 from starloom.operators.dimensions import members_of
 from starloom.operators.facts import with_weight
-from starloom.operators.joins import all_present, literal_rows, union_all
+from starloom.operators.joins import all_present, with_empty_groups
 from starloom.schemas import COLUMN_TYPES, Star, StarFrames
+from starloom.sources.files import Scratch
 
 Grouping = tuple[str, ...]
 
@@ -34,33 +35,38 @@ QUANTITIES = {
     "survival": "survival_rate",
 }
 
+# Decimals are widened before they are added. This is the widest type whose sum, of up to 1e16, Spark still
+# keeps in a machine word.
+_SUMMAND_TYPE = "decimal(8,2)"
+
 
 @dataclass(frozen=True)
 class Measure:
-    """An output column of a mart, as SQL over the sums of one quantity."""
+    """An output column of a mart, computed from the sums of one quantity or, without one, from ``facts``."""
 
-    sql: str
-    quantity: str | None = None
+    quantity: str | None
+    column: Callable[[], Column]
 
 
-FACT_COUNT = Measure("facts")
+FACT_COUNT = Measure(None, lambda: F.col("facts"))
 
 
 def total(quantity: str, sql_type: str = "bigint") -> Measure:
-    return Measure(f"CAST(IF({quantity}_count > 0, {quantity}_sum, NULL) AS {sql_type})", quantity)
+    return Measure(quantity, lambda: F.when(_count(quantity) > 0, _sum(quantity)).cast(sql_type))
 
 
 def value_count(quantity: str) -> Measure:
-    return Measure(f"{quantity}_count", quantity)
+    return Measure(quantity, lambda: _count(quantity))
 
 
 def mean(quantity: str) -> Measure:
-    return Measure(f"try_divide(double({quantity}_sum), {quantity}_count)", quantity)
+    return Measure(quantity, lambda: F.try_divide(_sum(quantity).cast("double"), _count(quantity)))
 
 
 def rounded_mean(quantity: str) -> Measure:
     """The exact mean, rounded once to the two places of the column it is read from."""
-    return Measure(rounded_ratio(f"{quantity}_sum", f"{quantity}_count", COLUMN_TYPES[QUANTITIES[quantity]]), quantity)
+    sql_type = COLUMN_TYPES[QUANTITIES[quantity]]
+    return Measure(quantity, lambda: rounded_ratio(_sum(quantity), _count(quantity), sql_type))
 
 
 def rollup(*columns: str) -> tuple[Grouping, ...]:
@@ -106,49 +112,41 @@ def common_quantities(marts: Iterable[Mart]) -> tuple[str, ...]:
     return _unique(quantity for mart in marts for quantity in mart.quantities)
 
 
-def summarise(sums: DataFrame, mart: Mart) -> DataFrame:
+def summarise(sums: DataFrame, mart: Mart, **always: Sequence) -> DataFrame:
     """The mart's rows, from sums at its grain or a finer one.
 
-    Groups without facts are left out, but a grand total always appears, as in standard SQL.
+    Groups without facts are left out, but a grand total always appears, as in standard SQL. With
+    values for some columns, such as ``year=[2022, 2023]``, their totals always appear instead.
     """
-    # Spark returns no grand total for empty input, so a row without facts stands in.
-    stand_in = [literal_rows(sums.sparkSession, "0L AS facts")] if () in mart.groupings else []
-    groups = grouped_sums(union_all([sums, *stand_in]), mart)
-    return present(groups.where(f"facts > 0 OR level = {mart.level()}"), mart)
+    groups = grouped_sums(with_empty_groups(sums, "facts", **always), mart)
+    return present(groups.where(f"facts > 0 OR level = {mart.level(*always)}"), mart)
 
 
 def grouped_sums(sums: DataFrame, mart: Mart) -> DataFrame:
     """Add sums up over each of the mart's groupings, with the ``level`` of each row."""
-    added = [F.expr(f"sum({column}) AS {column}") for column in sum_columns(mart.quantities)]
-    return sums.groupingSets(mart.groupings, *mart.grain).agg(F.expr("int(grouping_id()) AS level"), *added)
+    added = (F.sum(column).alias(column) for column in _sum_columns(mart.quantities))
+    return sums.groupingSets(mart.groupings, *mart.grain).agg(F.grouping_id().cast("int").alias("level"), *added)
 
 
 def present(grouped: DataFrame, mart: Mart) -> DataFrame:
     """Turn grouped sums into the mart's columns."""
-    measures = (f"{measure.sql} AS {name}" for name, measure in mart.measures.items())
-    return grouped.selectExpr(*(["level"] if mart.with_level else []), *mart.grain, *measures)
-
-
-def sum_columns(quantities: Iterable[str]) -> list[str]:
-    return ["facts", *(f"{quantity}_{part}" for quantity in quantities for part in ("sum", "count"))]
+    level = ["level"] if mart.with_level else []
+    return grouped.select(*level, *mart.grain, *(measure.column().alias(n) for n, measure in mart.measures.items()))
 
 
 def sum_rows(rows: DataFrame, grain: Sequence[str], quantities: Iterable[str]) -> DataFrame:
     """Sums of rows that each count as one fact. Bands in ``grain`` that the rows lack are computed."""
-    given = rows.columns
-    keys = [F.expr(column if column in given else labelled(column)) for column in grain]
-    aggregates = ["count(1) AS facts"]
+    aggregates = [F.count("*").alias("facts")]
     for quantity in quantities:
         column = QUANTITIES[quantity]
-        # Eight digits are the most whose sum Spark still keeps in a machine word; it then holds 1e16.
-        value = f"CAST({column} AS DECIMAL(8,2))" if COLUMN_TYPES[column].startswith("decimal") else column
-        aggregates += [f"sum({value}) AS {quantity}_sum", f"count({column}) AS {quantity}_count"]
-    return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
+        summand = F.col(column).cast(_SUMMAND_TYPE) if COLUMN_TYPES[column].startswith("decimal") else column
+        aggregates += [F.sum(summand).alias(f"{quantity}_sum"), F.count(column).alias(f"{quantity}_count")]
+    return rows.groupBy(*(name if name in rows.columns else grouping_column(name) for name in grain)).agg(*aggregates)
 
 
-def add_up(sums: DataFrame, grain: Sequence[str], quantities: Iterable[str], weight: str = "1") -> DataFrame:
-    """Add sums up to a coarser grain, each row ``weight`` times."""
-    return sums.groupBy(*grain).agg(*(F.expr(f"sum({c} * {weight}) AS {c}") for c in sum_columns(quantities)))
+def add_up(sums: DataFrame, grain: Sequence[str], quantities: Iterable[str], times: Column | int = 1) -> DataFrame:
+    """Add sums up to a coarser grain, counting each row so many ``times``."""
+    return sums.groupBy(*grain).agg(*(F.sum(F.col(name) * times).alias(name) for name in _sum_columns(quantities)))
 
 
 def sum_star(star: StarFrames, grain: Sequence[str], quantities: Sequence[str]) -> DataFrame:
@@ -158,8 +156,8 @@ def sum_star(star: StarFrames, grain: Sequence[str], quantities: Sequence[str])
     """
     rows = star.facts
     for key, members in star.members.items():
-        labels = [labelled(column) for column in grain if source_column(column) in members.columns]
-        rows = rows.join(members.selectExpr(key, *labels), key)
+        labels = [grouping_column(name) for name in grain if source_column(name) in members.columns]
+        rows = rows.join(members.select(key, *labels), key)
     return sum_rows(rows, grain, quantities)
 
 
@@ -171,23 +169,35 @@ def sum_by_country(star: StarFrames, grain: Sequence[str], quantities: Sequence[
     return add_up(sums.join(countries, "country_id", how), grain, quantities)
 
 
-def sum_staged(staged: DataFrame, star: Star, grain: Sequence[str], quantities: Sequence[str]) -> DataFrame:
-    """The sums that ``sum_star`` would give after loading the star, without building it.
+def sum_staged(staged: DataFrame, star: Star, mart: Mart, scratch: Scratch) -> DataFrame:
+    """The sums for a mart that ``sum_star`` would give after loading the star, without building it.
 
     A staged row is weighted by the number of facts it would become, so no row is ever multiplied.
     """
     country = star.dimension("country_id")
     others = [dimension for dimension in star.dimensions if dimension is not country]
     unmatched = {column for dimension in others for column in dimension.attributes if column not in dimension.match_on}
-    if unmatched & set(map(source_column, grain)):
+    if unmatched & set(map(source_column, mart.grain)):
         raise ValueError(f"A fact may differ from its staged row in {sorted(unmatched)}; summarise the loaded star.")
-    described = [column for column in grain if column in country.attributes and column != "country_name"]
-    own = [column for column in grain if column not in country.attributes]
+    described = [column for column in mart.grain if column in country.attributes and column != "country_name"]
+    own = [column for column in mart.grain if column not in country.attributes]
+
+    weighted = with_weight(staged, others, scratch).where(all_present(star.match_columns))
+    sums = sum_rows(weighted, ("country_name", "weight", *own), mart.quantities)
+    members = members_of(staged, country).groupBy("country_name", *described).count()
+    return add_up(sums.join(members, "country_name"), mart.grain, mart.quantities, F.col("weight") * F.col("count"))
+
 
-    weighted = with_weight(staged.where(all_present(star.match_columns)), staged, others)
-    sums = sum_rows(weighted, ("country_name", "weight", *own), quantities)
-    members = members_of(staged, country).groupBy("country_name", *described).agg(F.expr("count(1) AS members"))
-    return add_up(sums.join(members, "country_name"), grain, quantities, weight="(weight * members)")
+def _sum(quantity: str) -> Column:
+    return F.col(f"{quantity}_sum")
+
+
+def _count(quantity: str) -> Column:
+    return F.col(f"{quantity}_count")
+
+
+def _sum_columns(quantities: Iterable[str]) -> list[str]:
+    return ["facts", *(f"{quantity}_{part}" for quantity in quantities for part in ("sum", "count"))]
 
 
 def _unique(names: Iterable[str]) -> tuple[str, ...]:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import rounded_ratio
 from starloom.operators import statistics
-from starloom.operators.joins import all_present, literal_rows, union_all
+from starloom.operators.joins import all_present, with_empty_groups
 from starloom.operators.summaries import FACT_COUNT, Mart, cube, grouped_sums, present, rounded_mean, sum_rows
 from starloom.schemas import FACTOR_COLUMNS, HEALTH_STATS, HEALTHCARE_COLUMNS
 from starloom.sources.inputs import read_table
@@ -36,32 +36,33 @@ def corrected_mortality_rollup(spark: SparkSession, data_dir: str, target: str |
     Each distinct report counts once and none is dropped, ``countries`` counts names, and the rates
     are pooled from the counts, so that a small area does not weigh as much as a large one.
     """
-    cases, deaths, women = "breast_cancer_cases", "breast_cancer_deaths", "women_population"
+    cases, deaths, women = map(F.col, ("breast_cancer_cases", "breast_cancer_deaths", "women_population"))
+    has_counts, has_women = cases.isNotNull() & deaths.isNotNull(), cases.isNotNull() & (women > 0)
     countries = (
         read_table(spark, data_dir, HEALTH_STATS)
         .distinct()
         .groupBy("region", "hdi_category", "country")
         .agg(
-            F.expr("count(1) AS reports"),
-            F.expr(f"sum({cases}) AS cases"),
-            F.expr(f"sum({deaths}) AS deaths"),
-            F.expr(f"sum({cases}) FILTER (WHERE {deaths} IS NOT NULL) AS cases_with_deaths"),
-            F.expr(f"sum({deaths}) FILTER (WHERE {cases} IS NOT NULL) AS deaths_with_cases"),
-            F.expr(f"sum({cases}) FILTER (WHERE {women} > 0) AS cases_with_women"),
-            F.expr(f"sum(double({women})) FILTER (WHERE {women} > 0 AND {cases} IS NOT NULL) AS women_with_cases"),
+            F.count("*").alias("reports"),
+            F.sum(cases).alias("cases"),
+            F.sum(deaths).alias("deaths"),
+            F.sum(F.when(has_counts, deaths)).alias("mortality_deaths"),
+            F.sum(F.when(has_counts, cases)).alias("mortality_cases"),
+            F.sum(F.when(has_women, cases)).alias("incidence_cases"),
+            F.sum(F.when(has_women, women.cast("double"))).alias("incidence_women"),
         )
     )
     groups = (
-        union_all([countries, literal_rows(spark, "0L AS reports")])
+        with_empty_groups(countries, "reports")
         .rollup("region", "hdi_category")
         .agg(
-            F.expr("sum(reports) AS reports"),
-            F.expr("count(DISTINCT country) AS countries"),
-            F.expr("sum(cases) AS total_cases"),
-            F.expr("sum(deaths) AS total_deaths"),
-            F.expr("try_divide(100D * sum(deaths_with_cases), sum(cases_with_deaths)) AS pooled_mortality"),
-            F.expr("try_divide(100000D * sum(cases_with_women), sum(women_with_cases)) AS pooled_incidence"),
-            F.expr("int(grouping_id()) AS level"),
+            F.sum("reports").alias("reports"),
+            F.count_distinct("country").alias("countries"),
+            F.sum("cases").alias("total_cases"),
+            F.sum("deaths").alias("total_deaths"),
+            F.try_divide(100.0 * F.sum("mortality_deaths"), F.sum("mortality_cases")).alias("pooled_mortality"),
+            F.try_divide(100_000.0 * F.sum("incidence_cases"), F.sum("incidence_women")).alias("pooled_incidence"),
+            F.grouping_id().cast("int").alias("level"),
         )
     )
     mart = groups.where("reports > 0 OR level = 3").select("level", *groups.columns[:-1])
@@ -72,32 +73,35 @@ def top_countries_by_region(spark: SparkSession, data_dir: str, places: int = 5)
     """Rank each region's countries by deaths per 100,000 women, with their share of its deaths. Ties all stay."""
     countries = (
         read_table(spark, data_dir, HEALTH_STATS)
-        .where(f"{all_present(['country', 'region', 'breast_cancer_deaths'])} AND women_population > 0")
+        .where(all_present(["country", "region", "breast_cancer_deaths"]) & (F.col("women_population") > 0))
         .groupBy("region", "country")
-        .agg(F.expr("sum(breast_cancer_deaths) AS total_deaths"), F.expr("sum(women_population) AS women"))
-        .selectExpr("*", f"{rounded_ratio('total_deaths * 100000BD', 'women', 'decimal(20,2)')} AS death_rate")
+        .agg(F.sum("breast_cancer_deaths").alias("total_deaths"), F.sum("women_population").alias("women"))
     )
-    return countries.selectExpr(
+    death_rate = rounded_ratio(F.col("total_deaths").cast("decimal(20,0)") * 100_000, F.col("women"), "decimal(20,2)")
+    in_region = Window.partitionBy("region")
+    ranked = countries.withColumn("death_rate", death_rate).select(
         "region",
         "country",
-        "rank() OVER (PARTITION BY region ORDER BY death_rate DESC) AS place",
+        F.rank().over(in_region.orderBy(F.desc("death_rate"))).alias("place"),
         "total_deaths",
         "women",
         "death_rate",
-        "try_divide(total_deaths, sum(total_deaths) OVER (PARTITION BY region)) AS share_of_region",
-    ).where(f"place <= {int(places)}")
+        F.try_divide("total_deaths", F.sum("total_deaths").over(in_region)).alias("share_of_region"),
+    )
+    return ranked.where(F.col("place") <= places)
 
 
 def iceberg_cube(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
     """Cube six ways down to single countries, keeping the cells that hold at least one in 200 reports."""
     reports = read_table(spark, data_dir, HEALTH_STATS)
     cells = grouped_sums(sum_rows(reports, COUNTRY_CUBE.grain, COUNTRY_CUBE.quantities), COUNTRY_CUBE)
-    return present(cells.where(F.col("facts") * one_in >= reports.selectExpr("count(1)").scalar()), COUNTRY_CUBE)
+    return present(cells.where(F.col("facts") * one_in >= reports.select(F.count("*")).scalar()), COUNTRY_CUBE)
 
 
 def survival_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact quartiles of survival by region and development class, which keying errors barely move."""
-    return statistics.quartile_rollup(read_table(spark, data_dir, HEALTH_STATS), ["region", "hdi_category"], "survival_rate")
+    reports = read_table(spark, data_dir, HEALTH_STATS)
+    return statistics.quartile_rollup(reports, ["region", "hdi_category"], "survival_rate")
 
 
 def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import names_where
@@ -10,6 +12,7 @@ from starloom.operators.dimensions import members_of
 from starloom.operators.facts import with_weight
 from starloom.operators.joins import all_present, splittable
 from starloom.schemas import COUNTRY_DESCRIPTION, FLAT_COLUMNS, HEALTH_STATS, STAR_V1, STAR_V2
+from starloom.sources.files import Scratch
 from starloom.sources.inputs import read_staged, read_table
 
 # Each stated rate that can be recomputed: the finding's name, then the rate, its base, numerator and denominator.
@@ -18,25 +21,25 @@ RATE_CHECKS = {
     "wrong_death_rate": ("deaths_per_100k", 100_000, "breast_cancer_deaths", "women_population"),
     "wrong_mortality": ("mortality_rate", 100, "breast_cancer_deaths", "breast_cancer_cases"),
 }
-RATE_TOLERANCE = "0.01"
+RATE_TOLERANCE = Decimal("0.01")
 
 
 def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the staged rows that yield no version 1 fact, by the natural keys in which they are null."""
     staged = read_staged(spark, data_dir)
     is_null = {
-        flat_name: f"{column} IS NULL"
+        flat_name: F.isnull(column)
         for flat_name, column in zip(FLAT_COLUMNS, staged.columns)
         if column in STAR_V1.match_columns
     }
     return (
-        staged.where(f"NOT ({all_present(STAR_V1.match_columns)})")
-        .groupBy(F.expr(f"{names_where(is_null)} AS null_columns"))
+        staged.where(~all_present(STAR_V1.match_columns))
+        .groupBy(names_where(is_null).alias("null_columns"))
         .agg(
-            F.expr("count(1) AS row_count"),
-            F.expr("sum(breast_cancer_cases) AS lost_cases"),
-            F.expr("sum(breast_cancer_deaths) AS lost_deaths"),
-            F.expr(f"NOT bool_or({all_present(STAR_V2.match_columns)}) AS dropped_in_v2"),
+            F.count("*").alias("row_count"),
+            F.sum("breast_cancer_cases").alias("lost_cases"),
+            F.sum("breast_cancer_deaths").alias("lost_deaths"),
+            F.bool_or(~all_present(STAR_V2.match_columns)).alias("dropped_in_v2"),
         )
     )
 
@@ -44,29 +47,28 @@ def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_out_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each version's joins inflate or shrink each country's rows and cases, without running them."""
     staged = read_staged(spark, data_dir)
-    weighted = with_weight(staged.where("country_name IS NOT NULL"), staged, STAR_V2.dimensions).selectExpr(
-        "country_name",
-        "bigint(coalesce(breast_cancer_cases, 0)) AS cases",
-        f"int({all_present(STAR_V1.match_columns)}) AS in_v1",
-        f"IF({all_present(STAR_V2.match_columns)}, weight, 0) AS v2_weight",
-    )
-    totals = weighted.groupBy("country_name").agg(
-        F.expr("count(1) AS staged_rows"),
-        F.expr("sum(cases) AS staged_cases"),
-        F.expr("sum(in_v1) AS v1_rows"),
-        F.expr("sum(in_v1 * cases) AS v1_row_cases"),
-        F.expr("sum(v2_weight) AS v2_facts"),
-        F.expr("sum(v2_weight * cases) AS v2_cases"),
+    cases = F.zeroifnull("breast_cancer_cases").cast("bigint")
+    in_v1 = all_present(STAR_V1.match_columns).cast("int")
+    v2_weight = F.when(all_present(STAR_V2.match_columns), F.col("weight")).otherwise(0)
+    totals = (
+        with_weight(staged, STAR_V2.dimensions, Scratch(spark))
+        .groupBy("country_name")
+        .agg(
+            F.count("*").alias("staged_rows"),
+            F.sum(cases).alias("staged_cases"),
+            F.sum(in_v1).alias("v1_facts"),
+            F.sum(in_v1 * cases).alias("v1_cases"),
+            F.sum(v2_weight).alias("v2_facts"),
+            F.sum(v2_weight * cases).alias("v2_cases"),
+        )
     )
+    # Version 1 multiplies all rows of a country alike, so its weight is applied to the totals.
     members = members_of(staged, STAR_V1.dimension("country_id")).groupBy("country_name").count()
-    return totals.join(members, "country_name").selectExpr(
-        "country_name AS country",
-        "staged_rows",
-        "staged_cases",
-        "v1_rows * count AS v1_facts",
-        "v1_row_cases * count AS v1_cases",
-        "v2_facts",
-        "v2_cases",
+    return (
+        totals.join(members, "country_name")
+        .withColumns({name: F.col(name) * F.col("count") for name in ("v1_facts", "v1_cases")})
+        .withColumnRenamed("country_name", "country")
+        .drop("count")
     )
 
 
@@ -76,41 +78,44 @@ def country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, HEALTH_STATS)
         .where("country IS NOT NULL")
         .groupBy("country", *COUNTRY_DESCRIPTION)
-        .agg(F.expr("count(1) AS row_count"))
+        .agg(F.count("*").alias("row_count"))
     )
-    # Inside a struct, a null takes part in min and max like any other value.
-    varies = {column: f"min(struct({column})) <> max(struct({column}))" for column in COUNTRY_DESCRIPTION}
+    varies = {
+        column: (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
+        for column in COUNTRY_DESCRIPTION
+    }
     countries = descriptions.groupBy("country").agg(
-        F.expr("count(1) AS variants"),
-        F.expr("max(row_count) AS most_rows"),
-        F.expr(f"{names_where(varies)} AS differing_columns"),
+        F.count("*").alias("variants"),
+        F.max("row_count").alias("most_rows"),
+        names_where(varies).alias("differing_columns"),
     )
-    return descriptions.join(splittable(countries.where("variants > 1")), "country").selectExpr(
-        *descriptions.columns, "variants", "row_count = most_rows AS is_commonest", "differing_columns"
+    is_commonest = F.col("row_count") == F.col("most_rows")
+    return descriptions.join(splittable(countries.where("variants > 1")), "country").select(
+        *descriptions.columns, "variants", is_commonest.alias("is_commonest"), "differing_columns"
     )
 
 
 def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows that were delivered more than once, and would be counted as often in every mart."""
     reports = read_table(spark, data_dir, HEALTH_STATS).groupBy(*FLAT_COLUMNS)
-    return reports.agg(F.expr("count(1) AS copies")).where("copies > 1")
+    return reports.agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def rate_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per country the reports whose stated rates are more than 0.01 off their own counts."""
-    wrong_rates = (F.expr(f"count_if({_is_wrong(*check)}) AS {name}") for name, check in RATE_CHECKS.items())
     return (
         read_table(spark, data_dir, HEALTH_STATS)
         .groupBy("country")
         .agg(
-            F.expr("count(1) AS reports"),
-            *wrong_rates,
-            F.expr("count_if(breast_cancer_deaths > breast_cancer_cases) AS deaths_above_cases"),
+            F.count("*").alias("reports"),
+            *(F.count_if(_is_wrong(*check)).alias(name) for name, check in RATE_CHECKS.items()),
+            F.count_if(F.col("breast_cancer_deaths") > F.col("breast_cancer_cases")).alias("deaths_above_cases"),
         )
     )
 
 
-def _is_wrong(rate: str, base: int, numerator: str, denominator: str) -> str:
-    """SQL that compares a rate with ``base * numerator / denominator`` exactly, by multiplying out."""
-    error = f"abs({rate} * {denominator} - {base}L * {numerator})"
-    return f"{denominator} > 0 AND {error} > {RATE_TOLERANCE} * {denominator}"
+def _is_wrong(rate: str, base: int, numerator: str, denominator: str) -> Column:
+    """Compare a rate with ``base * numerator / denominator`` exactly, by multiplying out."""
+    divisor = F.col(denominator)
+    error = F.abs(F.col(rate) * divisor - F.col(numerator).cast("bigint") * base)
+    return (divisor > 0) & (error > divisor * RATE_TOLERANCE)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.summaries import Mart
-from starloom.plans.ingest import accepted_records
+from starloom.plans import ingest
 from starloom.plans.integrity import write_statistics
 from starloom.plans.marts import MARTS_V1, MARTS_V2, MORTALITY_ANALYSIS, MORTALITY_ROLLUP, write_marts
 from starloom.plans.star import write_star
 from starloom.schemas import IMPORT_LINES, STAR_V1, STAR_V2, Star
 from starloom.session import side_by_side
 from starloom.sources.inputs import as_staged, read_table
-from starloom.sources.warehouse import Snapshot, Warehouse
+from starloom.sources.warehouse import Load, Snapshot, Warehouse
 
 
 @dataclass(frozen=True)
@@ -31,30 +32,43 @@ VERSION_1 = Design(STAR_V1, MARTS_V1, "accepted_v1")
 VERSION_2 = Design(STAR_V2, MARTS_V2, "accepted_v2", with_statistics=True)
 
 
-def build_warehouse(lines: DataFrame, warehouse: Warehouse, design: Design) -> Snapshot:
+def write_warehouse(load: Load, records: DataFrame, design: Design) -> None:
+    """Stage the typed records, and write the star and its marts from them. The staging data goes with the load."""
+    staged = load.scratch.keep(as_staged(records).drop("file_id", "line_no"))
+    star = write_star(load, staged, design.star)
+    steps = [partial(write_marts, load, star, design.marts)]
+    if design.with_statistics:
+        steps.append(partial(write_statistics, load, [table.name for table in design.star.tables]))
+    side_by_side(load.spark, *steps)
+
+
+def build_from_lines(lines: DataFrame, warehouse: Warehouse, design: Design) -> Snapshot:
     """Replace whatever the warehouse holds by a star and its marts, built from the lines of flat files.
 
     Rejected files are listed in the table ``rejected_files``. The first step that fails ends the
-    build and leaves the warehouse as it was. The staging data is removed either way.
+    build and leaves the warehouse as it was.
     """
     with warehouse.load(rebuild=True) as load:
-        records = accepted_records(load, lines, design.verdict)
-        staged = load.scratch.keep(as_staged(records).drop("file_id", "line_no"))
-        star = write_star(load, staged, design.star)
-        steps = [lambda: write_marts(load, star, design.marts)]
-        if design.with_statistics:
-            steps.append(lambda: write_statistics(load, [table.name for table in design.star.tables]))
-        side_by_side(load.spark, *steps)
-    return warehouse.snapshot(load.version)
+        write_warehouse(load, ingest.accepted_records(load, lines, design.verdict), design)
+    return load
+
+
+def build_from_files(path: str, warehouse: Warehouse, design: Design, *, skip_rejected: bool = False) -> Snapshot:
+    """The same from CSV files on disk. A rejected file fails the build, unless it is to be skipped."""
+    with warehouse.load(rebuild=True) as load:
+        records = ingest.accepted_records(load, ingest.delivered_lines(load, path), design.verdict)
+        ingest.report_rejections(load, load.table(ingest.REJECTED_FILES), fail=not skip_rejected)
+        write_warehouse(load, records, design)
+    return load
 
 
 def build_v1(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the version 1 warehouse with its four marts from the flat files, and return the mortality mart."""
-    built = build_warehouse(read_table(spark, data_dir, IMPORT_LINES), Warehouse(spark, target), VERSION_1)
+    built = build_from_lines(read_table(spark, data_dir, IMPORT_LINES), Warehouse(spark, target), VERSION_1)
     return built.table(MORTALITY_ROLLUP.name)
 
 
 def build_v2(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the version 2 warehouse with its three marts and statistics, and return the mortality mart."""
-    built = build_warehouse(read_table(spark, data_dir, IMPORT_LINES), Warehouse(spark, target), VERSION_2)
+    built = build_from_lines(read_table(spark, data_dir, IMPORT_LINES), Warehouse(spark, target), VERSION_2)
     return built.table(MORTALITY_ANALYSIS.name)

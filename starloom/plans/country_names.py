@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.text import literals, normalised_lower
-from starloom.operators.joins import splittable, union_all
+from starloom.functions.text import normalised_lower
+from starloom.operators.joins import union_all
+from starloom.operators.name_matching import FIGURES, standard_names
 from starloom.schemas import HEALTH_STATS, STORED_COUNTRY
 from starloom.sources.files import Scratch
 from starloom.sources.inputs import read_table
 
-# Words of state that are often shortened, moved or left out, and do not tell countries apart.
-FORMAL_WORDS = ("the", "of", "republic", "rep", "kingdom", "federation", "fed", "union", "state")
-# The kinds of evidence that two names are one country, strongest first.
-EVIDENCE = ("spelling", "typo", "abbreviation", "renamed")
-MIN_TYPO_LENGTH = 4
-
-_FIGURES = ("region", "urbanization_rate", "gdp_per_capita")
-
 
 def conform_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map spellings that differ only in case, outer blanks or Unicode form to the commonest of them."""
@@ -26,14 +19,16 @@ def conform_names(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, HEALTH_STATS)
         .where("country IS NOT NULL")
         .groupBy("country")
-        .agg(F.expr("count(1) AS row_count"))
+        .agg(F.count("*").alias("row_count"))
         .withColumn("folded", normalised_lower(F.trim("country"), "NFC"))
     )
-    return spellings.selectExpr(
+    same_name = Window.partitionBy("folded")
+    commonest = F.min_by("country", F.struct(-F.col("row_count"), "country"))
+    return spellings.select(
         "country",
         "row_count",
-        "min_by(country, struct(-row_count, country)) OVER (PARTITION BY folded) AS standard_name",
-        "count(1) OVER (PARTITION BY folded) AS spellings",
+        commonest.over(same_name).alias("standard_name"),
+        F.count("*").over(same_name).alias("spellings"),
     )
 
 
@@ -41,100 +36,10 @@ def match_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match misspelt, abbreviated and renamed countries across the delivery and the stored dimension.
 
     Returns each name with its number of ``reports``, its ``standard_name``, the ``evidence`` for the
-    match (null for a standard name) and the ``country_id`` that all its group should use (null if
-    none is stored). See ``_match_keys`` for what counts as evidence.
-    """
-    reported = read_table(spark, data_dir, HEALTH_STATS).selectExpr("country", *_FIGURES, "1L AS reports")
-    stored = read_table(spark, data_dir, STORED_COUNTRY).selectExpr(
-        "country_name AS country", *_FIGURES, "0L AS reports", "country_id"
-    )
-    totals = F.expr("sum(reports) AS reports"), F.expr("min(country_id) AS country_id")
-    scratch = Scratch(spark)
-    descriptions = scratch.keep(
-        union_all([reported, stored]).where("country IS NOT NULL").groupBy("country", *_FIGURES).agg(*totals)
-    )
-    names = scratch.keep(_with_words(descriptions.groupBy("country").agg(*totals)))
-    keys = _match_keys(descriptions.drop("reports", "country_id").join(names, "country"))
-    links = _follow_to_the_end(scratch.keep(_best_links(keys)), scratch)
-    matched = names.join(links, "country", "left").withColumn("standard_name", F.coalesce("leader", "country"))
-    members = matched.groupBy("standard_name").agg(
-        F.expr("coalesce(min(country_id) FILTER (WHERE leader IS NULL), min(country_id)) AS member")
-    )
-    return matched.join(splittable(members), "standard_name").selectExpr(
-        "country", "reports", "standard_name", "evidence", "member AS country_id"
-    )
-
-
-def _with_words(names: DataFrame) -> DataFrame:
-    """Add each name's ``words`` without case, accents and punctuation, and its ``preference``, smallest first."""
-    words = r"regexp_extract_all(regexp_replace(folded, r'[̀-ͯ]', ''), r'[\p{L}\p{M}\p{N}]+', 0)"
-    folded = names.withColumn("folded", normalised_lower("country", "NFKD"))
-    return folded.selectExpr("country", "reports", "country_id", f"{words} AS words").selectExpr(
-        "*", "struct(array_size(words) = 0 AS blank, -reports AS rarity, country_id IS NULL AS new, country) AS preference"
-    )
-
-
-def _match_keys(described: DataFrame) -> DataFrame:
-    """The keys under which each name looks for others: names that share one are the same country.
-
-    Different countries can be a letter apart, so all but a mere spelling needs matching figures too.
-
-    - spelling: the same letters.
-    - typo: the same letters once one is left out of either name or both, in the same region and
-      with the same urbanisation.
-    - abbreviation: the same words apart from formal ones in the same region, or the same initial
-      with the same figures.
-    - renamed: the same figures. Only a blank name or one that is no longer reported follows this key.
+    match and the stored ``country_id`` that all names of its country should use.
     """
-    figures = ", ".join(_FIGURES)
-    shortened = "transform(sequence(0, length(letters)), i -> left(letters, i) || substring(letters, i + 2))"
-    core = f"array_sort(array_except(words, array({literals(FORMAL_WORDS)})))"
-    keys = [
-        ("spelling", "letters <> ''", "array(letters)"),
-        (
-            "typo",
-            f"length(letters) >= {MIN_TYPO_LENGTH} AND urbanization_rate > 0",
-            f"transform({shortened}, rest -> to_json(struct(rest, region, urbanization_rate)))",
-        ),
-        ("abbreviation", f"array_size({core}) > 0 AND region IS NOT NULL", f"array(to_json(struct({core} AS core, region)))"),
-        (
-            "abbreviation",
-            "urbanization_rate > 0 AND gdp_per_capita > 0",
-            f"array(to_json(struct(left(letters, 1) AS initial, {figures})))",
-        ),
-        ("renamed", "urbanization_rate > 0 OR gdp_per_capita > 0", f"array(to_json(struct({figures})))"),
-    ]
-    offers = ", ".join(
-        f"struct({EVIDENCE.index(evidence)} AS strength, IF({applies}, {values}, NULL) AS keys)"
-        for evidence, applies, values in keys
+    reported = read_table(spark, data_dir, HEALTH_STATS).select("country", *FIGURES, F.lit(1).alias("reports"))
+    stored = read_table(spark, data_dir, STORED_COUNTRY).select(
+        F.col("country_name").alias("country"), *FIGURES, F.lit(0).alias("reports"), "country_id"
     )
-    return (
-        described.selectExpr("*", "array_join(words, '') AS letters")
-        .selectExpr("country", "reports", "preference", f"inline(array({offers}))")
-        .selectExpr("country", "reports", "preference", "strength", "explode(keys) AS key")
-    )
-
-
-def _best_links(keys: DataFrame) -> DataFrame:
-    """Link each name to a ``leader``, the most preferred name under one of its keys, so no pairs are ever listed."""
-    leaders = keys.groupBy("strength", "key").agg(F.expr("min(preference) AS leader"))
-    followers = keys.where(f"strength <> {EVIDENCE.index('renamed')} OR reports = 0 OR preference.blank")
-    offers = followers.join(splittable(leaders), ["strength", "key"]).where("leader.country <> country")
-    return (
-        offers.groupBy("country")
-        .agg(F.expr("min(struct(strength, leader)) AS best"))
-        .selectExpr("country", "best.leader.country AS leader", f"array({literals(EVIDENCE)})[best.strength] AS evidence")
-    )
-
-
-def _follow_to_the_end(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Replace each leader by its own leader until none has one.
-
-    Links lead only to more preferred names, so they hold no cycle, and each step halves every chain.
-    """
-    while True:
-        onward = links.selectExpr("country AS leader", "leader AS next_leader")
-        if links.join(onward, "leader", "left_semi").isEmpty():
-            return links
-        jumped = links.join(onward, "leader", "left")
-        links = scratch.keep(jumped.selectExpr("country", "coalesce(next_leader, leader) AS leader", "evidence"))
+    return standard_names(union_all([reported, stored]), Scratch(spark))

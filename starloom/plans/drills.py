@@ -6,30 +6,21 @@ A drill always works in a new warehouse under the shared folder, never in a live
 from __future__ import annotations
 
 import logging
-from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.constraints import ConstraintViolation
 from starloom.operators.joins import union_all
 from starloom.plans.maintenance import append_year
-from starloom.plans.star import adopt_star, load_star
+from starloom.plans.star import adopt_star, load_star, write_dimensions
 from starloom.schemas import FACT, STAR_V1, STAR_V2, Table
 from starloom.sources.inputs import read_staged, read_stored_star
-from starloom.sources.warehouse import Load, Warehouse
+from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class Stopped(BaseException):
-    """Ends a load as a killed process would: it is not an ``Exception``, so the load does not clean up."""
-
-
-def stop(load: Load) -> None:
-    log.info("Stopping with %s written", ", ".join(load.table_names))
-    raise Stopped
-
-
 def failed_load_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to replace the stored star twice, and count the rows that readers see after each attempt.
 
@@ -49,8 +40,11 @@ def failed_load_drill(spark: SparkSession, data_dir: str) -> DataFrame:
             committed = False
         visible = warehouse.snapshot()
         counts += [
-            visible.table(table.name).selectExpr(
-                f"{attempt} AS attempt", _table_name(table), f"{committed} AS committed", "count(1) AS visible_rows"
+            visible.table(table.name).select(
+                F.lit(attempt).alias("attempt"),
+                _table_name(table),
+                F.lit(committed).alias("committed"),
+                F.count("*").alias("visible_rows"),
             )
             for table in STAR_V2.tables
         ]
@@ -61,16 +55,16 @@ def restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between its dimensions and its facts, run it again, and describe the ids of the final tables."""
     warehouse = Warehouse(spark)
     staged = read_staged(spark, data_dir)
-    with suppress(Stopped):
-        load_star(warehouse, staged, STAR_V1, before_facts=stop)
+    # This load is neither published nor cleaned up, just as if its process had been killed.
+    write_dimensions(warehouse.load(rebuild=True), staged, STAR_V1)
     load_star(warehouse, staged, STAR_V1)
     final = warehouse.snapshot()
     return union_all(
-        final.table(table.name).selectExpr(
+        final.table(table.name).select(
             _table_name(table),
-            "count(1) AS row_count",
-            f"count(DISTINCT {table.key}) AS distinct_ids",
-            f"coalesce(max({table.key}), 0) AS max_id",
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.key).alias("distinct_ids"),
+            F.zeroifnull(F.max(table.key)).alias("max_id"),
         )
         for table in STAR_V1.tables
     )
@@ -83,5 +77,5 @@ def repeated_year_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_year(spark, data_dir, target)
 
 
-def _table_name(table: Table) -> str:
-    return f"'{'fact' if table.name == FACT.name else table.name}' AS table_name"
+def _table_name(table: Table) -> Column:
+    return F.lit("fact" if table.name == FACT.name else table.name).alias("table_name")

@@ -13,7 +13,7 @@ from starloom.functions.text import names_where, tidied
 from starloom.operators.constraints import column_rules, verify_keys
 from starloom.operators.facts import with_members
 from starloom.operators.keys import number_rows
-from starloom.plans.ingest import usable_records
+from starloom.plans import ingest
 from starloom.schemas import (
     CLEAN_LINES,
     CLEAN_STATS,
@@ -29,41 +29,52 @@ from starloom.session import side_by_side
 from starloom.sources.files import Scratch
 from starloom.sources.indexed_csv import read_indexed_csv, write_indexed_csv
 from starloom.sources.inputs import read_table
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Load, Warehouse
 
 REGION_EXPORT = "region_csv"
 REGION_EXPORT_SCHEMA = "row_index bigint, region int, urbanization_rate double, gdp_per_capita double"
 SET_ASIDE = "region_star_set_aside"
 
 
-def export_regions(lines: DataFrame, warehouse: Warehouse) -> str:
-    """Write the region frame of the usable files as indexed CSV, and return the folder that now holds it.
+def write_region_export(load: Load, records: DataFrame) -> str:
+    """Write the region frame of the records as indexed CSV, and return the folder that holds it.
 
     The index runs from 0 through all files in order. The new export replaces the earlier one as a
-    whole, once it is complete.
+    whole, once the load is published.
     """
-    with warehouse.load() as load:
-        records = _encoded(usable_records(load, lines).select("file_id", "line_no", *DIM_REGION.value_columns))
-        in_order = records.orderBy("file_id", "line_no").drop("file_id", "line_no")
-        folder = load.replace_export(REGION_EXPORT)
-        write_indexed_csv(number_rows(in_order, "row_index", load.scratch, first_id=0), folder)
+    regions = _encoded(records.select("file_id", "line_no", *DIM_REGION.value_columns))
+    in_order = regions.orderBy("file_id", "line_no").drop("file_id", "line_no")
+    indexed = number_rows(in_order, "row_index", load.scratch, first_id=0)
+    folder = load.replace_export(REGION_EXPORT)
+    write_indexed_csv(indexed.orderBy("row_index"), folder)
     return folder
 
 
+def export_from_files(path: str, warehouse: Warehouse, *, skip_rejected: bool = False) -> str:
+    """Export the region frame of CSV files on disk. An unusable file fails the export, unless it is to be skipped."""
+    with warehouse.load() as load:
+        records = ingest.usable_records(load, ingest.delivered_lines(load, path))
+        unusable = load.table(ingest.EXPORT_FILES).where("fault IS NOT NULL")
+        ingest.report_rejections(load, unusable, fail=not skip_rejected)
+        return write_region_export(load, records)
+
+
 def load_region_star(rows: DataFrame, warehouse: Warehouse) -> StarFrames:
     """Give each valid row one member in each of the three dimensions, and one fact that links them.
 
     Rows that break a not-null or length rule go to ``region_star_set_aside`` with the rules they
     break. All four tables take their ids from one numbering of the rows, so no join is needed.
     """
-    fields = [field for table in REGION_DIMENSIONS for field in table.value_fields]
     # The region is stored as its code, which exists for every row.
-    rules = column_rules(field for field in fields if field.name != "region")
-    judged = rows.selectExpr("*", f"{names_where(rules)} AS broken_rules")
-    valid = _encoded(judged.where("broken_rules = ''").select(*(field.name for field in fields)))
+    rules = {}
+    for table in REGION_DIMENSIONS:
+        rules |= column_rules(table.name, (field for field in table.value_fields if field.name != "region"))
+    judged = rows.withColumn("broken_rules", names_where(rules))
+    columns = [column for table in REGION_DIMENSIONS for column in table.value_columns]
+    valid = _encoded(judged.where("broken_rules = ''").select(*columns))
     with warehouse.load() as load:
         numbered = number_rows(valid, REGION_FACT.key, load.scratch)
-        linked = numbered.selectExpr("*", *(f"{REGION_FACT.key} AS {table.key}" for table in REGION_DIMENSIONS))
+        linked = numbered.withColumns({table.key: F.col(REGION_FACT.key) for table in REGION_DIMENSIONS})
         _, facts, *members = side_by_side(
             load.spark,
             partial(load.replace, SET_ASIDE, judged.where("broken_rules <> ''")),
@@ -76,7 +87,8 @@ def load_region_star(rows: DataFrame, warehouse: Warehouse) -> StarFrames:
 
 def region_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the coded region, urbanisation and GDP of the cleaned files as indexed CSV, and read it back."""
-    folder = export_regions(read_table(spark, data_dir, CLEAN_LINES), Warehouse(spark, target))
+    with Warehouse(spark, target).load() as load:
+        folder = write_region_export(load, ingest.usable_records(load, read_table(spark, data_dir, CLEAN_LINES)))
     return read_indexed_csv(spark, folder, REGION_EXPORT_SCHEMA)
 
 
@@ -102,19 +114,15 @@ def population_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the code each region spelling gets, and the code it would get with its case and outer blanks tidied."""
-    spellings = read_table(spark, data_dir, CLEAN_STATS).groupBy("region").agg(F.expr("count(1) AS row_count"))
-    return spellings.selectExpr(
-        "*", f"{region_code('region')} AS region_code", f"{region_code(tidied('region'))} AS tidied_code"
-    )
+    spellings = read_table(spark, data_dir, CLEAN_STATS).groupBy("region").agg(F.count("*").alias("row_count"))
+    return spellings.withColumns({"region_code": region_code("region"), "tidied_code": region_code(tidied("region"))})
 
 
 def _encoded(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("region", F.expr(region_code("region")))
+    return rows.withColumn("region", region_code("region"))
 
 
 def _indexed_frame(rows: DataFrame, table: Table) -> DataFrame:
-    values = [
-        f"{nan_as_null(field.name)} AS {field.name}" if field.type == "double" else field.name
-        for field in table.value_fields
-    ]
-    return number_rows(rows.orderBy("line_no").selectExpr(*values), "row_index", Scratch(rows.sparkSession), first_id=0)
+    doubles = {field.name: nan_as_null(field.name) for field in table.value_fields if field.type == "double"}
+    in_order = rows.orderBy("line_no").select(*table.value_columns).withColumns(doubles)
+    return number_rows(in_order, "row_index", Scratch(rows.sparkSession), first_id=0)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
-from starloom.operators.revisions import ORDER_COLUMNS, REVISION_ORDER, latest
+from starloom.operators.revisions import ORDER_COLUMNS, latest, recency
 from starloom.operators.summaries import QUANTITIES, add_up, sum_by_country, sum_rows, summarise
 from starloom.plans.marts import MORTALITY_ROLLUP
 from starloom.schemas import Field, StarFrames, Table, fields_of
@@ -23,8 +23,9 @@ from starloom.session import side_by_side
 from starloom.sources.inputs import read_revisions, read_stored_star
 from starloom.sources.warehouse import Load, Warehouse
 
-# Runs of a million neighbouring ids share a partition, so new reports touch few of the 1,024.
-_BUCKET = "int(shiftright(fact_id, 20) & 1023) AS bucket"
+# Runs of 2**20 neighbouring ids share a partition, so a batch of new reports touches few of them.
+BUCKET_RUN_BITS = 20
+BUCKETS = 1024
 
 
 class Changes(NamedTuple):
@@ -49,25 +50,26 @@ class CurrentReports:
         self.standing = Table(name, (*identity, *fields_of(*columns)), partition_by="bucket")
         self.withdrawn = Table(f"{name}_withdrawn", identity, partition_by="bucket")
 
-    def create(self, load: Load) -> tuple[DataFrame, DataFrame]:
+    def ensure(self, load: Load) -> tuple[DataFrame, DataFrame]:
         """The standing and the withdrawn reports, created empty if the warehouse lacks them."""
-        return load.create(self.standing), load.create(self.withdrawn)
+        return load.ensure(self.standing), load.ensure(self.withdrawn)
 
     def apply(self, load: Load, revisions: DataFrame) -> Changes | None:
         """Upsert and delete reports, rewriting only the partitions that change. Returns None if none does."""
-        touched = F.col("bucket").isin(_buckets_of(revisions))
-        standing, withdrawn = (rows.where(touched) for rows in self.create(load))
-        known = union_all([standing, withdrawn]).selectExpr("fact_id", f"{REVISION_ORDER} AS known")
-        arrived = latest(revisions, ["fact_id"], self.feed_columns[1:]).join(known, "fact_id", "left")
-        newer = arrived.where(f"known IS NULL OR known < {REVISION_ORDER}").selectExpr("*", _BUCKET)
-        newer = load.scratch.keep(newer.hint("rebalance", "bucket"))
+        bucket = F.pmod(F.shiftright("fact_id", BUCKET_RUN_BITS), F.lit(BUCKETS)).cast("int")
+        arrived = latest(revisions, ["fact_id"], self.feed_columns[1:]).withColumn("bucket", bucket)
+        arrived = load.scratch.keep(arrived.hint("rebalance", "bucket"))
+        touched = _buckets_of(arrived)
+        standing, withdrawn = (rows.where(F.col("bucket").isin(touched)) for rows in self.ensure(load))
+        known = union_all([standing, withdrawn]).select("fact_id", recency().alias("known"))
+        newer = arrived.join(known, "fact_id", "left").where(F.isnull("known") | (F.col("known") < recency()))
         changed = _buckets_of(newer)
         if not changed:
             return None
 
         def rewrite(table: Table, before: DataFrame, additions: DataFrame) -> None:
             kept = before.where(F.col("bucket").isin(changed)).join(newer, "fact_id", "left_anti")
-            load.replace_partitions(table, changed, kept.unionByName(additions.selectExpr(*table.columns)))
+            load.replace_partitions(table, changed, kept.unionByName(additions.select(*table.columns)))
 
         added = newer.where("NOT withdrawn")
         side_by_side(
@@ -75,7 +77,8 @@ class CurrentReports:
             partial(rewrite, self.standing, standing, added),
             partial(rewrite, self.withdrawn, withdrawn, newer.where("withdrawn")),
         )
-        return Changes(added, standing.join(newer, "fact_id", "left_semi"), newer.where("known IS NULL").select("fact_id"))
+        removed = standing.join(newer, "fact_id", "left_semi")
+        return Changes(added, removed, newer.where("known IS NULL").select("fact_id"))
 
 
 LIVE_ROLLUP = replace(MORTALITY_ROLLUP, name="live_mortality_rollup", with_level=True)
@@ -88,7 +91,7 @@ ROLLUP_REPORTS = CurrentReports(
 def start_rollup(load: Load, stored: StarFrames | None = None) -> None:
     """Publish the rollup of the ``stored`` facts, or an empty one, unless the warehouse has one already."""
     if LIVE_ROLLUP.name not in load:
-        reports, _ = ROLLUP_REPORTS.create(load)
+        reports, _ = ROLLUP_REPORTS.ensure(load)
         _write_rollup(load, _stored_sums(stored) if stored else _report_sums(reports))
 
 
@@ -104,8 +107,8 @@ def update_rollup(load: Load, revisions: DataFrame, stored: StarFrames | None =
     if stored:
         displaced = stored.facts.join(changes.first_revised, "fact_id", "left_semi")
         terms.append((-1, _stored_sums(StarFrames(displaced, stored.members))))
-    signed = union_all(sums.selectExpr("*", f"{sign} AS sign") for sign, sums in terms)
-    _write_rollup(load, add_up(signed, LIVE_ROLLUP.grain, LIVE_ROLLUP.quantities, weight="sign").where("facts > 0"))
+    signed = union_all(sums.withColumn("sign", F.lit(sign)) for sign, sums in terms)
+    _write_rollup(load, add_up(signed, LIVE_ROLLUP.grain, LIVE_ROLLUP.quantities, F.col("sign")).where("facts > 0"))
 
 
 def refresh_mortality_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -120,7 +123,8 @@ def refresh_mortality_rollup(spark: SparkSession, data_dir: str, target: str | N
 
 
 def _buckets_of(rows: DataFrame) -> list[int]:
-    return [row.bucket for row in rows.selectExpr(_BUCKET).distinct().collect()]
+    """The partitions that the rows belong to, of which there are at most ``BUCKETS``."""
+    return [row.bucket for row in rows.select("bucket").distinct().collect()]
 
 
 def _report_sums(reports: DataFrame) -> DataFrame:

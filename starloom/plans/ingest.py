@@ -2,19 +2,49 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
 from starloom.schemas import CLEAN_LINES, FLAT_COLUMNS, IMPORT_LINES, QUARANTINE, STAGING
 from starloom.session import side_by_side
 from starloom.sources import flat_csv, named_csv
+from starloom.sources.csv_lines import read_csv_lines
 from starloom.sources.inputs import read_table
 from starloom.sources.warehouse import Load, Warehouse
 
+log = logging.getLogger(__name__)
+
+DELIVERED_FILES = "delivered_files"
 REJECTED_FILES = "rejected_files"
 EXPORT_FILES = "export_files"
 
 
+class RejectedFiles(Exception):
+    """Some files of a delivery cannot be loaded, and were not to be skipped."""
+
+
+def delivered_lines(load: Load, path: str) -> DataFrame:
+    """The lines of CSV files on disk. The table ``delivered_files`` gives each ``file_id`` its ``path``."""
+    delivery = read_csv_lines(load.spark, path, load.scratch)
+    load.replace(DELIVERED_FILES, delivery.files)
+    return delivery.lines
+
+
+def report_rejections(load: Load, rejected: DataFrame, *, fail: bool) -> None:
+    """Tell how many of the delivered files were rejected, and what is wrong with the first."""
+    count = rejected.count()
+    if count:
+        first = load.table(DELIVERED_FILES).join(rejected, "file_id").orderBy("file_id").first()
+        message = f"{count} rejected file(s), the first being {first.asDict()}"
+        if fail:
+            raise RejectedFiles(message)
+        log.warning("Going on without %s", message)
+
+
 def accepted_records(load: Load, lines: DataFrame, verdict: str = "accepted_v1") -> DataFrame:
     """The typed records of the flat files that pass ``verdict``; the others go in the table ``rejected_files``."""
     rejected = load.replace(REJECTED_FILES, flat_csv.file_verdicts(lines).where(f"NOT {verdict}"))
@@ -37,19 +67,13 @@ def load_with_quarantine(spark: SparkSession, data_dir: str, target: str | None
 
     Returns every record with its ``status``, and its values or its ``raw_line``.
     """
-    lines = read_table(spark, data_dir, IMPORT_LINES)
+    valid, invalid = flat_csv.split_records(read_table(spark, data_dir, IMPORT_LINES))
     with Warehouse(spark, target).load() as load:
         loaded, quarantined = side_by_side(
-            spark,
-            lambda: load.replace(STAGING, flat_csv.valid_records(lines)),
-            lambda: load.replace(QUARANTINE, flat_csv.invalid_records(lines)),
+            spark, partial(load.replace, STAGING, valid), partial(load.replace, QUARANTINE, invalid)
         )
-    return union_all(
-        [
-            loaded.selectExpr("file_id", "line_no", "'loaded' AS status", *FLAT_COLUMNS),
-            quarantined.selectExpr("*", "'quarantined' AS status"),
-        ]
-    )
+    loaded = loaded.select("file_id", "line_no", F.lit("loaded").alias("status"), *FLAT_COLUMNS)
+    return union_all([loaded, quarantined.withColumn("status", F.lit("quarantined"))])
 
 
 def file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators import constraints
 from starloom.operators.joins import union_all
@@ -44,7 +45,9 @@ def check_primary_keys(spark: SparkSession, data_dir: str, target: str | None =
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dimension ids in the stored facts that have no member. A null id is no violation."""
     star = read_stored_star(spark, data_dir)
-    return union_all(constraints.dangling_ids(star, key).selectExpr(f"'{key}' AS key_column", "*") for key in star.members)
+    return union_all(
+        constraints.dangling_ids(star, key).select(F.lit(key).alias("key_column"), "*") for key in star.members
+    )
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,7 @@ def unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored dimension members that no fact refers to."""
     star = read_stored_star(spark, data_dir)
     return union_all(
-        constraints.unused_ids(star, key).selectExpr(f"'{table.name}' AS dimension", "*")
+        constraints.unused_ids(star, key).select(F.lit(table.name).alias("dimension"), "*")
         for key, table in STORED_DIMENSIONS.items()
     )
 
@@ -73,7 +76,8 @@ def unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_statistics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Gather exact column statistics of the stored star and keep them with it, loading it first if need be."""
     with Warehouse(spark, target).load() as load:
-        side_by_side(spark, *(partial(load.create, table, read_table(spark, data_dir, table)) for table in STORED_TABLES))
+        copies = (partial(load.ensure, table, read_table(spark, data_dir, table)) for table in STORED_TABLES)
+        side_by_side(spark, *copies)
         return write_statistics(load, [table.name for table in STORED_TABLES])
 
 

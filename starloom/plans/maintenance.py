@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators import dimensions
 from starloom.operators.constraints import verify_keys
-from starloom.operators.dimensions import in_key_order, retired_members, smallest_ids, unseen_members, versions_over_time
 from starloom.operators.joins import all_present, join_null_safe, splittable, union_all
-from starloom.operators.keys import next_id
+from starloom.operators.keys import next_ids
 from starloom.operators.revisions import latest, merge_into
 from starloom.operators.summaries import FACT_COUNT, Mart, present, sum_by_country, total
 from starloom.plans.star import adopt_star
@@ -50,10 +50,15 @@ REGION_YEARS = Mart(
 )
 
 
+def next_id(load: Load, table: Table) -> int:
+    """The id after the largest that the table holds."""
+    return next_ids([table.key], [load.table(table.name)])[table.key]
+
+
 def append_members(load: Load, table: Table, rows: DataFrame, first_id: int) -> DataFrame:
     """Add the combinations in ``rows`` that the dimension lacks, numbered from ``first_id``, and return it whole."""
-    unseen = unseen_members(rows, load.table(table.name), table)
-    load.append(table, in_key_order(unseen, table), first_id=first_id)
+    unseen = dimensions.unseen_members(rows, load.table(table.name), table)
+    load.append(table, dimensions.in_key_order(unseen, table), first_id)
     return load.table(table.name)
 
 
@@ -66,30 +71,35 @@ def load_year(warehouse: Warehouse, staged: DataFrame, year: int = DEFAULT_YEAR)
     rows = staged.where(all_present(STAR_V1.match_columns))
     with warehouse.load() as load:
         before = load.star(STAR_V1)
+        first_ids = next_ids([FACT.key, *STAR_V1.keys], [before.facts, *before.members.values()])
+        tables = [load.declaration(dimension.table.name) for dimension in STAR_V1.dimensions]
+        appends = (partial(append_members, load, table, rows, first_ids[table.key]) for table in tables)
+        members = dict(zip(STAR_V1.keys, side_by_side(load.spark, *appends)))
+        for table in tables:
+            ids = splittable(dimensions.smallest_ids(members[table.key], table.key, table.value_columns))
+            rows = join_null_safe(rows, ids, table.value_columns).drop(*table.value_columns)
+        facts = load.replace_partition(load.declaration(FACT.name), year, rows, first_ids[FACT.key])
+        verify_keys(StarFrames(facts, members))
 
-        def extend(table: Table) -> DataFrame:
-            return append_members(load, table, rows, next_id(table.key, before.members[table.key], before.facts))
 
-        first_fact_id, *extended = side_by_side(
-            load.spark,
-            partial(next_id, FACT.key, before.facts),
-            *(partial(extend, dimension.table) for dimension in STAR_V1.dimensions),
-        )
-        linked = rows
-        for dimension, members in zip(STAR_V1.dimensions, extended):
-            ids = splittable(smallest_ids(members, dimension.key, dimension.attributes))
-            linked = join_null_safe(linked, ids, dimension.attributes).drop(*dimension.attributes)
-        facts = load.replace_partitions(FACT.altering("year", default=year), [year], linked, first_id=first_fact_id)
-        verify_keys(StarFrames(facts, dict(zip(STAR_V1.keys, extended))))
+def append_year(spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Load the staged table into the star as one year, replacing that year, and total the facts by year and region."""
+    warehouse = Warehouse(spark, target)
+    adopt_star(warehouse, read_stored_star(spark, data_dir))
+    load_year(warehouse, read_staged(spark, data_dir), year)
+    star = warehouse.snapshot().star(STAR_V1)
+    return present(sum_by_country(star, REGION_YEARS.grain, REGION_YEARS.quantities, "left"), REGION_YEARS)
 
 
 def append_healthcare_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add a delivery's unseen healthcare combinations to the dimension; ``stored_id`` is null for those added."""
-    key = DIM_HEALTHCARE.key
+    table = DIM_HEALTHCARE
     with Warehouse(spark, target).load() as load:
-        first_id = next_id(key, load.create(DIM_HEALTHCARE, read_table(spark, data_dir, STORED_DIMENSIONS[key])))
-        members = append_members(load, DIM_HEALTHCARE, read_staged(spark, data_dir), first_id)
-    return members.selectExpr(key, f"IF({key} < {first_id}, {key}, NULL) AS stored_id", *DIM_HEALTHCARE.value_columns)
+        load.ensure(table, read_table(spark, data_dir, STORED_DIMENSIONS[table.key]))
+        first_id = next_id(load, table)
+        members = append_members(load, table, read_staged(spark, data_dir), first_id)
+    key = F.col(table.key)
+    return members.select(key, F.when(key < first_id, key).alias("stored_id"), *table.value_columns)
 
 
 def upsert_countries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -97,30 +107,31 @@ def upsert_countries(spark: SparkSession, data_dir: str, target: str | None = No
 
     Returns every member with the ``action`` taken: inserted, updated or unchanged.
     """
-    description = f"struct({', '.join(COUNTRY_DESCRIPTION)})"
-    warehouse = Warehouse(spark, target)
-    with warehouse.load() as load:
-        before = load.create(DIM_COUNTRY, read_table(spark, data_dir, STORED_COUNTRY))
-    with warehouse.load() as load:
-        newest = load.scratch.keep(latest(_country_reports(spark, data_dir), ["country_name"], COUNTRY_DESCRIPTION))
-        matched = before.join(newest.selectExpr("country_name", f"{description} AS reported"), "country_name", "left")
-        updated = matched.selectExpr("country_id", "country_name", f"coalesce(reported, {description}) AS described")
-        load.replace(DIM_COUNTRY, updated.select("country_id", "country_name", "described.*"))
-        unknown = in_key_order(newest.join(before, "country_name", "left_anti"), DIM_COUNTRY)
-        load.append(DIM_COUNTRY, unknown, first_id=next_id("country_id", before))
-        after = load.table(DIM_COUNTRY.name)
-    stored = before.selectExpr("country_id", "country_id AS stored_id", f"{description} AS stored")
-    action = f"CASE WHEN stored_id IS NULL THEN 'inserted' WHEN stored = {description} THEN 'unchanged' ELSE 'updated' END"
-    return after.join(stored, "country_id", "left").selectExpr(
-        "country_id", "stored_id", *DIM_COUNTRY.value_columns, f"{action} AS action"
-    )
+    description = F.struct(*COUNTRY_DESCRIPTION)
+    reports = latest(_country_reports(spark, data_dir), ["country_name"], COUNTRY_DESCRIPTION)
+    with Warehouse(spark, target).load() as load:
+        before, newest = side_by_side(
+            spark,
+            partial(load.ensure, DIM_COUNTRY, read_table(spark, data_dir, STORED_COUNTRY)),
+            partial(load.scratch.keep, reports),
+        )
+        table = load.declaration(DIM_COUNTRY.name)
+        matched = before.join(newest.select("country_name", description.alias("reported")), "country_name", "left")
+        updated = matched.withColumn("described", F.coalesce("reported", description))
+        load.replace(table, updated.select("country_id", "country_name", "described.*"))
+        unknown = newest.join(before, "country_name", "left_anti")
+        load.append(table, dimensions.in_key_order(unknown, table), next_id(load, table))
+    stored = before.select("country_id", F.col("country_id").alias("stored_id"), description.alias("stored"))
+    action = F.when(F.isnull("stored_id"), "inserted").when(F.col("stored") == description, "unchanged")
+    after = load.table(table.name).join(stored, "country_id", "left")
+    return after.select("country_id", "stored_id", *table.value_columns, action.otherwise("updated").alias("action"))
 
 
 def country_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each country's descriptions as dated versions, taking the last revision of each day it was reported."""
-    reports = _country_reports(spark, data_dir).selectExpr("*", "date(issued_at) AS day")
+    reports = _country_reports(spark, data_dir).withColumn("day", F.to_date("issued_at"))
     daily = latest(reports, ["country_name", "day"], COUNTRY_DESCRIPTION)
-    history = versions_over_time(daily, "country_name", COUNTRY_DESCRIPTION)
+    history = dimensions.versions_over_time(daily, "country_name", COUNTRY_DESCRIPTION)
     return Warehouse(spark, target).publish(COUNTRY_HISTORY, history)
 
 
@@ -134,24 +145,16 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str, target: str | No
 
         def merge(table: Table) -> DataFrame:
             members = stored.members[table.key]
-            survivors = load.replace(table, smallest_ids(members, table.key, table.value_columns))
-            return load.scratch.keep(retired_members(members, survivors, table))
-
-        retirements = side_by_side(spark, *(partial(merge, table) for table in STORED_DIMENSIONS.values()))
-        facts, reports = stored.facts, []
-        for (key, table), retired in zip(STORED_DIMENSIONS.items(), retirements):
-            facts = facts.join(retired, key, "left").withColumn(key, F.coalesce("surviving_id", key)).drop("surviving_id")
-            moved = stored.facts.groupBy(key).count().join(retired, key, "left_semi")
-            reports.append(
-                retired.join(moved, key, "left").selectExpr(
-                    f"'{table.name}' AS dimension",
-                    f"{key} AS retired_id",
-                    "surviving_id",
-                    "coalesce(count, 0) AS facts_moved",
-                )
-            )
+            survivors = load.replace(table, dimensions.smallest_ids(members, table.key, table.value_columns))
+            return load.scratch.keep(dimensions.retired_members(members, survivors, table))
+
+        tables = list(STORED_DIMENSIONS.values())
+        facts, moves = stored.facts, []
+        for table, retired in zip(tables, side_by_side(spark, *(partial(merge, table) for table in tables))):
+            facts = _repointed(facts, table.key, retired)
+            moves.append(_moves(stored.facts, table, retired))
         _, report = side_by_side(
-            spark, partial(load.replace, STORED_FACTS, facts), partial(load.replace, RETIRED_MEMBERS, union_all(reports))
+            spark, partial(load.replace, STORED_FACTS, facts), partial(load.replace, RETIRED_MEMBERS, union_all(moves))
         )
     return report
 
@@ -163,23 +166,29 @@ def renumber_facts(spark: SparkSession, data_dir: str, target: str | None = None
     return Warehouse(spark, target).publish(RENUMBERED_FACTS, in_order)
 
 
-def append_year(spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Load the staged table into the star as one year, replacing that year, and total the facts by year and region."""
-    warehouse = Warehouse(spark, target)
-    adopt_star(warehouse, read_stored_star(spark, data_dir))
-    load_year(warehouse, read_staged(spark, data_dir), year)
-    star = warehouse.snapshot().star(STAR_V1)
-    return present(sum_by_country(star, REGION_YEARS.grain, REGION_YEARS.quantities, "left"), REGION_YEARS)
-
-
 def merge_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed into the facts' measures: update corrected reports, insert new ones, delete withdrawn ones."""
     warehouse = Warehouse(spark, target)
+    unrevised = read_table(spark, data_dir, STORED_FACTS).withColumn("action", F.lit("kept"))
     with warehouse.load() as load:
-        stored = load.create(FACT_MEASURES, read_table(spark, data_dir, STORED_FACTS).selectExpr("*", "'kept' AS action"))
+        stored = load.ensure(FACT_MEASURES, unrevised)
     merged = merge_into(stored, read_revisions(spark, data_dir), ["year", *MEASURE_COLUMNS])
     return warehouse.publish(FACT_MEASURES, merged)
 
 
 def _country_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_staged(read_revisions(spark, data_dir)).where("NOT withdrawn AND country_name IS NOT NULL")
+
+
+def _repointed(facts: DataFrame, key: str, retired: DataFrame) -> DataFrame:
+    return facts.join(retired, key, "left").withColumn(key, F.coalesce("surviving_id", key)).drop("surviving_id")
+
+
+def _moves(facts: DataFrame, table: Table, retired: DataFrame) -> DataFrame:
+    uses = facts.groupBy(table.key).count().join(retired, table.key, "left_semi")
+    return retired.join(uses, table.key, "left").select(
+        F.lit(table.name).alias("dimension"),
+        F.col(table.key).alias("retired_id"),
+        "surviving_id",
+        F.zeroifnull("count").alias("facts_moved"),
+    )

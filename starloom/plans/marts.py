@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.bands import BANDED_COLUMNS, BANDS, labelled, source_column
+from starloom.functions.bands import BANDED_COLUMNS, BANDS, grouping_column, source_column
 from starloom.operators.summaries import (
     FACT_COUNT,
     Mart,
@@ -181,15 +181,17 @@ def overview(spark: SparkSession, data_dir: str, target: str | None = None) -> D
 
 def base_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the finest sums and counts, from which all four version 1 marts can be recombined exactly."""
-    sums = sum_staged(read_staged(spark, data_dir), STAR_V1, BASE_SUMMARY.grain, BASE_SUMMARY.quantities)
-    return Warehouse(spark, target).publish(BASE_SUMMARY.name, present(sums, BASE_SUMMARY))
+    with Warehouse(spark, target).load() as load:
+        sums = sum_staged(read_staged(spark, data_dir), STAR_V1, BASE_SUMMARY, load.scratch)
+        return load.replace(BASE_SUMMARY.name, present(sums, BASE_SUMMARY))
 
 
 def banded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every staged row with all seven bands that the marts use."""
-    return read_table(spark, data_dir, HEALTH_STATS).selectExpr("country", *BANDED_COLUMNS, *map(labelled, BANDS))
+    return read_table(spark, data_dir, HEALTH_STATS).select("country", *BANDED_COLUMNS, *map(grouping_column, BANDS))
 
 
 def _publish_from_staging(spark: SparkSession, data_dir: str, target: str | None, star: Star, mart: Mart) -> DataFrame:
-    sums = sum_staged(read_staged(spark, data_dir), star, mart.grain, mart.quantities)
-    return Warehouse(spark, target).publish(mart.name, summarise(sums, mart))
+    with Warehouse(spark, target).load() as load:
+        sums = sum_staged(read_staged(spark, data_dir), star, mart, load.scratch)
+        return load.replace(mart.name, summarise(sums, mart))

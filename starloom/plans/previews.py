@@ -39,7 +39,7 @@ def dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 33, 50, 67, 90)) -> DataFrame:
     """Estimate quantiles of the five banded columns, to judge where the band limits should lie."""
     found = estimates.quantiles(read_table(spark, data_dir, HEALTH_STATS), BANDED_COLUMNS, percents)
-    return found.withColumn("quantile", F.expr("CAST(quantile AS DECIMAL(10,2))"))
+    return found.withColumn("quantile", F.col("quantile").cast("decimal(10,2)"))
 
 
 def common_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0075) -> DataFrame:
@@ -54,9 +54,10 @@ def sampled_survival(
     """Preview mean survival by region and development class from a written random sample of each."""
     strata = ["region", "hdi_category"]
     reports = read_table(spark, data_dir, HEALTH_STATS).where("survival_rate IS NOT NULL")
-    sample = Warehouse(spark, target).publish(SURVIVAL_SAMPLE, estimates.stratified_sample(reports, strata, size, seed))
+    with Warehouse(spark, target).load() as load:
+        sample = load.replace(SURVIVAL_SAMPLE, estimates.stratified_sample(reports, strata, size, seed, load.scratch))
     return sample.groupBy(*strata).agg(
-        F.expr("max(stratum_rows) AS reports"),
-        F.expr("count(1) AS sample_rows"),
-        F.expr("double(sum(survival_rate)) / count(1) AS estimated_survival"),
+        F.max("stratum_rows").alias("reports"),
+        F.count("*").alias("sample_rows"),
+        (F.sum("survival_rate").cast("double") / F.count("*")).alias("estimated_survival"),
     )

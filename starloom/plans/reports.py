@@ -5,18 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.bands import label, source_column
+from starloom.functions.bands import grouping_column, source_column
 from starloom.operators.facts import with_members
-from starloom.operators.joins import literal_rows, union_all
 from starloom.operators.revisions import latest_as_of
 from starloom.operators.summaries import (
     FACT_COUNT,
     Mart,
     cube,
-    grouped_sums,
     present,
     rollup,
     rounded_mean,
@@ -67,38 +65,36 @@ def cube_with_levels(spark: SparkSession, data_dir: str, target: str | None = No
 
 def rollup_for_years(spark: SparkSession, data_dir: str, years: Sequence[int] = (2022, 2023)) -> DataFrame:
     """Roll up mortality for each requested year; a year without facts still gets its total row."""
-    listed = ", ".join(str(int(year)) for year in years)
     facts, members = read_stored_star(spark, data_dir, "country_id")
-    chosen = StarFrames(facts.where(f"year IN ({listed})"), members)
+    chosen = StarFrames(facts.where(F.col("year").isin(*years)), members)
     sums = sum_by_country(chosen, YEARLY_ROLLUP.grain, YEARLY_ROLLUP.quantities)
-    every_year = literal_rows(spark, f"explode(array({listed})) AS year", "0L AS facts")
-    groups = grouped_sums(union_all([sums, every_year]), YEARLY_ROLLUP)
-    rows = present(groups.where(f"facts > 0 OR level = {YEARLY_ROLLUP.level('year')}"), YEARLY_ROLLUP)
+    rows = summarise(sums, YEARLY_ROLLUP, year=years)
     return rows.select("year", "level", "region", "hdi_category", *YEARLY_ROLLUP.measures)
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each country's yearly cases, deaths and survival, with the change from the very year before."""
-    sums = sum_by_country(read_stored_star(spark, data_dir, "country_id"), COUNTRY_YEARS.grain, COUNTRY_YEARS.quantities)
+    star = read_stored_star(spark, data_dir, "country_id")
+    sums = sum_by_country(star, COUNTRY_YEARS.grain, COUNTRY_YEARS.quantities)
     years = present(sums.where("country_name IS NOT NULL AND year IS NOT NULL"), COUNTRY_YEARS)
-    by_year = "OVER (PARTITION BY country_name ORDER BY year)"
-    changes = {"cases_change": "total_cases", "deaths_change": "total_deaths", "survival_change": "avg_survival_rate"}
-    return years.selectExpr(
-        "*",
-        *(
-            f"IF(lag(year) {by_year} + 1 = year, {column} - lag({column}) {by_year}, NULL) AS {name}"
-            for name, column in changes.items()
-        ),
+    by_year = Window.partitionBy("country_name").orderBy("year")
+    follows = F.lag("year").over(by_year) + 1 == F.col("year")
+    compared = {"cases_change": "total_cases", "deaths_change": "total_deaths", "survival_change": "avg_survival_rate"}
+    return years.withColumns(
+        {name: F.when(follows, F.col(column) - F.lag(column).over(by_year)) for name, column in compared.items()}
     )
 
 
 def survival_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross region and year with the diagnosis-age bands, giving the facts and mean survival of each cell."""
     sums = sum_by_country(read_stored_star(spark, data_dir, "country_id"), AGE_BANDS.grain, AGE_BANDS.quantities)
-    in_band = {suffix: f"FILTER (WHERE diagnosis_age_category = '{band}')" for band, suffix in AGE_BAND_SUFFIXES.items()}
-    counts = (F.expr(f"coalesce(max(facts) {only}, 0) AS facts_{suffix}") for suffix, only in in_band.items())
-    means = (F.expr(f"max(survival) {only} AS survival_{suffix}") for suffix, only in in_band.items())
-    return present(sums, AGE_BANDS).groupBy("region", "year").agg(*counts, *means)
+    cells = (
+        F.max(F.when(F.col("diagnosis_age_category") == band, F.col(measure))).alias(f"{measure}_{suffix}")
+        for measure in AGE_BANDS.measures
+        for band, suffix in AGE_BAND_SUFFIXES.items()
+    )
+    counts = [f"facts_{suffix}" for suffix in AGE_BAND_SUFFIXES.values()]
+    return present(sums, AGE_BANDS).groupBy("region", "year").agg(*cells).fillna(0, counts)
 
 
 def drill_through(spark: SparkSession, data_dir: str, cell: Mapping[str, str | None] = DEFAULT_CELL) -> DataFrame:
@@ -128,17 +124,17 @@ def facts_in_cell(star: StarFrames, cell: Mapping[str, str | None]) -> DataFrame
     for column, value in cell.items():
         if source_column(column) not in rows.columns:
             raise ValueError(f"The star has no column or band named {column}")
-        rows = rows.where(F.expr(label(column)).eqNullSafe(value))
+        rows = rows.where(grouping_column(column).eqNullSafe(value))
     return rows
 
 
 def flatten_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the star back as one wide table in the flat file's layout, keeping facts whose members are missing."""
     facts, members = read_stored_star(spark, data_dir)
-    marked = {key: rows.selectExpr("*", f"true AS has_{key}") for key, rows in members.items()}
+    marked = {key: rows.withColumn(f"has_{key}", F.lit(True)) for key, rows in members.items()}
     wide = with_members(StarFrames(facts, marked), "left").withColumnRenamed("country_name", "country")
-    missing = " + ".join(f"int(has_{key} IS NULL)" for key in members)
-    flat = wide.selectExpr("fact_id", "year", *FLAT_COLUMNS, f"{missing} AS missing_dimensions")
+    missing = sum(F.isnull(f"has_{key}").cast("int") for key in members)
+    flat = wide.select("fact_id", "year", *FLAT_COLUMNS, missing.alias("missing_dimensions"))
     return Warehouse(spark, target).publish(FLAT_FACTS, flat)
 
 
@@ -149,8 +145,8 @@ def totals_as_of(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = Q
         latest_as_of(read_revisions(spark, data_dir), cutoffs, columns)
         .groupBy("as_of", "year", "region")
         .agg(
-            F.expr("count(1) AS reports"),
-            F.expr("sum(breast_cancer_cases) AS total_cases"),
-            F.expr("sum(breast_cancer_deaths) AS total_deaths"),
+            F.count("*").alias("reports"),
+            F.sum("breast_cancer_cases").alias("total_cases"),
+            F.sum("breast_cancer_deaths").alias("total_deaths"),
         )
     )

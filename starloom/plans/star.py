@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from starloom.operators.facts import link_facts, with_members
 from starloom.operators.joins import all_present
 from starloom.schemas import STAR_V1, STAR_V2, Dimension, Star, StarFrames
 from starloom.session import side_by_side
+from starloom.sources.catalog import describe_database, register_database
 from starloom.sources.inputs import read_staged
 from starloom.sources.warehouse import Load, Warehouse
 
@@ -24,52 +25,46 @@ def write_dimension(load: Load, staged: DataFrame, dimension: Dimension, *, set_
     rows to the table ``<dimension>_set_aside`` instead.
     """
     table = dimension.table
+
+    def write_members(rows: DataFrame) -> DataFrame:
+        return load.replace(table, in_key_order(members_of(rows, dimension), table))
+
     required = [field.name for field in table.value_fields if field.required]
-    if set_aside and required:
-        load.replace(f"{table.name}_set_aside", staged.where(f"NOT ({all_present(required)})"))
-        staged = staged.where(all_present(required))
-    return load.replace(table, in_key_order(members_of(staged, dimension), table))
-
-
-def write_star(
-    load: Load,
-    staged: DataFrame,
-    star: Star,
-    *,
-    set_aside: bool = False,
-    before_facts: Callable[[Load], None] | None = None,
-) -> StarFrames:
-    """Write the dimensions, then the facts, and verify all keys.
-
-    ``before_facts`` may inspect the written dimensions, and raise to spare the costly part of the load.
-    """
+    if not (set_aside and required):
+        return write_members(staged)
+    members, _ = side_by_side(
+        load.spark,
+        partial(write_members, staged.where(all_present(required))),
+        partial(load.replace, f"{table.name}_set_aside", staged.where(~all_present(required))),
+    )
+    return members
+
+
+def write_dimensions(load: Load, staged: DataFrame, star: Star, *, set_aside: bool = False) -> dict[str, DataFrame]:
+    """Write all the star's dimensions at once; each reads only its own columns of the staged rows."""
     writes = (partial(write_dimension, load, staged, dimension, set_aside=set_aside) for dimension in star.dimensions)
-    members = dict(zip(star.keys, side_by_side(load.spark, *writes)))
-    if before_facts:
-        before_facts(load)
+    return dict(zip(star.keys, side_by_side(load.spark, *writes)))
+
+
+def write_star(load: Load, staged: DataFrame, star: Star, *, set_aside: bool = False) -> StarFrames:
+    """Write the dimensions, then the facts, and verify all keys."""
+    members = write_dimensions(load, staged, star, set_aside=set_aside)
     written = StarFrames(load.replace(star.fact, link_facts(staged, star, members)), members)
     verify_keys(written)
     return written
 
 
-def load_star(
-    warehouse: Warehouse,
-    staged: DataFrame,
-    star: Star,
-    *,
-    set_aside: bool = False,
-    before_facts: Callable[[Load], None] | None = None,
-) -> StarFrames:
+def load_star(warehouse: Warehouse, staged: DataFrame, star: Star, *, set_aside: bool = False) -> StarFrames:
     """Replace whatever the warehouse holds by a new star, all at once or not at all."""
     with warehouse.load(rebuild=True) as load:
-        return write_star(load, staged, star, set_aside=set_aside, before_facts=before_facts)
+        return write_star(load, staged, star, set_aside=set_aside)
 
 
 def adopt_star(warehouse: Warehouse, stored: StarFrames) -> None:
     """Start a warehouse that has no star yet from an unchanged copy of an earlier one."""
-    contents = [*(stored.members[key] for key in STAR_V1.keys), stored.facts]
+    contents = zip(STAR_V1.tables, [*(stored.members[key] for key in STAR_V1.keys), stored.facts])
     with warehouse.load() as load:
-        side_by_side(load.spark, *(partial(load.create, table, rows) for table, rows in zip(STAR_V1.tables, contents)))
+        side_by_side(load.spark, *(partial(load.ensure, table, rows) for table, rows in contents))
 
 
 def load_star_v1(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -82,6 +77,16 @@ def load_star_v2(spark: SparkSession, data_dir: str, target: str | None = None)
     return with_members(load_star(Warehouse(spark, target), read_staged(spark, data_dir), STAR_V2, set_aside=True))
 
 
+def load_into_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load the version 2 star as an analysed database of Spark's catalog, and return what the catalog knows of it."""
+    warehouse, database = Warehouse(spark, target), database or f"starloom_{uuid.uuid4().hex}"
+    load_star(warehouse, read_staged(spark, data_dir), STAR_V2, set_aside=True)
+    register_database(warehouse, database)
+    return describe_database(spark, database, [table.name for table in STAR_V2.tables])
+
+
 def country_descriptions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the version 1 country dimension: every distinct way in which a country is described."""
     return _publish_dimension(spark, data_dir, target, STAR_V1.dimension("country_id"))

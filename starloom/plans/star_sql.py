@@ -48,3 +48,14 @@ COUNTRIES = _countries("health_stats")
 DEMOGRAPHIC_MEMBERS = _dimension("demo_id", DEMOGRAPHICS, "health_stats")
 FACTOR_MEMBERS = _dimension("factor_id", FACTORS, "health_stats")
 HEALTHCARE_MEMBERS = _dimension("healthcare_id", HEALTHCARE, "health_stats")
+
+TABLE_SIZES_V2 = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({rows})"
+    for name, rows in (
+        ("dim_country", COUNTRIES),
+        ("dim_demographics", DEMOGRAPHIC_MEMBERS),
+        ("dim_health_factors", FACTOR_MEMBERS),
+        ("dim_healthcare", HEALTHCARE_MEMBERS),
+        ("fact_breast_cancer", FACTS_V2),
+    )
+)

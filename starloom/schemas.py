@@ -21,10 +21,14 @@ class Field:
     required: bool = False
     default: int | None = None
 
+    @property
+    def type_parameters(self) -> tuple[int, ...]:
+        """The length of a varchar, or the precision and scale of a decimal."""
+        return tuple(map(int, re.findall(r"\d+", self.type)))
+
     @property
     def max_length(self) -> int | None:
-        varchar = re.fullmatch(r"varchar\((\d+)\)", self.type)
-        return int(varchar[1]) if varchar else None
+        return self.type_parameters[0] if self.type.startswith("varchar") else None
 
     @property
     def storage_type(self) -> str:

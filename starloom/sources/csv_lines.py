@@ -59,9 +59,9 @@ def read_csv_lines(spark: SparkSession, path: str, scratch: Scratch, max_record_
 def _split_offsets(stored: DataFrame) -> DataFrame:
     """For each split of a file, what turns a place into a line number, and the unbalanced lines before it."""
     splits = stored.groupBy("path", "split").agg(
-        F.expr("min(place) AS first_place"),
-        F.expr("count(1) AS lines"),
-        F.expr("count_if(unbalanced) AS unbalanced_lines"),
+        F.min("place").alias("first_place"),
+        F.count("*").alias("lines"),
+        F.count_if("unbalanced").alias("unbalanced_lines"),
     )
     so_far = "OVER (PARTITION BY path ORDER BY split)"
     return splits.selectExpr(
@@ -76,7 +76,7 @@ def _multi_line_parts(physical: DataFrame, max_record_lines: int) -> DataFrame:
     """The physical lines of multi-line records, each with the ``record_line`` on which its record starts."""
     rank = "unbalanced_before + row_number() OVER (PARTITION BY file_id, split ORDER BY line_no)"
     ends = physical.where("unbalanced").selectExpr("file_id", "line_no", f"({rank} + 1) DIV 2 AS pair")
-    spans = ends.groupBy("file_id", "pair").agg(F.expr("min(line_no) AS record_line"), F.expr("max(line_no) AS last_line"))
+    spans = ends.groupBy("file_id", "pair").agg(F.min("line_no").alias("record_line"), F.max("line_no").alias("last_line"))
     return spans.where(f"last_line - record_line < {max_record_lines}").selectExpr(
         "file_id", "record_line", "explode(sequence(record_line, last_line)) AS line_no"
     )

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.session import side_by_side
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
@@ -41,6 +45,13 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def create_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
     def subfolders(self, folder: str) -> list[str]:
         statuses = self._fs.globStatus(self._path(f"{folder}/*")) or []
         return sorted(status.getPath().getName() for status in statuses if status.isDirectory())
@@ -79,8 +90,7 @@ class Scratch:
 
     Keeping a result cuts its lineage, so a lost executor costs a re-read and not a recomputation,
     and it gives Spark the result's true size, from which it decides whether a join may broadcast it.
-    Used in a ``with`` block, the folder is removed at the end; otherwise it stays for the lazy
-    results that still read from it.
+    The folder stays, for the lazy results that read from it, until ``remove`` is called.
     """
 
     def __init__(self, spark: SparkSession):
@@ -94,9 +104,9 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def __enter__(self) -> Scratch:
-        return self
+    def keep_all(self, frames: Iterable[DataFrame]) -> list[DataFrame]:
+        return side_by_side(self._spark, *(partial(self.keep, rows) for rows in frames))
 
-    def __exit__(self, *_error: object) -> None:
+    def remove(self) -> None:
         if self._used:
             FileSystem(self._spark, self._folder).remove_own(self._folder)

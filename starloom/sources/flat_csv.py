@@ -6,61 +6,36 @@ record is valid if it is well formed, has 25 fields and each of them fits its co
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_fields
-from starloom.functions.text import literals, tidied
+from starloom.functions.text import tidied
 from starloom.schemas import FLAT_COLUMNS, FLAT_FIELDS, Field
 
 _IS_RECORD = "line_no <> 1"
-_COLUMN_NAMES = f"array({literals(FLAT_COLUMNS)})"
-_TEXTS = csv_fields.field_texts("line_text")
-_HAS_SHAPE = csv_fields.has_fields("line_text", len(FLAT_FIELDS))
-_SURELY_VALID = csv_fields.surely_fits("line_text", FLAT_FIELDS)
-
-
-def _indexes(chosen: Callable[[Field], bool]) -> str:
-    return ", ".join(str(index) for index, field in enumerate(FLAT_FIELDS) if chosen(field))
-
-
-def _fault(text: str, index: str) -> str:
-    """SQL for the fault of the field at a zero-based index, with one branch per column type."""
-    branches = [
-        f"WHEN {index} IN ({_indexes(lambda other: other.type == field.type)}) THEN {csv_fields.fault(text, field)}"
-        for field in {field.type: field for field in FLAT_FIELDS}.values()
-    ]
-    return f"CASE {' '.join(branches)} END"
-
-
-# One pattern clears nearly all valid records; only the rest are split and judged field by field.
-_IS_VALID = f"""
-    CASE WHEN {_SURELY_VALID} THEN true
-         WHEN {_HAS_SHAPE} THEN array_size(filter({_TEXTS}, (text, i) -> {_fault("text", "i")} IS NOT NULL)) = 0
-         ELSE false
-    END"""
-
 
-def valid_records(lines: DataFrame) -> DataFrame:
-    """The valid records with their 25 typed values."""
-    return typed_records(lines.where(_IS_VALID))
+# Spark tells "" from an empty field only if null has a marker of its own. No valid field is as long as this one.
+_NULL_MARKER = "?" * (1 + max(field.max_length or 0 for field in FLAT_FIELDS))
 
 
-def invalid_records(lines: DataFrame) -> DataFrame:
-    """The invalid records with their text, as ``raw_line``."""
-    return lines.where(f"{_IS_RECORD} AND NOT {_IS_VALID}").selectExpr("file_id", "line_no", "line_text AS raw_line")
+def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid records with their 25 typed values, and the invalid ones with their ``raw_line``."""
+    is_valid = _is_valid(F.col("line_text"))
+    invalid = lines.where(_IS_RECORD).where(~is_valid).withColumnRenamed("line_text", "raw_line")
+    return typed_records(lines.where(is_valid)), invalid
 
 
 def typed_records(valid_lines: DataFrame) -> DataFrame:
     """The 25 typed values of records that are known to be valid."""
-    decimals = _indexes(lambda field: field.type.startswith("decimal"))
-    guarded = f"transform({_TEXTS}, (text, i) -> IF(i IN ({decimals}), {csv_fields.castable_to_decimal('text')}, text))"
-    texts = f"IF({csv_fields.has_long_exponent('line_text')}, {guarded}, {_TEXTS}) AS texts"
-    values = (f"CAST(texts[{i}] AS {field.storage_type}) AS {field.name}" for i, field in enumerate(FLAT_FIELDS))
-    records = valid_lines.where(_IS_RECORD).selectExpr("file_id", "line_no", texts)
-    return records.selectExpr("file_id", "line_no", *values)
+    as_text = ", ".join(f"{column} string" for column in FLAT_COLUMNS)
+    records = valid_lines.where(_IS_RECORD).select(
+        "file_id",
+        "line_no",
+        F.from_csv("line_text", as_text, {"escape": '"', "nullValue": _NULL_MARKER}).alias("texts"),
+        F.col("line_text").rlike(r"[eE][+-]?\d\d").alias("has_long_exponent"),
+    )
+    return records.selectExpr("file_id", "line_no", *map(_typed_value, FLAT_FIELDS))
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
@@ -68,17 +43,16 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
     Version 1 rejects a file for any invalid record, and version 2 for a null country as well.
     """
-    judged = lines.selectExpr(
-        "file_id",
-        "line_no",
-        f"IF({_IS_RECORD}, {_IS_VALID}, NULL) AS valid",
-        "startswith(line_text, ',') AS null_country",
-    )
-    counts = judged.groupBy("file_id").agg(
-        F.expr("count(valid) AS records"),
-        F.expr("count_if(NOT valid) AS invalid_records"),
-        F.expr("min(IF(NOT valid, line_no, NULL)) AS first_invalid_line"),
-        F.expr("count_if(valid AND null_country) AS null_countries"),
+    line, valid = F.col("line_text"), F.col("valid")
+    counts = (
+        lines.withColumn("valid", F.when(F.expr(_IS_RECORD), _is_valid(line)))
+        .groupBy("file_id")
+        .agg(
+            F.count(valid).alias("records"),
+            F.count_if(~valid).alias("invalid_records"),
+            F.min(F.when(~valid, F.col("line_no"))).alias("first_invalid_line"),
+            F.count_if(valid & line.startswith(",")).alias("null_countries"),
+        )
     )
     return counts.selectExpr(
         "*", "invalid_records = 0 AS accepted_v1", "invalid_records = 0 AND null_countries = 0 AS accepted_v2"
@@ -87,13 +61,22 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
 def field_faults(lines: DataFrame) -> DataFrame:
     """One row per field that does not fit its column, or one at position 0 for a record of the wrong shape."""
-    per_field = f"""
-        transform({_TEXTS}, (text, i) -> named_struct(
-            'position', i + 1, 'column_name', {_COLUMN_NAMES}[i], 'reason', {_fault("text", "i")}, 'raw_value', text))"""
-    whole_line = "named_struct('position', 0, 'column_name', string(NULL), 'reason', 'shape', 'raw_value', line_text)"
-    suspects = lines.where(f"{_IS_RECORD} AND NOT {_SURELY_VALID}")
-    findings = suspects.selectExpr("file_id", "line_no", f"inline(IF({_HAS_SHAPE}, {per_field}, array({whole_line})))")
-    return findings.where("reason IS NOT NULL")
+    line, has_shape, index, text = map(F.col, ("line_text", "has_shape", "index", "raw_value"))
+    suspects = lines.where(_IS_RECORD).where(~csv_fields.surely_fits(line, FLAT_FIELDS))
+    parts = F.when(has_shape, csv_fields.field_texts(line)).otherwise(F.array(line))
+    return (
+        suspects.withColumn("has_shape", csv_fields.has_fields(line, len(FLAT_FIELDS)))
+        .select("*", F.posexplode(parts).alias("index", "raw_value"))
+        .select(
+            "file_id",
+            "line_no",
+            F.when(has_shape, index + 1).otherwise(0).alias("position"),
+            F.when(has_shape, F.get(F.lit(list(FLAT_COLUMNS)), index)).alias("column_name"),
+            F.when(has_shape, _fault(text, index)).otherwise("shape").alias("reason"),
+            "raw_value",
+        )
+        .where("reason IS NOT NULL")
+    )
 
 
 def header_drift(lines: DataFrame) -> DataFrame:
@@ -101,16 +84,57 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
     A malformed or absent header has no fields, so all 25 names are missing from it.
     """
-    headers = lines.where("line_no = 1").selectExpr("file_id", f"{csv_fields.header_names('line_text')} AS found")
+    headers = lines.where("line_no = 1").select("file_id", csv_fields.header_names(F.col("line_text")).alias("header"))
     files = lines.select("file_id").distinct().join(headers, "file_id", "left")
-    names = files.selectExpr("file_id", f"{_COLUMN_NAMES} AS expected_name", "coalesce(found, array()) AS found_name")
-    pairs = names.selectExpr("file_id", "posexplode(arrays_zip(expected_name, found_name)) AS (index, pair)")
-    positions = pairs.selectExpr("file_id", "index + 1 AS position", "pair.*")
+    pairs = F.arrays_zip(
+        F.lit(list(FLAT_COLUMNS)).alias("expected_name"), F.coalesce("header", F.array()).alias("found_name")
+    )
     found = tidied("found_name")
-    kind = f"""
-        CASE WHEN found_name IS NULL THEN 'missing'
-             WHEN expected_name IS NULL THEN 'extra'
-             WHEN {found} IN ({literals(column.upper() for column in FLAT_COLUMNS)}) THEN 'moved'
-             ELSE 'renamed'
-        END"""
-    return positions.where(f"NOT {found} <=> {tidied('expected_name')}").selectExpr("*", f"{kind} AS kind")
+    kind = (
+        F.when(F.isnull("found_name"), "missing")
+        .when(F.isnull("expected_name"), "extra")
+        .when(found.isin([column.upper() for column in FLAT_COLUMNS]), "moved")
+        .otherwise("renamed")
+    )
+    return (
+        files.select("file_id", F.posexplode(pairs).alias("index", "pair"))
+        .selectExpr("file_id", "index + 1 AS position", "pair.*")
+        .where(~found.eqNullSafe(tidied("expected_name")))
+        .withColumn("kind", kind)
+    )
+
+
+def write_flat_csv(rows: DataFrame, folder: str) -> None:
+    """Write the 25 columns to a new folder as flat files, from which a strict load gives the same rows."""
+    rows.select(*FLAT_COLUMNS).write.csv(
+        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
+def _is_valid(line: Column) -> Column:
+    """One pattern clears nearly all valid records; only the rest are split and judged field by field."""
+    faulty = F.filter(csv_fields.field_texts(line), lambda text, index: _fault(text, index).isNotNull())
+    return (
+        F.when(csv_fields.surely_fits(line, FLAT_FIELDS), True)
+        .when(csv_fields.has_fields(line, len(FLAT_FIELDS)), F.size(faulty) == 0)
+        .otherwise(False)
+    )
+
+
+def _fault(text: Column, index: Column) -> Column:
+    """The fault of the field at a zero-based index. Columns of the same type share a branch."""
+    indexes_by_type: dict[str, list[int]] = {}
+    for position, field in enumerate(FLAT_FIELDS):
+        indexes_by_type.setdefault(field.type, []).append(position)
+    branches = (
+        F.when(index.isin(indexes), csv_fields.fault(text, FLAT_FIELDS[indexes[0]]))
+        for indexes in indexes_by_type.values()
+    )
+    return F.coalesce(*branches)
+
+
+def _typed_value(field: Field) -> str:
+    text = f"texts.{field.name}"
+    if field.type.startswith("decimal"):
+        text = f"IF(has_long_exponent AND abs(double({text})) < {csv_fields.SMALLEST_DECIMAL}, '0', {text})"
+    return f"CAST({text} AS {field.storage_type}) AS {field.name}"

@@ -16,7 +16,7 @@ def write_indexed_csv(indexed: DataFrame, folder: str) -> None:
     index, *columns = indexed.columns
     types = dict(indexed.dtypes)
     values = [plain_notation(nan_as_null(c)) if types[c] == "double" else c for c in columns]
-    text = indexed.selectExpr(index, *values).toDF("", *(column.upper() for column in columns))
+    text = indexed.select(index, *values).toDF("", *(column.upper() for column in columns))
     text.write.csv(
         folder, header=True, emptyValue="", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.schemas import DEFAULT_YEAR, HEALTH_STATS, STAT_REVISIONS, STORED_DIMENSIONS, STORED_FACTS, StarFrames, Table
+from starloom.schemas import (
+    DEFAULT_YEAR,
+    HEALTH_STATS,
+    STAT_REVISIONS,
+    STORED_DIMENSIONS,
+    STORED_FACTS,
+    StarFrames,
+    Table,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -28,7 +35,7 @@ def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_default_year(revisions: DataFrame) -> DataFrame:
-    return revisions.withColumn("year", F.expr(f"coalesce(year, {DEFAULT_YEAR})"))
+    return revisions.fillna({"year": DEFAULT_YEAR})
 
 
 def read_stored_star(spark: SparkSession, data_dir: str, *keys: str) -> StarFrames:

@@ -6,11 +6,12 @@ record, unless it is blank.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_fields
-from starloom.functions.text import literals
 
 # The header names that the split needs, with the type each is read as.
 REQUIRED_COLUMNS = {
@@ -32,7 +33,8 @@ MISSING_MARKERS = (
 )
 
 _IS_RECORD = "line_no <> 1 AND trim(line_text) <> ''"
-_FIELDS = csv_fields.raw_fields("line_text")
+# The kinds of value, each of which a column of the next kind can hold too.
+_WHOLE, _NUMBER, _WORD = range(3)
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -41,87 +43,100 @@ def describe_files(lines: DataFrame) -> DataFrame:
     A file is unusable if a line is malformed, its header lacks a required name or a line has more
     fields than the header.
     """
-    width = f"IF({csv_fields.is_well_formed('line_text')}, array_size({_FIELDS}), NULL)"
-    widths = lines.selectExpr("file_id", "line_no", f"{_IS_RECORD} AS is_record", f"{width} AS width")
-    files = widths.groupBy("file_id").agg(
-        F.expr("count_if(is_record) AS records"),
-        F.expr("max(width) AS widest_line"),
-        F.expr("min(IF(width IS NULL, line_no, NULL)) AS first_malformed_line"),
+    line = F.col("line_text")
+    files = (
+        lines.withColumn("width", F.when(csv_fields.is_well_formed(line), F.size(csv_fields.raw_fields(line))))
+        .groupBy("file_id")
+        .agg(
+            F.count_if(F.expr(_IS_RECORD)).alias("records"),
+            F.max("width").alias("widest_line"),
+            F.min(F.when(F.isnull("width"), F.col("line_no"))).alias("first_malformed"),
+        )
+    )
+    headers = lines.where("line_no = 1").select("file_id", csv_fields.header_names(line).alias("header"))
+    lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.coalesce("header", F.array()))
+    fault = (
+        F.when(F.isnotnull("first_malformed"), F.format_string("line %d is malformed", "first_malformed"))
+        .when(F.size(lacking) > 0, F.format_string("the header lacks %s", F.array_join(lacking, ", ")))
+        .when(F.col("widest_line") > F.size("header"), "a line has more fields than the header")
     )
-    headers = lines.where("line_no = 1").selectExpr("file_id", f"{csv_fields.header_names('line_text')} AS header")
-    lacking = f"array_except(array({literals(REQUIRED_COLUMNS)}), coalesce(header, array()))"
-    fault = f"""
-        CASE WHEN first_malformed_line IS NOT NULL THEN 'line ' || first_malformed_line || ' is malformed'
-             WHEN array_size({lacking}) > 0 THEN 'the header lacks ' || array_join({lacking}, ', ')
-             WHEN widest_line > array_size(header) THEN 'a line has more fields than the header'
-        END"""
-    return files.join(headers, "file_id", "left").selectExpr("file_id", "header", "records", f"{fault} AS fault")
+    return files.join(headers, "file_id", "left").select("file_id", "header", "records", fault.alias("fault"))
 
 
-def read_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+def read_records(lines: DataFrame, files: DataFrame, types: Mapping[str, str] = REQUIRED_COLUMNS) -> DataFrame:
     """The required columns of every record in the usable files, given the stored ``describe_files``.
 
     Missing values, fields beyond the end of a short record and words in numeric columns are null.
     Of a repeated header name, the first counts.
     """
-    columns = [name.lower() for name in REQUIRED_COLUMNS]
-    indexes = (f"CAST(array_position(header, '{column.upper()}') - 1 AS INT) AS {column}" for column in columns)
-    layouts = files.where("fault IS NULL").selectExpr("file_id", *indexes)
-    texts = (f"{csv_fields.unquoted(f'get(fields, {column})')} AS {column}" for column in columns)
+    positions = F.transform(F.lit(list(types)), lambda name: F.array_position("header", name).cast("int"))
+    layouts = files.where("fault IS NULL").select("file_id", positions.alias("positions"))
+    texts = {
+        name.lower(): csv_fields.unquoted(F.try_element_at("fields", F.get("positions", index)))
+        for index, name in enumerate(types)
+    }
+    values = (_value(F.col(name), sql_type).alias(name) for name, sql_type in zip(texts, types.values()))
     return (
         lines.where(_IS_RECORD)
         .join(layouts, "file_id")
-        .selectExpr("*", f"{_FIELDS} AS fields")
-        .selectExpr("file_id", "line_no", *texts)
-        .selectExpr("file_id", "line_no", *(f"{_value(column)} AS {column}" for column in columns))
+        .withColumn("fields", csv_fields.raw_fields(F.col("line_text")))
+        .withColumns(texts)
+        .select("file_id", "line_no", *values)
     )
 
 
+def read_inferred(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Like ``read_records``, but each column takes the narrowest type that holds its values in all the files."""
+    is_first = F.col("position") == F.array_position("header", F.col("column_name"))
+    columns = infer_types(lines, files).join(files, "file_id").where(is_first)
+    found = columns.where(F.col("column_name").isin(*REQUIRED_COLUMNS)).select("column_name", "inferred_type")
+    pairs = set(map(tuple, found.distinct().collect()))
+    widest = {
+        name: next((sql_type for sql_type in ("string", "double", "bigint") if (name, sql_type) in pairs), declared)
+        for name, declared in REQUIRED_COLUMNS.items()
+    }
+    return read_records(lines, files, widest)
+
+
 def infer_types(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The type of every column of every usable file, judged from all its values.
 
     A column is ``bigint`` if every record holds a whole number of 64 bits, ``double`` if every value
     that is present is a number, and otherwise, or in a file without records, ``string``.
     """
-    values = (
-        lines.where(f"{_IS_RECORD} AND {csv_fields.is_well_formed('line_text')}")
-        .selectExpr("file_id", f"posexplode({_FIELDS}) AS (index, raw)")
-        .selectExpr("file_id", "index", f"{csv_fields.unquoted('raw')} AS text")
+    line, text, records, present, widest = map(F.col, ("line_text", "text", "records", "present", "widest_kind"))
+    fits_bigint = text.try_cast("bigint").isNotNull()
+    kind = (
+        F.when(csv_fields.matches(text, csv_fields.WHOLE_NUMBER), F.when(fits_bigint, _WHOLE).otherwise(_NUMBER))
+        .when(csv_fields.matches(text, csv_fields.NUMBER), _NUMBER)
+        .when(~text.isin(*MISSING_MARKERS), _WORD)
     )
-    whole, number, word = range(3)
-    kind = f"""
-        CASE WHEN {csv_fields.matches("text", csv_fields.WHOLE_NUMBER)}
-                  THEN IF(try_cast(text AS BIGINT) IS NULL, {number}, {whole})
-             WHEN {csv_fields.matches("text", csv_fields.NUMBER)} THEN {number}
-             WHEN NOT {_marks_missing("text")} THEN {word}
-        END"""
     seen = (
-        values.selectExpr("file_id", "index", f"{kind} AS kind")
+        lines.where(_IS_RECORD)
+        .where(csv_fields.is_well_formed(line))
+        .select("file_id", F.posexplode(csv_fields.raw_fields(line)).alias("index", "raw"))
+        .withColumn("text", csv_fields.unquoted(F.col("raw")))
+        .withColumn("kind", kind)
         .groupBy("file_id", "index")
-        .agg(F.expr("count(kind) AS present"), F.expr("max(kind) AS widest_kind"))
+        .agg(F.count("kind").alias("present"), F.max("kind").alias("widest_kind"))
+    )
+    inferred = (
+        F.when((records == 0) | (widest == _WORD), "string")
+        .when((present == records) & (widest == _WHOLE), "bigint")
+        .otherwise("double")
     )
-    inferred = f"""
-        CASE WHEN records = 0 OR widest_kind = {word} THEN 'string'
-             WHEN present = records AND widest_kind = {whole} THEN 'bigint'
-             ELSE 'double'
-        END"""
-    columns = files.where("fault IS NULL").selectExpr("*", "posexplode(header) AS (index, column_name)")
-    return columns.join(seen, ["file_id", "index"], "left").selectExpr(
+    columns = files.where("fault IS NULL").select("*", F.posexplode("header").alias("index", "column_name"))
+    return columns.join(seen, ["file_id", "index"], "left").select(
         "file_id",
-        "index + 1 AS position",
+        (F.col("index") + 1).alias("position"),
         "column_name",
-        f"{inferred} AS inferred_type",
+        inferred.alias("inferred_type"),
         "records",
-        "records - coalesce(present, 0) AS missing_values",
+        (records - F.zeroifnull(present)).alias("missing_values"),
     )
 
 
-def _marks_missing(text: str) -> str:
-    return f"({text} IN ({literals(MISSING_MARKERS)}))"
-
-
-def _value(column: str) -> str:
-    """SQL for the value of a required column, given its unquoted text."""
-    if REQUIRED_COLUMNS[column.upper()] == "double":
-        return csv_fields.as_double(column)
-    return f"IF({_marks_missing(column)}, NULL, {column})"
+def _value(text: Column, sql_type: str) -> Column:
+    if sql_type == "string":
+        return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(csv_fields.matches(text, csv_fields.NUMBER), text.cast(sql_type))

@@ -1,7 +1,7 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of Parquet tables that are published together or not at all.
 
 A load writes only new folders, ``<table>/load=<name>``, and then publishes them by creating one
-small file, ``_commits/<version>.json``, that lists the folders of every table. Readers follow the
+small file, ``_manifests/<version>.json``, that lists the folders of every table. Readers follow the
 newest such file, so they never see a load that failed, was stopped or is still running. Nothing an
 earlier run wrote is overwritten or deleted.
 """
@@ -10,54 +10,70 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from copy import deepcopy
+from dataclasses import asdict
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.constraints import verify_columns
-from starloom.operators.joins import literal_rows
+from starloom.operators.constraints import column_rules, raise_on_breach
 from starloom.operators.keys import close_gaps, with_provisional_ids
 from starloom.schemas import Field, Star, StarFrames, Table
 from starloom.sources.files import FileSystem, Scratch, new_shared_folder, unique_name
 
 log = logging.getLogger(__name__)
 
-EMPTY_COMMIT = {"tables": {}, "exports": {}, "streams": {}}
+
+def _empty_manifest() -> dict:
+    return {"tables": {}, "exports": {}, "streams": {}}
+
+
+def _manifest_file(root: str, version: int) -> str:
+    return f"{root}/_manifests/{version:012d}.json"
+
+
+class _Written(NamedTuple):
+    folder: str
+    row_count: int
+    last_id: int | None
 
 
 class Snapshot:
-    """The tables of one version of a warehouse."""
+    """The tables of one version of a warehouse. They stay consistent with each other while later loads run."""
 
-    def __init__(self, spark: SparkSession, root: str, version: int, contents: dict):
+    def __init__(self, spark: SparkSession, root: str, version: int, manifest: dict):
         self.spark = spark
         self.root = root
         self.version = version
-        self.contents = contents
+        self.manifest = manifest
 
     def __contains__(self, name: str) -> bool:
-        return name in self.contents["tables"]
+        return name in self.manifest["tables"]
 
     @property
     def table_names(self) -> list[str]:
-        return sorted(self.contents["tables"])
+        return sorted(self.manifest["tables"])
 
     @property
     def streams(self) -> dict[str, dict]:
         """For each stream that feeds these tables, its checkpoint and the last micro-batch they include."""
-        return self.contents["streams"]
+        return self.manifest["streams"]
 
     def declaration(self, name: str) -> Table:
         """A table's columns with their declared types and rules."""
         if name not in self:
             raise LookupError(f"No table {name} in version {self.version} of {self.root}")
-        entry = self.contents["tables"][name]
+        entry = self.manifest["tables"][name]
         return Table(name, tuple(Field(**field) for field in entry["fields"]), entry["key"], entry["partition_by"])
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's rows, relative to the table's own folder."""
-        return self.contents["tables"][name]["folders"] if name in self else []
+        """The folders that hold a table's rows, relative to the table's own folder. An empty table has none."""
+        return self.manifest["tables"][name]["folders"] if name in self else []
+
+    def path(self, name: str, folder: str) -> str:
+        return f"{self.root}/{name}/{folder}"
 
     def table(self, name: str) -> DataFrame:
         return self._read(self.declaration(name), self.folders(name))
@@ -68,118 +84,148 @@ class Snapshot:
 
     def export_folder(self, name: str) -> str:
         """Where the current files of an export lie."""
-        return f"{self.root}/{name}/{self.contents['exports'][name]}"
+        return self.path(name, self.manifest["exports"][name])
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [f"CAST(NULL AS {field.storage_type}) AS `{field.name}`" for field in table.fields]
-            return literal_rows(self.spark, *nulls).where("false")
-        base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(table.ddl).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        return rows.selectExpr(*(f"`{column}`" for column in table.columns))
+            # The limit lets the optimiser see that there are no rows, and drop the joins to them.
+            return self.spark.createDataFrame([], table.ddl).limit(0)
+        reader = self.spark.read.schema(table.ddl).option("basePath", f"{self.root}/{table.name}")
+        return reader.parquet(*(self.path(table.name, folder) for folder in folders)).selectExpr(*table.columns)
 
 
 class Load(Snapshot):
     """The next version of a warehouse while it is being written. It reads its own writes.
 
+    Used in a ``with`` block, it is published if the block ends without an error, and removed if not.
+
     Every write casts the rows to the table's declared types, fills in defaults, numbers the rows
     from ``first_id`` in their order if they lack the table's key, and raises ``ConstraintViolation``
     if a not-null or length rule is broken. It returns the rows just written. Different tables may be
     written from different threads.
     """
 
-    def __init__(self, base: Snapshot, files: FileSystem, scratch: Scratch, rebuild: bool):
-        super().__init__(base.spark, base.root, base.version + 1, deepcopy(EMPTY_COMMIT if rebuild else base.contents))
-        self.scratch = scratch
-        self._files = files
+    def __init__(self, base: Snapshot, rebuild: bool):
+        manifest = _empty_manifest() if rebuild else deepcopy(base.manifest)
+        super().__init__(base.spark, base.root, base.version + 1, manifest)
+        self.scratch = Scratch(base.spark)
+        self._base = base
+        self._files = FileSystem(base.spark, base.root)
         self._created: list[str] = []
 
-    def create(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
+    def __enter__(self) -> Load:
+        return self
+
+    def __exit__(self, error_type: type | None, *_details: object) -> None:
+        self.scratch.remove()
+        if error_type:
+            self._discard()
+        elif self.manifest != self._base.manifest:
+            self._publish()
+
+    def ensure(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
         """The table as it stands. If it does not exist yet, it is created, empty or holding ``rows``."""
-        if table.name not in self:
-            if rows is not None:
-                return self.replace(table, rows)
-            self._declare(table, [])
-        return self.table(table.name)
+        if table.name in self:
+            return self.table(table.name)
+        return self._declare(table, [], [] if rows is None else self._store(table, rows))
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content. A table given by name alone takes their columns."""
-        return self._put(Table.like(table, rows) if isinstance(table, str) else table, rows, 1, kept=[])
+        table = Table.like(table, rows) if isinstance(table, str) else table
+        return self._declare(table, [], self._store(table, rows))
 
-    def append(self, table: Table, rows: DataFrame, *, first_id: int = 1) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, first_id: int = 1) -> DataFrame:
         """Add ``rows`` to the table. Adding none leaves it exactly as it was."""
-        kept = self.folders(table.name)
-        written = self._put(table, rows, first_id, kept)
-        if not written.isEmpty():
-            return written
-        for folder in self.folders(table.name)[len(kept) :]:
-            self._files.remove_own(f"{self.root}/{table.name}/{folder}")
-        self._declare(table, kept)
-        return self._read(table, [])
-
-    def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame, *, first_id: int = 1) -> DataFrame:
+        return self._declare(table, self.folders(table.name), self._store(table, rows, first_id))
+
+    def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> DataFrame:
         """Put ``rows`` in place of some partitions; the files of the others are neither read nor written."""
-        replaced = tuple(f"/{table.partition_by}={value}" for value in values)
-        kept = [folder for folder in self.folders(table.name) if not folder.endswith(replaced)]
-        return self._put(table, rows, first_id, kept)
+        return self._declare(table, self._other_partitions(table, values), self._store(table, rows))
+
+    def replace_partition(self, table: Table, value: int, rows: DataFrame, first_id: int = 1) -> DataFrame:
+        """The same for one partition, and for rows that lack the partition column."""
+        folders = self._store(table.altering(table.partition_by, default=value), rows, first_id)
+        return self._declare(table, self._other_partitions(table, [value]), folders)
 
     def replace_export(self, name: str) -> str:
-        """A new folder for files in another format, which the commit makes the export's current one."""
-        self.contents["exports"][name] = self._new_folder(name)
+        """A new folder for files in another format, which becomes the export's current one with this load."""
+        self.manifest["exports"][name] = self._new_folder(name)
         return self.export_folder(name)
 
-    def discard(self) -> None:
-        """Remove the folders that this load created."""
-        for folder in self._created:
-            self._files.remove_own(folder)
+    def _other_partitions(self, table: Table, values: Iterable[int]) -> list[str]:
+        named = tuple(f"/{table.partition_by}={value}" for value in values)
+        return [folder for folder in self.folders(table.name) if not folder.endswith(named)]
 
-    def _put(self, table: Table, rows: DataFrame, first_id: int, kept: list[str]) -> DataFrame:
+    def _store(self, table: Table, rows: DataFrame, first_id: int = 1) -> list[str]:
+        """Write the rows, and return the folders that hold them: one per partition, and none without rows."""
         needs_ids = table.key is not None and table.key not in rows.columns
-        folder = self._write_numbered(table, rows, first_id) if needs_ids else self._write(table, rows)
-        folders = [folder]
+        written = self._write_numbered(table, rows, first_id) if needs_ids else self._write(table, rows)
+        log.info("Wrote %d rows to %s", written.row_count, table.name)
+        path = self.path(table.name, written.folder)
+        if not written.row_count:
+            self._files.remove_own(path)
+            return []
         if table.partition_by:
-            folders = [f"{folder}/{part}" for part in self._files.subfolders(f"{self.root}/{table.name}/{folder}")]
-        written = self._read(table, folders)
-        verify_columns(written, table)
-        self._declare(table, kept + folders)
-        log.info("Wrote %s/%s", table.name, folder)
-        return written
-
-    def _write_numbered(self, table: Table, rows: DataFrame, first_id: int) -> str:
+            return [f"{written.folder}/{partition}" for partition in self._files.subfolders(path)]
+        return [written.folder]
+
+    def _write_numbered(self, table: Table, rows: DataFrame, first_id: int) -> _Written:
         """Write the rows with provisional ids, and once more if those turn out to have gaps."""
-        draft_folder = self._write(table, with_provisional_ids(rows, table.key, first_id))
+        draft = self._write(table, with_provisional_ids(rows, table.key, first_id))
+        if draft.last_id in (None, first_id + draft.row_count - 1):
+            return draft
         # Defaults are left to be filled in again: Spark need not sort by a constant partition column.
-        draft = self._read(table, [draft_folder]).drop(*(set(table.value_columns) - set(rows.columns)))
-        numbered = close_gaps(draft, table.key, first_id)
-        if numbered is draft:
-            return draft_folder
-        folder = self._write(table, numbered)
-        self._files.remove_own(f"{self.root}/{table.name}/{draft_folder}")
-        return folder
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        given = set(rows.columns)
-        values = []
-        for field in table.fields:
-            value = f"`{field.name}`" if field.name in given or field.default is None else field.default
-            values.append(f"CAST({value} AS {field.storage_type}) AS `{field.name}`")
+        stored = self._read(table, [draft.folder]).drop(*(set(table.value_columns) - set(rows.columns)))
+        final = self._write(table, close_gaps(stored, table.key, first_id))
+        self._files.remove_own(self.path(table.name, draft.folder))
+        return final
+
+    def _write(self, table: Table, rows: DataFrame) -> _Written:
+        """Write the rows to a new folder, counting them and their breaches of the column rules on the way."""
+        omitted = [field for field in table.fields if field.default is not None and field.name not in rows.columns]
+        given = [field for field in table.fields if field not in omitted]
+        rules = column_rules(table.name, given)
+        observation = Observation()
+        typed = rows.selectExpr(*(f"CAST({field.name} AS {field.storage_type})" for field in given))
+        observed = typed.observe(
+            observation,
+            F.count("*").alias("row_count"),
+            F.max(table.key or F.lit(None)).alias("last_id"),
+            *(F.count(F.when(broken, True)).alias(rule) for rule, broken in rules.items()),
+        )
+        complete = observed.withColumns({field.name: F.lit(field.default).cast(field.type) for field in omitted})
         folder = self._new_folder(table.name)
-        rows.selectExpr(*values).write.parquet(f"{self.root}/{table.name}/{folder}", partitionBy=table.partition_by)
-        return folder
+        complete.write.parquet(self.path(table.name, folder), partitionBy=table.partition_by)
+        found = observation.get
+        raise_on_breach({rule: found[rule] for rule in rules})
+        return _Written(folder, found["row_count"], found["last_id"])
 
     def _new_folder(self, name: str) -> str:
         folder = f"load={unique_name()}"
-        self._created.append(f"{self.root}/{name}/{folder}")
+        self._created.append(self.path(name, folder))
         return folder
 
-    def _declare(self, table: Table, folders: list[str]) -> None:
-        self.contents["tables"][table.name] = {
-            "fields": [vars(field) for field in table.fields],
+    def _declare(self, table: Table, kept: list[str], added: list[str]) -> DataFrame:
+        """Enter the table in the manifest with these folders, and return the rows of the added ones."""
+        self.manifest["tables"][table.name] = {
+            "fields": [asdict(field) for field in table.fields],
             "key": table.key,
             "partition_by": table.partition_by,
-            "folders": folders,
+            "folders": kept + added,
         }
+        return self._read(table, added)
+
+    def _publish(self) -> None:
+        try:
+            self._files.create_text(_manifest_file(self.root, self.version), json.dumps(self.manifest, indent=1))
+        except FileExistsError:
+            self._discard()
+            raise
+        log.info("Published version %d of %s", self.version, self.root)
+
+    def _discard(self) -> None:
+        for folder in self._created:
+            self._files.remove_own(folder)
 
 
 class Warehouse:
@@ -187,56 +233,51 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_shared_folder(spark, "warehouse")
-        self._files = FileSystem(spark, self.root)
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The newest version, or an earlier one. Its tables stay consistent with each other."""
-        if version is None:
-            newest = self._files.last_file(f"{self.root}/_commits/*.json")
-            version = int(newest.removesuffix(".json")) if newest else 0
-        contents = json.loads(self._files.read_text(self._commit_file(version))) if version else EMPTY_COMMIT
-        return Snapshot(self.spark, self.root, version, contents)
+        root = root or new_shared_folder(spark, "warehouse")
+        self._files = FileSystem(spark, root)
+        self.root = self._files.qualified(root)
+
+    def snapshot(self) -> Snapshot:
+        """The newest published version."""
+        newest = self._files.last_file(f"{self.root}/_manifests/*.json")
+        if not newest:
+            return Snapshot(self.spark, self.root, 0, _empty_manifest())
+        version = int(newest.removesuffix(".json"))
+        manifest = json.loads(self._files.read_text(_manifest_file(self.root, version)))
+        return Snapshot(self.spark, self.root, version, manifest)
 
     def table(self, name: str) -> DataFrame:
         return self.snapshot().table(name)
 
-    @contextmanager
-    def load(self, *, rebuild: bool = False) -> Iterator[Load]:
-        """Write the next version, published when the block ends without an error.
+    def load(self, *, rebuild: bool = False) -> Load:
+        """Begin the next version. With ``rebuild`` it starts empty, which drops every table the warehouse had.
 
-        With ``rebuild`` the version starts empty, which drops every table the warehouse had.
-        If another load commits first, this one fails with ``FileExistsError`` and changes nothing.
+        If another load is published first, this one fails with ``FileExistsError`` and changes nothing.
         """
-        base = self.snapshot()
-        with Scratch(self.spark) as scratch:
-            load = Load(base, self._files, scratch, rebuild)
-            try:
-                yield load
-            except Exception:
-                load.discard()
-                raise
-        if load.contents != base.contents:
-            self._files.create_text(self._commit_file(load.version), json.dumps(load.contents, indent=1))
-            log.info("Published version %d of %s", load.version, self.root)
+        return Load(self.snapshot(), rebuild)
 
     def publish(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as written."""
         with self.load() as load:
             return load.replace(table, rows)
 
+    def compact(self) -> Snapshot:
+        """Rewrite each table that appends have spread out, so that it, or each of its partitions, is one folder."""
+        with self.load() as load:
+            for name in load.table_names:
+                partitions = [folder.partition("/")[2] for folder in load.folders(name)]
+                if len(set(partitions)) < len(partitions):
+                    load.replace(load.declaration(name), load.table(name))
+        return self.snapshot()
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped or running loads, for a retention policy to judge."""
         current = self.snapshot()
-        used = {f"{name}/{folder}" for name, folder in current.contents["exports"].items()}
-        used |= {f"{name}/{folder.split('/')[0]}" for name in current.table_names for folder in current.folders(name)}
-        present = [
-            f"{name}/{folder}"
+        used = set(current.manifest["exports"].items())
+        used |= {(name, folder.partition("/")[0]) for name in current.table_names for folder in current.folders(name)}
+        return [
+            current.path(name, folder)
             for name in self._files.subfolders(self.root)
             for folder in self._files.subfolders(f"{self.root}/{name}")
-            if folder.startswith("load=")
+            if folder.startswith("load=") and (name, folder) not in used
         ]
-        return [f"{self.root}/{folder}" for folder in present if folder not in used]
-
-    def _commit_file(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:012d}.json"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,12 @@ def ingest_lines(spark: SparkSession, data_dir: str, target: str | None = None,
     """Append valid records to the staging table and the rest to the quarantine, and total both per file."""
 
     def prepare(load: Load) -> None:
-        load.create(STAGING)
-        load.create(QUARANTINE)
+        load.ensure(STAGING)
+        load.ensure(QUARANTINE)
 
     def apply_batch(load: Load, lines: DataFrame) -> None:
-        side_by_side(
-            spark,
-            lambda: load.append(STAGING, flat_csv.valid_records(lines)),
-            lambda: load.append(QUARANTINE, flat_csv.invalid_records(lines)),
-        )
+        valid, invalid = flat_csv.split_records(lines)
+        side_by_side(spark, partial(load.append, STAGING, valid), partial(load.append, QUARANTINE, invalid))
 
     lines = read_stream(spark, data_dir, IMPORT_LINES, pace)
     written = run_stream("ingest_lines", lines, Warehouse(spark, target), pace, prepare, apply_batch)
@@ -33,9 +32,9 @@ def ingest_lines(spark: SparkSession, data_dir: str, target: str | None = None,
         union_all([written.table(STAGING.name), written.table(QUARANTINE.name)])
         .groupBy("file_id")
         .agg(
-            F.expr("count_if(raw_line IS NULL) AS loaded"),
-            F.expr("count(raw_line) AS quarantined"),
-            F.expr("sum(breast_cancer_cases) AS total_cases"),
-            F.expr("sum(breast_cancer_deaths) AS total_deaths"),
+            F.count_if(F.isnull("raw_line")).alias("loaded"),
+            F.count("raw_line").alias("quarantined"),
+            F.sum("breast_cancer_cases").alias("total_cases"),
+            F.sum("breast_cancer_deaths").alias("total_deaths"),
         )
     )

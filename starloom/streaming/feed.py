@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import smallest_ids
 from starloom.operators.joins import all_present, join_null_safe, splittable, union_all
-from starloom.operators.keys import next_id
 from starloom.plans.incremental import LIVE_ROLLUP, ROLLUP_REPORTS, CurrentReports, start_rollup, update_rollup
-from starloom.plans.maintenance import append_members
+from starloom.plans.maintenance import append_members, next_id
 from starloom.schemas import (
     DIM_HEALTH_FACTORS,
     FACT,
@@ -28,7 +28,7 @@ from starloom.sources.inputs import as_staged, read_stored_star, read_table, wit
 from starloom.sources.warehouse import Load, Warehouse
 from starloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
-LATE_AFTER = "INTERVAL 24 HOURS"
+LATE_AFTER = timedelta(hours=24)
 
 REPORTS = CurrentReports("current_reports", ("year", *FLAT_COLUMNS))
 FACTOR_REVISIONS = Table("factor_revisions", fields_of("revision_id", "received_at", *FACTOR_COLUMNS))
@@ -40,14 +40,14 @@ DAILY_LATENESS = "daily_lateness"
 
 def current_reports(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep a table of every report's latest version, from which withdrawn reports disappear."""
-    feed = _read_feed(spark, data_dir, pace).selectExpr(*REPORTS.feed_columns)
-    written = run_stream("current_reports", feed, Warehouse(spark, target), pace, REPORTS.create, REPORTS.apply)
-    return written.table(REPORTS.standing.name).selectExpr("fact_id", "revision_id", *REPORTS.columns)
+    feed = _read_feed(spark, data_dir, pace).select(*REPORTS.feed_columns)
+    written = run_stream("current_reports", feed, Warehouse(spark, target), pace, REPORTS.ensure, REPORTS.apply)
+    return written.table(REPORTS.standing.name).select("fact_id", "revision_id", *REPORTS.columns)
 
 
 def mortality_rollup(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the mortality rollup current while reports are added, corrected and withdrawn."""
-    feed = _read_feed(spark, data_dir, pace).selectExpr(*ROLLUP_REPORTS.feed_columns)
+    feed = _read_feed(spark, data_dir, pace).select(*ROLLUP_REPORTS.feed_columns)
     written = run_stream("mortality_rollup", feed, Warehouse(spark, target), pace, start_rollup, update_rollup)
     return written.table(LIVE_ROLLUP.name)
 
@@ -61,19 +61,19 @@ def factor_members(spark: SparkSession, data_dir: str, target: str | None = None
     stored = read_table(spark, data_dir, STORED_DIMENSIONS[table.key])
 
     def prepare(load: Load) -> None:
-        load.create(table, stored)
-        load.create(FACTOR_REVISIONS)
+        load.ensure(table, stored)
+        load.ensure(FACTOR_REVISIONS)
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         fresh = load.append(FACTOR_REVISIONS, unseen_revisions(load, batch, FACTOR_REVISIONS))
-        append_members(load, table, fresh, next_id(table.key, load.table(table.name)))
+        append_members(load, table, fresh, next_id(load, table))
 
-    feed = _read_feed(spark, data_dir, pace).where("NOT withdrawn").selectExpr(*FACTOR_REVISIONS.columns)
+    feed = _read_feed(spark, data_dir, pace).where("NOT withdrawn").select(*FACTOR_REVISIONS.columns)
     written = run_stream("factor_members", feed, Warehouse(spark, target), pace, prepare, apply_batch)
     usage = (
         written.table(FACTOR_REVISIONS.name)
         .groupBy(*FACTOR_COLUMNS)
-        .agg(F.expr("date(min(received_at)) AS first_received_day"), F.expr("count(1) AS revisions"))
+        .agg(F.to_date(F.min("received_at")).alias("first_received_day"), F.count("*").alias("revisions"))
     )
     return join_null_safe(written.table(table.name).join(stored, table.key, "left_anti"), usage, FACTOR_COLUMNS)
 
@@ -82,37 +82,37 @@ def look_up_keys(spark: SparkSession, data_dir: str, target: str | None = None,
     """Turn arriving reports into facts of the stored star, keeping apart those that lack one of their members."""
 
     def prepare(load: Load) -> None:
-        load.create(RESOLVED_FACTS)
-        load.create(UNRESOLVED_FACTS)
+        load.ensure(RESOLVED_FACTS)
+        load.ensure(UNRESOLVED_FACTS)
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        linked = _with_member_ids(batch, read_stored_star(spark, data_dir).members).selectExpr(*RESOLVED_FACTS.columns)
+        linked = _with_member_ids(batch, read_stored_star(spark, data_dir).members).select(*RESOLVED_FACTS.columns)
         facts = load.scratch.keep(unseen_revisions(load, linked, RESOLVED_FACTS, UNRESOLVED_FACTS))
         side_by_side(
             spark,
             lambda: load.append(RESOLVED_FACTS, facts.where(all_present(STAR_V1.keys))),
-            lambda: load.append(UNRESOLVED_FACTS, facts.where(f"NOT ({all_present(STAR_V1.keys)})")),
+            lambda: load.append(UNRESOLVED_FACTS, facts.where(~all_present(STAR_V1.keys))),
         )
 
     feed = as_staged(_read_feed(spark, data_dir, pace)).where("NOT withdrawn")
     written = run_stream("look_up_keys", feed, Warehouse(spark, target), pace, prepare, apply_batch)
-    resolved = written.table(RESOLVED_FACTS.name).selectExpr("*", "true AS resolved")
-    return resolved.unionByName(written.table(UNRESOLVED_FACTS.name).selectExpr("*", "false AS resolved"))
+    resolved = written.table(RESOLVED_FACTS.name).withColumn("resolved", F.lit(True))
+    return resolved.unionByName(written.table(UNRESOLVED_FACTS.name).withColumn("resolved", F.lit(False)))
 
 
 def daily_lateness(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Watch the feed by day of issue and region: how many revisions came, and how many over a day late."""
 
     def prepare(load: Load) -> None:
-        load.create(Table.like(DAILY_LATENESS, _lateness_of(load.create(ARRIVALS))))
+        load.ensure(Table.like(DAILY_LATENESS, _lateness_of(load.ensure(ARRIVALS))))
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         fresh = load.append(ARRIVALS, unseen_revisions(load, batch, ARRIVALS))
         counts = (F.sum(count).alias(count) for count in ("revisions", "withdrawals", "late_revisions"))
         days = load.table(DAILY_LATENESS).unionByName(_lateness_of(fresh)).groupBy("issue_day", "region")
-        load.replace(DAILY_LATENESS, days.agg(*counts, F.expr("max(max_delay_seconds) AS max_delay_seconds")))
+        load.replace(DAILY_LATENESS, days.agg(*counts, F.max("max_delay_seconds").alias("max_delay_seconds")))
 
-    feed = _read_feed(spark, data_dir, pace).selectExpr(*ARRIVALS.columns)
+    feed = _read_feed(spark, data_dir, pace).select(*ARRIVALS.columns)
     written = run_stream("daily_lateness", feed, Warehouse(spark, target), pace, prepare, apply_batch)
     return written.table(DAILY_LATENESS)
 
@@ -126,7 +126,7 @@ def unseen_revisions(load: Load, batch: DataFrame, *tables: Table) -> DataFrame:
     revisions = batch.distinct()
     if not any(load.folders(table.name) for table in tables):
         return revisions
-    lowest, highest = batch.selectExpr("min(revision_id)", "max(revision_id)").first()
+    lowest, highest = batch.select("min(revision_id)", "max(revision_id)").first()
     seen = union_all(load.table(table.name).select("revision_id") for table in tables)
     return revisions.join(seen.where(F.col("revision_id").between(lowest, highest)), "revision_id", "left_anti")
 
@@ -145,12 +145,12 @@ def _with_member_ids(reports: DataFrame, members: Mapping[str, DataFrame]) -> Da
 
 def _lateness_of(revisions: DataFrame) -> DataFrame:
     """Each revision as a row of the daily figures."""
-    delay = "(received_at - issued_at)"
-    return revisions.selectExpr(
-        "date(issued_at) AS issue_day",
+    delay = F.col("received_at") - F.col("issued_at")
+    return revisions.select(
+        F.to_date("issued_at").alias("issue_day"),
         "region",
-        "1L AS revisions",
-        "bigint(withdrawn) AS withdrawals",
-        f"bigint({delay} > {LATE_AFTER}) AS late_revisions",
-        f"double(CAST({delay} AS DECIMAL(20,6))) AS max_delay_seconds",
+        F.lit(1).cast("bigint").alias("revisions"),
+        F.col("withdrawn").cast("bigint").alias("withdrawals"),
+        (delay > LATE_AFTER).cast("bigint").alias("late_revisions"),
+        delay.cast("decimal(20,6)").cast("double").alias("max_delay_seconds"),
     )
