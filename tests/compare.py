@@ -29,8 +29,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the statement's column names and types in order, and its rows in any order."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
-        types = [str(sql_type).lower() for sql_type in expected.types]
-        assert result.dtypes == [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        types = (str(sql_type).lower() for sql_type in expected.types)
+        columns = [(name, SPARK_TYPE_NAMES.get(sql_type, sql_type)) for name, sql_type in zip(expected.columns, types)]
+        assert result.dtypes == columns, f"found columns {result.dtypes}, expected {columns}"
         assert_rows(result, expected.fetchall())
 
 
