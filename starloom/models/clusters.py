@@ -24,8 +24,8 @@ MAX_STARTS = 10
 def cluster_rows(distinct_rows: DataFrame, columns: Sequence[str], clusters: int, seed: int) -> DataFrame:
     """Add each row's ``cluster`` by k-means on the standardised columns, starting anew if a cluster stays empty."""
     scaler = Scaler.fit(distinct_rows, {column: column for column in columns})
-    if not scaler.row_count:
-        return distinct_rows.selectExpr("*", "0 AS cluster")
+    if scaler.row_count < 2:
+        return distinct_rows.withColumn("cluster", F.lit(0))
     points = scaler.apply(distinct_rows).withColumn("features", array_to_vector(F.array(*scaler.scores)))
     for start in range(MAX_STARTS):
         k_means = KMeans(k=clusters, predictionCol="cluster", tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS)

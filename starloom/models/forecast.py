@@ -1,14 +1,15 @@
 """Projecting each country's death rate from its history.
 
-The rate is modelled as a steady yearly percentage change, fitted by one scoring step of a Poisson
-regression. That needs only a few sums per country, so all countries are fitted in one aggregation.
+The rate is modelled as a steady yearly percentage change: a straight line through the logarithms of
+the yearly rates, each year weighted by its precision. That needs only a few sums per country, so all
+countries are fitted in one aggregation.
 """
 
 from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.summaries import sum_by_country
@@ -18,8 +19,12 @@ from starloom.sources.inputs import read_stored_star
 
 # The yearly change that is plausible before any data is seen. Trends from little data shrink towards none.
 PRIOR_TREND_DEVIATION = 0.02
-# Stands in for a total of no deaths, so that such a country still gets a rate and a range.
-FEWEST_DEATHS = 0.5
+# The relative scatter of a year's rate beyond the chance in its count, as the reporting areas differ by year.
+YEARLY_DEVIATION = 0.05
+# Added to a country's squared errors, so that a few years which happen to agree do not promise a narrow range.
+PRIOR_SQUARED_ERROR = 2
+# Added to counts, so that a year without deaths has a logarithm.
+HALF_A_DEATH = 0.5
 
 
 def yearly_deaths(star: StarFrames) -> DataFrame:
@@ -34,43 +39,43 @@ def yearly_deaths(star: StarFrames) -> DataFrame:
 def fit_trends(history: DataFrame) -> DataFrame:
     """Fit each country of ``yearly_deaths``; a window holds one row per year.
 
-    ``rate`` is its overall rate, which applies in its ``centre`` year, and ``trend`` the yearly change
-    in the rate's logarithm. ``dispersion`` is how much more its years scatter than chance explains.
+    ``level`` is the logarithm of its rate in its ``centre`` year, and ``trend`` the yearly change in
+    that. ``noise`` is the variance of a year's observed value around the fitted level.
     """
-    country, deaths, women = Window.partitionBy("country_name"), F.col("deaths"), F.col("women")
-    all_women = F.sum(women).over(country)
-    years = history.withColumns(
-        {
-            "rate": F.greatest(F.sum(deaths).over(country), F.lit(FEWEST_DEATHS)) / all_women,
-            "centre": F.sum(women * F.col("year")).over(country) / all_women,
-        }
-    )
-    time, expected = F.col("year") - F.col("centre"), women * F.col("rate")
-    score, information = F.sum((deaths - expected) * time), F.sum(expected * time**2)
-    unexplained = F.sum((deaths - expected) ** 2 / expected) - score**2 / information
-    dispersion = F.greatest(F.when(F.count("*") > 2, unexplained / (F.count("*") - 2)), F.lit(1.0))
-    trend_variance = 1 / (information / dispersion + PRIOR_TREND_DEVIATION**-2)
-    return years.groupBy("country_name", "rate", "centre").agg(
-        F.count("*").cast("int").alias("years_observed"),
-        dispersion.alias("dispersion"),
-        (dispersion / F.sum(expected)).alias("rate_variance"),
-        (score / dispersion * trend_variance).alias("trend"),
+    country = Window.partitionBy("country_name")
+    deaths, women, weight = F.col("deaths") + HALF_A_DEATH, F.col("women"), F.col("weight")
+    expected_deaths = women * F.sum(deaths).over(country) / F.sum(women).over(country)
+
+    def weighted_mean(value: Column) -> Column:
+        return F.sum(weight * value).over(country) / F.sum(weight).over(country)
+
+    weighted = history.withColumn("weight", 1 / (1 / expected_deaths + YEARLY_DEVIATION**2))
+    years = weighted.withColumns({"level": weighted_mean(F.ln(deaths / women)), "centre": weighted_mean(F.col("year"))})
+    x, y = F.col("year") - F.col("centre"), F.ln(deaths / women) - F.col("level")
+    count, xx, xy, yy = F.count("*"), F.sum(weight * x * x), F.sum(weight * x * y), F.sum(weight * y * y)
+    squared_error = F.when(count > 2, yy - xy * xy / xx).otherwise(0)
+    dispersion = (squared_error + PRIOR_SQUARED_ERROR) / F.greatest(count - 2, F.lit(1))
+    trend_variance = 1 / (xx / dispersion + PRIOR_TREND_DEVIATION**-2)
+    return years.groupBy("country_name", "level", "centre").agg(
+        count.cast("int").alias("years_observed"),
+        (xy / dispersion * trend_variance).alias("trend"),
         trend_variance.alias("trend_variance"),
+        (dispersion * (F.avg(1 / weight) + 1 / F.sum(weight))).alias("noise"),
     )
 
 
 def project_rates(history: DataFrame, years_ahead: int, confidence: float) -> DataFrame:
     """Project deaths per 100,000 women for the ``years_ahead`` years after the last one in the whole history.
 
-    ``low`` and ``high`` bound the rate that will be observed: they allow for the uncertain rate and
-    trend and for the noise of a single year, which is that of the overall rate times the years observed.
+    ``low`` and ``high`` bound the rate that will be observed: they allow for the uncertain level and
+    trend and for the noise of a single year.
     """
     last_year = history.select(F.max("year")).scalar()
     future = fit_trends(history).withColumn("years", F.sequence(last_year + 1, last_year + years_ahead))
     ahead = F.col("year") - F.col("centre")
-    death_rate = 100_000 * F.col("rate") * F.exp(F.col("trend") * ahead)
-    variance = F.col("rate_variance") * (1 + F.col("years_observed")) + F.col("trend_variance") * ahead**2
-    margin = F.exp(NormalDist().inv_cdf((1 + confidence) / 2) * F.sqrt(variance))
+    death_rate = 100_000 * F.exp(F.col("level") + F.col("trend") * ahead)
+    deviation = F.sqrt(F.col("noise") + F.col("trend_variance") * ahead**2)
+    margin = F.exp(NormalDist().inv_cdf((1 + confidence) / 2) * deviation)
     return future.withColumn("year", F.explode("years")).select(
         "country_name",
         "year",

@@ -73,12 +73,13 @@ def common_values(rows: DataFrame, columns: Sequence[str], min_share: float) ->
         return F.call_function(f"approx_top_k_{step}", column, F.lit(FREQUENT_SKETCH_SIZE))
 
     sketches = (top_k("accumulate", F.col(column)).alias(column) for column in columns)
-    counts = (top_k("estimate", top_k("combine", F.col(column))).alias(column) for column in columns)
+    counts = top_k("estimate", top_k("combine", F.col("sketch")))
     return (
         rows.groupBy(_lane())
         .agg(F.count("*").alias("row_count"), *sketches)
-        .agg(F.sum("row_count").alias("row_count"), *counts)
-        .unpivot("row_count", None, "column_name", "counts")
+        .unpivot("row_count", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("row_count").alias("row_count"), counts.alias("counts"))
         .select("row_count", "column_name", F.inline("counts").alias("value", "estimate"))
         .where(F.isnotnull("value") & (F.col("estimate") >= F.col("row_count") * min_share))
         .drop("row_count")

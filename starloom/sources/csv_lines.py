@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import number_rows, with_provisional_ids
@@ -28,55 +28,67 @@ class CsvLines(NamedTuple):
     files: DataFrame
 
 
-def read_csv_lines(spark: SparkSession, path: str, scratch: Scratch, max_record_lines: int = MAX_RECORD_LINES) -> CsvLines:
+def read_csv_lines(
+    spark: SparkSession, path: str, scratch: Scratch, max_record_lines: int = MAX_RECORD_LINES
+) -> CsvLines:
     """Read a file, a folder or a glob pattern of UTF-8 files whose lines end in LF or CRLF.
 
     Files are numbered in the order of their paths. ``line_no`` is the physical line on which a
     record starts, as an editor shows it.
     """
-    text = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS unbalanced""",
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    physical = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.validate_utf8("value").alias("text"),
+        (quotes % 2 == 1).alias("unbalanced"),
     )
-    stored = scratch.keep(with_provisional_ids(text, "place"))
-    files = number_rows(stored.select("path").distinct().orderBy("path"), "file_id", scratch)
-    splits = scratch.keep(_split_offsets(stored).join(files, "path"))
-    physical = stored.join(splits, ["path", "split"]).selectExpr("*", "place + line_offset AS line_no")
-    placed = physical.join(scratch.keep(_multi_line_parts(physical, max_record_lines)), ["file_id", "line_no"], "left")
-    single = placed.where("record_line IS NULL").select("file_id", "line_no", "text")
-    joined = (
-        placed.where("record_line IS NOT NULL")
-        .groupBy("file_id", "record_line")
-        .agg(F.expr(r"array_join(array_sort(collect_list(struct(line_no, text))).text, '\n') AS text"))
-        .withColumnRenamed("record_line", "line_no")
-    )
-    without_terminator = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS line_text"
-    return CsvLines(single.unionByName(joined).selectExpr("file_id", "line_no", without_terminator), files)
+    stored = scratch.keep(with_provisional_ids(physical, "place"))
+    splits = scratch.keep(_split_offsets(stored))
+    files = number_rows(splits.select("path").distinct().orderBy("path"), "file_id", scratch)
+    located = stored.join(scratch.keep(splits.join(files, "path")), ["path", "split"])
+    numbered = located.withColumn("line_no", F.col("place") + F.col("line_offset"))
+    return CsvLines(_logical_lines(numbered, scratch.keep(_multi_line_parts(numbered, max_record_lines))), files)
 
 
 def _split_offsets(stored: DataFrame) -> DataFrame:
     """For each split of a file, what turns a place into a line number, and the unbalanced lines before it."""
     splits = stored.groupBy("path", "split").agg(
-        F.min("place").alias("first_place"),
-        F.count("*").alias("lines"),
-        F.count_if("unbalanced").alias("unbalanced_lines"),
+        F.min("place").alias("first_place"), F.count("*").alias("lines"), F.count_if("unbalanced").alias("unbalanced")
     )
-    so_far = "OVER (PARTITION BY path ORDER BY split)"
-    return splits.selectExpr(
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.select(
         "path",
         "split",
-        f"sum(lines) {so_far} - lines + 1 - first_place AS line_offset",
-        f"sum(unbalanced_lines) {so_far} - unbalanced_lines AS unbalanced_before",
+        (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_place")).alias("line_offset"),
+        F.zeroifnull(F.sum("unbalanced").over(earlier)).alias("unbalanced_before"),
     )
 
 
-def _multi_line_parts(physical: DataFrame, max_record_lines: int) -> DataFrame:
+def _multi_line_parts(numbered: DataFrame, max_record_lines: int) -> DataFrame:
     """The physical lines of multi-line records, each with the ``record_line`` on which its record starts."""
-    rank = "unbalanced_before + row_number() OVER (PARTITION BY file_id, split ORDER BY line_no)"
-    ends = physical.where("unbalanced").selectExpr("file_id", "line_no", f"({rank} + 1) DIV 2 AS pair")
-    spans = ends.groupBy("file_id", "pair").agg(F.min("line_no").alias("record_line"), F.max("line_no").alias("last_line"))
-    return spans.where(f"last_line - record_line < {max_record_lines}").selectExpr(
-        "file_id", "record_line", "explode(sequence(record_line, last_line)) AS line_no"
+    rank = F.col("unbalanced_before") + F.row_number().over(Window.partitionBy("file_id", "split").orderBy("line_no"))
+    return (
+        numbered.where("unbalanced")
+        .withColumn("pair", F.ceil(rank / 2))
+        .groupBy("file_id", "pair")
+        .agg(F.min("line_no").alias("record_line"), F.max("line_no").alias("last_line"))
+        .where(F.col("last_line") - F.col("record_line") < max_record_lines)
+        .select("file_id", "record_line", F.explode(F.sequence("record_line", "last_line")).alias("line_no"))
+    )
+
+
+def _logical_lines(numbered: DataFrame, parts: DataFrame) -> DataFrame:
+    """Join the parts of each multi-line record; all other lines pass through."""
+    placed = numbered.join(parts, ["file_id", "line_no"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    joined = (
+        placed.where("record_line IS NOT NULL")
+        .groupBy("file_id", "record_line")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+        .withColumnRenamed("record_line", "line_no")
     )
+    lines = placed.where("record_line IS NULL").select(*joined.columns).union(joined)
+    text = F.col("text")
+    without_terminator = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.select("file_id", "line_no", without_terminator.alias("line_text"))

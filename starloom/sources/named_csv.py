@@ -88,7 +88,7 @@ def read_records(lines: DataFrame, files: DataFrame, types: Mapping[str, str] =
 def read_inferred(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Like ``read_records``, but each column takes the narrowest type that holds its values in all the files."""
     is_first = F.col("position") == F.array_position("header", F.col("column_name"))
-    columns = infer_types(lines, files).join(files, "file_id").where(is_first)
+    columns = infer_types(lines, files).where("records > 0").join(files, "file_id").where(is_first)
     found = columns.where(F.col("column_name").isin(*REQUIRED_COLUMNS)).select("column_name", "inferred_type")
     pairs = set(map(tuple, found.distinct().collect()))
     widest = {

@@ -126,7 +126,7 @@ def unseen_revisions(load: Load, batch: DataFrame, *tables: Table) -> DataFrame:
     revisions = batch.distinct()
     if not any(load.folders(table.name) for table in tables):
         return revisions
-    lowest, highest = batch.select("min(revision_id)", "max(revision_id)").first()
+    lowest, highest = batch.agg(F.min("revision_id"), F.max("revision_id")).first()
     seen = union_all(load.table(table.name).select("revision_id") for table in tables)
     return revisions.join(seen.where(F.col("revision_id").between(lowest, highest)), "revision_id", "left_anti")
 
