@@ -23,7 +23,7 @@ PRIOR_TREND_DEVIATION = 0.02
 YEARLY_DEVIATION = 0.05
 # Added to a country's squared errors, so that a few years which happen to agree do not promise a narrow range.
 PRIOR_SQUARED_ERROR = 2
-# Added to counts, so that a year without deaths has a logarithm.
+# Gives a year, or a country, without any deaths a rate that has a logarithm.
 HALF_A_DEATH = 0.5
 
 
@@ -43,15 +43,22 @@ def fit_trends(history: DataFrame) -> DataFrame:
     that. ``noise`` is the variance of a year's observed value around the fitted level.
     """
     country = Window.partitionBy("country_name")
-    deaths, women, weight = F.col("deaths") + HALF_A_DEATH, F.col("women"), F.col("weight")
-    expected_deaths = women * F.sum(deaths).over(country) / F.sum(women).over(country)
+    deaths, women, weight, year = map(F.col, ("deaths", "women", "weight", "year"))
+    lowest_rate = HALF_A_DEATH / F.sum(women).over(country)
+    expected_deaths = women * F.greatest(F.sum(deaths).over(country) / F.sum(women).over(country), lowest_rate)
+    log_rate = F.ln((deaths + HALF_A_DEATH) / women)
 
     def weighted_mean(value: Column) -> Column:
         return F.sum(weight * value).over(country) / F.sum(weight).over(country)
 
-    weighted = history.withColumn("weight", 1 / (1 / expected_deaths + YEARLY_DEVIATION**2))
-    years = weighted.withColumns({"level": weighted_mean(F.ln(deaths / women)), "centre": weighted_mean(F.col("year"))})
-    x, y = F.col("year") - F.col("centre"), F.ln(deaths / women) - F.col("level")
+    years = history.withColumn("weight", 1 / (1 / expected_deaths + YEARLY_DEVIATION**2)).withColumns(
+        {
+            "level": F.ln(F.greatest(weighted_mean(deaths / women), lowest_rate)),
+            "centre": weighted_mean(year),
+            "y": log_rate - weighted_mean(log_rate),
+        }
+    )
+    x, y = year - F.col("centre"), F.col("y")
     count, xx, xy, yy = F.count("*"), F.sum(weight * x * x), F.sum(weight * x * y), F.sum(weight * y * y)
     squared_error = F.when(count > 2, yy - xy * xy / xx).otherwise(0)
     dispersion = (squared_error + PRIOR_SQUARED_ERROR) / F.greatest(count - 2, F.lit(1))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
+from starloom.operators.lookups import look_up
 from starloom.schemas import Field, StarFrames, Table
 
 
@@ -138,4 +139,5 @@ def _identity(table: Table) -> tuple[Column, Column]:
 
 def _rows_with_repeated_keys(table: Table, rows: DataFrame, offenders: DataFrame) -> DataFrame:
     repeated = offenders.where(F.col("table_name") == table.name).select(F.col("key_value").alias(table.key))
-    return rows.join(repeated, table.key, "left_semi").select(*_identity(table), F.to_json(F.struct("*")).alias("row"))
+    concerned = look_up(rows, repeated, [table.key], "left_semi")
+    return concerned.select(*_identity(table), F.to_json(F.struct("*")).alias("row"))

@@ -1,4 +1,4 @@
-"""Sketches and samples: answers of bounded error for one scan and a shuffle of bounded size.
+"""Sketches: answers of bounded error for one scan and a shuffle of bounded size.
 
 Every task yields its own sketches. They are merged in two steps, first within a lane and then across
 the lanes, so no task receives a sketch from each of a million others.
@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import join_null_safe, with_empty_groups
-from starloom.sources.files import Scratch
+from starloom.operators.joins import with_empty_groups
 
 LANES = 256
 # 2**14 registers give a standard error of 0.8%.
@@ -86,21 +85,6 @@ def common_values(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     )
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int, scratch: Scratch) -> DataFrame:
-    """Draw ``size`` rows without replacement from each stratum, or all it has, adding its ``stratum_rows``.
-
-    The rows with the smallest random numbers are the sample. Only rows whose number is small enough
-    to stand a chance are shuffled, about twice ``size`` in a stratum of any size (Meng, "Scalable
-    simple random sampling and stratified sampling", 2013). The odds that too few pass are below 1e-30.
-    """
-    sizes = scratch.keep(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
-    # Drawn straight off the scan, where a retried task sees the same rows in the same order.
-    drawn = join_null_safe(rows.withColumn("draw", F.rand(seed)), sizes, strata)
-    candidates = drawn.where(F.col("draw") * F.col("stratum_rows") < 2 * size + 200)
-    place = F.row_number().over(Window.partitionBy(*strata).orderBy("draw"))
-    return candidates.withColumn("place", place).where(F.col("place") <= size).drop("draw", "place")
-
-
 def _lane() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(LANES)).alias("lane")
 

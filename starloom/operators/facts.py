@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import members_of
 from starloom.operators.joins import all_present
+from starloom.operators.lookups import look_up
 from starloom.schemas import MEASURE_COLUMNS, Dimension, Star, StarFrames
 from starloom.sources.files import Scratch
 
@@ -22,7 +23,7 @@ def link_facts(staged: DataFrame, star: Star, members: Mapping[str, DataFrame])
     rows = staged.where(all_present(star.match_columns)).select(*star.match_columns, *MEASURE_COLUMNS)
     for dimension in sorted(star.dimensions, key=lambda dimension: dimension.fans_out):
         ids = members[dimension.key].select(dimension.key, *dimension.match_on)
-        rows = rows.join(ids, list(dimension.match_on)).drop(*dimension.match_on)
+        rows = look_up(rows, ids, dimension.match_on, origin=staged).drop(*dimension.match_on)
     return rows
 
 
@@ -38,7 +39,7 @@ def with_weight(staged: DataFrame, dimensions: Iterable[Dimension], scratch: Scr
     )
     rows = staged.withColumn("weight", F.lit(1))
     for dimension, shared in zip(fanning, shared_keys):
-        rows = rows.join(shared, list(dimension.match_on), "left")
+        rows = look_up(rows, shared, dimension.match_on, "left", origin=staged)
         rows = rows.withColumn("weight", F.col("weight") * F.coalesce("count", F.lit(1))).drop("count")
     return rows
 
@@ -47,7 +48,7 @@ def with_members(star: StarFrames, how: str = "inner") -> DataFrame:
     """The facts with their members' values before the measures. An inner join drops facts that lack a member."""
     rows = star.facts
     for key, members in star.members.items():
-        rows = rows.join(members, key, how)
+        rows = look_up(rows, members, [key], how, origin=star.facts)
     identity = [column for column in star.facts.columns if column not in MEASURE_COLUMNS]
     values = [column for key, members in star.members.items() for column in members.columns if column != key]
     measures = [column for column in star.facts.columns if column in MEASURE_COLUMNS]

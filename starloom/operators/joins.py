@@ -1,13 +1,4 @@
-"""Join and union helpers.
-
-No join in the library forces a broadcast. Spark broadcasts a side whose stored or measured size is
-under its threshold, and otherwise shuffles, with adaptive execution splitting the partitions of hot
-keys. A side that is the result of an aggregation needs help with both:
-
-- Spark learns its size only after it has begun to shuffle the other side. If a large table is
-  joined to a summary of itself, the summary is therefore stored first (``Scratch.keep``).
-- Spark splits hot keys only in joins that shuffle both sides themselves, which ``splittable`` ensures.
-"""
+"""Join and union helpers. For joins of a large table with hot keys, see ``lookups``."""
 
 from __future__ import annotations
 
@@ -19,7 +10,10 @@ from pyspark.sql import functions as F
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
-    """Detach a join side from its aggregation's partitioning, so that hot keys of the other side can be split."""
+    """Detach a join side from its aggregation's partitioning, so that hot keys of the other side can be split.
+
+    Adaptive execution splits them only in joins that shuffle both sides themselves.
+    """
     return aggregated.hint("rebalance")
 
 

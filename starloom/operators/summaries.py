@@ -20,6 +20,7 @@ from starloom.functions.numbers import rounded_ratio
 from starloom.operators.dimensions import members_of
 from starloom.operators.facts import with_weight
 from starloom.operators.joins import all_present, with_empty_groups
+from starloom.operators.lookups import look_up
 from starloom.schemas import COLUMN_TYPES, Star, StarFrames
 from starloom.sources.files import Scratch
 
@@ -157,7 +158,7 @@ def sum_star(star: StarFrames, grain: Sequence[str], quantities: Sequence[str])
     rows = star.facts
     for key, members in star.members.items():
         labels = [grouping_column(name) for name in grain if source_column(name) in members.columns]
-        rows = rows.join(members.select(key, *labels), key)
+        rows = look_up(rows, members.select(key, *labels), [key], origin=star.facts)
     return sum_rows(rows, grain, quantities)
 
 

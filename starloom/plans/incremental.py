@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
+from starloom.operators.lookups import look_up
 from starloom.operators.revisions import ORDER_COLUMNS, latest, recency
 from starloom.operators.summaries import QUANTITIES, add_up, sum_by_country, sum_rows, summarise
 from starloom.plans.marts import MORTALITY_ROLLUP
@@ -105,7 +106,7 @@ def update_rollup(load: Load, revisions: DataFrame, stored: StarFrames | None =
         return
     terms = [(1, load.table(ROLLUP_SUMS)), (1, _report_sums(changes.added)), (-1, _report_sums(changes.removed))]
     if stored:
-        displaced = stored.facts.join(changes.first_revised, "fact_id", "left_semi")
+        displaced = look_up(stored.facts, changes.first_revised, ["fact_id"], "left_semi")
         terms.append((-1, _stored_sums(StarFrames(displaced, stored.members))))
     signed = union_all(sums.withColumn("sign", F.lit(sign)) for sign, sums in terms)
     _write_rollup(load, add_up(signed, LIVE_ROLLUP.grain, LIVE_ROLLUP.quantities, F.col("sign")).where("facts > 0"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
+from starloom.operators.lookups import look_up
 from starloom.schemas import CLEAN_LINES, FLAT_COLUMNS, IMPORT_LINES, QUARANTINE, STAGING
 from starloom.session import side_by_side
 from starloom.sources import flat_csv, named_csv
@@ -48,7 +49,7 @@ def report_rejections(load: Load, rejected: DataFrame, *, fail: bool) -> None:
 def accepted_records(load: Load, lines: DataFrame, verdict: str = "accepted_v1") -> DataFrame:
     """The typed records of the flat files that pass ``verdict``; the others go in the table ``rejected_files``."""
     rejected = load.replace(REJECTED_FILES, flat_csv.file_verdicts(lines).where(f"NOT {verdict}"))
-    return flat_csv.typed_records(lines.join(rejected, "file_id", "left_anti"))
+    return flat_csv.typed_records(look_up(lines, rejected, ["file_id"], "left_anti"))
 
 
 def usable_records(load: Load, lines: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators import dimensions
 from starloom.operators.constraints import verify_keys
-from starloom.operators.joins import all_present, join_null_safe, splittable, union_all
+from starloom.operators.joins import all_present, union_all
 from starloom.operators.keys import next_ids
+from starloom.operators.lookups import look_up
 from starloom.operators.revisions import latest, merge_into
 from starloom.operators.summaries import FACT_COUNT, Mart, present, sum_by_country, total
 from starloom.plans.star import adopt_star
@@ -76,8 +77,8 @@ def load_year(warehouse: Warehouse, staged: DataFrame, year: int = DEFAULT_YEAR)
         appends = (partial(append_members, load, table, rows, first_ids[table.key]) for table in tables)
         members = dict(zip(STAR_V1.keys, side_by_side(load.spark, *appends)))
         for table in tables:
-            ids = splittable(dimensions.smallest_ids(members[table.key], table.key, table.value_columns))
-            rows = join_null_safe(rows, ids, table.value_columns).drop(*table.value_columns)
+            ids = dimensions.smallest_ids(members[table.key], table.key, table.value_columns)
+            rows = look_up(rows, ids, table.value_columns, origin=staged, null_safe=True).drop(*table.value_columns)
         facts = load.replace_partition(load.declaration(FACT.name), year, rows, first_ids[FACT.key])
         verify_keys(StarFrames(facts, members))
 
@@ -151,7 +152,8 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str, target: str | No
         tables = list(STORED_DIMENSIONS.values())
         facts, moves = stored.facts, []
         for table, retired in zip(tables, side_by_side(spark, *(partial(merge, table) for table in tables))):
-            facts = _repointed(facts, table.key, retired)
+            facts = look_up(facts, retired, [table.key], "left", origin=stored.facts)
+            facts = facts.withColumn(table.key, F.coalesce("surviving_id", table.key)).drop("surviving_id")
             moves.append(_moves(stored.facts, table, retired))
         _, report = side_by_side(
             spark, partial(load.replace, STORED_FACTS, facts), partial(load.replace, RETIRED_MEMBERS, union_all(moves))
@@ -172,18 +174,15 @@ def merge_revisions(spark: SparkSession, data_dir: str, target: str | None = Non
     unrevised = read_table(spark, data_dir, STORED_FACTS).withColumn("action", F.lit("kept"))
     with warehouse.load() as load:
         stored = load.ensure(FACT_MEASURES, unrevised)
-    merged = merge_into(stored, read_revisions(spark, data_dir), ["year", *MEASURE_COLUMNS])
-    return warehouse.publish(FACT_MEASURES, merged)
+    with warehouse.load() as load:
+        merged = merge_into(stored, read_revisions(spark, data_dir), ["year", *MEASURE_COLUMNS], load.scratch)
+        return load.replace(FACT_MEASURES, merged)
 
 
 def _country_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_staged(read_revisions(spark, data_dir)).where("NOT withdrawn AND country_name IS NOT NULL")
 
 
-def _repointed(facts: DataFrame, key: str, retired: DataFrame) -> DataFrame:
-    return facts.join(retired, key, "left").withColumn(key, F.coalesce("surviving_id", key)).drop("surviving_id")
-
-
 def _moves(facts: DataFrame, table: Table, retired: DataFrame) -> DataFrame:
     uses = facts.groupBy(table.key).count().join(retired, table.key, "left_semi")
     return retired.join(uses, table.key, "left").select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.bands import BANDED_COLUMNS
 from starloom.operators import estimates
+from starloom.operators.sampling import stratified_sample
 from starloom.schemas import (
     COUNTRY_DESCRIPTION,
     DEMOGRAPHIC_COLUMNS,
@@ -55,7 +56,7 @@ def sampled_survival(
     strata = ["region", "hdi_category"]
     reports = read_table(spark, data_dir, HEALTH_STATS).where("survival_rate IS NOT NULL")
     with Warehouse(spark, target).load() as load:
-        sample = load.replace(SURVIVAL_SAMPLE, estimates.stratified_sample(reports, strata, size, seed, load.scratch))
+        sample = load.replace(SURVIVAL_SAMPLE, stratified_sample(reports, strata, size, seed, load.scratch))
     return sample.groupBy(*strata).agg(
         F.max("stratum_rows").alias("reports"),
         F.count("*").alias("sample_rows"),

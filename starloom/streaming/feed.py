@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import smallest_ids
-from starloom.operators.joins import all_present, join_null_safe, splittable, union_all
+from starloom.operators.joins import all_present, join_null_safe, union_all
+from starloom.operators.lookups import look_up
 from starloom.plans.incremental import LIVE_ROLLUP, ROLLUP_REPORTS, CurrentReports, start_rollup, update_rollup
 from starloom.plans.maintenance import append_members, next_id
 from starloom.schemas import (
@@ -137,10 +138,11 @@ def _read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 def _with_member_ids(reports: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     """Add the smallest matching id in each dimension, or null where there is none."""
+    linked = reports
     for dimension in STAR_V1.dimensions:
         ids = smallest_ids(members[dimension.key], dimension.key, dimension.match_on)
-        reports = reports.join(splittable(ids), list(dimension.match_on), "left")
-    return reports
+        linked = look_up(linked, ids, dimension.match_on, "left", origin=reports)
+    return linked
 
 
 def _lateness_of(revisions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from starloom.operators import estimates
+from starloom.operators.sampling import stratified_sample
 from starloom.plans import previews
 from starloom.schemas import DIMENSION_KEYS, FLAT_COLUMNS
 from tests.compare import sql_rows
@@ -79,6 +80,6 @@ def test_sampled_survival(spark, larger_dir, warehouse):
 
 def test_a_sample_draws_evenly_from_all_tasks(spark, scratch):
     rows = spark.range(200_000, numPartitions=4).selectExpr("id", "string(NULL) AS stratum")
-    ids = [row.id for row in estimates.stratified_sample(rows, ["stratum"], 2000, 1, scratch).collect()]
+    ids = [row.id for row in stratified_sample(rows, ["stratum"], 2000, 1, scratch).collect()]
     assert len(set(ids)) == len(ids) == 2000
     assert Counter(value // 25_000 for value in ids) == pytest.approx(dict.fromkeys(range(8), 250), abs=60)
