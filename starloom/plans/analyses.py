@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.bands import grouping_column
 from starloom.functions.numbers import rounded_ratio
 from starloom.operators import statistics
-from starloom.operators.joins import all_present, with_empty_groups
+from starloom.operators.joins import all_present, join_null_safe, splittable, with_empty_groups
 from starloom.operators.summaries import FACT_COUNT, Mart, cube, grouped_sums, present, rounded_mean, sum_rows
 from starloom.schemas import FACTOR_COLUMNS, HEALTH_STATS, HEALTHCARE_COLUMNS
 from starloom.sources.inputs import read_table
@@ -91,6 +92,36 @@ def top_countries_by_region(spark: SparkSession, data_dir: str, places: int = 5)
     return ranked.where(F.col("place") <= places)
 
 
+def standardised_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each country's deaths with those that its cases would give at the fatality of its peers.
+
+    A report's peers are all reports of the same development class and diagnosis-age band, so a
+    country is not marked down for being poor or diagnosing late. A ``ratio`` above 1 means more deaths
+    than expected, and a ``z_score`` beyond 3 either way is more than chance explains.
+    """
+    strata = ["hdi_category", "diagnosis_age_category"]
+    cells = (
+        read_table(spark, data_dir, HEALTH_STATS)
+        .where("country IS NOT NULL AND breast_cancer_deaths BETWEEN 0 AND breast_cancer_cases")
+        .groupBy("country", *map(grouping_column, strata))
+        .agg(F.sum("breast_cancer_cases").alias("cases"), F.sum("breast_cancer_deaths").alias("deaths"))
+    )
+    peers = cells.groupBy(*strata).agg(F.try_divide(F.sum("deaths"), F.sum("cases")).alias("fatality"))
+    cases, fatality = F.col("cases"), F.zeroifnull("fatality")
+    deaths, expected, variance = F.sum("deaths"), F.sum(cases * fatality), F.sum(cases * fatality * (1 - fatality))
+    return (
+        join_null_safe(cells, splittable(peers), strata)
+        .groupBy("country")
+        .agg(
+            F.sum(cases).alias("total_cases"),
+            deaths.alias("total_deaths"),
+            expected.alias("expected_deaths"),
+            F.try_divide(deaths, expected).alias("ratio"),
+            F.try_divide(deaths - expected, F.sqrt(variance)).alias("z_score"),
+        )
+    )
+
+
 def iceberg_cube(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
     """Cube six ways down to single countries, keeping the cells that hold at least one in 200 reports."""
     reports = read_table(spark, data_dir, HEALTH_STATS)

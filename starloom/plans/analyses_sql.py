@@ -1,6 +1,15 @@
 """What the jobs of ``analyses`` return, as DuckDB SQL."""
 
-from starloom.plans.terms_sql import BANDS, FACTORS, HEALTHCARE, TOTALS, names, present, rounded_hundredths, rounded_mean
+from starloom.plans.terms_sql import (
+    BANDS,
+    FACTORS,
+    HEALTHCARE,
+    TOTALS,
+    names,
+    present,
+    rounded_hundredths,
+    rounded_mean,
+)
 
 _LEVEL = "grouping(region, hdi_category)::INT AS level"
 
@@ -25,6 +34,17 @@ TOP_COUNTRIES_BY_REGION = f"""
           GROUP BY region, country)
     QUALIFY place <= 5"""
 
+STANDARDISED_MORTALITY = f"""
+    SELECT country, {TOTALS}, sum(breast_cancer_cases * fatality) AS expected_deaths,
+           total_deaths / nullif(expected_deaths, 0) AS ratio,
+           (total_deaths - expected_deaths)
+               / nullif(sqrt(sum(breast_cancer_cases * fatality * (1 - fatality))), 0) AS z_score
+    FROM (SELECT *, sum(breast_cancer_deaths) OVER peers / greatest(sum(breast_cancer_cases) OVER peers, 1) AS fatality
+          FROM (SELECT *, {BANDS} FROM health_stats)
+          WHERE country IS NOT NULL AND breast_cancer_deaths >= 0 AND breast_cancer_deaths <= breast_cancer_cases
+          WINDOW peers AS (PARTITION BY hdi_category, diagnosis_age_category))
+    GROUP BY country"""
+
 _CUBED = "country, education_level, obesity_category, smoking_category, screening_category, expenditure_category"
 ICEBERG_CUBE = f"""
     SELECT grouping({_CUBED})::INT AS level, {_CUBED},

@@ -92,6 +92,11 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_csv.header_drift(read_table(spark, data_dir, IMPORT_LINES))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the flat files that were sent again, whose records a load would count twice."""
+    return flat_csv.resent_files(read_table(spark, data_dir, IMPORT_LINES))
+
+
 def read_by_name(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read the nine required columns of the cleaned export by header name, whatever each file's column order."""
     with Warehouse(spark, target).load() as load:

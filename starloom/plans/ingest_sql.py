@@ -96,6 +96,12 @@ HEADER_DRIFT = f"""{_FLAT_FILES},
            END AS kind
     FROM pairs WHERE tidy IS DISTINCT FROM expected_name"""
 
+RESENT_FILES = """
+    SELECT file_id, min(file_id) OVER (PARTITION BY content) AS first_file_id, len(content) AS records
+    FROM (SELECT file_id, list((line_no, line_text) ORDER BY line_no) AS content
+          FROM import_lines WHERE line_no <> 1 GROUP BY file_id)
+    QUALIFY file_id > first_file_id"""
+
 _EXPORT_FILES = f"""
     WITH lines AS ({_split("clean_lines")}),
     usable AS (

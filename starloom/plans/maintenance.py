@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import dimensions
-from starloom.operators.constraints import verify_keys
+from starloom.operators.constraints import dangling_ids, verify_keys
 from starloom.operators.joins import all_present, union_all
 from starloom.operators.keys import next_ids
 from starloom.operators.lookups import look_up
@@ -42,6 +42,7 @@ from starloom.sources.warehouse import Load, Warehouse
 
 COUNTRY_HISTORY = "dim_country_history"
 RETIRED_MEMBERS = "retired_members"
+PLACEHOLDER_MEMBERS = "new_placeholder_members"
 FACT_MEASURES = Table("fact_measures", (*fields_of("fact_id", "year", *MEASURE_COLUMNS), Field("action", "string")))
 RENUMBERED_FACTS = Table("fact_renumbered", (Field("new_fact_id", "bigint"), *fields_of(*FACT.columns)), "new_fact_id")
 REGION_YEARS = Mart(
@@ -161,6 +162,26 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str, target: str | No
     return report
 
 
+def add_placeholder_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Give every dangling id of the stored facts a member without values, so that no mart loses those facts.
+
+    The facts are not rewritten, and a member that arrives late can take its placeholder's place.
+    Returns each placeholder with the number of facts that refer to it.
+    """
+    stored = read_stored_star(spark, data_dir)
+    with Warehouse(spark, target).load() as load:
+
+        def complete(table: Table) -> DataFrame:
+            members = load.ensure(table, stored.members[table.key])
+            missing = load.scratch.keep(dangling_ids(StarFrames(stored.facts, {table.key: members}), table.key))
+            no_values = (F.lit(None).alias(column) for column in table.value_columns)
+            load.append(table, missing.select(F.col("missing_id").alias(table.key), *no_values))
+            return missing.select(F.lit(table.name).alias("dimension"), F.col("missing_id").alias("member_id"), "facts")
+
+        added = side_by_side(spark, *(partial(complete, table) for table in STORED_DIMENSIONS.values()))
+        return load.replace(PLACEHOLDER_MEMBERS, union_all(added))
+
+
 def renumber_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the distinct stored facts under gapless new ids that come out the same on every run."""
     facts = read_table(spark, data_dir, STORED_FACTS).distinct()

@@ -58,6 +58,13 @@ RETIRED_MEMBERS = " UNION ALL ".join(
     for table, key, columns in STORED_DIMENSIONS
 )
 
+PLACEHOLDER_MEMBERS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS dimension, {key} AS member_id, count(*) AS facts
+    FROM stored_facts ANTI JOIN {table} USING ({key}) WHERE {key} IS NOT NULL GROUP BY {key}"""
+    for table, key, _ in STORED_DIMENSIONS
+)
+
 RENUMBERED_FACTS = f"""
     SELECT {position_by(f"year, fact_id, country_id, demo_id, factor_id, healthcare_id, {MEASURES}")} AS new_fact_id, *
     FROM (SELECT DISTINCT * FROM stored_facts)"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import csv_fields
 from starloom.functions.text import tidied
+from starloom.operators.joins import splittable
 from starloom.schemas import FLAT_COLUMNS, FLAT_FIELDS, Field
 
 _IS_RECORD = "line_no <> 1"
@@ -104,6 +105,23 @@ def header_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The files that hold the same records on the same lines as an earlier one, the ``first_file_id``.
+
+    Files are compared by a 128-bit fingerprint that every task adds its lines to, so no file has to
+    be gathered in one place. Headers do not count, and a file without records repeats nothing.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text")) for seed in range(2))
+    files = (
+        lines.where(_IS_RECORD)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("records"), F.struct(*halves).alias("fingerprint"))
+    )
+    firsts = files.groupBy("records", "fingerprint").agg(F.min("file_id").alias("first_file_id"))
+    paired = files.join(splittable(firsts), ["records", "fingerprint"])
+    return paired.where("file_id > first_file_id").select("file_id", "first_file_id", "records")
+
+
 def write_flat_csv(rows: DataFrame, folder: str) -> None:
     """Write the 25 columns to a new folder as flat files, from which a strict load gives the same rows."""
     rows.select(*FLAT_COLUMNS).write.csv(

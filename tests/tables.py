@@ -141,6 +141,8 @@ def _awkward_flat_files(chance: random.Random) -> list[dict]:
         ["country,region", *sound[:5], *BROKEN_LINES],
         ['"country', *odd],
         [FLAT_HEADER],
+        [FLAT_HEADER, *odd],
+        [FLAT_HEADER, *reversed(odd)],
     )
     return [*lines, {"file_id": 9, "line_no": 4, "line_text": sound[1]}]
 

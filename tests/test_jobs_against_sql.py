@@ -36,6 +36,7 @@ from tests.compare import assert_matches_sql, assert_serial
 STATEMENTS = {
     analyses.corrected_mortality_rollup: analyses_sql.CORRECTED_MORTALITY_ROLLUP,
     analyses.top_countries_by_region: analyses_sql.TOP_COUNTRIES_BY_REGION,
+    analyses.standardised_mortality: analyses_sql.STANDARDISED_MORTALITY,
     analyses.iceberg_cube: analyses_sql.ICEBERG_CUBE,
     analyses.survival_quartiles: analyses_sql.SURVIVAL_QUARTILES,
     analyses.factor_correlations: analyses_sql.FACTOR_CORRELATIONS,
@@ -67,6 +68,7 @@ STATEMENTS = {
     ingest.file_verdicts: ingest_sql.FILE_VERDICTS,
     ingest.field_faults: ingest_sql.FIELD_FAULTS,
     ingest.header_drift: ingest_sql.HEADER_DRIFT,
+    ingest.resent_files: ingest_sql.RESENT_FILES,
     ingest.read_by_name: ingest_sql.RECORDS_BY_NAME,
     ingest.infer_types: ingest_sql.INFERRED_TYPES,
     integrity.check_primary_keys: integrity_sql.PRIMARY_KEY_REPORT,
@@ -79,6 +81,7 @@ STATEMENTS = {
     maintenance.upsert_countries: maintenance_sql.UPSERTED_COUNTRIES,
     maintenance.country_history: maintenance_sql.COUNTRY_HISTORY,
     maintenance.merge_duplicate_members: maintenance_sql.RETIRED_MEMBERS,
+    maintenance.add_placeholder_members: maintenance_sql.PLACEHOLDER_MEMBERS,
     maintenance.merge_revisions: maintenance_sql.MERGED_MEASURES,
     marts.mortality_rollup: marts_sql.MORTALITY_ROLLUP,
     marts.risk_factors_cube: marts_sql.RISK_FACTORS_CUBE,

@@ -57,6 +57,12 @@ def test_after_merging_members_every_fact_reaches_the_same_values(spark, awkward
     assert all(rows.count() == rows.drop(key).distinct().count() for key, rows in members.items())
 
 
+def test_with_placeholders_no_id_dangles(spark, awkward_dir, warehouse):
+    assert maintenance.add_placeholder_members(spark, awkward_dir, warehouse.root).count() == 4
+    assert maintenance.add_placeholder_members(spark, awkward_dir, warehouse.root).isEmpty()
+    assert_rows(warehouse.table("stored_demographics").where("demo_id = 21"), [(21, None, None)])
+
+
 def test_a_refresh_takes_a_stored_fact_out_only_once(spark, tmp_path, warehouse):
     stored = [report(fact_id=1, country_id=1), report(fact_id=2, country_id=1, breast_cancer_cases=None)]
     data_dir = write_tables(tmp_path / "data", stored_facts=stored, stored_country=[report(country_id=1)])
