@@ -115,7 +115,8 @@ def primary_key_report(tables: Mapping[Table, DataFrame], offenders: DataFrame)
         "IF(key_value IS NULL, 0, row_count - 1) AS surplus_rows",
     )
     versions = union_all(_rows_with_repeated_keys(table, rows, offenders) for table, rows in tables.items()).distinct()
-    conflicts = versions.groupBy("table_name", "key_value").agg((F.count("*") > 1).cast("int").alias("conflicting_keys"))
+    per_key = versions.groupBy("table_name", "key_value").count()
+    conflicts = per_key.selectExpr("table_name", "IF(count > 1, 1, 0) AS conflicting_keys")
     counts = ("row_count", "null_keys", "repeated_keys", "conflicting_keys", "surplus_rows")
     return (
         union_all([*sizes, faults, conflicts])

@@ -6,8 +6,8 @@ Each kind of evidence gives a name some *keys*, and names that share a key are t
 - spelling: the same letters, whatever their case, accents, blanks and punctuation.
 - typo: the same letters once one is left out of either name or both, in the same region and with
   the same urbanisation. That covers a missing, extra or wrong letter and two swapped ones.
-- abbreviation: the same words apart from formal ones in the same region, or the same initial with
-  the same figures.
+- title: the same words apart from formal ones such as "Republic of", in the same region.
+- abbreviation: the same initial and figures, provided that one name is the other with letters left out.
 - renamed: the same figures. Only a blank name or one that is no longer reported follows this key.
 
 Under each key, names link to the most preferred one, so the work grows with the number of names.
@@ -24,10 +24,12 @@ from starloom.sources.files import Scratch
 
 FIGURES = ("region", "urbanization_rate", "gdp_per_capita")
 # Strongest first.
-EVIDENCE = ("spelling", "typo", "abbreviation", "renamed")
+EVIDENCE = ("spelling", "typo", "title", "abbreviation", "renamed")
 # Words of state that are often shortened, moved or left out, and do not tell countries apart.
 FORMAL_WORDS = ("the", "of", "republic", "rep", "kingdom", "federation", "fed", "union", "state")
 MIN_TYPO_LENGTH = 4
+# Figures that come with a smaller share of a name's reports may be misfiled, and are no evidence.
+MIN_SHARE_OF_REPORTS = 0.1
 
 
 def standard_names(mentions: DataFrame, scratch: Scratch) -> DataFrame:
@@ -39,7 +41,7 @@ def standard_names(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     totals = F.sum("reports").alias("reports"), F.min("country_id").alias("country_id")
     descriptions = scratch.keep(mentions.where("country IS NOT NULL").groupBy("country", *FIGURES).agg(*totals))
     names = scratch.keep(_with_words(descriptions.groupBy("country").agg(*totals)))
-    keys = _match_keys(descriptions.select("country", *FIGURES).join(names, "country"))
+    keys = _match_keys(_with_trusted_figures(names, descriptions))
     links = _follow_to_the_end(scratch.keep(_best_links(keys)), scratch)
 
     matched = names.join(links, "country", "left").withColumn("standard_name", F.coalesce("leader", "country"))
@@ -50,21 +52,28 @@ def standard_names(mentions: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _with_words(names: DataFrame) -> DataFrame:
-    """Add each name's ``words`` without case, accents and punctuation, and its ``preference``, smallest first."""
+    """Add each name's plain lower-case ``words`` and ``letters``, and its ``preference``, smallest first."""
     unaccented = F.regexp_replace(normalised_lower("country", "NFKD"), r"\p{InCombiningDiacriticalMarks}", "")
+    words = F.regexp_extract_all(unaccented, F.lit(r"([\p{L}\p{M}\p{N}]+)"))
     preference = F.struct(
         (F.size("words") == 0).alias("is_blank"),
         (-F.col("reports")).alias("rarity"),
         F.isnull("country_id").alias("is_new"),
         "country",
     )
-    words = F.regexp_extract_all(unaccented, F.lit(r"([\p{L}\p{M}\p{N}]+)"))
-    return names.withColumn("words", words).withColumn("preference", preference)
+    worded = names.withColumn("words", words)
+    return worded.withColumns({"letters": F.array_join("words", ""), "preference": preference})
+
+
+def _with_trusted_figures(names: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """One row per name and set of figures that is stored for it or that enough of its reports give."""
+    figures = descriptions.selectExpr("country", *FIGURES, "reports AS support", "country_id IS NOT NULL AS is_stored")
+    return figures.join(names, "country").where(f"is_stored OR support >= {MIN_SHARE_OF_REPORTS} * reports")
 
 
 def _match_keys(described: DataFrame) -> DataFrame:
     """One row per name and ``key``, with the ``rank`` of the key's evidence."""
-    letters, initial = F.array_join("words", ""), F.substring(F.get("words", 0), 1, 1)
+    letters, initial = F.col("letters"), F.substring("letters", 1, 1)
     core = F.array_sort(F.array_except("words", F.lit(list(FORMAL_WORDS))))
     has_urbanisation, has_gdp = F.col("urbanization_rate") > 0, F.col("gdp_per_capita") > 0
 
@@ -83,21 +92,26 @@ def _match_keys(described: DataFrame) -> DataFrame:
     offers = F.array(
         offer("spelling", letters != "", F.array(letters)),
         offer("typo", (F.length(letters) >= MIN_TYPO_LENGTH) & has_urbanisation, shortened),
-        offer("abbreviation", (F.size(core) > 0) & F.isnotnull("region"), F.array(key(core, "region"))),
+        offer("title", (F.size(core) > 0) & F.isnotnull("region"), F.array(key(core, "region"))),
         offer("abbreviation", has_urbanisation & has_gdp, F.array(key(initial, *FIGURES))),
         offer("renamed", has_urbanisation | has_gdp, F.array(key(*FIGURES))),
     )
-    name = ["country", "reports", "preference"]
+    name = ["country", "reports", "preference", "letters"]
     return described.select(*name, F.inline(offers)).select(*name, "rank", F.explode("keys").alias("key"))
 
 
 def _best_links(keys: DataFrame) -> DataFrame:
     """Link each name to a ``leader``: the most preferred name under the strongest of its keys that has another."""
-    leaders = keys.groupBy("rank", "key").agg(F.min("preference").alias("leader"))
-    followers = keys.where(f"rank <> {EVIDENCE.index('renamed')} OR reports = 0 OR preference.is_blank")
+    leaders = keys.groupBy("rank", "key").agg(F.min(F.struct("preference", "country", "letters")).alias("leader"))
+    rank, own, leading = F.col("rank"), F.col("letters"), F.col("leader.letters")
+    may_follow = (
+        F.when(rank == EVIDENCE.index("abbreviation"), _abbreviates(own, leading) | _abbreviates(leading, own))
+        .when(rank == EVIDENCE.index("renamed"), (F.col("reports") == 0) | (own == ""))
+        .otherwise(True)
+    )
     best = (
-        followers.join(splittable(leaders), ["rank", "key"])
-        .where("leader.country <> country")
+        keys.join(splittable(leaders), ["rank", "key"])
+        .where((F.col("leader.country") != F.col("country")) & may_follow)
         .groupBy("country")
         .agg(F.min(F.struct("rank", "leader")).alias("best"))
     )
@@ -105,6 +119,12 @@ def _best_links(keys: DataFrame) -> DataFrame:
     return best.select("country", F.col("best.leader.country").alias("leader"), evidence.alias("evidence"))
 
 
+def _abbreviates(short: Column, full: Column) -> Column:
+    """Whether all the letters of ``short`` occur in ``full`` in the same order."""
+    each_in_turn = F.regexp_replace(short, "(.)", "[^$1]*+$1")
+    return F.rlike(full, F.concat(F.lit("^"), each_in_turn))
+
+
 def _follow_to_the_end(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace each leader by its own leader until none has one.
 

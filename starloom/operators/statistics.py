@@ -121,12 +121,14 @@ def clip_outliers(rows: DataFrame, by: Sequence[str], column: str, deviations: i
 def _with_sums(bars: Column, finish: Callable[[Column], Column] | None = None) -> Column:
     """The count ``n``, sum ``x`` and sum of squares ``xx`` of a histogram, or what ``finish`` makes of them."""
 
+    def as_sums(n: Column, x: Column, xx: Column) -> Column:
+        return F.struct(n.alias("n"), x.alias("x"), xx.alias("xx"))
+
     def add(sums: Column, bar: Column) -> Column:
-        weighted = bar.n * bar.x
-        return F.struct((sums.n + bar.n).alias("n"), (sums.x + weighted).alias("x"), (sums.xx + weighted * bar.x).alias("xx"))
+        return as_sums(sums.n + bar.n, sums.x + bar.n * bar.x, sums.xx + bar.n * bar.x * bar.x)
 
     zero = F.lit(0).cast(_WHOLE)
-    return F.aggregate(bars, F.struct(zero.alias("n"), zero.alias("x"), zero.alias("xx")), add, finish)
+    return F.aggregate(bars, as_sums(zero, zero, zero), add, finish)
 
 
 def _is_near(x: Column, sums: Column, deviations: int) -> Column:

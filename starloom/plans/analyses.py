@@ -72,24 +72,25 @@ def corrected_mortality_rollup(spark: SparkSession, data_dir: str, target: str |
 
 def top_countries_by_region(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """Rank each region's countries by deaths per 100,000 women, with their share of its deaths. Ties all stay."""
-    countries = (
+    sums = (
         read_table(spark, data_dir, HEALTH_STATS)
         .where(all_present(["country", "region", "breast_cancer_deaths"]) & (F.col("women_population") > 0))
-        .groupBy("region", "country")
+        .groupingSets([["region", "country"], ["region"]], "region", "country")
         .agg(F.sum("breast_cancer_deaths").alias("total_deaths"), F.sum("women_population").alias("women"))
     )
-    death_rate = rounded_ratio(F.col("total_deaths").cast("decimal(20,0)") * 100_000, F.col("women"), "decimal(20,2)")
-    in_region = Window.partitionBy("region")
-    ranked = countries.withColumn("death_rate", death_rate).select(
-        "region",
-        "country",
-        F.rank().over(in_region.orderBy(F.desc("death_rate"))).alias("place"),
-        "total_deaths",
-        "women",
-        "death_rate",
-        F.try_divide("total_deaths", F.sum("total_deaths").over(in_region)).alias("share_of_region"),
+    # A region's total travels as a row without a country. Each task can then drop all but its own best
+    # countries, and only those few meet the total in a window.
+    deaths, is_total = F.col("total_deaths"), F.isnull("country")
+    death_rate = rounded_ratio(deaths.cast("decimal(20,0)") * 100_000, F.col("women"), "decimal(20,2)")
+    region_deaths = F.max(F.when(is_total, deaths)).over(Window.partitionBy("region"))
+    return (
+        sums.withColumn("death_rate", death_rate)
+        .withColumn("place", F.rank().over(Window.partitionBy("region", is_total).orderBy(F.desc("death_rate"))))
+        .where(F.col("place") <= places)
+        .withColumn("share_of_region", F.try_divide(deaths, region_deaths))
+        .where(~is_total)
+        .select("region", "country", "place", "total_deaths", "women", "death_rate", "share_of_region")
     )
-    return ranked.where(F.col("place") <= places)
 
 
 def standardised_mortality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import normalised_lower
-from starloom.operators.joins import union_all
+from starloom.operators.joins import join_null_safe, splittable, union_all
 from starloom.operators.name_matching import FIGURES, standard_names
 from starloom.schemas import HEALTH_STATS, STORED_COUNTRY
 from starloom.sources.files import Scratch
@@ -22,14 +22,9 @@ def conform_names(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("folded", normalised_lower(F.trim("country"), "NFC"))
     )
-    same_name = Window.partitionBy("folded")
     commonest = F.min_by("country", F.struct(-F.col("row_count"), "country"))
-    return spellings.select(
-        "country",
-        "row_count",
-        commonest.over(same_name).alias("standard_name"),
-        F.count("*").over(same_name).alias("spellings"),
-    )
+    names = spellings.groupBy("folded").agg(commonest.alias("standard_name"), F.count("*").alias("spellings"))
+    return join_null_safe(spellings, splittable(names), ["folded"]).drop("folded")
 
 
 def match_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,10 @@ class CurrentReports:
         arrived = load.scratch.keep(arrived.hint("rebalance", "bucket"))
         touched = _buckets_of(arrived)
         standing, withdrawn = (rows.where(F.col("bucket").isin(touched)) for rows in self.ensure(load))
-        known = union_all([standing, withdrawn]).select("fact_id", recency().alias("known"))
+        # One scan of the tables finds the earlier versions. What follows, but for the rewrite, is of the batch's size.
+        stored = union_all([standing.withColumn("stood", F.lit(True)), withdrawn])
+        earlier = load.scratch.keep(stored.join(arrived, "fact_id", "left_semi"))
+        known = earlier.select("fact_id", recency().alias("known"))
         newer = arrived.join(known, "fact_id", "left").where(F.isnull("known") | (F.col("known") < recency()))
         changed = _buckets_of(newer)
         if not changed:
@@ -78,7 +81,7 @@ class CurrentReports:
             partial(rewrite, self.standing, standing, added),
             partial(rewrite, self.withdrawn, withdrawn, newer.where("withdrawn")),
         )
-        removed = standing.join(newer, "fact_id", "left_semi")
+        removed = earlier.where("stood").join(newer, "fact_id", "left_semi")
         return Changes(added, removed, newer.where("known IS NULL").select("fact_id"))
 
 

@@ -8,7 +8,9 @@ _MEMBER_JOINS = " ".join(
     f"LEFT JOIN (SELECT *, true AS has_{key} FROM {table}) USING ({key})" for table, key, _ in STORED_DIMENSIONS
 )
 _MISSING = " + ".join(f"(has_{key} IS NULL)::INT" for _, key, _ in STORED_DIMENSIONS)
-_WIDE = f"(SELECT *, country_name AS country, {_MISSING} AS missing_dimensions, {BANDS} FROM stored_facts {_MEMBER_JOINS})"
+_WIDE = f"""(
+    SELECT *, country_name AS country, {_MISSING} AS missing_dimensions, {BANDS}
+    FROM stored_facts {_MEMBER_JOINS})"""
 _OUTCOMES = f"count(*) AS facts, {TOTALS}, {rounded_mean('survival_rate')} AS avg_survival_rate"
 _CUBED = "region, education_level, obesity_category, screening_category"
 

@@ -55,7 +55,10 @@ def write_star(load: Load, staged: DataFrame, star: Star, *, set_aside: bool = F
 
 
 def load_star(warehouse: Warehouse, staged: DataFrame, star: Star, *, set_aside: bool = False) -> StarFrames:
-    """Replace whatever the warehouse holds by a new star, all at once or not at all."""
+    """Replace whatever the warehouse holds by a new star, all at once or not at all.
+
+    The staged rows are read where they lie, so the load leaves no staging table or cache behind.
+    """
     with warehouse.load(rebuild=True) as load:
         return write_star(load, staged, star, set_aside=set_aside)
 

@@ -8,7 +8,8 @@ def _dimension(key: str, columns: str, rows: str) -> str:
 
 
 def _descriptions(staged: str) -> str:
-    return _dimension("country_id", f"country_name, {DESCRIPTION}", f"(SELECT *, country AS country_name FROM {staged})")
+    named = f"(SELECT *, country AS country_name FROM {staged})"
+    return _dimension("country_id", f"country_name, {DESCRIPTION}", named)
 
 
 def _countries(staged: str) -> str:

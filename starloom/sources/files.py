@@ -57,8 +57,8 @@ class FileSystem:
     def create_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
-    def subfolders(self, folder: str) -> list[str]:
-        statuses = self._fs.globStatus(self._path(f"{folder}/*")) or []
+    def subfolders(self, folder: str, prefix: str = "") -> list[str]:
+        statuses = self._fs.globStatus(self._path(f"{folder}/{prefix}*")) or []
         return sorted(status.getPath().getName() for status in statuses if status.isDirectory())
 
     def last_file(self, pattern: str) -> str | None:

@@ -166,7 +166,7 @@ class Load(Snapshot):
             self._files.remove_own(path)
             return []
         if table.partition_by:
-            return [f"{written.folder}/{partition}" for partition in self._files.subfolders(path)]
+            return [f"{written.folder}/{name}" for name in self._files.subfolders(path, f"{table.partition_by}=")]
         return [written.folder]
 
     def _write_numbered(self, table: Table, rows: DataFrame, first_id: int) -> _Written:
@@ -278,6 +278,6 @@ class Warehouse:
         return [
             current.path(name, folder)
             for name in self._files.subfolders(self.root)
-            for folder in self._files.subfolders(f"{self.root}/{name}")
-            if folder.startswith("load=") and (name, folder) not in used
+            for folder in self._files.subfolders(f"{self.root}/{name}", "load=")
+            if (name, folder) not in used
         ]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from starloom.schemas import (
     FACT,
     FACTOR_COLUMNS,
     FLAT_COLUMNS,
+    MEASURE_COLUMNS,
     STAR_V1,
     STAT_REVISIONS,
     STORED_DIMENSIONS,
@@ -25,6 +25,7 @@ from starloom.schemas import (
     fields_of,
 )
 from starloom.session import side_by_side
+from starloom.sources.files import Scratch
 from starloom.sources.inputs import as_staged, read_stored_star, read_table, with_default_year
 from starloom.sources.warehouse import Load, Warehouse
 from starloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -80,22 +81,30 @@ def factor_members(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def look_up_keys(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Turn arriving reports into facts of the stored star, keeping apart those that lack one of their members."""
+    """Turn arriving reports into facts of the stored star, keeping apart those that lack one of their members.
+
+    The dimensions are read once, when the job starts.
+    """
+    members = read_stored_star(spark, data_dir).members
+    lookups = Scratch(spark).keep_all(smallest_ids(members[d.key], d.key, d.match_on) for d in STAR_V1.dimensions)
 
     def prepare(load: Load) -> None:
         load.ensure(RESOLVED_FACTS)
         load.ensure(UNRESOLVED_FACTS)
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        linked = _with_member_ids(batch, read_stored_star(spark, data_dir).members).select(*RESOLVED_FACTS.columns)
-        facts = load.scratch.keep(unseen_revisions(load, linked, RESOLVED_FACTS, UNRESOLVED_FACTS))
+        linked = unseen_revisions(load, batch, RESOLVED_FACTS, UNRESOLVED_FACTS)
+        for dimension, ids in zip(STAR_V1.dimensions, lookups):
+            linked = look_up(linked, ids, dimension.match_on, "left", origin=batch)
+        facts = load.scratch.keep(linked.select(*RESOLVED_FACTS.columns))
         side_by_side(
             spark,
             lambda: load.append(RESOLVED_FACTS, facts.where(all_present(STAR_V1.keys))),
             lambda: load.append(UNRESOLVED_FACTS, facts.where(~all_present(STAR_V1.keys))),
         )
 
-    feed = as_staged(_read_feed(spark, data_dir, pace)).where("NOT withdrawn")
+    columns = ["revision_id", "fact_id", "year", *STAR_V1.match_columns, *MEASURE_COLUMNS]
+    feed = as_staged(_read_feed(spark, data_dir, pace)).where("NOT withdrawn").select(*columns)
     written = run_stream("look_up_keys", feed, Warehouse(spark, target), pace, prepare, apply_batch)
     resolved = written.table(RESOLVED_FACTS.name).withColumn("resolved", F.lit(True))
     return resolved.unionByName(written.table(UNRESOLVED_FACTS.name).withColumn("resolved", F.lit(False)))
@@ -136,15 +145,6 @@ def _read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return with_default_year(read_stream(spark, data_dir, STAT_REVISIONS, pace))
 
 
-def _with_member_ids(reports: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the smallest matching id in each dimension, or null where there is none."""
-    linked = reports
-    for dimension in STAR_V1.dimensions:
-        ids = smallest_ids(members[dimension.key], dimension.key, dimension.match_on)
-        linked = look_up(linked, ids, dimension.match_on, "left", origin=reports)
-    return linked
-
-
 def _lateness_of(revisions: DataFrame) -> DataFrame:
     """Each revision as a row of the daily figures."""
     delay = F.col("received_at") - F.col("issued_at")

@@ -21,6 +21,11 @@ def test_variants_join_their_country_and_look_alikes_do_not(spark, tmp_path):
         *named("Newland", 30),
         *named("Twinland", 20),
         *named(None, 10),
+        *named("United Coral Isles", 50, reports=20),
+        *named("U.C.I.", 50),
+        *named("Upper Vale", 50),
+        # One misfiled report, with the figures of a country that is gone.
+        *named("United Coral Isles", 40),
     ]
     stored = [
         report(country_id=1, country_name="São Arland", urbanization_rate=10),
@@ -36,13 +41,16 @@ def test_variants_join_their_country_and_look_alikes_do_not(spark, tmp_path):
             ("São Alrand", 2, "São Arland", "typo", 1),
             ("sao alrand", 1, "São Arland", "spelling", 1),
             ("Republic of Belvia", 3, "Republic of Belvia", None, None),
-            ("Belvia, Rep.", 1, "Republic of Belvia", "abbreviation", None),
+            ("Belvia, Rep.", 1, "Republic of Belvia", "title", None),
             ("Belvio", 1, "Belvio", None, None),
             ("North Belvia", 1, "North Belvia", None, None),
             ("Newland", 1, "Newland", None, 2),
             ("Oldmark", 0, "Newland", "renamed", 2),
             ("Twinland", 1, "Twinland", None, None),
             ("Gone", 0, "Gone", None, 3),
+            ("United Coral Isles", 21, "United Coral Isles", None, None),
+            ("U.C.I.", 1, "United Coral Isles", "abbreviation", None),
+            ("Upper Vale", 1, "Upper Vale", None, None),
         ],
     )
 

@@ -25,7 +25,7 @@ def test_records_are_whole_however_a_file_is_split_between_tasks(spark, scratch,
 
 
 def test_files_are_numbered_by_path_and_may_be_compressed_or_start_with_a_byte_order_mark(spark, scratch, tmp_path):
-    (tmp_path / "b.csv").write_text("﻿second\n\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("\N{BOM}second\n\n", encoding="utf-8")
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"first\n"))
     delivery = read_csv_lines(spark, str(tmp_path), scratch)
     assert_rows(delivery.lines, [(1, 1, "first"), (2, 1, "second"), (2, 2, "")])
@@ -70,6 +70,5 @@ def test_inferred_types_hold_the_values_of_all_usable_files(spark):
     lines = spark.createDataFrame(files, CLEAN_LINES.ddl)
     records = named_csv.read_inferred(lines, named_csv.describe_files(lines)).drop("file_id", "line_no")
     assert [kind for _, kind in records.dtypes] == ["string", "double", "double", "bigint", "string", *["bigint"] * 4]
-    assert_rows(
-        records, [("ASIA", 1.0, 2.0, 3, "4", 5, 6, 9007199254740993, 8), ("EUROPE", 1.5, None, 3, "PRIMARY", 5, 6, 7, 8)]
-    )
+    expected = [("ASIA", 1.0, 2.0, 3, "4", 5, 6, 9007199254740993, 8), ("EUROPE", 1.5, None, 3, "PRIMARY", 5, 6, 7, 8)]
+    assert_rows(records, expected)

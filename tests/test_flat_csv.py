@@ -86,7 +86,7 @@ def test_numbers_at_the_edges_of_syntax_and_range(spark):
 
 def test_text_is_kept_exactly(spark):
     names = ["", " ", " a ", '"', '""', '"a"', 'a"', "a,b", "a\\", '\\"', "\\N", "a\nb", "a\r\nb", "\r", "#a", "\0"]
-    names += ["﻿a", "null", "𝔘" * 100, "𝔘" * 101, '"' * 100, '"' * 101, "?" * 100, "?" * 101, 'x"' * 200_000]
+    names += ["\N{BOM}a", "null", "𝔘" * 100, "𝔘" * 101, '"' * 100, '"' * 101, "?" * 100, "?" * 101, 'x"' * 200_000]
     records = [csv_line(report(**{column: name})) for column in ("country", "education_level") for name in names]
     check_against_hand_reading(spark, records)
 
@@ -106,7 +106,8 @@ def test_randomly_damaged_records(spark, changes):
 
 
 @pytest.mark.parametrize(
-    ("country", "accepted"), [("Arland", (True, True)), ('""', (True, True)), ("", (True, False)), ('"', (False, False))]
+    ("country", "accepted"),
+    [("Arland", (True, True)), ('""', (True, True)), ("", (True, False)), ('"', (False, False))],
 )
 def test_only_version_2_rejects_a_null_country(spark, country, accepted):
     lines = spark.createDataFrame(lines_of(["any header", csv_line(report(), country=country)]), IMPORT_LINES.ddl)

@@ -75,5 +75,5 @@ def test_tidying_touches_only_spaces_and_ascii_letters(evaluate):
 
 
 def test_normalised_names_agree_across_case_and_unicode_form(evaluate):
-    names = ["ÉLAND", "Éland", None]
+    names = ["ÉLAND", "E\N{COMBINING ACUTE ACCENT}land", None]
     assert evaluate(normalised_lower("x", "NFC"), "x string", names) == ["éland", "éland", None]

@@ -29,9 +29,9 @@ def test_a_second_run_changes_no_value(spark, awkward_dir, warehouse, job, table
 def test_a_new_year_keeps_the_stored_rows_and_reaches_its_own_values(spark, awkward_dir, warehouse):
     maintenance.append_year(spark, awkward_dir, warehouse.root)
     before, after = read_stored_star(spark, awkward_dir), warehouse.snapshot().star(STAR_V1)
-    other_years = "year IS DISTINCT FROM 2023"
+    other_years = [with_members(frames, "left").where("year IS DISTINCT FROM 2023") for frames in (before, after)]
     # With a left join, this also shows that no new member has taken the id of a dangling fact.
-    assert_rows(with_members(after, "left").where(other_years), with_members(before, "left").where(other_years).collect())
+    assert_rows(other_years[1], other_years[0].collect())
     for key, members in before.members.items():
         assert members.exceptAll(after.members[key]).isEmpty()
     staged = read_staged(spark, awkward_dir).dropna(subset=STAR_V1.match_columns)

@@ -129,7 +129,8 @@ def test_forecast_range_covers_a_year_that_was_held_back(spark, larger_dir, scra
 def test_forecast_gives_each_country_three_years(spark, on_every_input):
     def check(data_dir):
         countries = """SELECT DISTINCT country_name, 3 FROM stored_facts JOIN stored_country USING (country_id)
-                       WHERE country_name IS NOT NULL AND year > 0 AND breast_cancer_deaths >= 0 AND women_population > 0"""
+                       WHERE country_name IS NOT NULL AND year IS NOT NULL
+                         AND breast_cancer_deaths >= 0 AND women_population > 0"""
         projected = forecast.forecast_death_rates(spark, data_dir).dropna()
         assert_rows(projected.groupBy("country_name").count(), sql_rows(data_dir, countries))
 

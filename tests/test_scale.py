@@ -10,7 +10,7 @@ from starloom.operators.joins import join_null_safe
 from starloom.operators.keys import number_rows
 from starloom.operators.lookups import fits_broadcast, look_up
 from starloom.operators.summaries import sum_staged, summarise
-from starloom.plans import marts, reports
+from starloom.plans import analyses, marts, reports
 from starloom.schemas import STAR_V1, STAR_V2
 from starloom.sources.inputs import read_staged
 from tests.compare import assert_rows
@@ -73,6 +73,10 @@ def test_one_member_per_country_is_chosen_before_the_shuffle(spark, sample_dir,
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_a_regions_countries_are_cut_to_the_best_before_the_shuffle(spark, sample_dir, plan_of):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(analyses.top_countries_by_region(spark, sample_dir)))
+
+
 def test_report_filters_reach_the_scans(spark, sample_dir, plan_of):
     assert "In(year, [2022,2023])" in plan_of(reports.rollup_for_years(spark, sample_dir))
     assert "(region,Europe)" in plan_of(reports.drill_through(spark, sample_dir))

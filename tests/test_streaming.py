@@ -67,7 +67,7 @@ def test_only_a_newer_revision_revives_a_withdrawn_report(spark, tmp_path, wareh
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_a_batch_that_was_stopped_around_its_publication_counts_once(spark, tmp_path, warehouse, monkeypatch, published):
+def test_a_batch_stopped_around_its_publication_counts_once(spark, tmp_path, warehouse, monkeypatch, published):
     data_dir = write_tables(tmp_path / "data", stat_revisions=[revision(1, 1)])
     copy_feed = partial(
         run_stream,
