@@ -1,25 +1,27 @@
 """Joining a large table to a smaller one when a single key may hold a third of its rows.
 
-A side that is under the session's broadcast threshold needs no shuffle, and Spark broadcasts it by
-itself. Beyond that size both sides are shuffled. Adaptive execution then splits large partitions,
-but it goes by compressed bytes, and a million copies of one row compress to almost nothing. So the
-hot keys are also found by a sketch and salted.
+How depends on the size of the smaller side, measured against ``spark.sql.autoBroadcastJoinThreshold``:
+
+- If all of it is within the threshold, Spark broadcasts it, and hot keys do not matter.
+- If each shuffle partition's share is, both sides are shuffled and the smaller one is hashed.
+- Otherwise both sides are shuffled and sorted, which can spill to disk.
+
+Adaptive execution splits large shuffle partitions, but it goes by compressed bytes, and a million
+copies of one row compress to almost nothing. So hot keys are also found by a sketch and salted.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.estimates import common_values
 from starloom.operators.joins import join_null_safe
-from starloom.sources.files import FileSystem
 
-# A key with this share of the rows is salted, so there are at most a hundred such keys.
+# A key with this share of the rows is salted, so there are at most about a hundred such keys.
 HOT_SHARE = 0.01
 
 
@@ -41,8 +43,10 @@ def look_up(
     def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         return join_null_safe(left, right, keys, how) if null_safe else left.join(right, keys, how)
 
-    if fits_broadcast(lookup):
+    size, threshold = _estimated_bytes(lookup), _broadcast_threshold(rows.sparkSession)
+    if size <= max(threshold, 0):
         return join(rows, lookup, list(on))
+
     # Equal keys hash alike only if they have the same type on both sides.
     key = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in on))
     found = common_values((rows if origin is None else origin).select(key.alias("key")), ["key"], HOT_SHARE)
@@ -52,17 +56,17 @@ def look_up(
     # The salt is the row's task and not a random number, so a retried task sends each row to the same place.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if size <= threshold * partitions:
+        copied = copied.hint("shuffle_hash")
     return join(salted, copied, [*on, "_salt"]).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files that the rows are read from are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    spark = rows.sparkSession
-    limit = _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    sizes = (FileSystem(spark, path).size(path) for path in rows.inputFiles())
-    return all(total <= limit for total in accumulate(sizes))
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The figure by which Spark chooses its joins, as ``explain("cost")`` shows it. It reads no data."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _as_bytes(setting: str) -> int:
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.operators.constraints import ConstraintViolation
 from starloom.operators.joins import union_all
 from starloom.plans.maintenance import append_year
-from starloom.plans.star import adopt_star, load_star, write_dimensions
+from starloom.plans.star import adopt_star, load_star
 from starloom.schemas import FACT, STAR_V1, STAR_V2, Table
 from starloom.sources.inputs import read_staged, read_stored_star
 from starloom.sources.warehouse import Warehouse
@@ -55,8 +55,7 @@ def restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between its dimensions and its facts, run it again, and describe the ids of the final tables."""
     warehouse = Warehouse(spark)
     staged = read_staged(spark, data_dir)
-    # This load is neither published nor cleaned up, just as if its process had been killed.
-    write_dimensions(warehouse.load(rebuild=True), staged, STAR_V1)
+    load_star(warehouse, staged, STAR_V1, stop_before_facts=True)
     load_star(warehouse, staged, STAR_V1)
     final = warehouse.snapshot()
     return union_all(

@@ -46,6 +46,7 @@ def write_region_export(load: Load, records: DataFrame) -> str:
     in_order = regions.orderBy("file_id", "line_no").drop("file_id", "line_no")
     indexed = number_rows(in_order, "row_index", load.scratch, first_id=0)
     folder = load.replace_export(REGION_EXPORT)
+    # Spark reads stored files in any order, and the export's parts should follow each other.
     write_indexed_csv(indexed.orderBy("row_index"), folder)
     return folder
 

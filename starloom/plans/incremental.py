@@ -82,7 +82,7 @@ class CurrentReports:
             partial(rewrite, self.withdrawn, withdrawn, newer.where("withdrawn")),
         )
         removed = earlier.where("stood").join(newer, "fact_id", "left_semi")
-        return Changes(added, removed, newer.where("known IS NULL").select("fact_id"))
+        return Changes(added, removed, arrived.select("fact_id").join(earlier, "fact_id", "left_anti"))
 
 
 LIVE_ROLLUP = replace(MORTALITY_ROLLUP, name="live_mortality_rollup", with_level=True)

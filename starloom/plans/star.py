@@ -15,7 +15,7 @@ from starloom.schemas import STAR_V1, STAR_V2, Dimension, Star, StarFrames
 from starloom.session import side_by_side
 from starloom.sources.catalog import describe_database, register_database
 from starloom.sources.inputs import read_staged
-from starloom.sources.warehouse import Load, Warehouse
+from starloom.sources.warehouse import Load, Snapshot, Warehouse
 
 
 def write_dimension(load: Load, staged: DataFrame, dimension: Dimension, *, set_aside: bool = False) -> DataFrame:
@@ -54,13 +54,21 @@ def write_star(load: Load, staged: DataFrame, star: Star, *, set_aside: bool = F
     return written
 
 
-def load_star(warehouse: Warehouse, staged: DataFrame, star: Star, *, set_aside: bool = False) -> StarFrames:
-    """Replace whatever the warehouse holds by a new star, all at once or not at all.
+def load_star(
+    warehouse: Warehouse, staged: DataFrame, star: Star, *, set_aside: bool = False, stop_before_facts: bool = False
+) -> Snapshot:
+    """Replace whatever the warehouse holds by a new star, all at once or not at all, and return the tables written.
 
-    The staged rows are read where they lie, so the load leaves no staging table or cache behind.
+    The staged rows are read where they lie, so the load leaves no staging table or cache behind. With
+    ``stop_before_facts`` the dimensions are left on storage, unpublished, as after a crash.
     """
-    with warehouse.load(rebuild=True) as load:
-        return write_star(load, staged, star, set_aside=set_aside)
+    load = warehouse.load(rebuild=True)
+    if stop_before_facts:
+        write_dimensions(load, staged, star, set_aside=set_aside)
+        return load
+    with load:
+        write_star(load, staged, star, set_aside=set_aside)
+    return load
 
 
 def adopt_star(warehouse: Warehouse, stored: StarFrames) -> None:
@@ -72,12 +80,14 @@ def adopt_star(warehouse: Warehouse, stored: StarFrames) -> None:
 
 def load_star_v1(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the version 1 star from the staged table, and return each fact with the values of its members."""
-    return with_members(load_star(Warehouse(spark, target), read_staged(spark, data_dir), STAR_V1))
+    loaded = load_star(Warehouse(spark, target), read_staged(spark, data_dir), STAR_V1)
+    return with_members(loaded.star(STAR_V1))
 
 
 def load_star_v2(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the version 2 star, setting aside rows without a country, and return each fact with its members."""
-    return with_members(load_star(Warehouse(spark, target), read_staged(spark, data_dir), STAR_V2, set_aside=True))
+    loaded = load_star(Warehouse(spark, target), read_staged(spark, data_dir), STAR_V2, set_aside=True)
+    return with_members(loaded.star(STAR_V2))
 
 
 def load_into_catalog(

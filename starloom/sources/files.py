@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,10 +49,6 @@ class FileSystem:
         """The absolute path with its file system's scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def size(self, uri: str) -> int:
-        """The bytes in a file, given by an escaped URI such as ``DataFrame.inputFiles`` returns."""
-        return self._fs.getFileStatus(self._path(unquote(uri))).getLen()
-
     def create_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

@@ -62,6 +62,13 @@ def test_a_null_country_fails_version_2_unless_it_is_set_aside(spark, tmp_path,
     assert_rows(warehouse.table("dim_country_set_aside").select("population"), [(7,)])
 
 
+def test_a_stopped_load_leaves_folders_that_no_reader_sees(spark, tmp_path, warehouse):
+    staged = read_staged(spark, write_tables(tmp_path / "data", health_stats=[report()]))
+    star.load_star(warehouse, staged, STAR_V2, stop_before_facts=True)
+    assert warehouse.snapshot().table_names == []
+    assert len(warehouse.unused_folders()) == 4
+
+
 def test_all_version_1_marts_follow_from_the_base_summary(spark, awkward_dir):
     summary = marts.base_summary(spark, awkward_dir)
     for mart in marts.MARTS_V1:

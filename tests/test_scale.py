@@ -3,15 +3,16 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import members_of
 from starloom.operators.joins import join_null_safe
 from starloom.operators.keys import number_rows
-from starloom.operators.lookups import fits_broadcast, look_up
+from starloom.operators.lookups import look_up
 from starloom.operators.summaries import sum_staged, summarise
 from starloom.plans import analyses, marts, reports
-from starloom.schemas import STAR_V1, STAR_V2
+from starloom.schemas import STAR_V1, STAR_V2, Field, Table
 from starloom.sources.inputs import read_staged
 from tests.compare import assert_rows
 
@@ -48,11 +49,25 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, scratch, how, null_s
     assert_rows(look_up(rows, lookup, ["key"], how, null_safe=null_safe), plain.collect())
 
 
-@pytest.mark.parametrize(("threshold", "fits"), [("10485760b", True), ("1MB", True), ("1k", False), ("-1", False)])
-def test_the_broadcast_threshold_is_the_sessions(spark, tmp_path, configure, threshold, fits):
-    spark.range(1000).write.parquet(str(tmp_path / "100% é"))
+@pytest.mark.parametrize(
+    ("threshold", "join"),
+    [("10485760b", "BroadcastHash"), ("1MB", "BroadcastHash"), ("1k", "ShuffledHash"), ("9", "SortMerge")],
+)
+def test_the_join_follows_the_size_of_the_lookup(spark, scratch, configure, plan_of, threshold, join):
+    lookup = scratch.keep(spark.range(1000))
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
-    assert fits_broadcast(spark.read.parquet(str(tmp_path / "100% é"))) == fits
+    assert f"{join}Join" in plan_of(look_up(spark.range(100_000), lookup, ["id"], "left"))
+
+
+def test_ids_and_counts_are_right_when_every_task_fails_halfway_once(spark, warehouse):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up task failure")
+
+    table = Table("retried", (Field("serial", "bigint"), Field("id", "bigint")), key="serial")
+    written = warehouse.publish(table, spark.range(300, numPartitions=3).mapInArrow(fail_at_first, "id bigint"))
+    assert_rows(written, enumerate(range(300), start=1))
 
 
 def test_numbering_needs_no_shuffle_and_no_window(spark, scratch, plan_of):
