@@ -18,6 +18,10 @@ _IS_RECORD = "line_no <> 1"
 
 # Spark tells "" from an empty field only if null has a marker of its own. No valid field is as long as this one.
 _NULL_MARKER = "?" * (1 + max(field.max_length or 0 for field in FLAT_FIELDS))
+# Spark's parser takes this character for the end of its input, and then garbles the next record as well.
+_END_OF_INPUT, _END_OF_INPUT_MARKER = chr(0xFFFF), f"<{_NULL_MARKER}>"
+# By default a NUL before a quote would act as an escape. The character given instead never reaches the parser.
+_PARSER_OPTIONS = {"escape": '"', "nullValue": _NULL_MARKER, "charToEscapeQuoteEscaping": _END_OF_INPUT}
 
 
 def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,10 +34,11 @@ def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def typed_records(valid_lines: DataFrame) -> DataFrame:
     """The 25 typed values of records that are known to be valid."""
     as_text = ", ".join(f"{column} string" for column in FLAT_COLUMNS)
+    line = F.replace("line_text", F.lit(_END_OF_INPUT), F.lit(_END_OF_INPUT_MARKER))
     records = valid_lines.where(_IS_RECORD).select(
         "file_id",
         "line_no",
-        F.from_csv("line_text", as_text, {"escape": '"', "nullValue": _NULL_MARKER}).alias("texts"),
+        F.from_csv(line, as_text, _PARSER_OPTIONS).alias("texts"),
         F.col("line_text").rlike(r"[eE][+-]?\d\d").alias("has_long_exponent"),
     )
     return records.selectExpr("file_id", "line_no", *map(_typed_value, FLAT_FIELDS))
@@ -153,6 +158,8 @@ def _fault(text: Column, index: Column) -> Column:
 
 def _typed_value(field: Field) -> str:
     text = f"texts.{field.name}"
-    if field.type.startswith("decimal"):
+    if field.max_length:
+        text = f"replace({text}, '{_END_OF_INPUT_MARKER}', '{_END_OF_INPUT}')"
+    elif field.type.startswith("decimal"):
         text = f"IF(has_long_exponent AND abs(double({text})) < {csv_fields.SMALLEST_DECIMAL}, '0', {text})"
     return f"CAST({text} AS {field.storage_type}) AS {field.name}"

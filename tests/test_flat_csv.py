@@ -87,6 +87,7 @@ def test_numbers_at_the_edges_of_syntax_and_range(spark):
 def test_text_is_kept_exactly(spark):
     names = ["", " ", " a ", '"', '""', '"a"', 'a"', "a,b", "a\\", '\\"', "\\N", "a\nb", "a\r\nb", "\r", "#a", "\0"]
     names += ["\N{BOM}a", "null", "𝔘" * 100, "𝔘" * 101, '"' * 100, '"' * 101, "?" * 100, "?" * 101, 'x"' * 200_000]
+    names += [chr(0xFFFF), f"?{chr(0xFFFF)}?", "the next record", '\0"\0']
     records = [csv_line(report(**{column: name})) for column in ("country", "education_level") for name in names]
     check_against_hand_reading(spark, records)
 
