@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starloom.models.fitting import Scaler
 from starloom.operators.joins import all_present
 from starloom.schemas import FACTOR_COLUMNS, HEALTH_STATS
-from starloom.sources.files import Scratch
 from starloom.sources.inputs import read_table
+from starloom.storage import Scratch
 
 # Centres have settled when none moves further than this many standard deviations.
 SETTLED_MOVE = 0.002

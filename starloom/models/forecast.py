@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.summaries import sum_by_country
 from starloom.schemas import StarFrames
-from starloom.sources.files import Scratch
 from starloom.sources.inputs import read_stored_star
+from starloom.storage import Scratch
 
 # The yearly change that is plausible before any data is seen. Trends from little data shrink towards none.
 PRIOR_TREND_DEVIATION = 0.02

@@ -1 +1 @@
-"""Reusable DataFrame steps: keys, dimensions, facts, summaries, constraints and profiles."""
+"""Reusable DataFrame steps: keys, lookups, dimensions, facts, summaries, constraints and statistics."""

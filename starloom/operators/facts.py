@@ -11,7 +11,7 @@ from starloom.operators.dimensions import members_of
 from starloom.operators.joins import all_present
 from starloom.operators.lookups import look_up
 from starloom.schemas import MEASURE_COLUMNS, Dimension, Star, StarFrames
-from starloom.sources.files import Scratch
+from starloom.storage import Scratch
 
 
 def link_facts(staged: DataFrame, star: Star, members: Mapping[str, DataFrame]) -> DataFrame:

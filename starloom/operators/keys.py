@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
-from starloom.sources.files import Scratch
+from starloom.storage import Scratch
 
 # monotonically_increasing_id keeps the row's place in these low bits and the task above them.
 ROW_BITS = 33

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import normalised_lower
 from starloom.operators.joins import splittable
-from starloom.sources.files import Scratch
+from starloom.storage import Scratch
 
 FIGURES = ("region", "urbanization_rate", "gdp_per_capita")
 # Strongest first.

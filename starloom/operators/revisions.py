@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookups import look_up
-from starloom.sources.files import Scratch
+from starloom.storage import Scratch
 
 # Of two revisions, the one issued later counts, and on a tie the one with the greater id.
 ORDER_COLUMNS = ("issued_at", "revision_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.lookups import look_up
-from starloom.sources.files import Scratch
+from starloom.storage import Scratch
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int, scratch: Scratch) -> DataFrame:

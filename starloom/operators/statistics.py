@@ -19,8 +19,7 @@ def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     Columns of one kind are stacked and counted together, so each is read once and each task shuffles
     only the distinct values it has seen.
     """
-    extremes = [extreme("value").cast("decimal(21,2)") for extreme in (F.min, F.max)]
-    of_numbers = dict(zip(("min_value", "max_value"), extremes))
+    of_numbers = {"min_value": F.min("value").cast("decimal(21,2)"), "max_value": F.max("value").cast("decimal(21,2)")}
     of_text = {"max_length": F.max(F.length("value"))}
     kinds = [
         (("int", "bigint"), "bigint", of_numbers),

@@ -22,7 +22,7 @@ from starloom.operators.facts import with_weight
 from starloom.operators.joins import all_present, with_empty_groups
 from starloom.operators.lookups import look_up
 from starloom.schemas import COLUMN_TYPES, Star, StarFrames
-from starloom.sources.files import Scratch
+from starloom.storage import Scratch
 
 Grouping = tuple[str, ...]
 

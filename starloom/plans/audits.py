@@ -12,8 +12,8 @@ from starloom.operators.dimensions import members_of
 from starloom.operators.facts import with_weight
 from starloom.operators.joins import all_present, splittable
 from starloom.schemas import COUNTRY_DESCRIPTION, FLAT_COLUMNS, HEALTH_STATS, STAR_V1, STAR_V2
-from starloom.sources.files import Scratch
 from starloom.sources.inputs import read_staged, read_table
+from starloom.storage import Scratch
 
 # Each stated rate that can be recomputed: the finding's name, then the rate, its base, numerator and denominator.
 RATE_CHECKS = {

@@ -9,8 +9,8 @@ from starloom.functions.text import normalised_lower
 from starloom.operators.joins import join_null_safe, splittable, union_all
 from starloom.operators.name_matching import FIGURES, standard_names
 from starloom.schemas import HEALTH_STATS, STORED_COUNTRY
-from starloom.sources.files import Scratch
 from starloom.sources.inputs import read_table
+from starloom.storage import Scratch
 
 
 def conform_names(spark: SparkSession, data_dir: str) -> DataFrame:

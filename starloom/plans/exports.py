@@ -26,10 +26,10 @@ from starloom.schemas import (
     Table,
 )
 from starloom.session import side_by_side
-from starloom.sources.files import Scratch
 from starloom.sources.indexed_csv import read_indexed_csv, write_indexed_csv
 from starloom.sources.inputs import read_table
 from starloom.sources.warehouse import Load, Warehouse
+from starloom.storage import Scratch
 
 REGION_EXPORT = "region_csv"
 REGION_EXPORT_SCHEMA = "row_index bigint, region int, urbanization_rate double, gdp_per_capita double"

@@ -70,9 +70,10 @@ class CurrentReports:
         changed = _buckets_of(newer)
         if not changed:
             return None
+        displaced = earlier.join(newer, "fact_id", "left_semi")
 
         def rewrite(table: Table, before: DataFrame, additions: DataFrame) -> None:
-            kept = before.where(F.col("bucket").isin(changed)).join(newer, "fact_id", "left_anti")
+            kept = before.where(F.col("bucket").isin(changed)).join(displaced, "fact_id", "left_anti")
             load.replace_partitions(table, changed, kept.unionByName(additions.select(*table.columns)))
 
         added = newer.where("NOT withdrawn")
@@ -81,8 +82,8 @@ class CurrentReports:
             partial(rewrite, self.standing, standing, added),
             partial(rewrite, self.withdrawn, withdrawn, newer.where("withdrawn")),
         )
-        removed = earlier.where("stood").join(newer, "fact_id", "left_semi")
-        return Changes(added, removed, arrived.select("fact_id").join(earlier, "fact_id", "left_anti"))
+        first_revised = arrived.select("fact_id").join(earlier, "fact_id", "left_anti")
+        return Changes(added, displaced.where("stood"), first_revised)
 
 
 LIVE_ROLLUP = replace(MORTALITY_ROLLUP, name="live_mortality_rollup", with_level=True)

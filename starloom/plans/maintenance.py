@@ -18,6 +18,8 @@ from starloom.operators.keys import next_ids
 from starloom.operators.lookups import look_up
 from starloom.operators.revisions import latest, merge_into
 from starloom.operators.summaries import FACT_COUNT, Mart, present, sum_by_country, total
+from starloom.plans.integrity import STATISTICS, write_statistics
+from starloom.plans.marts import refresh_marts
 from starloom.plans.star import adopt_star
 from starloom.schemas import (
     COUNTRY_DESCRIPTION,
@@ -69,6 +71,7 @@ def load_year(warehouse: Warehouse, staged: DataFrame, year: int = DEFAULT_YEAR)
 
     Unlike in a full build, a row links only to the members that equal it in every column, so it gives
     exactly one fact. New members and facts take ids that no member or fact, however dangling, uses.
+    Any marts and statistics that the warehouse holds of the star are refreshed with it.
     """
     rows = staged.where(all_present(STAR_V1.match_columns))
     with warehouse.load() as load:
@@ -82,6 +85,9 @@ def load_year(warehouse: Warehouse, staged: DataFrame, year: int = DEFAULT_YEAR)
             rows = look_up(rows, ids, table.value_columns, origin=staged, null_safe=True).drop(*table.value_columns)
         facts = load.replace_partition(load.declaration(FACT.name), year, rows, first_ids[FACT.key])
         verify_keys(StarFrames(facts, members))
+        refresh_marts(load, load.star(STAR_V1))
+        if STATISTICS in load:
+            write_statistics(load, [table.name for table in STAR_V1.tables])
 
 
 def append_year(spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR) -> DataFrame:

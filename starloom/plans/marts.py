@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.bands import BANDED_COLUMNS, BANDS, grouping_column, source_column
 from starloom.operators.summaries import (
@@ -137,11 +138,17 @@ def write_marts(load: Load, star: StarFrames, marts: Sequence[Mart]) -> None:
     side_by_side(load.spark, *(partial(load.replace, mart.name, summarise(sums, mart)) for mart in marts))
 
 
+def refresh_marts(load: Load, star: StarFrames) -> None:
+    """Write anew those of the seven marts that the warehouse has."""
+    if published := [mart for mart in (*MARTS_V1, *MARTS_V2) if mart.name in load]:
+        write_marts(load, star, published)
+
+
 def from_base_summary(summary: DataFrame, mart: Mart) -> DataFrame:
-    """Recombine a version 1 mart, or any other grouping of its columns, from the published base summary."""
+    """Recombine a version 1 mart, or its measures in any other grouping, from the published base summary."""
     sums = summary.withColumnsRenamed({"total_cases": "cases_sum", "total_deaths": "deaths_sum"})
-    counted = sums.selectExpr("*", "facts AS cases_count", "facts AS deaths_count")
-    return summarise(counted, mart)
+    # The summary keeps no counts of cases and deaths, so it can give their totals but not their means.
+    return summarise(sums.withColumns(dict.fromkeys(["cases_count", "deaths_count"], F.col("facts"))), mart)
 
 
 def mortality_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

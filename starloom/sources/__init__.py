@@ -1 +1 @@
-"""Reading and writing: input tables, CSV files, scratch space and the published warehouse."""
+"""Reading and writing: input tables, CSV files, the published warehouse and Spark's catalog."""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import union_all
 from starloom.schemas import Field, Table
 from starloom.session import side_by_side
-from starloom.sources.files import FileSystem
 from starloom.sources.warehouse import Snapshot, Warehouse
+from starloom.storage import FileSystem
 
 # The name that Spark gives the folder of the rows whose partition column is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import number_rows, with_provisional_ids
-from starloom.sources.files import Scratch
+from starloom.storage import Scratch
 
 # A quote that is not closed within this many lines is taken to be a stray one. Its lines stay
 # separate, so the load sees a malformed record instead of one record the size of the file.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starloom.operators.constraints import column_rules, raise_on_breach
 from starloom.operators.keys import close_gaps, with_provisional_ids
 from starloom.schemas import Field, Star, StarFrames, Table
-from starloom.sources.files import FileSystem, Scratch, new_shared_folder, unique_name
+from starloom.storage import FileSystem, Scratch, new_shared_folder, unique_name
 
 log = logging.getLogger(__name__)
 

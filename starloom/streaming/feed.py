@@ -25,9 +25,9 @@ from starloom.schemas import (
     fields_of,
 )
 from starloom.session import side_by_side
-from starloom.sources.files import Scratch
 from starloom.sources.inputs import as_staged, read_stored_star, read_table, with_default_year
 from starloom.sources.warehouse import Load, Warehouse
+from starloom.storage import Scratch
 from starloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 LATE_AFTER = timedelta(hours=24)

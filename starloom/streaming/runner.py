@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.schemas import Table
-from starloom.sources.files import unique_name
 from starloom.sources.warehouse import Load, Snapshot, Warehouse
+from starloom.storage import unique_name
 
 
 @dataclass(frozen=True)

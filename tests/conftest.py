@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from starloom.session import build_session, side_by_side
-from starloom.sources.files import Scratch
 from starloom.sources.warehouse import Warehouse
+from starloom.storage import Scratch
 from tests.tables import awkward_tables, write_tables
 
 

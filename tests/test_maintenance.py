@@ -3,7 +3,7 @@
 import pytest
 
 from starloom.operators.facts import with_members
-from starloom.plans import incremental, maintenance, star
+from starloom.plans import incremental, maintenance, marts, star
 from starloom.schemas import DIMENSION_KEYS, FACT, STAR_V1, STAR_V2, STORED_DIMENSIONS, STORED_FACTS, StarFrames
 from starloom.sources.inputs import read_staged, read_stored_star
 from tests.compare import assert_rows
@@ -48,6 +48,15 @@ def test_a_year_can_be_added_to_a_freshly_built_star_without_changing_its_rules(
     assert all(warehouse.snapshot().declaration(table.name) == table for table in STAR_V2.tables)
 
 
+def test_a_new_year_refreshes_the_marts_that_the_warehouse_has(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "data", health_stats=[report()])
+    star.load_star_v1(spark, data_dir, warehouse.root)
+    marts.overview(spark, data_dir, warehouse.root)
+    maintenance.load_year(warehouse, read_staged(spark, data_dir), 2024)
+    assert_rows(warehouse.table(marts.OVERVIEW.name).select("countries"), [(2,)] * 4)
+    assert marts.MORTALITY_ROLLUP.name not in warehouse.snapshot()
+
+
 def test_after_merging_members_every_fact_reaches_the_same_values(spark, awkward_dir, warehouse):
     maintenance.merge_duplicate_members(spark, awkward_dir, warehouse.root)
     members = {key: warehouse.table(table.name) for key, table in STORED_DIMENSIONS.items()}

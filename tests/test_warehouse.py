@@ -5,8 +5,8 @@ import pytest
 from starloom.operators.constraints import ConstraintViolation
 from starloom.schemas import Field, Table
 from starloom.sources import catalog
-from starloom.sources.files import shared_folder
 from starloom.sources.warehouse import Warehouse
+from starloom.storage import shared_folder
 from tests.compare import assert_rows, assert_serial
 
 PLACES = Table(
