@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("csv", help="a CSV file, a folder of them or a glob pattern")
         subparser.add_argument("--skip-rejected", action="store_true", help="go on without the files that are rejected")
     build.add_argument("--version", type=int, choices=DESIGNS, default=1, help="the warehouse design (default: 1)")
+    build.add_argument("--realign", action="store_true", help="follow headers that have the columns in another order")
 
     sql, register, compact = command("sql", _sql), command("register", _register), command("compact", _compact)
     sql.add_argument("query")
@@ -86,8 +87,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _build(options: argparse.Namespace) -> None:
     """Rebuild the star and its marts from flat CSV files."""
-    design = DESIGNS[options.version]
-    builds.build_from_files(options.csv, _warehouse(options), design, skip_rejected=options.skip_rejected)
+    warehouse, design = _warehouse(options), DESIGNS[options.version]
+    builds.build_from_files(
+        options.csv, warehouse, design, skip_rejected=options.skip_rejected, realign=options.realign
+    )
 
 
 def _split(options: argparse.Namespace) -> None:

@@ -53,10 +53,18 @@ def build_from_lines(lines: DataFrame, warehouse: Warehouse, design: Design) ->
     return load
 
 
-def build_from_files(path: str, warehouse: Warehouse, design: Design, *, skip_rejected: bool = False) -> Snapshot:
-    """The same from CSV files on disk. A rejected file fails the build, unless it is to be skipped."""
+def build_from_files(
+    path: str, warehouse: Warehouse, design: Design, *, skip_rejected: bool = False, realign: bool = False
+) -> Snapshot:
+    """The same from CSV files on disk. A rejected file fails the build, unless it is to be skipped.
+
+    Files are read by position, unless ``realign`` lets a header with the same names in another order decide.
+    """
     with warehouse.load(rebuild=True) as load:
-        records = ingest.accepted_records(load, ingest.delivered_lines(load, path), design.verdict)
+        lines = ingest.delivered_lines(load, path)
+        if realign:
+            lines = ingest.realigned_lines(load, lines)
+        records = ingest.accepted_records(load, lines, design.verdict)
         ingest.report_rejections(load, load.table(ingest.REJECTED_FILES), fail=not skip_rejected)
         write_warehouse(load, records, design)
     return load

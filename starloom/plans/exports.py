@@ -29,6 +29,7 @@ from starloom.session import side_by_side
 from starloom.sources.indexed_csv import read_indexed_csv, write_indexed_csv
 from starloom.sources.inputs import read_table
 from starloom.sources.warehouse import Load, Warehouse
+from starloom.storage import in_full_files
 from starloom.storage import Scratch
 
 REGION_EXPORT = "region_csv"
@@ -78,7 +79,7 @@ def load_region_star(rows: DataFrame, warehouse: Warehouse) -> StarFrames:
         linked = numbered.withColumns({table.key: F.col(REGION_FACT.key) for table in REGION_DIMENSIONS})
         _, facts, *members = side_by_side(
             load.spark,
-            partial(load.replace, SET_ASIDE, judged.where("broken_rules <> ''")),
+            partial(load.replace, SET_ASIDE, in_full_files(judged.where("broken_rules <> ''"))),
             *(partial(load.replace, table, linked) for table in (REGION_FACT, *REGION_DIMENSIONS)),
         )
         star = StarFrames(facts, {table.key: written for table, written in zip(REGION_DIMENSIONS, members)})

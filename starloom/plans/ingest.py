@@ -16,11 +16,13 @@ from starloom.sources import flat_csv, named_csv
 from starloom.sources.csv_lines import read_csv_lines
 from starloom.sources.inputs import read_table
 from starloom.sources.warehouse import Load, Warehouse
+from starloom.storage import in_full_files
 
 log = logging.getLogger(__name__)
 
 DELIVERED_FILES = "delivered_files"
 REJECTED_FILES = "rejected_files"
+REALIGNED_FILES = "realigned_files"
 EXPORT_FILES = "export_files"
 
 
@@ -35,6 +37,11 @@ def delivered_lines(load: Load, path: str) -> DataFrame:
     return delivery.lines
 
 
+def realigned_lines(load: Load, lines: DataFrame) -> DataFrame:
+    """The lines of flat files with swapped columns put right. The table ``realigned_files`` lists the files changed."""
+    return flat_csv.realigned(lines, load.replace(REALIGNED_FILES, flat_csv.column_orders(lines)))
+
+
 def report_rejections(load: Load, rejected: DataFrame, *, fail: bool) -> None:
     """Tell how many of the delivered files were rejected, and what is wrong with the first."""
     count = rejected.count()
@@ -63,6 +70,13 @@ def load_strictly(spark: SparkSession, data_dir: str, target: str | None = None)
         return load.replace(STAGING, accepted_records(load, read_table(spark, data_dir, IMPORT_LINES)))
 
 
+def load_realigned(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the flat files strictly, but follow a header that gives the 25 columns in another order."""
+    with Warehouse(spark, target).load() as load:
+        lines = realigned_lines(load, read_table(spark, data_dir, IMPORT_LINES))
+        return load.replace(STAGING, accepted_records(load, lines))
+
+
 def load_with_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage every valid record and quarantine the rest, so that one bad line does not cost a whole file.
 
@@ -71,7 +85,7 @@ def load_with_quarantine(spark: SparkSession, data_dir: str, target: str | None
     valid, invalid = flat_csv.split_records(read_table(spark, data_dir, IMPORT_LINES))
     with Warehouse(spark, target).load() as load:
         loaded, quarantined = side_by_side(
-            spark, partial(load.replace, STAGING, valid), partial(load.replace, QUARANTINE, invalid)
+            spark, partial(load.replace, STAGING, valid), partial(load.replace, QUARANTINE, in_full_files(invalid))
         )
     loaded = loaded.select("file_id", "line_no", F.lit("loaded").alias("status"), *FLAT_COLUMNS)
     return union_all([loaded, quarantined.withColumn("status", F.lit("quarantined"))])

@@ -1,6 +1,6 @@
 """What the jobs of ``ingest`` return, as DuckDB SQL that judges every field on a row of its own."""
 
-from starloom.schemas import FLAT_FIELDS
+from starloom.schemas import FLAT_COLUMNS, FLAT_FIELDS
 from starloom.sources.named_csv import MISSING_MARKERS, REQUIRED_COLUMNS
 
 _FIELD = r'"(?:[^"]|"")*"|[^",\r\n]*'
@@ -18,6 +18,10 @@ def _split(lines: str) -> str:
         FROM {lines}"""
 
 
+def _tidy(name: str) -> str:
+    return f"translate(trim({name}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
 def _typed(text: str, sql_type: str) -> str:
     """The value of a text, or null. DuckDB takes ``1010e-2`` to be too wide for a narrow decimal, hence the detour."""
     detour = f"try_cast({text} AS DECIMAL(38,18))" if sql_type.startswith("decimal") else "NULL"
@@ -36,9 +40,8 @@ _VALUES = ", ".join(
     _typed(f"if(valid, fields[{position}], NULL)", field.type) + f" AS {field.name}"
     for position, field in enumerate(FLAT_FIELDS, start=1)
 )
-_FLAT_FILES = f"""
-    WITH layout(position, column_name, sql_type, max_length) AS (VALUES {_LAYOUT}),
-    lines AS ({_split("import_lines")}),
+_JUDGED_LINES = f"""
+    layout(position, column_name, sql_type, max_length) AS (VALUES {_LAYOUT}),
     cells AS (
         SELECT file_id, line_no, unnest(fields) AS text, generate_subscripts(fields, 1)::INT AS position
         FROM lines WHERE line_no <> 1 AND len(fields) = 25),
@@ -64,14 +67,27 @@ _FLAT_FILES = f"""
                invalid_records = 0 AS accepted_v1,
                invalid_records + null_countries = 0 AS accepted_v2
         FROM (SELECT DISTINCT file_id FROM lines) LEFT JOIN records USING (file_id) GROUP BY file_id)"""
-
-
-def accepted_records(verdict: str) -> str:
-    return f"""{_FLAT_FILES}
+_FLAT_FILES = f"WITH lines AS ({_split('import_lines')}), {_JUDGED_LINES}"
+_REALIGNED_FILES = f"""
+    WITH headed AS (
+        SELECT *, [{_tidy("name")} FOR name IN any_value(fields) FILTER (line_no = 1) OVER file] AS header
+        FROM ({_split("import_lines")}) WINDOW file AS (PARTITION BY file_id)),
+    lines AS (
+        SELECT file_id, line_no, line_text,
+               if(list_sort(header) = {sorted(FLAT_COLUMNS)} AND len(fields) = 25,
+                  [fields[list_position(header, name)] FOR name IN {list(FLAT_COLUMNS)}],
+                  fields) AS fields
+        FROM headed),
+    {_JUDGED_LINES}"""
+
+
+def accepted_records(verdict: str, files: str = _FLAT_FILES) -> str:
+    return f"""{files}
         SELECT file_id, line_no, {_VALUES} FROM records JOIN verdicts USING (file_id) WHERE {verdict}"""
 
 
 STRICT_STAGING = accepted_records("accepted_v1")
+REALIGNED_STAGING = accepted_records("accepted_v1", _REALIGNED_FILES)
 FILE_VERDICTS = f"{_FLAT_FILES} SELECT * FROM verdicts"
 FIELD_FAULTS = f"{_FLAT_FILES} SELECT * FROM faults"
 
@@ -86,7 +102,7 @@ HEADER_DRIFT = f"""{_FLAT_FILES},
     pairs AS (
         SELECT file_id, position, column_name AS expected_name,
                if(position <= len(header), coalesce(header[position], ''), NULL) AS found_name,
-               translate(trim(found_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tidy
+               {_tidy("found_name")} AS tidy
         FROM positions LEFT JOIN layout USING (position))
     SELECT * EXCLUDE (tidy),
            CASE WHEN found_name IS NULL THEN 'missing'

@@ -16,6 +16,7 @@ from starloom.session import side_by_side
 from starloom.sources.catalog import describe_database, register_database
 from starloom.sources.inputs import read_staged
 from starloom.sources.warehouse import Load, Snapshot, Warehouse
+from starloom.storage import in_full_files
 
 
 def write_dimension(load: Load, staged: DataFrame, dimension: Dimension, *, set_aside: bool = False) -> DataFrame:
@@ -35,7 +36,7 @@ def write_dimension(load: Load, staged: DataFrame, dimension: Dimension, *, set_
     members, _ = side_by_side(
         load.spark,
         partial(write_members, staged.where(all_present(required))),
-        partial(load.replace, f"{table.name}_set_aside", staged.where(~all_present(required))),
+        partial(load.replace, f"{table.name}_set_aside", in_full_files(staged.where(~all_present(required)))),
     )
     return members
 

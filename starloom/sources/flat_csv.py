@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions import csv_fields
 from starloom.functions.text import tidied
 from starloom.operators.joins import splittable
+from starloom.operators.lookups import look_up
 from starloom.schemas import FLAT_COLUMNS, FLAT_FIELDS, Field
 
 _IS_RECORD = "line_no <> 1"
@@ -110,6 +111,34 @@ def header_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def column_orders(lines: DataFrame) -> DataFrame:
+    """The files whose header has just the 25 names, but in another order, with the ``positions`` of the columns."""
+    header = F.transform(csv_fields.header_names(F.col("line_text")), tidied)
+    names = F.lit([column.upper() for column in FLAT_COLUMNS])
+    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int"))
+    return (
+        lines.where("line_no = 1")
+        .withColumn("header", header)
+        .where((F.col("header") != names) & (F.sort_array("header") == F.sort_array(names)))
+        .select("file_id", positions.alias("positions"))
+    )
+
+
+def realigned(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines with their fields in the usual order, given the stored ``column_orders``.
+
+    The lines of other files, and those without 25 fields, stay as they are.
+    """
+    line = F.col("line_text")
+    needs_it = F.isnotnull("positions") & csv_fields.has_fields(line, len(FLAT_FIELDS))
+    in_order = F.array_join(F.transform("positions", lambda position: F.element_at("fields", position)), ",")
+    return (
+        look_up(lines, orders, ["file_id"], "left")
+        .withColumn("fields", F.when(needs_it, csv_fields.raw_fields(line)))
+        .select("file_id", "line_no", F.when(F.isnotnull("fields"), in_order).otherwise(line).alias("line_text"))
+    )
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """The files that hold the same records on the same lines as an earlier one, the ``first_file_id``.
 
@@ -127,13 +156,6 @@ def resent_files(lines: DataFrame) -> DataFrame:
     return paired.where("file_id > first_file_id").select("file_id", "first_file_id", "records")
 
 
-def write_flat_csv(rows: DataFrame, folder: str) -> None:
-    """Write the 25 columns to a new folder as flat files, from which a strict load gives the same rows."""
-    rows.select(*FLAT_COLUMNS).write.csv(
-        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-
-
 def _is_valid(line: Column) -> Column:
     """One pattern clears nearly all valid records; only the rest are split and judged field by field."""
     faulty = F.filter(csv_fields.field_texts(line), lambda text, index: _fault(text, index).isNotNull())

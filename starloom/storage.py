@@ -38,6 +38,11 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starloom-{purpose}-{unique_name()}"
 
 
+def in_full_files(sparse_rows: DataFrame) -> DataFrame:
+    """Regroup the few rows that a filter leaves, which would otherwise be written as a tiny file per task."""
+    return sparse_rows.hint("rebalance")
+
+
 class FileSystem:
     """The few calls the library makes to the Hadoop file system that holds ``root``."""
 

@@ -12,6 +12,7 @@ from starloom.schemas import IMPORT_LINES, QUARANTINE, STAGING
 from starloom.session import side_by_side
 from starloom.sources import flat_csv
 from starloom.sources.warehouse import Load, Warehouse
+from starloom.storage import in_full_files
 from starloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
@@ -24,7 +25,9 @@ def ingest_lines(spark: SparkSession, data_dir: str, target: str | None = None,
 
     def apply_batch(load: Load, lines: DataFrame) -> None:
         valid, invalid = flat_csv.split_records(lines)
-        side_by_side(spark, partial(load.append, STAGING, valid), partial(load.append, QUARANTINE, invalid))
+        side_by_side(
+            spark, partial(load.append, STAGING, valid), partial(load.append, QUARANTINE, in_full_files(invalid))
+        )
 
     lines = read_stream(spark, data_dir, IMPORT_LINES, pace)
     written = run_stream("ingest_lines", lines, Warehouse(spark, target), pace, prepare, apply_batch)

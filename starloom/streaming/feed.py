@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,8 +100,8 @@ def look_up_keys(spark: SparkSession, data_dir: str, target: str | None = None,
         facts = load.scratch.keep(linked.select(*RESOLVED_FACTS.columns))
         side_by_side(
             spark,
-            lambda: load.append(RESOLVED_FACTS, facts.where(all_present(STAR_V1.keys))),
-            lambda: load.append(UNRESOLVED_FACTS, facts.where(~all_present(STAR_V1.keys))),
+            partial(load.append, RESOLVED_FACTS, facts.where(all_present(STAR_V1.keys))),
+            partial(load.append, UNRESOLVED_FACTS, facts.where(~all_present(STAR_V1.keys))),
         )
 
     columns = ["revision_id", "fact_id", "year", *STAR_V1.match_columns, *MEASURE_COLUMNS]
@@ -131,14 +132,15 @@ def unseen_revisions(load: Load, batch: DataFrame, *tables: Table) -> DataFrame:
     """The batch's revisions, once each, that none of the tables holds yet.
 
     The tables are searched only within the batch's range of ids. Ids rise over time, so Parquet
-    statistics let the scan skip nearly all of the history.
+    statistics let the scan skip most of the history, and a small batch is broadcast to the rest.
     """
-    revisions = batch.distinct()
     if not any(load.folders(table.name) for table in tables):
-        return revisions
-    lowest, highest = batch.agg(F.min("revision_id"), F.max("revision_id")).first()
+        return batch.distinct()
+    revisions = load.scratch.keep(batch.distinct())
+    lowest, highest = revisions.agg(F.min("revision_id"), F.max("revision_id")).first()
     seen = union_all(load.table(table.name).select("revision_id") for table in tables)
-    return revisions.join(seen.where(F.col("revision_id").between(lowest, highest)), "revision_id", "left_anti")
+    redelivered = seen.where(F.col("revision_id").between(lowest, highest)).join(revisions, "revision_id", "left_semi")
+    return revisions.join(redelivered, "revision_id", "left_anti")
 
 
 def _read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

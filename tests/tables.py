@@ -141,6 +141,7 @@ def _awkward_flat_files(chance: random.Random) -> list[dict]:
         ["country,region", *sound[:5], *BROKEN_LINES],
         ['"country', *odd],
         [FLAT_HEADER],
+        [",".join(reversed(FLAT_COLUMNS)), ",".join(reversed(csv_line(report()).split(",")))],
         [FLAT_HEADER, *odd],
         [FLAT_HEADER, *reversed(odd)],
     )

@@ -22,7 +22,8 @@ def delivery(tmp_path):
 
 
 def test_build_refuses_a_broken_file_unless_told_to_skip_it(spark, delivery, warehouse, caplog, capsys):
-    (delivery / "good.csv").write_text(f"{FLAT_HEADER}\n{csv_line(report(breast_cancer_cases=4321))}\n")
+    header = FLAT_HEADER.replace("breast_cancer_cases,breast_cancer_deaths", "Breast_Cancer_Deaths,Breast_Cancer_Cases")
+    (delivery / "swapped.csv").write_text(f"{header}\n{csv_line(report(breast_cancer_deaths=4321))}\n")
     (delivery / "torn.csv").write_text(f"{FLAT_HEADER}\n{csv_line(report())}\nArland,Eur")
     at_warehouse = ["--warehouse", warehouse.root]
 
@@ -30,7 +31,7 @@ def test_build_refuses_a_broken_file_unless_told_to_skip_it(spark, delivery, war
     assert "torn.csv" in caplog.text
     assert warehouse.snapshot().version == 0
 
-    assert cli.main(["build", str(delivery), "--version", "2", "--skip-rejected", *at_warehouse]) == 0
+    assert cli.main(["build", str(delivery), "--version", "2", "--skip-rejected", "--realign", *at_warehouse]) == 0
     assert cli.main(["sql", "SELECT max(casos_totales) FROM mv_mortality_analysis", *at_warehouse]) == 0
     assert "4321" in capsys.readouterr().out
     assert cli.main(["register", "from_cli", *at_warehouse]) == 0

@@ -11,7 +11,7 @@ from starloom.sources.csv_lines import read_csv_lines
 from starloom.sources.indexed_csv import write_indexed_csv
 from starloom.sources.inputs import read_table
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import EXPORT_HEADER, lines_of
+from tests.tables import EXPORT_HEADER, FLAT_HEADER, csv_line, lines_of
 
 
 def test_records_are_whole_however_a_file_is_split_between_tasks(spark, scratch, tmp_path, configure):
@@ -46,9 +46,9 @@ def test_text_in_another_encoding_is_refused(spark, scratch, tmp_path):
 
 
 def test_flat_files_round_trip(spark, scratch, awkward_dir, tmp_path):
-    folder = str(tmp_path / "flat")
-    flat_csv.write_flat_csv(read_table(spark, awkward_dir, HEALTH_STATS), folder)
-    valid, _ = flat_csv.split_records(read_csv_lines(spark, folder, scratch).lines)
+    records = map(csv_line, read_table(spark, awkward_dir, HEALTH_STATS).collect())
+    (tmp_path / "flat.csv").write_text("\n".join([FLAT_HEADER, *records]), encoding="utf-8")
+    valid, _ = flat_csv.split_records(read_csv_lines(spark, str(tmp_path), scratch).lines)
     assert_matches_sql(valid.drop("file_id", "line_no"), awkward_dir, "FROM health_stats")
 
 

@@ -64,6 +64,7 @@ STATEMENTS = {
     feed.daily_lateness: feed_sql.DAILY_LATENESS,
     incremental.refresh_mortality_rollup: incremental_sql.REFRESHED_ROLLUP,
     ingest.load_strictly: ingest_sql.STRICT_STAGING,
+    ingest.load_realigned: ingest_sql.REALIGNED_STAGING,
     ingest.load_with_quarantine: ingest_sql.RECORDS_WITH_STATUS,
     ingest.file_verdicts: ingest_sql.FILE_VERDICTS,
     ingest.field_faults: ingest_sql.FIELD_FAULTS,
