@@ -1,5 +1,6 @@
 """The commands, from CSV files on disk to published tables. The broken file is made up for the test."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -63,6 +64,11 @@ def test_listed_jobs_can_be_run(spark, sample_dir, tmp_path, warehouse, capsys):
     assert_rows(spark.read.parquet(output), warehouse.table("mv_bc_overview").collect())
 
 
+def test_the_guide_names_every_job_and_no_other():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"`(\w+\.\w+)`", guide)) == set(cli.jobs())
+
+
 def test_a_batch_job_cannot_be_kept_running(sample_dir):
     with pytest.raises(SystemExit, match="does not take --every"):
         cli.main(["run", "marts.overview", "--data", sample_dir, "--every", "1 minute"])
