@@ -36,12 +36,7 @@ def typed_records(valid_lines: DataFrame) -> DataFrame:
     """The 25 typed values of records that are known to be valid."""
     as_text = ", ".join(f"{column} string" for column in FLAT_COLUMNS)
     line = F.replace("line_text", F.lit(_END_OF_INPUT), F.lit(_END_OF_INPUT_MARKER))
-    records = valid_lines.where(_IS_RECORD).select(
-        "file_id",
-        "line_no",
-        F.from_csv(line, as_text, _PARSER_OPTIONS).alias("texts"),
-        F.col("line_text").rlike(r"[eE][+-]?\d\d").alias("has_long_exponent"),
-    )
+    records = valid_lines.where(_IS_RECORD).withColumn("texts", F.from_csv(line, as_text, _PARSER_OPTIONS))
     return records.selectExpr("file_id", "line_no", *map(_typed_value, FLAT_FIELDS))
 
 
@@ -113,7 +108,8 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
 def column_orders(lines: DataFrame) -> DataFrame:
     """The files whose header has just the 25 names, but in another order, with the ``positions`` of the columns."""
-    header = F.transform(csv_fields.header_names(F.col("line_text")), tidied)
+    # Without a guard of its own, Spark would split every line before it applies the filter on line_no.
+    header = F.when(F.col("line_no") == 1, F.transform(csv_fields.header_names(F.col("line_text")), tidied))
     names = F.lit([column.upper() for column in FLAT_COLUMNS])
     positions = F.transform(names, lambda name: F.array_position("header", name).cast("int"))
     return (
@@ -179,9 +175,11 @@ def _fault(text: Column, index: Column) -> Column:
 
 
 def _typed_value(field: Field) -> str:
+    """SQL for a field's value, given the parsed ``texts``."""
     text = f"texts.{field.name}"
     if field.max_length:
         text = f"replace({text}, '{_END_OF_INPUT_MARKER}', '{_END_OF_INPUT}')"
     elif field.type.startswith("decimal"):
-        text = f"IF(has_long_exponent AND abs(double({text})) < {csv_fields.SMALLEST_DECIMAL}, '0', {text})"
+        has_exponent = f"(contains({text}, 'e') OR contains({text}, 'E'))"
+        text = f"IF({has_exponent} AND abs(double({text})) < {csv_fields.SMALLEST_DECIMAL}, '0', {text})"
     return f"CAST({text} AS {field.storage_type}) AS {field.name}"
