@@ -46,6 +46,16 @@ def column_rules(table_name: str, fields: Iterable[Field]) -> dict[str, Column]:
     return rules
 
 
+def verify_not_null(source: DataFrame, table: Table) -> None:
+    """Raise ``ConstraintViolation`` if the rows that a table is to be derived from break one of its not-null rules.
+
+    Parquet statistics make this nearly free for sound data, and it spares a doomed load its shuffles.
+    """
+    raise_on_breach(
+        {f"{table.name}.{f.name} is null": source.where(is_missing(f)).count() for f in table.required_fields}
+    )
+
+
 def verify_keys(star: StarFrames) -> None:
     """Raise ``ConstraintViolation`` unless all keys are unique and non-null and all foreign keys have members.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import members_of
 from starloom.operators.joins import all_present
-from starloom.operators.lookups import look_up
+from starloom.operators.lookups import largest_first, look_up
 from starloom.schemas import MEASURE_COLUMNS, Dimension, Star, StarFrames
 from starloom.storage import Scratch
 
@@ -47,7 +47,7 @@ def with_weight(staged: DataFrame, dimensions: Iterable[Dimension], scratch: Scr
 def with_members(star: StarFrames, how: str = "inner") -> DataFrame:
     """The facts with their members' values before the measures. An inner join drops facts that lack a member."""
     rows = star.facts
-    for key, members in star.members.items():
+    for key, members in largest_first(star.members):
         rows = look_up(rows, members, [key], how, origin=star.facts)
     identity = [column for column in star.facts.columns if column not in MEASURE_COLUMNS]
     values = [column for key, members in star.members.items() for column in members.columns if column != key]

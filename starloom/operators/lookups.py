@@ -13,7 +13,7 @@ copies of one row compress to almost nothing. So hot keys are also found by a sk
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,11 @@ def look_up(
     return join(salted, copied, [*on, "_salt"]).drop("_salt")
 
 
+def largest_first(lookups: Mapping[str, DataFrame]) -> list[tuple[str, DataFrame]]:
+    """An order for joins that add columns: those that may shuffle come while the rows are still narrow."""
+    return sorted(lookups.items(), key=lambda item: _estimated_bytes(item[1]), reverse=True)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The figure by which Spark chooses its joins, as ``explain("cost")`` shows it. It reads no data."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -19,8 +19,6 @@ from starloom.schemas import (
     STORED_DIMENSIONS,
     STORED_FACTS,
     STORED_TABLES,
-    Field,
-    Table,
 )
 from starloom.session import side_by_side
 from starloom.sources.inputs import read_stored_star, read_table
@@ -54,9 +52,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the input rows that would break a not-null rule of the version 2 star or the region star."""
     # The region star stores a region as its code, which even a null region has.
     rules = {
-        STORED_COUNTRY: _required_fields(STAR_V2.dimension("country_id").table),
-        STORED_FACTS: _required_fields(STAR_V2.fact),
-        CLEAN_STATS: [field for field in _required_fields(*REGION_DIMENSIONS) if field.name != "region"],
+        STORED_COUNTRY: STAR_V2.dimension("country_id").table.required_fields,
+        STORED_FACTS: STAR_V2.fact.required_fields,
+        CLEAN_STATS: [f for table in REGION_DIMENSIONS for f in table.required_fields if f.name != "region"],
     }
     return union_all(
         constraints.not_null_report(table.name, read_table(spark, data_dir, table), fields)
@@ -79,7 +77,3 @@ def table_statistics(spark: SparkSession, data_dir: str, target: str | None = No
         copies = (partial(load.ensure, table, read_table(spark, data_dir, table)) for table in STORED_TABLES)
         side_by_side(spark, *copies)
         return write_statistics(load, [table.name for table in STORED_TABLES])
-
-
-def _required_fields(*tables: Table) -> list[Field]:
-    return [field for table in tables for field in table.value_fields if field.required]

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.constraints import verify_keys
+from starloom.operators.constraints import verify_keys, verify_not_null
 from starloom.operators.dimensions import in_key_order, members_of
 from starloom.operators.facts import link_facts, with_members
 from starloom.operators.joins import all_present
@@ -30,7 +30,7 @@ def write_dimension(load: Load, staged: DataFrame, dimension: Dimension, *, set_
     def write_members(rows: DataFrame) -> DataFrame:
         return load.replace(table, in_key_order(members_of(rows, dimension), table))
 
-    required = [field.name for field in table.value_fields if field.required]
+    required = [field.name for field in table.required_fields]
     if not (set_aside and required):
         return write_members(staged)
     members, _ = side_by_side(
@@ -43,6 +43,9 @@ def write_dimension(load: Load, staged: DataFrame, dimension: Dimension, *, set_
 
 def write_dimensions(load: Load, staged: DataFrame, star: Star, *, set_aside: bool = False) -> dict[str, DataFrame]:
     """Write all the star's dimensions at once; each reads only its own columns of the staged rows."""
+    if not set_aside:
+        for dimension in star.dimensions:
+            verify_not_null(staged, dimension.table)
     writes = (partial(write_dimension, load, staged, dimension, set_aside=set_aside) for dimension in star.dimensions)
     return dict(zip(star.keys, side_by_side(load.spark, *writes)))
 

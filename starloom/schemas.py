@@ -65,6 +65,11 @@ class Table:
     def value_columns(self) -> tuple[str, ...]:
         return tuple(field.name for field in self.value_fields)
 
+    @property
+    def required_fields(self) -> tuple[Field, ...]:
+        """The NOT NULL columns apart from the key."""
+        return tuple(field for field in self.value_fields if field.required)
+
     def altering(self, column: str, **changes: object) -> Table:
         """The same table with one column's ``required`` or ``default`` changed."""
         fields = tuple(replace(field, **changes) if field.name == column else field for field in self.fields)
