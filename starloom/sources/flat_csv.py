@@ -19,10 +19,9 @@ _IS_RECORD = "line_no <> 1"
 
 # Spark tells "" from an empty field only if null has a marker of its own. No valid field is as long as this one.
 _NULL_MARKER = "?" * (1 + max(field.max_length or 0 for field in FLAT_FIELDS))
-# Spark's parser takes this character for the end of its input, and then garbles the next record as well.
-_END_OF_INPUT, _END_OF_INPUT_MARKER = chr(0xFFFF), f"<{_NULL_MARKER}>"
-# By default a NUL before a quote would act as an escape. The character given instead never reaches the parser.
-_PARSER_OPTIONS = {"escape": '"', "nullValue": _NULL_MARKER, "charToEscapeQuoteEscaping": _END_OF_INPUT}
+# What Spark cannot be left to handle: its parser takes NUL for an escape and U+FFFF for the end of its input,
+# and its decimal cast expands a long exponent digit by digit.
+_HAZARD = r"[\x00\x{FFFF}]|[eE][+-]?\d\d"
 
 
 def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,10 +33,13 @@ def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def typed_records(valid_lines: DataFrame) -> DataFrame:
     """The 25 typed values of records that are known to be valid."""
-    as_text = ", ".join(f"{column} string" for column in FLAT_COLUMNS)
-    line = F.replace("line_text", F.lit(_END_OF_INPUT), F.lit(_END_OF_INPUT_MARKER))
-    records = valid_lines.where(_IS_RECORD).withColumn("texts", F.from_csv(line, as_text, _PARSER_OPTIONS))
-    return records.selectExpr("file_id", "line_no", *map(_typed_value, FLAT_FIELDS))
+    line, as_text = F.col("line_text"), ", ".join(f"{column} string" for column in FLAT_COLUMNS)
+    parsed = F.from_csv(line, as_text, {"escape": '"', "nullValue": _NULL_MARKER})
+    split_with_care = F.from_json(F.to_json(_castable_texts(line)), as_text)
+    texts = F.when(line.rlike(_HAZARD), split_with_care).otherwise(parsed)
+    # Keep these casts plain: with a condition in each, their code is too long for the JVM to compile.
+    values = (f"CAST(texts.{field.name} AS {field.storage_type}) AS {field.name}" for field in FLAT_FIELDS)
+    return valid_lines.where(_IS_RECORD).withColumn("texts", texts).selectExpr("file_id", "line_no", *values)
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
@@ -174,12 +176,12 @@ def _fault(text: Column, index: Column) -> Column:
     return F.coalesce(*branches)
 
 
-def _typed_value(field: Field) -> str:
-    """SQL for a field's value, given the parsed ``texts``."""
-    text = f"texts.{field.name}"
-    if field.max_length:
-        text = f"replace({text}, '{_END_OF_INPUT_MARKER}', '{_END_OF_INPUT}')"
-    elif field.type.startswith("decimal"):
-        has_exponent = f"(contains({text}, 'e') OR contains({text}, 'E'))"
-        text = f"IF({has_exponent} AND abs(double({text})) < {csv_fields.SMALLEST_DECIMAL}, '0', {text})"
-    return f"CAST({text} AS {field.storage_type}) AS {field.name}"
+def _castable_texts(line: Column) -> Column:
+    """A map from column name to field text, in which decimals that round to zero are spelt as 0."""
+    decimals = [index for index, field in enumerate(FLAT_FIELDS) if field.type.startswith("decimal")]
+
+    def castable(text: Column, index: Column) -> Column:
+        is_tiny = F.abs(text.try_cast("double")) < csv_fields.SMALLEST_DECIMAL
+        return F.when(index.isin(decimals) & is_tiny, "0").otherwise(text)
+
+    return F.map_from_arrays(F.lit(list(FLAT_COLUMNS)), F.transform(csv_fields.field_texts(line), castable))

@@ -12,8 +12,9 @@ from starloom.operators.keys import number_rows
 from starloom.operators.lookups import look_up
 from starloom.operators.summaries import sum_staged, summarise
 from starloom.plans import analyses, marts, reports
-from starloom.schemas import STAR_V1, STAR_V2, Field, Table
-from starloom.sources.inputs import read_staged
+from starloom.schemas import IMPORT_LINES, STAR_V1, STAR_V2, Field, Table
+from starloom.sources import flat_csv
+from starloom.sources.inputs import read_staged, read_table
 from tests.compare import assert_rows
 
 
@@ -21,8 +22,8 @@ from tests.compare import assert_rows
 def plan_of(capsys, configure):
     configure("spark.sql.maxMetadataStringLength", "2000")
 
-    def explain(rows):
-        rows.explain()
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -75,6 +76,11 @@ def test_numbering_needs_no_shuffle_and_no_window(spark, scratch, plan_of):
     assert not re.search("Exchange|Window|from_json", plan)
 
 
+def test_the_code_that_types_csv_records_is_short_enough_for_the_jvm_to_compile(spark, sample_dir, plan_of):
+    code = plan_of(flat_csv.typed_records(read_table(spark, sample_dir, IMPORT_LINES)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_a_cube_expands_sums_and_reads_only_its_columns(spark, sample_dir, scratch, plan_of):
     mart = marts.RISK_FACTORS_CUBE
     plan = plan_of(summarise(sum_staged(read_staged(spark, sample_dir), STAR_V1, mart, scratch), mart))
