@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -109,6 +110,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_load(spark, w
     assert set(shared.iterdir()) == before
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_a_warehouse_may_have_an_awkward_path(spark, tmp_path, names):
     warehouse = Warehouse(spark, f"{tmp_path}/year=1/it's é/")
     warehouse.publish(PLACES, names("a"))
