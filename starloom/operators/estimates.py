@@ -6,6 +6,7 @@ the lanes, so no task receives a sketch from each of a million others.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,8 @@ LANES = 256
 DISTINCT_SKETCH_BITS = 14
 # With this size, 99 in 100 quantiles are within 0.02% of the rows of their true rank.
 QUANTILE_SKETCH_SIZE = 16_384
-# A count from this many counters is never off by more than 0.1% of the rows.
-FREQUENT_SKETCH_SIZE = 2_000
+# The most counters that Spark allows a frequent-items sketch.
+MAX_COUNTERS = 1_000_000
 
 
 def distinct_combinations(rows: DataFrame, by: str, groups: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -65,11 +66,15 @@ def quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int])
     )
 
 
-def common_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """Per ``column_name``, each non-null ``value`` whose ``estimate`` reaches ``min_share`` of the rows."""
+def common_values(rows: DataFrame, columns: Sequence[str], min_share: float, max_error: float = 0.001) -> DataFrame:
+    """Per ``column_name``, each non-null ``value`` whose ``estimate`` is a ``share`` of the rows of ``min_share`` or more.
+
+    No share is off by more than ``max_error``.
+    """
+    counters = min(math.ceil(2 / max_error), MAX_COUNTERS)
 
     def top_k(step: str, column: Column) -> Column:
-        return F.call_function(f"approx_top_k_{step}", column, F.lit(FREQUENT_SKETCH_SIZE))
+        return F.call_function(f"approx_top_k_{step}", column, F.lit(counters))
 
     sketches = (top_k("accumulate", F.col(column)).alias(column) for column in columns)
     counts = top_k("estimate", top_k("combine", F.col("sketch")))
@@ -81,7 +86,7 @@ def common_values(rows: DataFrame, columns: Sequence[str], min_share: float) ->
         .agg(F.sum("row_count").alias("row_count"), counts.alias("counts"))
         .select("row_count", "column_name", F.inline("counts").alias("value", "estimate"))
         .where(F.isnotnull("value") & (F.col("estimate") >= F.col("row_count") * min_share))
-        .drop("row_count")
+        .selectExpr("column_name", "value", "estimate", "estimate / row_count AS share")
     )
 
 

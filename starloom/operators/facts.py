@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import members_of
 from starloom.operators.joins import all_present
-from starloom.operators.lookups import largest_first, look_up
+from starloom.operators.lookups import HotKeys, join_order, look_up
 from starloom.schemas import MEASURE_COLUMNS, Dimension, Star, StarFrames
 from starloom.storage import Scratch
 
 
+def hot_natural_keys(staged: DataFrame, dimensions: Iterable[Dimension]) -> HotKeys:
+    return HotKeys(staged, *(dimension.match_on for dimension in dimensions))
+
+
+def hot_foreign_keys(star: StarFrames) -> HotKeys:
+    return HotKeys(star.facts, *([key] for key in star.members))
+
+
 def link_facts(staged: DataFrame, star: Star, members: Mapping[str, DataFrame]) -> DataFrame:
     """Replace the natural keys of staged rows by member ids, giving one fact per combination of matches.
 
@@ -21,9 +29,10 @@ def link_facts(staged: DataFrame, star: Star, members: Mapping[str, DataFrame])
     rows come last, and each join drops the columns it has used, which keeps the shuffles small.
     """
     rows = staged.where(all_present(star.match_columns)).select(*star.match_columns, *MEASURE_COLUMNS)
+    hot = hot_natural_keys(rows, star.dimensions)
     for dimension in sorted(star.dimensions, key=lambda dimension: dimension.fans_out):
         ids = members[dimension.key].select(dimension.key, *dimension.match_on)
-        rows = look_up(rows, ids, dimension.match_on, origin=staged).drop(*dimension.match_on)
+        rows = look_up(rows, ids, dimension.match_on, hot=hot).drop(*dimension.match_on)
     return rows
 
 
@@ -37,18 +46,21 @@ def with_weight(staged: DataFrame, dimensions: Iterable[Dimension], scratch: Scr
     shared_keys = scratch.keep_all(
         members_of(staged, dimension).groupBy(*dimension.match_on).count().where("count > 1") for dimension in fanning
     )
-    rows = staged.withColumn("weight", F.lit(1))
+    rows, hot = staged.withColumn("weight", F.lit(1)), hot_natural_keys(staged, fanning)
     for dimension, shared in zip(fanning, shared_keys):
-        rows = look_up(rows, shared, dimension.match_on, "left", origin=staged)
+        rows = look_up(rows, shared, dimension.match_on, "left", hot=hot)
         rows = rows.withColumn("weight", F.col("weight") * F.coalesce("count", F.lit(1))).drop("count")
     return rows
 
 
-def with_members(star: StarFrames, how: str = "inner") -> DataFrame:
-    """The facts with their members' values before the measures. An inner join drops facts that lack a member."""
-    rows = star.facts
-    for key, members in largest_first(star.members):
-        rows = look_up(rows, members, [key], how, origin=star.facts)
+def with_members(star: StarFrames, how: str = "inner", selective: Collection[str] = ()) -> DataFrame:
+    """The facts with their members' values before the measures.
+
+    An inner join drops facts that lack a member. ``selective`` names the keys whose members have been filtered.
+    """
+    rows, hot = star.facts, hot_foreign_keys(star)
+    for key, members in join_order(star.members, selective):
+        rows = look_up(rows, members, [key], how, hot=hot)
     identity = [column for column in star.facts.columns if column not in MEASURE_COLUMNS]
     values = [column for key, members in star.members.items() for column in members.columns if column != key]
     measures = [column for column in star.facts.columns if column in MEASURE_COLUMNS]

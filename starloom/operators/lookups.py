@@ -12,17 +12,53 @@ copies of one row compress to almost nothing. So hot keys are also found by a sk
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.estimates import common_values
 from starloom.operators.joins import join_null_safe
 
-# A key with this share of the rows is salted, so there are at most about a hundred such keys.
-HOT_SHARE = 0.01
+# A key is hot if it would fill this much of an even partition, and it is cut into parts of at most that size.
+HOT_FILL = 0.5
+
+
+class HotKeys:
+    """The hot values of several join keys of one table, all found in one pass when a join first needs them.
+
+    In a chain of joins, make this from the table that the rows start as, so that the pass runs no join.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows = rows
+        self._names = {tuple(on): f"key_{index}" for index, on in enumerate(keys)}
+
+    def salts(self, on: Sequence[str]) -> Column:
+        """Into how many parts the rows with each value of these columns are cut."""
+        tiers = self._tiers[self._names[tuple(on)]]
+        cases = (F.when(F.expr(f"{self._hash(on)} IN ({', '.join(hot)})"), salts) for salts, hot in tiers.items())
+        return F.coalesce(*cases, F.lit(1))
+
+    def _hash(self, on: Sequence[str]) -> str:
+        # Equal keys hash alike only if they have the same type on both sides.
+        types = dict(self._rows.dtypes)
+        return f"xxhash64({', '.join(f'try_cast({column} AS {types[column]})' for column in on)})"
+
+    @cached_property
+    def _tiers(self) -> dict[str, dict[int, list[str]]]:
+        """Per key, the hashes of its hot values by their number of salts. There are at most two per partition."""
+        hot_share = HOT_FILL / _shuffle_partitions(self._rows.sparkSession)
+        hashes = self._rows.selectExpr(*(f"{self._hash(on)} AS {name}" for on, name in self._names.items()))
+        tiers = {name: defaultdict(list) for name in hashes.columns}
+        for found in common_values(hashes, hashes.columns, hot_share, max_error=hot_share / 4).collect():
+            salts = 2 << int(math.log2(found.share / hot_share))
+            tiers[found.column_name][salts].append(f"{found.value}L")
+        return tiers
 
 
 def look_up(
@@ -31,39 +67,41 @@ def look_up(
     on: Sequence[str],
     how: str = "inner",
     *,
-    origin: DataFrame | None = None,
+    hot: HotKeys | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` to a ``lookup`` that is a stored table or a reduction of one.
-
-    In a chain of joins, ``origin`` is the table that the rows started as. Hot keys are sought there,
-    so that finding them does not run the earlier joins.
-    """
+    """An inner, left, semi or anti join of ``rows`` to a ``lookup`` that is a stored table or a reduction of one."""
 
     def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         return join_null_safe(left, right, keys, how) if null_safe else left.join(right, keys, how)
 
-    size, threshold = _estimated_bytes(lookup), _broadcast_threshold(rows.sparkSession)
+    spark = rows.sparkSession
+    size, threshold = _estimated_bytes(lookup), _broadcast_threshold(spark)
     if size <= max(threshold, 0):
         return join(rows, lookup, list(on))
 
-    # Equal keys hash alike only if they have the same type on both sides.
-    key = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in on))
-    found = common_values((rows if origin is None else origin).select(key.alias("key")), ["key"], HOT_SHARE)
-    hot_keys = F.lit([row.value for row in found.collect()]).cast("array<bigint>")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.array_contains(hot_keys, key), partitions).otherwise(1)
+    salts = (hot or HotKeys(rows, on)).salts(on)
     # The salt is the row's task and not a random number, so a retried task sends each row to the same place.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    if size <= threshold * partitions:
+    if size <= threshold * _shuffle_partitions(spark):
         copied = copied.hint("shuffle_hash")
     return join(salted, copied, [*on, "_salt"]).drop("_salt")
 
 
-def largest_first(lookups: Mapping[str, DataFrame]) -> list[tuple[str, DataFrame]]:
-    """An order for joins that add columns: those that may shuffle come while the rows are still narrow."""
-    return sorted(lookups.items(), key=lambda item: _estimated_bytes(item[1]), reverse=True)
+def join_order(lookups: Mapping[str, DataFrame], selective: Collection[str] = ()) -> list[tuple[str, DataFrame]]:
+    """An order for joins that add columns.
+
+    Those that are ``selective`` and need no shuffle come first, so that fewer rows reach the others. Then
+    come the largest, which may shuffle, while the rows are still narrow.
+    """
+
+    def rank(item: tuple[str, DataFrame]) -> tuple[bool, bool, int]:
+        name, lookup = item
+        size = _estimated_bytes(lookup)
+        return name in selective and size <= _broadcast_threshold(lookup.sparkSession), name in selective, size
+
+    return sorted(lookups.items(), key=rank, reverse=True)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -71,6 +109,10 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from starloom.functions.bands import grouping_column, source_column
 from starloom.functions.numbers import rounded_ratio
 from starloom.operators.dimensions import members_of
-from starloom.operators.facts import with_weight
+from starloom.operators.facts import hot_foreign_keys, with_weight
 from starloom.operators.joins import all_present, with_empty_groups
-from starloom.operators.lookups import largest_first, look_up
+from starloom.operators.lookups import join_order, look_up
 from starloom.schemas import COLUMN_TYPES, Star, StarFrames
 from starloom.storage import Scratch
 
@@ -155,10 +155,10 @@ def sum_star(star: StarFrames, grain: Sequence[str], quantities: Sequence[str])
 
     Members are labelled before the join, so a band is computed once per member and not per fact.
     """
-    rows = star.facts
-    for key, members in largest_first(star.members):
+    rows, hot = star.facts, hot_foreign_keys(star)
+    for key, members in join_order(star.members):
         labels = [grouping_column(name) for name in grain if source_column(name) in members.columns]
-        rows = look_up(rows, members.select(key, *labels), [key], origin=star.facts)
+        rows = look_up(rows, members.select(key, *labels), [key], hot=hot)
     return sum_rows(rows, grain, quantities)
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starloom.operators import dimensions
 from starloom.operators.constraints import dangling_ids, verify_keys
+from starloom.operators.facts import hot_foreign_keys
 from starloom.operators.joins import all_present, union_all
 from starloom.operators.keys import next_ids
-from starloom.operators.lookups import look_up
+from starloom.operators.lookups import HotKeys, look_up
 from starloom.operators.revisions import latest, merge_into
 from starloom.operators.summaries import FACT_COUNT, Mart, present, sum_by_country, total
 from starloom.plans.integrity import STATISTICS, write_statistics
@@ -80,9 +81,10 @@ def load_year(warehouse: Warehouse, staged: DataFrame, year: int = DEFAULT_YEAR)
         tables = [load.declaration(dimension.table.name) for dimension in STAR_V1.dimensions]
         appends = (partial(append_members, load, table, rows, first_ids[table.key]) for table in tables)
         members = dict(zip(STAR_V1.keys, side_by_side(load.spark, *appends)))
+        hot = HotKeys(staged, *(table.value_columns for table in tables))
         for table in tables:
             ids = dimensions.smallest_ids(members[table.key], table.key, table.value_columns)
-            rows = look_up(rows, ids, table.value_columns, origin=staged, null_safe=True).drop(*table.value_columns)
+            rows = look_up(rows, ids, table.value_columns, hot=hot, null_safe=True).drop(*table.value_columns)
         facts = load.replace_partition(load.declaration(FACT.name), year, rows, first_ids[FACT.key])
         verify_keys(StarFrames(facts, members))
         refresh_marts(load, load.star(STAR_V1))
@@ -157,9 +159,9 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str, target: str | No
             return load.scratch.keep(dimensions.retired_members(members, survivors, table))
 
         tables = list(STORED_DIMENSIONS.values())
-        facts, moves = stored.facts, []
+        facts, moves, hot = stored.facts, [], hot_foreign_keys(stored)
         for table, retired in zip(tables, side_by_side(spark, *(partial(merge, table) for table in tables))):
-            facts = look_up(facts, retired, [table.key], "left", origin=stored.facts)
+            facts = look_up(facts, retired, [table.key], "left", hot=hot)
             facts = facts.withColumn(table.key, F.coalesce("surviving_id", table.key)).drop("surviving_id")
             moves.append(_moves(stored.facts, table, retired))
         _, report = side_by_side(

@@ -46,7 +46,7 @@ def band_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] =
 def common_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0075) -> DataFrame:
     """Find the foreign-key values that would skew a join: all that hold 1% of the facts, and none under 0.5%."""
     common = estimates.common_values(read_table(spark, data_dir, STORED_FACTS), DIMENSION_KEYS, min_share)
-    return common.withColumnsRenamed({"column_name": "key_column", "value": "key_value", "estimate": "estimated_rows"})
+    return common.selectExpr("column_name AS key_column", "value AS key_value", "estimate AS estimated_rows")
 
 
 def sampled_survival(

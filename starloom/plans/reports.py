@@ -118,9 +118,11 @@ def drill_through(spark: SparkSession, data_dir: str, cell: Mapping[str, str | N
 def facts_in_cell(star: StarFrames, cell: Mapping[str, str | None]) -> DataFrame:
     """The facts, with their members, whose columns or bands have the cell's values.
 
-    Spark moves each condition down to the dimension it concerns, so members are filtered before the joins.
+    Spark moves each condition down to the dimension it concerns. Those dimensions are joined first,
+    so facts outside the cell are gone before any join that shuffles.
     """
-    rows = with_members(star)
+    filtered = set(map(source_column, cell))
+    rows = with_members(star, selective=[key for key, members in star.members.items() if filtered & {*members.columns}])
     for column, value in cell.items():
         if source_column(column) not in rows.columns:
             raise ValueError(f"The star has no column or band named {column}")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_fields
-from starloom.operators.lookups import look_up
+from starloom.operators.lookups import HotKeys, look_up
 
 # The header names that the split needs, with the type each is read as.
 REQUIRED_COLUMNS = {
@@ -78,7 +78,7 @@ def read_records(lines: DataFrame, files: DataFrame, types: Mapping[str, str] =
     }
     values = (_value(F.col(name), sql_type).alias(name) for name, sql_type in zip(texts, types.values()))
     return (
-        look_up(lines.where(_IS_RECORD), layouts, ["file_id"], origin=lines)
+        look_up(lines.where(_IS_RECORD), layouts, ["file_id"], hot=HotKeys(lines, ["file_id"]))
         .withColumn("fields", csv_fields.raw_fields(F.col("line_text")))
         .withColumns(texts)
         .select("file_id", "line_no", *values)

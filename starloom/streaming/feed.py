@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import smallest_ids
+from starloom.operators.facts import hot_natural_keys
 from starloom.operators.joins import all_present, join_null_safe, union_all
 from starloom.operators.lookups import look_up
 from starloom.plans.incremental import LIVE_ROLLUP, ROLLUP_REPORTS, CurrentReports, start_rollup, update_rollup
@@ -95,8 +96,9 @@ def look_up_keys(spark: SparkSession, data_dir: str, target: str | None = None,
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         linked = unseen_revisions(load, batch, RESOLVED_FACTS, UNRESOLVED_FACTS)
+        hot = hot_natural_keys(batch, STAR_V1.dimensions)
         for dimension, ids in zip(STAR_V1.dimensions, lookups):
-            linked = look_up(linked, ids, dimension.match_on, "left", origin=batch)
+            linked = look_up(linked, ids, dimension.match_on, "left", hot=hot)
         facts = load.scratch.keep(linked.select(*RESOLVED_FACTS.columns))
         side_by_side(
             spark,

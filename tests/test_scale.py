@@ -1,12 +1,15 @@
 """The plans have the shape that large and skewed tables need."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from starloom.operators import lookups
 from starloom.operators.dimensions import members_of
+from starloom.operators.facts import with_members
 from starloom.operators.joins import join_null_safe
 from starloom.operators.keys import number_rows
 from starloom.operators.lookups import look_up
@@ -14,7 +17,7 @@ from starloom.operators.summaries import sum_staged, summarise
 from starloom.plans import analyses, marts, reports
 from starloom.schemas import IMPORT_LINES, STAR_V1, STAR_V2, Field, Table
 from starloom.sources import flat_csv
-from starloom.sources.inputs import read_staged, read_table
+from starloom.sources.inputs import read_staged, read_stored_star, read_table
 from tests.compare import assert_rows
 
 
@@ -39,6 +42,32 @@ def test_a_key_with_half_of_the_rows_is_spread_over_tasks(spark, scratch, hot_ke
     assert max(per_task.values()) < 64_000 * 0.3
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_with_many_partitions_a_key_with_under_a_hundredth_of_the_rows_is_spread(spark, scratch, configure):
+    lookup = scratch.keep(spark.range(10).toDF("key"))
+    configure("spark.sql.shuffle.partitions", "1000")
+    rows = spark.range(500_000, numPartitions=16).selectExpr("IF(id % 125 = 0, 7, id) AS key")
+    tasks = look_up(rows, lookup, ["key"], "left").select(F.spark_partition_id().alias("task")).toArrow()["task"]
+    assert max(tasks.value_counts().field("counts").to_pylist()) < 3 * 500
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_hot_keys_of_all_dimensions_are_found_in_one_pass(spark, sample_dir, monkeypatch):
+    sketch = Mock(wraps=lookups.common_values)
+    monkeypatch.setattr(lookups, "common_values", sketch)
+    with_members(read_stored_star(spark, sample_dir))
+    assert sketch.call_count == 1
+
+
+def test_a_drill_through_filters_the_facts_before_it_shuffles_them(spark, sample_dir, scratch, configure, plan_of):
+    star = read_stored_star(spark, sample_dir, "country_id")
+    star.members["factor_id"] = scratch.keep(spark.range(100_000).selectExpr("id AS factor_id", "id AS obesity_rate"))
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    facts = spark.range(1_000_000).selectExpr("id % 200 AS country_id", "id AS factor_id")
+    plan = plan_of(reports.facts_in_cell(star._replace(facts=facts), {"region": "Europe", "obesity_category": "Alta"}))
+    assert plan.index("Exchange hashpartitioning(factor_id") < plan.index("BroadcastHashJoin [country_id")
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
