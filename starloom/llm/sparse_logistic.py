@@ -1,9 +1,10 @@
-"""Logistic regression on sparse binary features that each have a scale."""
+"""Logistic regression on sparse rows."""
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,25 +15,32 @@ REMEMBERED_STEPS = 10
 TOLERANCE = 1e-6
 
 
+class SparseRows(NamedTuple):
+    """Row i has the ``features`` and ``values`` from ``offsets[i]`` up to ``offsets[i + 1]``."""
+
+    features: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        return segment_sums(weights[self.features] * self.values, self.offsets)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def fit_logistic(
-    features: np.ndarray, offsets: np.ndarray, scales: np.ndarray, labels: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """The weight of each scaled feature under an L2 ``penalty``, and the bias.
-
-    Row i has the features ``features[offsets[i]:offsets[i + 1]]``.
-    """
-    sizes = np.diff(offsets)
+def fit_logistic(rows: SparseRows, scales: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The weights, under an L2 ``penalty``, of the features multiplied by their ``scales``; and the bias."""
+    sizes = np.diff(rows.offsets)
     # The bias is held only lightly, enough to stay finite if all labels are equal.
     penalties = np.append(np.full(len(scales), penalty), 0.01)
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = segment_sums((weights[:-1] * scales)[features], offsets) + weights[-1]
+        log_odds = rows.dot(weights[:-1] * scales) + weights[-1]
         errors = sigmoid(log_odds) - labels
-        slopes = np.append(np.bincount(features, np.repeat(errors, sizes), len(scales)) * scales, errors.sum())
+        per_feature = np.bincount(rows.features, np.repeat(errors, sizes) * rows.values, len(scales))
+        slopes = np.append(per_feature * scales, errors.sum())
         loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + np.sum(penalties * weights**2) / 2
         return loss, slopes + penalties * weights
 

@@ -1,9 +1,9 @@
 """Toxicity by a linear classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and bigrams" (2012). A feature is the presence of
-a hashed n-gram, so an insult weighs as much in a long text as in a short one. The ratios are counted
-over all labelled texts; n-grams whose ratio could be chance are left out, so that the thousands
-of harmless ones in a long text add no noise.
+The method is that of Wang and Manning, "Baselines and bigrams" (2012). A feature is the logarithm
+of a hashed n-gram's count, not its share, so an insult weighs as much in a long text as in a short one.
+The ratios are counted over all labelled texts; n-grams whose ratio could be chance are left out, so
+that the thousands of harmless ones in a long text add no noise.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN, as_bytes, offsets_of, segment_sums, sorted_distinct
+from starloom.llm.arrays import GOLDEN, as_bytes, offsets_of, sorted_distinct
 from starloom.llm.count_tables import count_table
 from starloom.llm.samples import uniform
-from starloom.llm.sparse_logistic import fit_logistic, sigmoid
+from starloom.llm.sparse_logistic import SparseRows, fit_logistic, sigmoid
 from starloom.llm.texts import measured, text_blocks
 from starloom.operators.lookups import look_up
 from starloom.storage import Scratch
 
-GRAM_LENGTHS = range(3, 6)
+GRAM_LENGTHS = range(4, 9)
 SLOT_BITS = 22
 SLOTS = 1 << SLOT_BITS
 CHARACTERS_AT_ONCE = 1 << 18
@@ -33,6 +33,7 @@ MIN_EVIDENCE = 19.5
 MIN_RATIO = 1.0
 # Labels are two numbers each. Up to this many are broadcast, so that the texts need not be shuffled to meet them.
 MAX_BROADCAST_LABELS = 2_000_000
+_BLANKS_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 class ToxicityModel(NamedTuple):
@@ -59,7 +60,7 @@ def fit_toxicity_model(
     max_features: int = 1 << 14,
     sample_rows: int = 100_000,
     sample_entries: int = 2_000_000,
-    penalty: float = 10.0,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from ``labelled_texts``: the ratios from all rows, and the linear weights from a sample.
 
@@ -74,17 +75,8 @@ def fit_toxicity_model(
         return ToxicityModel(features, ratios, -20.0)
 
     share = min(sample_rows / counts[:, SLOTS].sum(), sample_entries / max(counts[:, slots].sum(), 1))
-
-    def as_list(texts: pa.Array) -> list[pa.Array]:
-        present, offsets = _present_features(texts, features)
-        return [pa.ListArray.from_arrays(offsets, present)]
-
-    drawn = examples.withColumn("draw", uniform("doc_id")).where(F.col("draw") < float(share))
-    sample = drawn.select("draw", "toxic", measured(F.col("text"), as_list, "present array<int>")["present"].alias("present"))
-    sample = Scratch(examples.sparkSession).keep(sample).distinct().orderBy("draw", "present").limit(sample_rows).toArrow()
-    present = sample["present"].combine_chunks()
-    offsets, labels = offsets_of(present.value_lengths().to_numpy()), sample["toxic"].to_numpy()
-    weights, bias = fit_logistic(present.flatten().to_numpy().astype(np.intp), offsets, ratios, labels, penalty)
+    rows, labels = _training_rows(examples, features, float(share), sample_rows)
+    weights, bias = fit_logistic(rows, ratios, labels, penalty)
     return ToxicityModel(features, weights * ratios, bias)
 
 
@@ -92,8 +84,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The probability that a text is toxic. A null text counts as an empty one, which scores by the bias alone."""
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        present, offsets = _present_features(texts, model.features)
-        return [sigmoid(segment_sums(model.weights[present], offsets) + model.bias)]
+        return [sigmoid(_feature_rows(texts, model.features).dot(model.weights) + model.bias)]
 
     return measured(text, score, "score double")["score"]
 
@@ -113,7 +104,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     return docs.where(toxicity(F.col("text"), model) < threshold)
 
 
-def gram_slots(text: bytes) -> Iterable[np.ndarray]:
+def _gram_slots(text: bytes) -> Iterable[np.ndarray]:
     """The slots of the n-grams of a lower-cased text with a space at each end, a bounded stretch at a time."""
     folded = f" {text.translate(_BLANKS_TO_SPACE).decode(errors='replace').lower()} "
     for start in range(0, len(folded), CHARACTERS_AT_ONCE):
@@ -125,9 +116,6 @@ def gram_slots(text: bytes) -> Iterable[np.ndarray]:
         yield (np.concatenate(hashes[GRAM_LENGTHS[0] - 1 :]) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
-_BLANKS_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
-
-
 def _count_grams(batches: Iterable[pa.RecordBatch], table: np.ndarray) -> None:
     """Per label, count the texts that have each slot, and in one more cell the texts themselves."""
     for batch in batches:
@@ -135,7 +123,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch], table: np.ndarray) -> None:
             for texts in text_blocks(batch["text"].filter(batch["toxic"].to_numpy(zero_copy_only=False) == label)):
                 counts[SLOTS] += len(texts)
                 for text in as_bytes(texts):
-                    stretches = [sorted_distinct(slots.astype(np.int32)) for slots in gram_slots(text)]
+                    stretches = [sorted_distinct(slots.astype(np.int32)) for slots in _gram_slots(text)]
                     # An index that occurs twice is still counted once.
                     counts[np.concatenate(stretches)] += 1
 
@@ -157,10 +145,26 @@ def _telling_slots(counts: np.ndarray, texts: np.ndarray, limit: int) -> tuple[n
     return slots[best], ratios[best]
 
 
-def _present_features(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, and the offsets at which each text's features begin."""
-    present = []
+def _feature_rows(texts: pa.Array, features: np.ndarray) -> SparseRows:
+    counted = []
     for text in as_bytes(texts):
-        found = [own[own >= 0] for own in map(features.take, gram_slots(text))]
-        present.append(sorted_distinct(np.concatenate(found, dtype=np.int32)))
-    return np.concatenate(present), offsets_of([len(own) for own in present])
+        found = [own[own >= 0] for own in map(features.take, _gram_slots(text))]
+        counted.append(np.unique(np.concatenate(found, dtype=np.int32), return_counts=True))
+    present, counts = zip(*counted)
+    return SparseRows(np.concatenate(present), np.log2(1 + np.concatenate(counts)), offsets_of(list(map(len, present))))
+
+
+def _training_rows(examples: DataFrame, features: np.ndarray, share: float, limit: int) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels of a ``share`` of the examples, ``limit`` at most."""
+
+    def as_lists(texts: pa.Array) -> list[pa.Array]:
+        rows = _feature_rows(texts, features)
+        return [pa.ListArray.from_arrays(rows.offsets, part) for part in (rows.features, rows.values)]
+
+    drawn = examples.withColumn("draw", uniform("doc_id", "text")).where(F.col("draw") < share)
+    described = drawn.withColumn("row", measured(F.col("text"), as_lists, "features array<int>, values array<double>"))
+    stored = Scratch(examples.sparkSession).keep(described.select("draw", "toxic", "row.*"))
+    sample = stored.orderBy("draw").limit(limit).distinct().toArrow().sort_by("draw")
+    present, values = (sample[name].combine_chunks() for name in ("features", "values"))
+    offsets = offsets_of(present.value_lengths().to_numpy())
+    return SparseRows(present.flatten().to_numpy(), values.flatten().to_numpy(), offsets), sample["toxic"].to_numpy()
