@@ -157,9 +157,9 @@ def _pivot_links(members: DataFrame, suspects: DataFrame, likeness: Likeness, sc
         return pa.array(likeness.may_hold(*registers, *sizes))
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        details = suspects.select("node", F.struct(*columns))
-        with_one = look_up(pairs, details.toDF("node", "one"), ["node"])
-        return look_up(with_one, details.toDF("pivot", "other"), ["pivot"], origin=pairs)
+        details, hot = suspects.select("node", F.struct(*columns)), HotKeys(pairs, ["node"], ["pivot"])
+        with_one = look_up(pairs, details.toDF("node", "one"), ["node"], hot=hot)
+        return look_up(with_one, details.toDF("pivot", "other"), ["pivot"], hot=hot)
 
     pairs = scratch.keep(members.where("node != pivot").select("node", "pivot").distinct())
     likely = with_both(pairs, "n_shingles", "registers").where(may_be_alike("one", "other"))
