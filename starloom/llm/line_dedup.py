@@ -25,7 +25,7 @@ from starloom.llm.arrays import as_bytes
 from starloom.llm.cuckoo import CuckooFilter
 from starloom.llm.texts import boxed, row_key, text_blocks
 from starloom.operators.joins import constant_rows
-from starloom.operators.lookups import look_up
+from starloom.operators.lookups import HotKeys, look_up
 from starloom.storage import Scratch
 
 KEY = ["key_high", "key_low"]
@@ -110,7 +110,7 @@ class LineIndex:
         touched = self.scratch.keep(marked.where("leaves").select(*KEY).distinct())
         staying = F.when(F.isnull("leaves"), F.col("doc_id"))
         changes = (
-            look_up(marked, touched, KEY, "left_semi", origin=self.references)
+            look_up(marked, touched, KEY, "left_semi", hot=HotKeys(self.references, KEY))
             .groupBy(*KEY)
             .agg(F.count(staying).alias("holders"), F.min(staying).alias("owner"), F.count("*").alias("before"))
         )

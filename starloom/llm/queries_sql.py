@@ -12,6 +12,13 @@ def _words(text: str) -> str:
     return f"regexp_extract_all({text}, '[^{_BLANK}]+')"
 
 
+def _crc32(ascii_text: str) -> str:
+    """The usual CRC-32, bit by bit, since DuckDB has no function for it."""
+    bits = f"[(ascii({ascii_text}[i // 8 + 1]) >> (i % 8))::BIGINT FOR i IN range(8 * length({ascii_text}))]"
+    step = f"lambda crc, next_bit: xor(crc >> 1, (xor(crc, next_bit) & 1) * {0xEDB88320})"
+    return f"xor(list_reduce({bits}, {step}, {0xFFFFFFFF}), {0xFFFFFFFF})"
+
+
 DEDUPLICATED_LINES = f"""
 WITH split AS (SELECT row_number() OVER () AS row_no, doc_id, string_split({_TEXT}, chr(10)) AS lines FROM documents),
 lines AS (SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
@@ -28,8 +35,8 @@ FROM judged GROUP BY row_no, doc_id
 # The language-model scores without those of the context-mixing model.
 WORD_MODEL_SCORES = f"""
 WITH split AS (
-    SELECT row_number() OVER () AS row_no, doc_id, coalesce(crc32(doc_id::VARCHAR) % 7 = 2, false) AS held_out,
-        list_append({_words(_lower(_TEXT))}, '') AS tokens
+    SELECT row_number() OVER () AS row_no, doc_id, list_append({_words(_lower(_TEXT))}, '') AS tokens,
+        coalesce({_crc32("(doc_id::VARCHAR)")} % 7 = 2, false) AS held_out
     FROM documents
 ),
 tokens AS (SELECT row_no, doc_id, held_out, unnest(tokens) AS token FROM split),
