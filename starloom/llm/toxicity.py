@@ -33,6 +33,7 @@ MIN_EVIDENCE = 19.5
 MIN_RATIO = 1.0
 # Labels are two numbers each. Up to this many are broadcast, so that the texts need not be shuffled to meet them.
 MAX_BROADCAST_LABELS = 2_000_000
+_TINY = 1e-9
 _BLANKS_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
@@ -129,20 +130,26 @@ def _count_grams(batches: Iterable[pa.RecordBatch], table: np.ndarray) -> None:
 
 
 def _telling_slots(counts: np.ndarray, texts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots whose presence depends most surely on the label, with their log-count ratios."""
-    slots = np.flatnonzero(counts.sum(axis=0) > 1)
-    having, texts = counts[:, slots].astype(np.float64), texts[:, None].astype(np.float64)
-    overall = having.sum(axis=0) / max(texts.sum(), 1)
-    clean, toxic = (having + texts / max(texts.sum(), 1) + 1e-9) / (texts + 1e-9)
+    """The slots whose presence depends most surely on the label, with their log-count ratios.
+
+    ``counts`` has a row for each label, and ``texts`` the number of texts with that label.
+    """
+    texts = texts[:, None].astype(np.float64) + _TINY
+    evidence = np.concatenate([_evidence(some, texts) for some in np.array_split(counts, 64, axis=1)])
+    slots = np.flatnonzero(evidence >= MIN_EVIDENCE)
+    # One extra occurrence, shared between the labels by their sizes, smooths the ratio without tilting it.
+    clean, toxic = counts[:, slots] / texts + 1 / texts.sum()
     ratios = np.log(toxic / clean)
+    strong = np.flatnonzero(np.abs(ratios) >= MIN_RATIO)
+    best = strong[np.argsort(-evidence[slots[strong]], kind="stable")[:limit]]
+    return slots[best], ratios[best]
 
-    def divergence(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        return 2 * np.sum(seen * np.log((seen + 1e-9) / (expected + 1e-9)), axis=0)
 
-    evidence = divergence(having, overall * texts) + divergence(texts - having, (1 - overall) * texts)
-    telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (np.abs(ratios) >= MIN_RATIO))
-    best = telling[np.argsort(-evidence[telling], kind="stable")[:limit]]
-    return slots[best], ratios[best]
+def _evidence(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Each slot's likelihood-ratio statistic against its presence being independent of the label."""
+    seen = np.stack([counts, np.maximum(texts - counts, 0)]) + _TINY
+    expected = seen.sum(axis=1, keepdims=True) * texts / texts.sum()
+    return 2 * np.sum(seen * np.log(seen / expected), axis=(0, 1)).astype(np.float32)
 
 
 def _feature_rows(texts: pa.Array, features: np.ndarray) -> SparseRows:
