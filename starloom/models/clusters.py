@@ -17,22 +17,27 @@ from starloom.storage import Scratch
 
 # Centres have settled when none moves further than this many standard deviations.
 SETTLED_MOVE = 0.002
-MAX_ITERATIONS = 300
 MAX_STARTS = 10
 
 
-def cluster_rows(distinct_rows: DataFrame, columns: Sequence[str], clusters: int, seed: int) -> DataFrame:
-    """Add each row's ``cluster`` by k-means on the standardised columns, starting anew if a cluster stays empty."""
+def cluster_rows(
+    distinct_rows: DataFrame, columns: Sequence[str], clusters: int, seed: int, max_iterations: int = 1000
+) -> DataFrame:
+    """Add each row's ``cluster`` by k-means on the standardised columns.
+
+    A start that leaves a cluster empty, or has not settled within ``max_iterations``, is followed by another.
+    """
     scaler = Scaler.fit(distinct_rows, {column: column for column in columns})
     if scaler.row_count < 2:
         return distinct_rows.withColumn("cluster", F.lit(0))
     points = scaler.apply(distinct_rows).withColumn("features", array_to_vector(F.array(*scaler.scores)))
     for start in range(MAX_STARTS):
-        k_means = KMeans(k=clusters, predictionCol="cluster", tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS)
+        k_means = KMeans(k=clusters, predictionCol="cluster", tol=SETTLED_MOVE, maxIter=max_iterations)
         model = k_means.setSeed(seed + start).setInitSteps(2 + start).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(clusters, scaler.row_count):
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if model.summary.numIter < max_iterations and filled == min(clusters, scaler.row_count):
             return model.transform(points).select(*distinct_rows.columns, "cluster")
-    raise RuntimeError(f"Each of {MAX_STARTS} starts left a cluster empty")
+    raise RuntimeError(f"Each of {MAX_STARTS} starts left a cluster empty or did not settle")
 
 
 def risk_profiles(spark: SparkSession, data_dir: str, profiles: int = 4, seed: int = 1) -> DataFrame:

@@ -24,7 +24,8 @@ INCIDENCE_TERMS = {column: column for column in (*FACTOR_COLUMNS, "screening_rat
 
 # Newton's method doubles its correct digits with each step, so a last step this small leaves an error near 1e-12.
 SETTLED_STEP = 1e-6
-MAX_STEPS = 100
+# A step this long that promises this little more log-likelihood is running off towards an infinite coefficient.
+RUNAWAY_STEP, RUNAWAY_GAIN = 0.01, 1e-9
 
 
 class Fit(NamedTuple):
@@ -49,11 +50,12 @@ def fit_least_squares(rows: DataFrame, features: Mapping[str, str], outcome: str
     return Fit(coefficients, scaler.row_count, solution @ vector / scaler.row_count if spread.deviation else None)
 
 
-def fit_poisson(rows: DataFrame, features: Mapping[str, str], count: str, exposure: str) -> Fit:
+def fit_poisson(rows: DataFrame, features: Mapping[str, str], count: str, exposure: str, max_steps: int = 100) -> Fit:
     """Fit ``count`` as Poisson with mean ``exposure * exp(linear function)`` by maximum likelihood.
 
     Each step of Newton's method is one pass without a shuffle, and about four suffice. A step that
-    lowers the likelihood is halved. Where no finite fit exists the steps never settle.
+    lowers the likelihood is halved. There are no coefficients if the fit is singular or runs off to
+    infinity. A fit that does neither and has not settled after ``max_steps`` raises ``RuntimeError``.
     """
     scaler = Scaler.fit(rows, features)
     terms = ["1D", *scaler.scores]
@@ -62,8 +64,10 @@ def fit_poisson(rows: DataFrame, features: Mapping[str, str], count: str, exposu
     # Start from the weighted least-squares fit to the logarithms of the observed rates.
     observed = scored.selectExpr("*", "(count + 0.5D) * ln((count + 0.5D) / exposure) AS pull")
     best = solve_if_unique(*sums_of_products(observed, terms, [f"{term} * pull" for term in terms], "(count + 0.5D)"))
+    if best is None:
+        return Fit(None, scaler.row_count)
     best_likelihood, step = -np.inf, 0.0
-    for _ in range(MAX_STEPS if best is not None else 0):
+    for _ in range(max_steps):
         trial = best + step
         expected = scored.selectExpr("*", f"{linear(trial, terms)} AS log_rate").selectExpr(
             "*", "exposure * exp(log_rate) AS expected"
@@ -76,11 +80,11 @@ def fit_poisson(rows: DataFrame, features: Mapping[str, str], count: str, exposu
             step /= 2
             continue
         best, best_likelihood, step = trial, likelihood, solve_if_unique(curvature, np.array(gradient))
-        if step is None:
-            break
+        if step is None or (np.abs(step).max() > RUNAWAY_STEP and step @ gradient < RUNAWAY_GAIN):
+            return Fit(None, scaler.row_count)
         if np.abs(step).max() < SETTLED_STEP:
             return Fit(scaler.in_own_units(best + step), scaler.row_count)
-    return Fit(None, scaler.row_count)
+    raise RuntimeError(f"The Poisson fit has not settled after {max_steps} steps")
 
 
 def survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:

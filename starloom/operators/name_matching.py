@@ -6,7 +6,8 @@ Each kind of evidence gives a name some *keys*, and names that share a key are t
 - spelling: the same letters, whatever their case, accents, blanks and punctuation.
 - typo: the same letters once one is left out of either name or both, in the same region and with
   the same urbanisation. That covers a missing, extra or wrong letter and two swapped ones.
-- title: the same words apart from formal ones such as "Republic of", in the same region.
+- title: the same words apart from formal ones such as "Republic of", in the same region and with
+  close figures.
 - abbreviation: the same initial and figures, provided that one name is the other with letters left out.
 - renamed: the same figures. Only a blank name or one that is no longer reported follows this key.
 
@@ -15,6 +16,8 @@ Under each key, names link to the most preferred one, so the work grows with the
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +30,26 @@ FIGURES = ("region", "urbanization_rate", "gdp_per_capita")
 EVIDENCE = ("spelling", "typo", "title", "abbreviation", "renamed")
 # Words of state that are often shortened, moved or left out, and do not tell countries apart.
 FORMAL_WORDS = ("the", "of", "republic", "rep", "kingdom", "federation", "fed", "union", "state")
-MIN_TYPO_LENGTH = 4
-# Figures that come with a smaller share of a name's reports may be misfiled, and are no evidence.
-MIN_SHARE_OF_REPORTS = 0.1
+# Figures within this ratio of each other are always close, and those beyond its square never.
+CLOSE_RATIO = 1.15
 
 
-def standard_names(mentions: DataFrame, scratch: Scratch) -> DataFrame:
+def standard_names(
+    mentions: DataFrame, scratch: Scratch, *, min_typo_length: int = 4, min_share: float = 0.1
+) -> DataFrame:
     """Match the names in rows of ``country``, its ``FIGURES``, a number of ``reports`` and maybe a ``country_id``.
 
     Returns each name with its ``reports``, its ``standard_name``, the ``evidence`` for the match (null
     for a standard name) and the ``country_id`` that all its group should use (null if it has none).
+
+    A name under ``min_typo_length`` letters is not taken for a typo, since one letter is too much of it.
+    Figures that come with less than ``min_share`` of a name's reports may be misfiled and are no
+    evidence, unless they are stored or are its commonest. So every name keeps at least one set.
     """
     totals = F.sum("reports").alias("reports"), F.min("country_id").alias("country_id")
     descriptions = scratch.keep(mentions.where("country IS NOT NULL").groupBy("country", *FIGURES).agg(*totals))
     names = scratch.keep(_with_words(descriptions.groupBy("country").agg(*totals)))
-    keys = _match_keys(_with_trusted_figures(names, descriptions))
+    keys = _match_keys(_with_trusted_figures(names, descriptions, min_share), min_typo_length)
     links = _follow_to_the_end(scratch.keep(_best_links(keys)), scratch)
 
     matched = names.join(links, "country", "left").withColumn("standard_name", F.coalesce("leader", "country"))
@@ -65,13 +73,18 @@ def _with_words(names: DataFrame) -> DataFrame:
     return worded.withColumns({"letters": F.array_join("words", ""), "preference": preference})
 
 
-def _with_trusted_figures(names: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """One row per name and set of figures that is stored for it or that enough of its reports give."""
+def _with_trusted_figures(names: DataFrame, descriptions: DataFrame, min_share: float) -> DataFrame:
+    """One row per name and set of figures that is stored for it, is its commonest, or is given often enough."""
     figures = descriptions.selectExpr("country", *FIGURES, "reports AS support", "country_id IS NOT NULL AS is_stored")
-    return figures.join(names, "country").where(f"is_stored OR support >= {MIN_SHARE_OF_REPORTS} * reports")
+    standing = F.struct("support", *FIGURES)
+    commonest = names.join(figures.groupBy("country").agg(F.max(standing).alias("commonest")), "country")
+    is_frequent = F.col("support") >= min_share * F.col("reports")
+    return figures.join(splittable(commonest), "country").where(
+        F.col("is_stored") | is_frequent | (standing == F.col("commonest"))
+    )
 
 
-def _match_keys(described: DataFrame) -> DataFrame:
+def _match_keys(described: DataFrame, min_typo_length: int) -> DataFrame:
     """One row per name and ``key``, with the ``rank`` of the key's evidence."""
     letters, initial = F.col("letters"), F.substring("letters", 1, 1)
     core = F.array_sort(F.array_except("words", F.lit(list(FORMAL_WORDS))))
@@ -85,14 +98,21 @@ def _match_keys(described: DataFrame) -> DataFrame:
         rest = F.concat(F.left(letters, position - 1), F.substr(letters, position + 1))
         return key(rest, "region", "urbanization_rate")
 
+    def cells(figure: str) -> list[Column]:
+        """Two neighbouring cells of a logarithmic grid, so that close figures share one."""
+        cell = F.floor(F.log(CLOSE_RATIO, figure))
+        return [cell, cell + 1]
+
     def offer(evidence: str, applies: Column, keys: Column) -> Column:
         return F.struct(F.lit(EVIDENCE.index(evidence)).alias("rank"), F.when(applies, keys).alias("keys"))
 
     shortened = F.transform(F.sequence(F.lit(0), F.length(letters)), without_letter)
+    nearby = product(cells("urbanization_rate"), cells("gdp_per_capita"))
+    titled = F.array(*(key(core, "region", F.array(*cell)) for cell in nearby))
     offers = F.array(
         offer("spelling", letters != "", F.array(letters)),
-        offer("typo", (F.length(letters) >= MIN_TYPO_LENGTH) & has_urbanisation, shortened),
-        offer("title", (F.size(core) > 0) & F.isnotnull("region"), F.array(key(core, "region"))),
+        offer("typo", (F.length(letters) >= min_typo_length) & has_urbanisation, shortened),
+        offer("title", (F.size(core) > 0) & F.isnotnull("region") & (has_urbanisation | has_gdp), titled),
         offer("abbreviation", has_urbanisation & has_gdp, F.array(key(initial, *FIGURES))),
         offer("renamed", has_urbanisation | has_gdp, F.array(key(*FIGURES))),
     )

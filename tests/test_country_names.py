@@ -55,6 +55,19 @@ def test_variants_join_their_country_and_look_alikes_do_not(spark, tmp_path):
     )
 
 
+def test_many_descriptions_hide_no_variant_and_a_shared_title_joins_no_strangers(spark, tmp_path):
+    delivered = [report(country=name, gdp_per_capita=1000 + step) for name in ("Arland", "ARLAND") for step in range(30)]
+    delivered += [
+        report(country="Arland"),
+        report(country="Kingdom of Belvia", gdp_per_capita=100, urbanization_rate=10),
+        report(country="Republic of Belvia", gdp_per_capita=90_000, urbanization_rate=80),
+        report(country="The Belvia Republic", gdp_per_capita=95_000, urbanization_rate=78),
+    ]
+    matched = country_names.match_names(spark, write_tables(tmp_path, health_stats=delivered))
+    expected = [("ARLAND", "Arland"), ("The Belvia Republic", "Republic of Belvia")]
+    assert_rows(matched.where("evidence IS NOT NULL").select("country", "standard_name"), expected)
+
+
 def test_every_name_appears_once_and_leads_to_a_standard_name(spark, on_every_input):
     def check(data_dir):
         rows = country_names.match_names(spark, data_dir).collect()

@@ -53,6 +53,15 @@ def test_poisson_without_a_finite_fit(spark, cases):
     assert regressions.fit_poisson(rows, {"x": "x"}, cases, "1D").coefficients is None
 
 
+def test_a_fit_that_has_not_settled_is_never_returned(spark, monkeypatch):
+    rows = spark.range(50, numPartitions=1).selectExpr("id AS x")
+    with pytest.raises(RuntimeError, match="not settled"):
+        regressions.fit_poisson(rows, {"x": "x"}, "x % 7", "1D", max_steps=1)
+    monkeypatch.setattr(clusters, "MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clusters.cluster_rows(rows, ["x"], 3, seed=1, max_iterations=1)
+
+
 def test_regressions_of_no_rows_have_null_terms(spark, empty_dir):
     assert_rows(regressions.survival_regression(spark, empty_dir).drop("term"), [(None, 0, None)] * 5)
     assert_rows(regressions.incidence_rate_ratios(spark, empty_dir).drop("term"), [(None, 0)] * 8)
