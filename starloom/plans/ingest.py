@@ -31,7 +31,7 @@ class RejectedFiles(Exception):
 
 
 def delivered_lines(load: Load, path: str) -> DataFrame:
-    """The lines of CSV files on disk. The table ``delivered_files`` gives each ``file_id`` its ``path``."""
+    """The lines of CSV files on disk. The table ``delivered_files`` gives each file's ``path`` and ``status``."""
     delivery = read_csv_lines(load.spark, path, load.scratch)
     load.replace(DELIVERED_FILES, delivery.files)
     return delivery.lines

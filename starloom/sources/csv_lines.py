@@ -1,94 +1,123 @@
 """CSV files on disk as a table of logical lines, which is what the CSV loads read.
 
-A quoted field may hold line breaks, so a record can span several physical lines. Spark's own
-``multiLine`` mode handles that by giving each file to one task. Here files are split between tasks
-as plain text: a line with an odd number of quotes opens or closes a multi-line record, and which of
-the two follows from how many such lines come before it in its file.
+A quoted field may hold line breaks, so a task that starts in the middle of a file cannot know
+whether it is inside quotes. Spark's own ``multiLine`` mode therefore gives each file to one task.
+Here a first pass checks each split under both assumptions and reports one row; chaining those rows
+settles each split's state and first line number. A second pass then writes the lines, and only the
+few that cross the edge of a batch are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict
+from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from starloom.operators.keys import number_rows, with_provisional_ids
+from starloom.sources.csv_cursor import Cursor
 from starloom.storage import Scratch
 
-# A quote that is not closed within this many lines is taken to be a stray one. Its lines stay
-# separate, so the load sees a malformed record instead of one record the size of the file.
-MAX_RECORD_LINES = 10_000
+_CURSOR = "struct<in_quotes: boolean, lines: bigint, undecodable_line: bigint, malformed_line: bigint>"
+_CHECKED = f"path string, start bigint, split bigint, cursors array<{_CURSOR}>"
+_FILES = pa.schema({"file_id": "int64", "path": "string", "status": "string", "fault_line": "int64"})
+_PARTS = "file_id bigint, line_no bigint, line_text string, part bigint"
+# A part of a line is numbered by its split's place in the file, above its batch's place in the split.
+_BATCH_BITS = 32
 
 
 class CsvLines(NamedTuple):
-    """``lines`` holds ``file_id``, ``line_no`` and ``line_text``; ``files`` gives each ``file_id`` its ``path``."""
+    """``lines`` holds ``file_id``, ``line_no`` and ``line_text``.
+
+    ``files`` gives each ``file_id`` its ``path`` and its ``status``: ``read``, or else ``encoding`` or
+    ``malformed`` with the first ``fault_line``.
+    """
 
     lines: DataFrame
     files: DataFrame
 
 
-def read_csv_lines(
-    spark: SparkSession, path: str, scratch: Scratch, max_record_lines: int = MAX_RECORD_LINES
-) -> CsvLines:
-    """Read a file, a folder or a glob pattern of UTF-8 files whose lines end in LF or CRLF.
+def read_csv_lines(spark: SparkSession, path: str, scratch: Scratch) -> CsvLines:
+    """Read a file, a folder or a glob pattern of files whose lines end in LF, CRLF or CR.
 
-    Files are numbered in the order of their paths. ``line_no`` is the physical line on which a
-    record starts, as an editor shows it.
+    Files are numbered in the order of their paths, and lines from 1. A file that is not UTF-8, or has
+    a quote that is stray or never closed, gives only a line 0 without text, which every load rejects.
+    Files are split between tasks at line feeds, so one without any is read by a single task.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    physical = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.validate_utf8("value").alias("text"),
-        (quotes % 2 == 1).alias("unbalanced"),
-    )
-    stored = scratch.keep(with_provisional_ids(physical, "place"))
-    splits = scratch.keep(_split_offsets(stored))
-    files = number_rows(splits.select("path").distinct().orderBy("path"), "file_id", scratch)
-    located = stored.join(scratch.keep(splits.join(files, "path")), ["path", "split"])
-    numbered = located.withColumn("line_no", F.col("place") + F.col("line_offset"))
-    return CsvLines(_logical_lines(numbered, scratch.keep(_multi_line_parts(numbered, max_record_lines))), files)
-
-
-def _split_offsets(stored: DataFrame) -> DataFrame:
-    """For each split of a file, what turns a place into a line number, and the unbalanced lines before it."""
-    splits = stored.groupBy("path", "split").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("lines"), F.count_if("unbalanced").alias("unbalanced")
-    )
-    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    return splits.select(
-        "path",
-        "split",
-        (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_place")).alias("line_offset"),
-        F.zeroifnull(F.sum("unbalanced").over(earlier)).alias("unbalanced_before"),
-    )
-
-
-def _multi_line_parts(numbered: DataFrame, max_record_lines: int) -> DataFrame:
-    """The physical lines of multi-line records, each with the ``record_line`` on which its record starts."""
-    rank = F.col("unbalanced_before") + F.row_number().over(Window.partitionBy("file_id", "split").orderBy("line_no"))
-    return (
-        numbered.where("unbalanced")
-        .withColumn("pair", F.ceil(rank / 2))
-        .groupBy("file_id", "pair")
-        .agg(F.min("line_no").alias("record_line"), F.max("line_no").alias("last_line"))
-        .where(F.col("last_line") - F.col("record_line") < max_record_lines)
-        .select("file_id", "record_line", F.explode(F.sequence("record_line", "last_line")).alias("line_no"))
-    )
-
-
-def _logical_lines(numbered: DataFrame, parts: DataFrame) -> DataFrame:
-    """Join the parts of each multi-line record; all other lines pass through."""
-    placed = numbered.join(parts, ["file_id", "line_no"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined = (
-        placed.where("record_line IS NOT NULL")
-        .groupBy("file_id", "record_line")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-        .withColumnRenamed("record_line", "line_no")
+    physical = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "concat(binary(value), X'0A') AS data",
     )
-    lines = placed.where("record_line IS NULL").select(*joined.columns).union(joined)
-    text = F.col("text")
-    without_terminator = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.select("file_id", "line_no", without_terminator.alias("line_text"))
+    schema = to_arrow_schema(StructType.fromDDL(_CHECKED))
+    listing, starts = _chain_splits(physical.mapInArrow(partial(_check_splits, schema=schema), _CHECKED).toArrow())
+    files = spark.createDataFrame(listing)
+    parts = scratch.keep(physical.select("split", "data").mapInArrow(partial(_read_splits, starts=starts), _PARTS))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "line_text")))["line_text"]
+    rejoined = parts.where("part IS NOT NULL").groupBy("file_id", "line_no").agg(F.array_join(in_order, "").alias("line_text"))
+    unread = files.where("status <> 'read'").selectExpr("file_id", "0L", "string(NULL)")
+    return CsvLines(parts.where("part IS NULL").drop("part").union(scratch.keep(rejoined.union(unread))), files)
+
+
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        changes = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
+        return (batch[start:stop] for start, stop in pairwise([0, *changes, len(batch)]))
+
+    return groupby((run for batch in batches for run in cut(batch)), lambda run: run["split"][0].as_py())
+
+
+def _bytes_of(run: pa.RecordBatch) -> np.ndarray:
+    values = run["data"].cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(data, np.uint8)[first:last]
+
+
+def _check_splits(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for _, runs in _by_split(batches):
+        cursors = Cursor(in_quotes=False), Cursor(in_quotes=True)
+        for run in runs:
+            for cursor in cursors:
+                cursor.check(_bytes_of(run))
+        (split,) = run[:1].drop_columns("data").to_pylist()
+        yield pa.RecordBatch.from_pylist([split | {"cursors": list(map(asdict, cursors))}], schema)
+
+
+def _chain_splits(checked: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The table of files, and a row for each split of a readable one that tells where in which file it starts."""
+    files, starts = [], []
+    in_order = checked.sort_by([("path", "ascending"), ("start", "ascending")]).to_pylist()
+    for file_id, (path, splits) in enumerate(groupby(in_order, lambda split: split["path"]), start=1):
+        cursor, own = Cursor(), []
+        for place, split in enumerate(splits):
+            own.append((split["split"], file_id, place, cursor.in_quotes, cursor.lines))
+            cursor.skip(Cursor(**split["cursors"][cursor.in_quotes]))
+        status, fault_line = cursor.verdict()
+        files.append({"file_id": file_id, "path": path, "status": status, "fault_line": fault_line})
+        starts += own if status == "read" else []
+    return pa.Table.from_pylist(files, _FILES), np.array(starts, np.int64).reshape(-1, 5)
+
+
+def _read_splits(batches: Iterable[pa.RecordBatch], starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The lines of the readable files. ``part`` orders the parts of a line, and is null for a whole one."""
+    for split, runs in _by_split(batches):
+        for _, file_id, place, in_quotes, lines in starts[starts[:, 0] == split].tolist():
+            cursor = Cursor(bool(in_quotes), lines)
+            for part, run in enumerate(runs, place << _BATCH_BITS):
+                first_line, continues = cursor.lines + 1, cursor.in_quotes
+                texts = cursor.read(_bytes_of(run))
+                is_whole = np.ones(len(texts), bool)
+                is_whole[0] &= not continues
+                is_whole[-1] &= not cursor.in_quotes
+                numbers = {"file_id": np.full(len(texts), file_id), "line_no": first_line + np.arange(len(texts))}
+                parts = pa.array(np.full(len(texts), part), mask=is_whole)
+                yield pa.record_batch({**numbers, "line_text": texts, "part": parts})

@@ -57,7 +57,8 @@ def describe_files(lines: DataFrame) -> DataFrame:
     headers = lines.where("line_no = 1").select("file_id", csv_fields.header_names(line).alias("header"))
     lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.coalesce("header", F.array()))
     fault = (
-        F.when(F.isnotnull("first_malformed"), F.format_string("line %d is malformed", "first_malformed"))
+        F.when(F.col("first_malformed") == 0, "the file cannot be read as CSV text")
+        .when(F.isnotnull("first_malformed"), F.format_string("line %d is malformed", "first_malformed"))
         .when(F.size(lacking) > 0, F.format_string("the header lacks %s", F.array_join(lacking, ", ")))
         .when(F.col("widest_line") > F.size("header"), "a line has more fields than the header")
     )

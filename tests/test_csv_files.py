@@ -1,7 +1,9 @@
 """Reading and writing CSV files on disk. The broken files are made up for these tests."""
 
 import gzip
+from itertools import cycle
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -14,14 +16,23 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import EXPORT_HEADER, FLAT_HEADER, csv_line, lines_of
 
 
-def test_records_are_whole_however_a_file_is_split_between_tasks(spark, scratch, tmp_path, configure):
+@pytest.mark.parametrize("ends", [["\n"], ["\r\n"], ["\r"], ["\r", "\r\n", "\n"]])
+def test_records_are_whole_however_a_file_is_split_between_tasks(spark, scratch, tmp_path, configure, ends):
     configure("spark.sql.files.maxPartitionBytes", "97")
-    shapes = ["plain,{}", '"two\nlines",{}', '"a ""quoted""\n\n""word""",{}', '"x\ny","z\r\n{}"']
-    records = [shapes[number % 4].format(number) for number in range(120)]
-    (tmp_path / "a.csv").write_bytes("\r\n".join(records).encode())
-    starts = [1 + sum(record.count("\n") + 1 for record in records[:place]) for place in range(len(records))]
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    shapes = ["plain,{}", '"two\nlines",{}', '"a ""quoted""\n\n""wörd""",{}', '"x\ry","z\r\n{}"', ""]
+    records = [shapes[number % 5].format(number) for number in range(119)]
+    ended = (record + end for record, end in zip(records[:-1], cycle(ends)))
+    (tmp_path / "a.csv").write_bytes("".join([*ended, records[-1]]).encode())
     lines = read_csv_lines(spark, str(tmp_path), scratch).lines
-    assert_rows(lines, [(1, start, record) for start, record in zip(starts, records)])
+    assert_rows(lines, [(1, line_no, record) for line_no, record in enumerate(records, start=1)])
+
+
+def test_a_field_may_hold_any_number_of_line_breaks(spark, scratch, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "30000")
+    record = '1,"' + "".join(f"{number}\n" for number in range(20_000)) + '"'
+    (tmp_path / "a.csv").write_text(f"id,note\n{record}\n2,x\n")
+    assert_rows(read_csv_lines(spark, str(tmp_path), scratch).lines, [(1, 1, "id,note"), (1, 2, record), (1, 3, "2,x")])
 
 
 def test_files_are_numbered_by_path_and_may_be_compressed_or_start_with_a_byte_order_mark(spark, scratch, tmp_path):
@@ -32,17 +43,28 @@ def test_files_are_numbered_by_path_and_may_be_compressed_or_start_with_a_byte_o
     assert {row.file_id: Path(row.path).name for row in delivery.files.collect()} == {1: "a.csv.gz", 2: "b.csv"}
 
 
-@pytest.mark.parametrize("lines", [['"open', "b", "c"], ['"open', "b", "c", 'closed too late"']])
-def test_a_stray_quote_loses_no_line(spark, scratch, tmp_path, lines):
-    (tmp_path / "a.csv").write_text("\n".join(lines))
-    found = read_csv_lines(spark, str(tmp_path), scratch, max_record_lines=3).lines
-    assert_rows(found, [(1, line_no, line) for line_no, line in enumerate(lines, start=1)])
+def test_an_unreadable_file_is_rejected_alone_with_its_reason(spark, scratch, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "9")
+    contents = [b"sound\n", b'a\n"open\nb\nc\n', b'a\nb\nc\nd\ne\nf\n5" disk\n7" disk\n', b'"a"b\n']
+    contents += [b"a\n\xc9land\n", b'x"y\n\xc9land\n']
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    delivery = read_csv_lines(spark, str(tmp_path), scratch)
+    expected = [(1, "read", None), (2, "malformed", 2), (3, "malformed", 7), (4, "malformed", 1), (5, "encoding", 2), (6, "encoding", 1)]
+    assert_rows(delivery.files.drop("path"), expected)
+    assert_rows(delivery.lines, [(1, 1, "sound"), *((file_id, 0, None) for file_id in range(2, 7))])
+    assert_rows(flat_csv.file_verdicts(delivery.lines).where("accepted_v1").select("file_id"), [(1,)])
 
 
-def test_text_in_another_encoding_is_refused(spark, scratch, tmp_path):
-    (tmp_path / "a.csv").write_text("Éland\n", encoding="latin-1")
-    with pytest.raises(Exception, match="INVALID_UTF8_STRING"):
-        read_csv_lines(spark, str(tmp_path), scratch)
+@pytest.mark.usefixtures("like_a_cluster")
+def test_only_the_lines_that_cross_an_edge_are_shuffled(spark, scratch, tmp_path, monkeypatch, capsys):
+    (tmp_path / "a.csv").write_text("a\nb\n")
+    monkeypatch.setattr(scratch, "keep", Mock(wraps=scratch.keep))
+    lines = read_csv_lines(spark, str(tmp_path), scratch).lines
+    for rows in (lines, *(call.args[0] for call in scratch.keep.call_args_list)):
+        rows.explain()
+        _, exchange, below = capsys.readouterr().out.partition("Exchange")
+        assert not exchange or "IsNotNull(part)" in below
 
 
 def test_flat_files_round_trip(spark, scratch, awkward_dir, tmp_path):
