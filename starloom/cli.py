@@ -15,9 +15,11 @@ from starloom import models, plans, streaming
 from starloom.operators.constraints import ConstraintViolation
 from starloom.plans import builds, exports
 from starloom.plans.ingest import RejectedFiles
+from starloom.plans.maintenance import FACT_MEASURES
 from starloom.session import build_session
 from starloom.sources import catalog
 from starloom.sources.warehouse import Warehouse
+from starloom.streaming.feed import REPORTS
 from starloom.streaming.runner import Pace
 
 log = logging.getLogger("starloom")
@@ -71,7 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     sql, register, compact = command("sql", _sql), command("register", _register), command("compact", _compact)
     sql.add_argument("query")
     register.add_argument("database")
-    for subparser in (build, split, sql, register, compact):
+    unused, drop = command("unused", _unused), command("drop", _drop)
+    unused.add_argument("--keep-versions", type=int, default=1, metavar="N", help="spare the newest N (default: 1)")
+    for subparser in (build, split, sql, register, compact, unused, drop):
         subparser.add_argument("--warehouse", required=True, help="the folder of the warehouse")
 
     command("jobs", _list_jobs)
@@ -102,6 +106,9 @@ def _sql(options: argparse.Namespace) -> None:
     """Query the published tables."""
     snapshot = _warehouse(options).snapshot()
     catalog.create_views(snapshot)
+    for table in (REPORTS, FACT_MEASURES):
+        if table.base.name in snapshot:
+            table.read(snapshot).createOrReplaceTempView(table.name)
     _deliver(snapshot.spark.sql(options.query), options)
 
 
@@ -118,6 +125,18 @@ def _compact(options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """Print the manifests and folders that no kept version uses. Remove them while no load is running."""
+    for path in _warehouse(options).reclaim(options.keep_versions):
+        print(path)
+
+
+def _drop(options: argparse.Namespace) -> None:
+    """Unpublish all tables, and print the manifests and folders that held them."""
+    for path in _warehouse(options).drop():
+        print(path)
+
+
 def _list_jobs(_options: argparse.Namespace) -> None:
     """List the jobs that the run command knows."""
     for name, job in jobs().items():

@@ -56,15 +56,16 @@ def verify_not_null(source: DataFrame, table: Table) -> None:
     )
 
 
-def verify_keys(star: StarFrames) -> None:
+def verify_keys(star: StarFrames, *, unique_facts: bool = True) -> None:
     """Raise ``ConstraintViolation`` unless all keys are unique and non-null and all foreign keys have members.
 
     The check is exact and needs no join: ids are packed 64 to a word, as one bit set for those that
     exist and one for those that facts use, so serial ids shrink 64-fold before the shuffle and a hot
-    id is a single bit.
+    id is a single bit. Without ``unique_facts`` the facts' own ids may repeat, as in an adopted star.
     """
-    keys = ["fact_id", *star.members]
-    in_facts = star.facts.select(F.posexplode(F.array(*keys)).alias("key", "id")).selectExpr("*", "key = 0 AS primary")
+    keys = [*star.members, "fact_id"] if unique_facts else list(star.members)
+    in_facts = star.facts.select(F.posexplode(F.array(*keys)).alias("key", "id"))
+    in_facts = in_facts.withColumn("primary", F.col("key") == len(star.members))
     in_dimensions = [
         members.selectExpr(f"{keys.index(key)} AS key", f"{key} AS id", "true AS primary")
         for key, members in star.members.items()

@@ -1,8 +1,7 @@
 """Gapless serial ids without a single-task window.
 
-Each task numbers its own rows, which leaves a gap between one task's ids and the next one's. Once
-those rows are stored, so that no retry can number them differently, the gaps are closed by shifting
-each task's ids by the rows of the tasks before it. The rows themselves are never shuffled.
+Each task numbers its own rows, and its ids are shifted by the rows of the tasks before it. Only one
+count per task is collected, however many rows there are, and the rows themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -11,10 +10,11 @@ import json
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
+from starloom.operators.lookups import look_up
 from starloom.storage import Scratch
 
 # monotonically_increasing_id keeps the row's place in these low bits and the task above them.
@@ -22,30 +22,80 @@ ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, name: str, scratch: Scratch, first_id: int = 1) -> DataFrame:
-    """Number rows without gaps in their present order; sort them first to choose that order."""
-    return close_gaps(scratch.keep(with_provisional_ids(rows, name, first_id)), name, first_id)
+    """Number rows without gaps in their present order; sort them first to choose that order.
+
+    The rows are stored, so they have the same ids however often they are read.
+    """
+    stored = scratch.keep(rows.select(F.monotonically_increasing_id().alias(name), "*"))
+    task = _task_of(F.col(name))
+    counts = _per_task(stored, task, F.count("*"))
+    return stored.withColumn(name, _place_of(F.col(name)) + _pick(accumulate(counts, initial=first_id), task))
+
+
+def number_for_writing(rows: DataFrame, name: str, first_id: int = 1) -> DataFrame:
+    """Number rows that are about to be written, without storing them first.
+
+    The plan's last stage is run once to count each task's rows, unless it has a single task. Its
+    shuffle files and range bounds are then used again by the write, so each task gets the same rows.
+    Should one get more all the same, they are left without an id rather than given another task's.
+    """
+    spark, tasks = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    fixed = DataFrame(spark._jsparkSession.internalCreateDataFrame(tasks, rows._jdf.schema(), False), spark)
+    if tasks.getNumPartitions() <= 1:
+        return fixed.select((F.monotonically_increasing_id() + first_id).alias(name), "*")
+    task = F.spark_partition_id()
+    starts = list(accumulate(_per_task(fixed, task, F.count("*")), initial=first_id))
+    serial = _place_of(F.monotonically_increasing_id()) + _pick(starts, task)
+    numbered = fixed.select(serial.alias(name), "*")
+    return numbered.withColumn(name, F.when(F.col(name) < _pick(starts[1:], task), F.col(name)))
 
 
-def with_provisional_ids(rows: DataFrame, name: str, first_id: int = 1) -> DataFrame:
-    """Add unique ids that rise with the row order, but jump between tasks."""
-    return rows.select((F.monotonically_increasing_id() + first_id).alias(name), "*")
+def running_totals(ordered: DataFrame, column: str, name: str, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Add to each row the sum of ``column`` over the rows before it, and tell the sum over all."""
+    stored = scratch.keep(ordered.withColumn(name, F.monotonically_increasing_id()))
+    task = _task_of(F.col(name))
+    starts = list(accumulate(_per_task(stored, task, F.sum(column)), initial=0))
+    in_task = F.sum(column).over(Window.partitionBy(task).orderBy(name)) - F.col(column)
+    return stored.withColumn(name, in_task + _pick(starts, task)), starts[-1]
 
 
-def close_gaps(stored: DataFrame, name: str, first_id: int = 1) -> DataFrame:
-    """Turn stored provisional ids into ``first_id, first_id + 1, ...`` in the same order.
+def index_lines(records: DataFrame, name: str, scratch: Scratch, rows_per_task: int = 1 << 20) -> DataFrame:
+    """Replace ``file_id`` and ``line_no`` by an index from 0 in their order, and give the rows in that order.
 
-    Only one count per task is collected, however many rows there are.
+    The records are computed once. Counts per block of lines tell where each block starts and which
+    task it goes to, so they are shuffled and sorted only once, and nothing is sampled.
     """
-    task = F.shiftright(F.col(name) - first_id, ROW_BITS).cast("int")
-    counts = dict(stored.groupBy(task).count().collect())
-    rows_before = accumulate((counts.get(index, 0) for index in range(max(counts, default=0))), initial=0)
-    gaps = [(index << ROW_BITS) - before for index, before in enumerate(rows_before)]
-    # The text folds to one array constant, where a literal per task would bloat the plan.
-    gap = F.get(F.from_json(F.lit(json.dumps(gaps)), "array<bigint>"), task)
-    return stored.withColumn(name, F.col(name) - gap)
+    position = ["file_id", "line_no"]
+    stored = scratch.keep(records.withColumn("block", F.floor(F.col("line_no") / max(rows_per_task // 16, 1))))
+    counts = stored.groupBy("file_id", "block").count().orderBy("file_id", "block")
+    blocks, total = running_totals(counts, "count", "start", scratch)
+    blocks = blocks.withColumn("task", F.floor(F.col("start") / rows_per_task).cast("int"))
+    in_task = Window.partitionBy("task")
+    blocks = scratch.keep(blocks.select("file_id", "block", "task", F.min("start").over(in_task).alias("start")))
+    dealt = look_up(stored, blocks, ["file_id", "block"]).repartitionById(total // rows_per_task + 1, "task")
+    index = F.col("start") + F.row_number().over(in_task.orderBy(*position)) - 1
+    return dealt.select(index.alias(name), *records.drop(*position).columns)
 
 
 def next_ids(columns: Sequence[str], tables: Iterable[DataFrame]) -> dict[str, int]:
     """For each id column, the id after the largest that any of the tables holds in it, or 1 if they hold none."""
     largest = union_all(tables).agg(*map(F.max, columns)).first()
     return {column: (value or 0) + 1 for column, value in zip(columns, largest)}
+
+
+def _task_of(increasing_id: Column) -> Column:
+    return F.shiftright(increasing_id, ROW_BITS).cast("int")
+
+
+def _place_of(increasing_id: Column) -> Column:
+    return increasing_id.bitwiseAND((1 << ROW_BITS) - 1)
+
+
+def _per_task(rows: DataFrame, task: Column, aggregate: Column) -> list[int]:
+    found = dict(rows.groupBy(task).agg(aggregate).collect())
+    return [found.get(index, 0) for index in range(max(found, default=0) + 1)]
+
+
+def _pick(values: Iterable[int], index: Column) -> Column:
+    # The text folds to one array constant, where a literal per task would bloat the plan.
+    return F.get(F.from_json(F.lit(json.dumps(list(values))), "array<bigint>"), index)

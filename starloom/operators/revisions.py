@@ -1,4 +1,4 @@
-"""The revision feed: which revision of a report counts, and what it does to stored rows."""
+"""The revision feed: which revision of a report counts."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.lookups import look_up
-from starloom.storage import Scratch
-
 # Of two revisions, the one issued later counts, and on a tie the one with the greater id.
 ORDER_COLUMNS = ("issued_at", "revision_id")
 
@@ -42,16 +39,3 @@ def latest_as_of(revisions: DataFrame, cutoffs: Sequence[date], columns: Sequenc
     ]
     reports = revisions.groupBy("fact_id").agg(F.array(*known).alias("known"))
     return reports.select(F.inline("known")).select("as_of", "report.*").where("NOT withdrawn")
-
-
-def merge_into(stored: DataFrame, revisions: DataFrame, columns: Sequence[str], scratch: Scratch) -> DataFrame:
-    """The stored rows after the feed, each with the ``action`` that gave it: kept, updated or inserted.
-
-    All stored rows of a revised ``fact_id`` give way to its latest revision, or to nothing if that
-    is a withdrawal.
-    """
-    unrevised = look_up(stored, scratch.keep(revisions.select("fact_id").distinct()), ["fact_id"], "left_anti")
-    kept = unrevised.select("fact_id", *columns, F.lit("kept").alias("action"))
-    stored_ids = stored.select("fact_id").distinct().withColumn("action", F.lit("updated"))
-    standing = latest(revisions, ["fact_id"], ["withdrawn", *columns]).where("NOT withdrawn").drop("withdrawn")
-    return kept.unionByName(standing.join(stored_ids, "fact_id", "left").fillna({"action": "inserted"}))

@@ -1,8 +1,9 @@
-"""Exact statistics: column profiles, quartiles, correlations and outlier clipping."""
+"""Column profiles, and exact quartiles, correlations and outlier clipping."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,23 @@ def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_profile(tables, *kind) for kind in kinds)
 
 
+def estimated_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The same from one scan that shuffles no values. Only ``distinct_count`` is an estimate, good to about 2%."""
+
+    def profile(column: str, sql_type: str) -> str:
+        number, length = ("NULL", f"length({column})") if sql_type == "string" else (column, "int(NULL)")
+        return f"""struct(
+            '{column}' AS column_name, count(1) AS row_count, count(1) - count({column}) AS null_count,
+            hll_sketch_estimate(hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})))) AS distinct_count,
+            CAST(min({number}) AS decimal(21,2)) AS min_value, CAST(max({number}) AS decimal(21,2)) AS max_value,
+            max({length}) AS max_length)"""
+
+    return union_all(
+        rows.selectExpr(f"'{name}' AS table_name", f"inline(array({', '.join(starmap(profile, rows.dtypes))}))")
+        for name, rows in tables.items()
+    )
+
+
 def _profile(
     tables: Mapping[str, DataFrame], types: tuple[str, ...], common_type: str, extras: Mapping[str, Column]
 ) -> DataFrame:
@@ -155,12 +173,13 @@ def pairwise_correlations(rows: DataFrame, xs: Sequence[str], ys: Sequence[str])
     )
     # Constancy is judged from the extremes, because the computed variance of equal values need not be zero.
     both_vary = (F.min("x_min") < F.max("x_max")) & (F.min("y_min") < F.max("y_max"))
-    coefficient = "try_divide(n * xy - x * y, sqrt((n * xx - x * x) * (n * yy - y * y)))"
+    coefficient = F.expr("nanvl(try_divide(n * xy - x * y, sqrt((n * xx - x * x) * (n * yy - y * y))), NULL)")
+    clamped = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
     return (
         with_empty_groups(per_pattern, "n", x_column=xs, y_column=ys)
         .groupBy("x_column", "y_column")
         .agg(both_vary.alias("both_vary"), *(F.sum(name).alias(name) for name in ("n", "x", "y", "xx", "yy", "xy")))
-        .withColumn("correlation", F.when(F.col("both_vary"), F.expr(f"greatest(-1, least(1, {coefficient}))")))
+        .withColumn("correlation", F.when(F.col("both_vary"), clamped))
         .select("x_column", "y_column", F.col("n").alias("pairs"), "correlation")
     )
 

@@ -150,15 +150,16 @@ def add_up(sums: DataFrame, grain: Sequence[str], quantities: Iterable[str], tim
     return sums.groupBy(*grain).agg(*(F.sum(F.col(name) * times).alias(name) for name in _sum_columns(quantities)))
 
 
-def sum_star(star: StarFrames, grain: Sequence[str], quantities: Sequence[str]) -> DataFrame:
-    """Sums of the facts that have a member in each of the star's dimensions.
+def sum_star(star: StarFrames, grain: Sequence[str], quantities: Sequence[str], how: str = "inner") -> DataFrame:
+    """Sums of the facts that have a member in each of the star's dimensions, or with a left join of all facts.
 
-    Members are labelled before the join, so a band is computed once per member and not per fact.
+    The grain may name ``has_<key>``, which is true for the facts that have that member. Members are
+    labelled before the join, so a band is computed once per member and not per fact.
     """
     rows, hot = star.facts, hot_foreign_keys(star)
     for key, members in join_order(star.members):
         labels = [grouping_column(name) for name in grain if source_column(name) in members.columns]
-        rows = look_up(rows, members.select(key, *labels), [key], hot=hot)
+        rows = look_up(rows, members.select(key, *labels, F.lit(True).alias(f"has_{key}")), [key], how, hot=hot)
     return sum_rows(rows, grain, quantities)
 
 

@@ -38,7 +38,7 @@ def write_warehouse(load: Load, records: DataFrame, design: Design) -> None:
     star = write_star(load, staged, design.star)
     steps = [partial(write_marts, load, star, design.marts)]
     if design.with_statistics:
-        steps.append(partial(write_statistics, load, [table.name for table in design.star.tables]))
+        steps.append(partial(write_statistics, load))
     side_by_side(load.spark, *steps)
 
 

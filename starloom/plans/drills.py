@@ -7,16 +7,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import ConstraintViolation
-from starloom.operators.joins import union_all
+from starloom.operators.joins import constant_rows, union_all
+from starloom.plans import exports
 from starloom.plans.maintenance import append_year
-from starloom.plans.star import adopt_star, load_star
-from starloom.schemas import FACT, STAR_V1, STAR_V2, Table
-from starloom.sources.inputs import read_staged, read_stored_star
+from starloom.plans.star import load_star, table_label, warehouse_with_star
+from starloom.schemas import CLEAN_STATS, STAR_V1, STAR_V2, Table
+from starloom.sources.inputs import read_staged, read_table
 from starloom.sources.warehouse import Warehouse
+from starloom.storage import FileSystem, Scratch
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +29,7 @@ def failed_load_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     The first attempt loads all staged rows, and fails if one has no country. The second leaves
     those rows out.
     """
-    warehouse = Warehouse(spark)
-    adopt_star(warehouse, read_stored_star(spark, data_dir))
+    warehouse = warehouse_with_star(spark, data_dir, None)
     staged = read_staged(spark, data_dir)
     counts = []
     for attempt, rows in enumerate([staged, staged.where("country_name IS NOT NULL")], start=1):
@@ -42,7 +43,7 @@ def failed_load_drill(spark: SparkSession, data_dir: str) -> DataFrame:
         counts += [
             visible.table(table.name).select(
                 F.lit(attempt).alias("attempt"),
-                _table_name(table),
+                table_label(table),
                 F.lit(committed).alias("committed"),
                 F.count("*").alias("visible_rows"),
             )
@@ -60,7 +61,7 @@ def restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     final = warehouse.snapshot()
     return union_all(
         final.table(table.name).select(
-            _table_name(table),
+            table_label(table),
             F.count("*").alias("row_count"),
             F.count_distinct(table.key).alias("distinct_ids"),
             F.zeroifnull(F.max(table.key)).alias("max_id"),
@@ -76,5 +77,46 @@ def repeated_year_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_year(spark, data_dir, target)
 
 
-def _table_name(table: Table) -> Column:
-    return F.lit("fact" if table.name == FACT.name else table.name).alias("table_name")
+def reclaim_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored star after a stopped load, then free the unused storage and drop the warehouse.
+
+    Returns, after each of these two stages, each table's visible rows and the rows that its files still hold.
+    """
+    warehouse, staged = warehouse_with_star(spark, data_dir, None), read_staged(spark, data_dir)
+    load_star(warehouse, staged, STAR_V1, stop_before_facts=True)
+    load_star(warehouse, staged, STAR_V1)
+    files, scratch = FileSystem(spark, warehouse.root), Scratch(spark)
+
+    def sizes(stage: str, table: Table) -> DataFrame:
+        visible, pattern = warehouse.snapshot(), f"{warehouse.root}/{table.name}/load=*"
+        counted = [constant_rows(spark, F.lit(0).alias("visible_rows"), F.lit(0).alias("rows_on_disk"))]
+        if table.name in visible:
+            counted.append(visible.table(table.name).selectExpr("1 AS visible_rows"))
+        if files.files(pattern):
+            stored = spark.read.schema(table.ddl).parquet(pattern, recursiveFileLookup=True)
+            counted.append(stored.selectExpr("1 AS rows_on_disk"))
+        totals = (F.sum(column).alias(column) for column in counted[0].columns)
+        return union_all(counted).select(F.lit(stage).alias("stage"), table_label(table), *totals)
+
+    measured = []
+    for stage, free in (("cleaned", warehouse.reclaim), ("dropped", warehouse.drop)):
+        free()
+        measured.append(scratch.keep(union_all(sizes(stage, table) for table in STAR_V1.tables)))
+    return union_all(measured)
+
+
+def repeated_export_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the cleaned table and then the cleaned files to one path, and count per region what a CSV reader finds there."""
+    warehouse, scratch = Warehouse(spark), Scratch(spark)
+    path = f"{warehouse.root}/{exports.REGION_EXPORT}"
+
+    def found(run: int) -> DataFrame:
+        rows = spark.read.csv(path, exports.REGION_EXPORT_SCHEMA, header=True, recursiveFileLookup=True)
+        counts = F.count("*").alias("row_count"), F.min("row_index").alias("first_index"), F.max("row_index").alias("last_index")
+        return scratch.keep(rows.groupBy(F.lit(run).alias("run"), "region").agg(*counts))
+
+    with warehouse.load() as load:
+        exports.write_region_export(load, read_table(spark, data_dir, CLEAN_STATS).withColumn("file_id", F.lit(1)))
+    first = found(1)
+    exports.region_export(spark, data_dir, warehouse.root)
+    return first.union(found(2))

@@ -1,6 +1,6 @@
 """What the ``drills`` return when the warehouse recovers as it should, as DuckDB SQL."""
 
-from starloom.plans import star_sql
+from starloom.plans import exports_sql, star_sql
 from starloom.plans.terms_sql import DEMOGRAPHICS, FACTORS, HEALTHCARE
 
 _BEFORE_AND_AFTER = " UNION ALL ".join(
@@ -23,13 +23,29 @@ VISIBLE_ROWS_PER_ATTEMPT = f"""
         SELECT 2, true, * FROM sizes)
     SELECT attempt, table_name, committed, if(committed, loaded_rows, stored_rows) AS visible_rows FROM attempts"""
 
+_LOADED_STAR = {
+    "dim_country": star_sql.COUNTRY_DESCRIPTIONS,
+    "dim_demographics": star_sql.DEMOGRAPHIC_MEMBERS,
+    "dim_health_factors": star_sql.FACTOR_MEMBERS,
+    "dim_healthcare": star_sql.HEALTHCARE_MEMBERS,
+    "fact": star_sql.FACTS_V1,
+}
+
 IDS_AFTER_RESTART = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) AS distinct_ids, count(*) AS max_id FROM ({rows})"
-    for name, rows in (
-        ("dim_country", star_sql.COUNTRY_DESCRIPTIONS),
-        ("dim_demographics", star_sql.DEMOGRAPHIC_MEMBERS),
-        ("dim_health_factors", star_sql.FACTOR_MEMBERS),
-        ("dim_healthcare", star_sql.HEALTHCARE_MEMBERS),
-        ("fact", star_sql.FACTS_V1),
-    )
+    for name, rows in _LOADED_STAR.items()
+)
+
+ROWS_AFTER_RECLAIMING = " UNION ALL ".join(
+    f"""
+    SELECT 'cleaned' AS stage, '{name}' AS table_name, count(*) AS visible_rows, count(*) AS rows_on_disk FROM ({rows})
+    UNION ALL SELECT 'dropped', '{name}', 0, 0"""
+    for name, rows in _LOADED_STAR.items()
+)
+
+REGIONS_PER_EXPORT = " UNION ALL ".join(
+    f"""
+    SELECT {run} AS run, region, count(*) AS row_count, min(row_index) AS first_index, max(row_index) AS last_index
+    FROM ({rows}) GROUP BY region"""
+    for run, rows in enumerate([exports_sql.REGION_FRAME, exports_sql.REGION_EXPORT], start=1)
 )

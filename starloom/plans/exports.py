@@ -12,7 +12,7 @@ from starloom.functions.regions import region_code
 from starloom.functions.text import names_where, tidied
 from starloom.operators.constraints import column_rules, verify_keys
 from starloom.operators.facts import with_members
-from starloom.operators.keys import number_rows
+from starloom.operators.keys import index_lines, number_rows
 from starloom.plans import ingest
 from starloom.schemas import (
     CLEAN_LINES,
@@ -29,8 +29,7 @@ from starloom.session import side_by_side
 from starloom.sources.indexed_csv import read_indexed_csv, write_indexed_csv
 from starloom.sources.inputs import read_table
 from starloom.sources.warehouse import Load, Warehouse
-from starloom.storage import in_full_files
-from starloom.storage import Scratch
+from starloom.storage import Scratch, in_full_files
 
 REGION_EXPORT = "region_csv"
 REGION_EXPORT_SCHEMA = "row_index bigint, region int, urbanization_rate double, gdp_per_capita double"
@@ -40,16 +39,12 @@ SET_ASIDE = "region_star_set_aside"
 def write_region_export(load: Load, records: DataFrame) -> str:
     """Write the region frame of the records as indexed CSV, and return the folder that holds it.
 
-    The index runs from 0 through all files in order. The new export replaces the earlier one as a
-    whole, once the load is published.
+    The index runs from 0 through all files in order. That folder is always the same, and once the
+    load is published it holds the new export and nothing of an earlier one.
     """
     regions = _encoded(records.select("file_id", "line_no", *DIM_REGION.value_columns))
-    in_order = regions.orderBy("file_id", "line_no").drop("file_id", "line_no")
-    indexed = number_rows(in_order, "row_index", load.scratch, first_id=0)
-    folder = load.replace_export(REGION_EXPORT)
-    # Spark reads stored files in any order, and the export's parts should follow each other.
-    write_indexed_csv(indexed.orderBy("row_index"), folder)
-    return folder
+    indexed = index_lines(regions, "row_index", load.scratch)
+    return load.replace_export(REGION_EXPORT, partial(write_indexed_csv, indexed))
 
 
 def export_from_files(path: str, warehouse: Warehouse, *, skip_rejected: bool = False) -> str:

@@ -1,4 +1,4 @@
-"""Keeping the current reports, and a rollup of them, up to date as revisions come in.
+"""Keeping a rollup of the current reports up to date as revisions come in.
 
 Revisions may be applied in any order and any number of times. The batch refresh here and the
 streaming jobs share these steps.
@@ -6,89 +6,23 @@ streaming jobs share these steps.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
 from starloom.operators.lookups import look_up
-from starloom.operators.revisions import ORDER_COLUMNS, latest, recency
 from starloom.operators.summaries import QUANTITIES, add_up, sum_by_country, sum_rows, summarise
 from starloom.plans.marts import MORTALITY_ROLLUP
-from starloom.schemas import Field, StarFrames, Table, fields_of
-from starloom.session import side_by_side
+from starloom.plans.revised_tables import RevisedTable
+from starloom.schemas import StarFrames
 from starloom.sources.inputs import read_revisions, read_stored_star
 from starloom.sources.warehouse import Load, Warehouse
 
-# Runs of 2**20 neighbouring ids share a partition, so a batch of new reports touches few of them.
-BUCKET_RUN_BITS = 20
-BUCKETS = 1024
-
-
-class Changes(NamedTuple):
-    """What some revisions did: the versions that now stand, those they displaced, and the ids never revised before."""
-
-    added: DataFrame
-    removed: DataFrame
-    first_revised: DataFrame
-
-
-class CurrentReports:
-    """A table with the latest version of every report that stands.
-
-    A withdrawn report moves to a second table, ``<name>_withdrawn``, which keeps just enough to stop
-    an older revision from reviving it.
-    """
-
-    def __init__(self, name: str, columns: Sequence[str]):
-        identity = (*fields_of("fact_id", *ORDER_COLUMNS), Field("bucket", "int"))
-        self.columns = tuple(columns)
-        self.feed_columns = ("fact_id", *ORDER_COLUMNS, "withdrawn", *columns)
-        self.standing = Table(name, (*identity, *fields_of(*columns)), partition_by="bucket")
-        self.withdrawn = Table(f"{name}_withdrawn", identity, partition_by="bucket")
-
-    def ensure(self, load: Load) -> tuple[DataFrame, DataFrame]:
-        """The standing and the withdrawn reports, created empty if the warehouse lacks them."""
-        return load.ensure(self.standing), load.ensure(self.withdrawn)
-
-    def apply(self, load: Load, revisions: DataFrame) -> Changes | None:
-        """Upsert and delete reports, rewriting only the partitions that change. Returns None if none does."""
-        bucket = F.pmod(F.shiftright("fact_id", BUCKET_RUN_BITS), F.lit(BUCKETS)).cast("int")
-        arrived = latest(revisions, ["fact_id"], self.feed_columns[1:]).withColumn("bucket", bucket)
-        arrived = load.scratch.keep(arrived.hint("rebalance", "bucket"))
-        touched = _buckets_of(arrived)
-        standing, withdrawn = (rows.where(F.col("bucket").isin(touched)) for rows in self.ensure(load))
-        # One scan of the tables finds the earlier versions. What follows, but for the rewrite, is of the batch's size.
-        stored = union_all([standing.withColumn("stood", F.lit(True)), withdrawn])
-        earlier = load.scratch.keep(stored.join(arrived, "fact_id", "left_semi"))
-        known = earlier.select("fact_id", recency().alias("known"))
-        newer = arrived.join(known, "fact_id", "left").where(F.isnull("known") | (F.col("known") < recency()))
-        changed = _buckets_of(newer)
-        if not changed:
-            return None
-        displaced = earlier.join(newer, "fact_id", "left_semi")
-
-        def rewrite(table: Table, before: DataFrame, additions: DataFrame) -> None:
-            kept = before.where(F.col("bucket").isin(changed)).join(displaced, "fact_id", "left_anti")
-            load.replace_partitions(table, changed, kept.unionByName(additions.select(*table.columns)))
-
-        added = newer.where("NOT withdrawn")
-        side_by_side(
-            load.spark,
-            partial(rewrite, self.standing, standing, added),
-            partial(rewrite, self.withdrawn, withdrawn, newer.where("withdrawn")),
-        )
-        first_revised = arrived.select("fact_id").join(earlier, "fact_id", "left_anti")
-        return Changes(added, displaced.where("stood"), first_revised)
-
-
 LIVE_ROLLUP = replace(MORTALITY_ROLLUP, name="live_mortality_rollup", with_level=True)
 ROLLUP_SUMS = f"{LIVE_ROLLUP.name}_sums"
-ROLLUP_REPORTS = CurrentReports(
+ROLLUP_REPORTS = RevisedTable(
     f"{LIVE_ROLLUP.name}_reports", (*LIVE_ROLLUP.grain, *(QUANTITIES[quantity] for quantity in LIVE_ROLLUP.quantities))
 )
 
@@ -96,8 +30,8 @@ ROLLUP_REPORTS = CurrentReports(
 def start_rollup(load: Load, stored: StarFrames | None = None) -> None:
     """Publish the rollup of the ``stored`` facts, or an empty one, unless the warehouse has one already."""
     if LIVE_ROLLUP.name not in load:
-        reports, _ = ROLLUP_REPORTS.ensure(load)
-        _write_rollup(load, _stored_sums(stored) if stored else _report_sums(reports))
+        ROLLUP_REPORTS.ensure(load)
+        _write_rollup(load, _stored_sums(stored) if stored else _report_sums(ROLLUP_REPORTS.read(load)))
 
 
 def update_rollup(load: Load, revisions: DataFrame, stored: StarFrames | None = None) -> None:
@@ -127,11 +61,6 @@ def refresh_mortality_rollup(spark: SparkSession, data_dir: str, target: str | N
         return load.table(LIVE_ROLLUP.name)
 
 
-def _buckets_of(rows: DataFrame) -> list[int]:
-    """The partitions that the rows belong to, of which there are at most ``BUCKETS``."""
-    return [row.bucket for row in rows.select("bucket").distinct().collect()]
-
-
 def _report_sums(reports: DataFrame) -> DataFrame:
     return sum_rows(reports, LIVE_ROLLUP.grain, LIVE_ROLLUP.quantities)
 

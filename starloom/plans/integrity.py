@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import constraints
 from starloom.operators.joins import union_all
-from starloom.operators.statistics import column_statistics
+from starloom.operators.statistics import column_statistics, estimated_statistics
+from starloom.plans.star import warehouse_with_star
 from starloom.schemas import (
     CLEAN_STATS,
     REGION_DIMENSIONS,
+    STAR_V1,
     STAR_V2,
     STORED_COUNTRY,
     STORED_DIMENSIONS,
     STORED_FACTS,
+    STORED_NAMES,
     STORED_TABLES,
 )
-from starloom.session import side_by_side
 from starloom.sources.inputs import read_stored_star, read_table
 from starloom.sources.warehouse import Load, Warehouse
 
@@ -28,9 +27,10 @@ OFFENDING_KEYS = "offending_keys"
 STATISTICS = "table_statistics"
 
 
-def write_statistics(load: Load, table_names: Sequence[str]) -> DataFrame:
-    """Record exact column statistics in the same version of the warehouse as the tables they describe."""
-    return load.replace(STATISTICS, column_statistics({name: load.table(name) for name in table_names}))
+def write_statistics(load: Load, *, exact: bool = False) -> DataFrame:
+    """Record the star's column statistics in the same version of the warehouse as the tables they describe."""
+    tables = {table.name: load.table(table.name) for table in STAR_V1.tables}
+    return load.replace(STATISTICS, column_statistics(tables) if exact else estimated_statistics(tables))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -72,8 +72,9 @@ def unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_statistics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Gather exact column statistics of the stored star and keep them with it, loading it first if need be."""
-    with Warehouse(spark, target).load() as load:
-        copies = (partial(load.ensure, table, read_table(spark, data_dir, table)) for table in STORED_TABLES)
-        side_by_side(spark, *copies)
-        return write_statistics(load, [table.name for table in STORED_TABLES])
+    """Gather exact column statistics of the warehouse's star and keep them with it, adopting the stored star if need be.
+
+    The result calls each table by the name that it has in the input folder.
+    """
+    with warehouse_with_star(spark, data_dir, target).load() as load:
+        return write_statistics(load, exact=True).replace(STORED_NAMES, subset="table_name")

@@ -1,14 +1,15 @@
-"""Changing the stored star without rebuilding it.
+"""Changing a warehouse's star without rebuilding it.
 
-The input folder is never written to. Each job works on the tables in its ``target`` warehouse,
-which start as copies of the stored ones, so running a job again on the same target changes no row.
+The input folder is never written to. Each job works on the tables in its ``target`` warehouse, so it
+sees what the jobs before it did, and refreshes the marts and statistics published there. A warehouse
+without a star starts from a copy of the stored one. Running a job again changes no row.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import dimensions
@@ -17,11 +18,12 @@ from starloom.operators.facts import hot_foreign_keys
 from starloom.operators.joins import all_present, union_all
 from starloom.operators.keys import next_ids
 from starloom.operators.lookups import HotKeys, look_up
-from starloom.operators.revisions import latest, merge_into
+from starloom.operators.revisions import latest
 from starloom.operators.summaries import FACT_COUNT, Mart, present, sum_by_country, total
 from starloom.plans.integrity import STATISTICS, write_statistics
 from starloom.plans.marts import refresh_marts
-from starloom.plans.star import adopt_star
+from starloom.plans.revised_tables import RevisedTable
+from starloom.plans.star import warehouse_with_star
 from starloom.schemas import (
     COUNTRY_DESCRIPTION,
     DEFAULT_YEAR,
@@ -31,22 +33,23 @@ from starloom.schemas import (
     FACT,
     MEASURE_COLUMNS,
     STAR_V1,
-    STORED_COUNTRY,
     STORED_DIMENSIONS,
     STORED_FACTS,
+    STORED_NAMES,
     Field,
     StarFrames,
     Table,
     fields_of,
 )
 from starloom.session import side_by_side
-from starloom.sources.inputs import as_staged, read_revisions, read_staged, read_stored_star, read_table
-from starloom.sources.warehouse import Load, Warehouse
+from starloom.sources.inputs import as_staged, read_revisions, read_staged, read_table
+from starloom.sources.warehouse import Load, Snapshot, Warehouse
+from starloom.storage import Scratch
 
 COUNTRY_HISTORY = "dim_country_history"
 RETIRED_MEMBERS = "retired_members"
 PLACEHOLDER_MEMBERS = "new_placeholder_members"
-FACT_MEASURES = Table("fact_measures", (*fields_of("fact_id", "year", *MEASURE_COLUMNS), Field("action", "string")))
+FACT_MEASURES = RevisedTable("fact_measures", ("year", *MEASURE_COLUMNS))
 RENUMBERED_FACTS = Table("fact_renumbered", (Field("new_fact_id", "bigint"), *fields_of(*FACT.columns)), "new_fact_id")
 REGION_YEARS = Mart(
     "region_years",
@@ -55,9 +58,25 @@ REGION_YEARS = Mart(
 )
 
 
+def ensure_dimension(load: Load, data_dir: str, table: Table) -> DataFrame:
+    """The warehouse's dimension, which starts as a copy of the stored one."""
+    if table.name in load:
+        return load.table(table.name)
+    return load.replace(table, read_table(load.spark, data_dir, STORED_DIMENSIONS[table.key]))
+
+
 def next_id(load: Load, table: Table) -> int:
-    """The id after the largest that the table holds."""
-    return next_ids([table.key], [load.table(table.name)])[table.key]
+    """The id after the largest that the dimension holds, or that a fact of the warehouse refers to."""
+    users = [load.table(name) for name in (table.name, FACT.name) if name in load]
+    return next_ids([table.key], users)[table.key]
+
+
+def refresh_summaries(load: Load) -> None:
+    """Bring the marts and statistics that the warehouse holds of its star, if it has one, up to date."""
+    if FACT.name in load:
+        refresh_marts(load, load.star(STAR_V1))
+        if STATISTICS in load:
+            write_statistics(load)
 
 
 def append_members(load: Load, table: Table, rows: DataFrame, first_id: int) -> DataFrame:
@@ -67,35 +86,39 @@ def append_members(load: Load, table: Table, rows: DataFrame, first_id: int) ->
     return load.table(table.name)
 
 
+def link_exactly(load: Load, rows: DataFrame, gives_fact: Column | str = "true") -> tuple[StarFrames, int]:
+    """Add the rows' members that the star lacks, and link each row that ``gives_fact`` to the first ones that equal it.
+
+    New members take ids that no member or fact, however dangling, uses. Also returns the next free fact id.
+    """
+    before, tables = load.star(STAR_V1), _dimension_tables(load)
+    first_ids = next_ids([FACT.key, *STAR_V1.keys], [before.facts, *before.members.values()])
+    appends = (partial(append_members, load, table, rows, first_ids[table.key]) for table in tables)
+    members = dict(zip(STAR_V1.keys, side_by_side(load.spark, *appends)))
+    rows = rows.where(gives_fact)
+    hot = HotKeys(rows, *(table.value_columns for table in tables))
+    for table in tables:
+        ids = dimensions.smallest_ids(members[table.key], table.key, table.value_columns)
+        rows = look_up(rows, ids, table.value_columns, hot=hot, null_safe=True).drop(*table.value_columns)
+    return StarFrames(rows, members), first_ids[FACT.key]
+
+
 def load_year(warehouse: Warehouse, staged: DataFrame, year: int = DEFAULT_YEAR) -> None:
     """Make the staged rows the star's facts for one year, leaving the files of all other years alone.
 
     Unlike in a full build, a row links only to the members that equal it in every column, so it gives
-    exactly one fact. New members and facts take ids that no member or fact, however dangling, uses.
-    Any marts and statistics that the warehouse holds of the star are refreshed with it.
+    exactly one fact.
     """
-    rows = staged.where(all_present(STAR_V1.match_columns))
     with warehouse.load() as load:
-        before = load.star(STAR_V1)
-        first_ids = next_ids([FACT.key, *STAR_V1.keys], [before.facts, *before.members.values()])
-        tables = [load.declaration(dimension.table.name) for dimension in STAR_V1.dimensions]
-        appends = (partial(append_members, load, table, rows, first_ids[table.key]) for table in tables)
-        members = dict(zip(STAR_V1.keys, side_by_side(load.spark, *appends)))
-        hot = HotKeys(staged, *(table.value_columns for table in tables))
-        for table in tables:
-            ids = dimensions.smallest_ids(members[table.key], table.key, table.value_columns)
-            rows = look_up(rows, ids, table.value_columns, hot=hot, null_safe=True).drop(*table.value_columns)
-        facts = load.replace_partition(load.declaration(FACT.name), year, rows, first_ids[FACT.key])
-        verify_keys(StarFrames(facts, members))
-        refresh_marts(load, load.star(STAR_V1))
-        if STATISTICS in load:
-            write_statistics(load, [table.name for table in STAR_V1.tables])
+        linked, first_id = link_exactly(load, staged, all_present(STAR_V1.match_columns))
+        facts = load.replace_partition(load.declaration(FACT.name), year, linked.facts, first_id)
+        verify_keys(StarFrames(facts, linked.members))
+        refresh_summaries(load)
 
 
 def append_year(spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """Load the staged table into the star as one year, replacing that year, and total the facts by year and region."""
-    warehouse = Warehouse(spark, target)
-    adopt_star(warehouse, read_stored_star(spark, data_dir))
+    warehouse = warehouse_with_star(spark, data_dir, target)
     load_year(warehouse, read_staged(spark, data_dir), year)
     star = warehouse.snapshot().star(STAR_V1)
     return present(sum_by_country(star, REGION_YEARS.grain, REGION_YEARS.quantities, "left"), REGION_YEARS)
@@ -105,9 +128,11 @@ def append_healthcare_members(spark: SparkSession, data_dir: str, target: str |
     """Add a delivery's unseen healthcare combinations to the dimension; ``stored_id`` is null for those added."""
     table = DIM_HEALTHCARE
     with Warehouse(spark, target).load() as load:
-        load.ensure(table, read_table(spark, data_dir, STORED_DIMENSIONS[table.key]))
+        ensure_dimension(load, data_dir, table)
         first_id = next_id(load, table)
         members = append_members(load, table, read_staged(spark, data_dir), first_id)
+        if STATISTICS in load:
+            write_statistics(load)
     key = F.col(table.key)
     return members.select(key, F.when(key < first_id, key).alias("stored_id"), *table.value_columns)
 
@@ -122,7 +147,7 @@ def upsert_countries(spark: SparkSession, data_dir: str, target: str | None = No
     with Warehouse(spark, target).load() as load:
         before, newest = side_by_side(
             spark,
-            partial(load.ensure, DIM_COUNTRY, read_table(spark, data_dir, STORED_COUNTRY)),
+            partial(ensure_dimension, load, data_dir, DIM_COUNTRY),
             partial(load.scratch.keep, reports),
         )
         table = load.declaration(DIM_COUNTRY.name)
@@ -131,6 +156,7 @@ def upsert_countries(spark: SparkSession, data_dir: str, target: str | None = No
         load.replace(table, updated.select("country_id", "country_name", "described.*"))
         unknown = newest.join(before, "country_name", "left_anti")
         load.append(table, dimensions.in_key_order(unknown, table), next_id(load, table))
+        refresh_summaries(load)
     stored = before.select("country_id", F.col("country_id").alias("stored_id"), description.alias("stored"))
     action = F.when(F.isnull("stored_id"), "inserted").when(F.col("stored") == description, "unchanged")
     after = load.table(table.name).join(stored, "country_id", "left")
@@ -146,66 +172,85 @@ def country_history(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def merge_duplicate_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the stored star with equal members merged into the one with the smallest id, and their facts moved to it.
+    """Merge equal members into the one with the smallest id, and move their facts to it.
 
     Returns each retired member with its survivor and the number of facts moved.
     """
-    stored = read_stored_star(spark, data_dir)
-    with Warehouse(spark, target).load() as load:
+    with warehouse_with_star(spark, data_dir, target).load() as load:
+        star = load.star(STAR_V1)
 
         def merge(table: Table) -> DataFrame:
-            members = stored.members[table.key]
+            members = star.members[table.key]
             survivors = load.replace(table, dimensions.smallest_ids(members, table.key, table.value_columns))
             return load.scratch.keep(dimensions.retired_members(members, survivors, table))
 
-        tables = list(STORED_DIMENSIONS.values())
-        facts, moves, hot = stored.facts, [], hot_foreign_keys(stored)
+        tables = _dimension_tables(load)
+        facts, moves, hot = star.facts, [], hot_foreign_keys(star)
         for table, retired in zip(tables, side_by_side(spark, *(partial(merge, table) for table in tables))):
             facts = look_up(facts, retired, [table.key], "left", hot=hot)
             facts = facts.withColumn(table.key, F.coalesce("surviving_id", table.key)).drop("surviving_id")
-            moves.append(_moves(stored.facts, table, retired))
-        _, report = side_by_side(
-            spark, partial(load.replace, STORED_FACTS, facts), partial(load.replace, RETIRED_MEMBERS, union_all(moves))
-        )
+            moves.append(_moves(star.facts, table, retired))
+        report = load.replace(RETIRED_MEMBERS, union_all(moves))
+        if not report.where("facts_moved > 0").isEmpty():
+            load.replace(load.declaration(FACT.name), facts)
+        refresh_summaries(load)
     return report
 
 
 def add_placeholder_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Give every dangling id of the stored facts a member without values, so that no mart loses those facts.
+    """Give every dangling id of the facts a member without values, so that no mart loses those facts.
 
     The facts are not rewritten, and a member that arrives late can take its placeholder's place.
     Returns each placeholder with the number of facts that refer to it.
     """
-    stored = read_stored_star(spark, data_dir)
-    with Warehouse(spark, target).load() as load:
+    with warehouse_with_star(spark, data_dir, target).load() as load:
+        star = load.star(STAR_V1)
 
         def complete(table: Table) -> DataFrame:
-            members = load.ensure(table, stored.members[table.key])
-            missing = load.scratch.keep(dangling_ids(StarFrames(stored.facts, {table.key: members}), table.key))
+            missing = load.scratch.keep(dangling_ids(star, table.key))
             no_values = (F.lit(None).alias(column) for column in table.value_columns)
             load.append(table, missing.select(F.col("missing_id").alias(table.key), *no_values))
-            return missing.select(F.lit(table.name).alias("dimension"), F.col("missing_id").alias("member_id"), "facts")
+            return missing.selectExpr(f"'{STORED_NAMES[table.name]}' AS dimension", "missing_id AS member_id", "facts")
 
-        added = side_by_side(spark, *(partial(complete, table) for table in STORED_DIMENSIONS.values()))
+        added = side_by_side(spark, *(partial(complete, table) for table in _dimension_tables(load)))
+        verify_keys(load.star(STAR_V1), unique_facts=False)
+        refresh_summaries(load)
         return load.replace(PLACEHOLDER_MEMBERS, union_all(added))
 
 
 def renumber_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the distinct stored facts under gapless new ids that come out the same on every run."""
-    facts = read_table(spark, data_dir, STORED_FACTS).distinct()
-    in_order = facts.orderBy("year", "fact_id", *DIMENSION_KEYS, *MEASURE_COLUMNS)
-    return Warehouse(spark, target).publish(RENUMBERED_FACTS, in_order)
+    """Write the distinct facts under gapless new ids that come out the same on every run."""
+    with Warehouse(spark, target).load() as load:
+        facts = _facts(load, data_dir).distinct()
+        return load.replace(RENUMBERED_FACTS, facts.orderBy("year", "fact_id", *DIMENSION_KEYS, *MEASURE_COLUMNS))
 
 
 def merge_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the feed into the facts' measures: update corrected reports, insert new ones, delete withdrawn ones."""
+    """Merge the feed into the facts' measures: update corrected reports, insert new ones, delete withdrawn ones.
+
+    Returns each resulting row with the ``action`` that gave it: kept, updated or inserted.
+    """
     warehouse = Warehouse(spark, target)
-    unrevised = read_table(spark, data_dir, STORED_FACTS).withColumn("action", F.lit("kept"))
     with warehouse.load() as load:
-        stored = load.ensure(FACT_MEASURES, unrevised)
+        facts = _facts(load, data_dir)
+        FACT_MEASURES.ensure(load, facts)
     with warehouse.load() as load:
-        merged = merge_into(stored, read_revisions(spark, data_dir), ["year", *MEASURE_COLUMNS], load.scratch)
-        return load.replace(FACT_MEASURES, merged)
+        FACT_MEASURES.apply(load, read_revisions(spark, data_dir))
+    merged = FACT_MEASURES.read(load)
+    revised = Scratch(spark).keep(merged.where("revision_id IS NOT NULL"))
+    updated = look_up(facts.select("fact_id"), revised, ["fact_id"], "left_semi").distinct()
+    revised = revised.join(updated.withColumn("action", F.lit("updated")), "fact_id", "left")
+    kept = merged.where("revision_id IS NULL").withColumn("action", F.lit("kept"))
+    return kept.unionByName(revised.fillna({"action": "inserted"})).select("fact_id", *FACT_MEASURES.columns, "action")
+
+
+def _facts(snapshot: Snapshot, data_dir: str) -> DataFrame:
+    """The warehouse's facts, or the stored ones if it has none."""
+    return snapshot.table(FACT.name) if FACT.name in snapshot else read_table(snapshot.spark, data_dir, STORED_FACTS)
+
+
+def _dimension_tables(snapshot: Snapshot) -> list[Table]:
+    return [snapshot.declaration(dimension.table.name) for dimension in STAR_V1.dimensions]
 
 
 def _country_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +260,7 @@ def _country_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _moves(facts: DataFrame, table: Table, retired: DataFrame) -> DataFrame:
     uses = facts.groupBy(table.key).count().join(retired, table.key, "left_semi")
     return retired.join(uses, table.key, "left").select(
-        F.lit(table.name).alias("dimension"),
+        F.lit(STORED_NAMES[table.name]).alias("dimension"),
         F.col(table.key).alias("retired_id"),
         "surviving_id",
         F.zeroifnull("count").alias("facts_moved"),

@@ -108,6 +108,7 @@ OVERVIEW = Mart(
 
 MARTS_V1 = (MORTALITY_ROLLUP, RISK_FACTORS_CUBE, HEALTHCARE_ANALYSIS, AGE_SURVIVAL_ANALYSIS)
 MARTS_V2 = (MORTALITY_ANALYSIS, RISK_FACTOR_ANALYSIS, OVERVIEW)
+COVERAGE = "mart_coverage"
 
 BASE_SUMMARY = Mart(
     "base_summary",
@@ -127,15 +128,30 @@ BASE_SUMMARY = Mart(
 
 
 def write_marts(load: Load, star: StarFrames, marts: Sequence[Mart]) -> None:
-    """Write the marts of a verified star from a single pass over its facts.
+    """Write the marts of a star from a single pass over its facts.
 
-    Every fact has all its members, so a dimension that no mart groups by is not joined.
+    A mart covers the facts that have a member in each dimension that it groups by, whatever else they lack.
+    The table ``mart_coverage`` tells how many facts and cases that makes for each.
     """
-    grain = common_grain(marts)
-    sources = set(map(source_column, grain))
-    needed = {key: members for key, members in star.members.items() if sources & set(members.columns)}
-    sums = load.scratch.keep(sum_star(StarFrames(star.facts, needed), grain, common_quantities(marts)))
-    side_by_side(load.spark, *(partial(load.replace, mart.name, summarise(sums, mart)) for mart in marts))
+
+    def keys_of(mart: Mart) -> list[str]:
+        sources = set(map(source_column, mart.grain))
+        return [key for key, members in star.members.items() if sources & set(members.columns)]
+
+    needed = {key: star.members[key] for mart in marts for key in keys_of(mart)}
+    grain = (*common_grain(marts), *(f"has_{key}" for key in needed))
+    quantities = {"cases", *common_quantities(marts)}
+    sums = load.scratch.keep(sum_star(StarFrames(star.facts, needed), grain, sorted(quantities), "left"))
+    covers = {mart.name: " AND ".join(f"has_{key}" for key in keys_of(mart)) or "true" for mart in marts}
+    totals = (
+        f"'{name}', zeroifnull(sum(IF({covered}, facts, 0))), sum(IF({covered}, cases_sum, NULL))"
+        for name, covered in covers.items()
+    )
+    side_by_side(
+        load.spark,
+        partial(load.replace, COVERAGE, sums.selectExpr(f"stack({len(marts)}, {', '.join(totals)}) AS (mart, facts, total_cases)")),
+        *(partial(load.replace, mart.name, summarise(sums.where(covers[mart.name]), mart)) for mart in marts),
+    )
 
 
 def refresh_marts(load: Load, star: StarFrames) -> None:

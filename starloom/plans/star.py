@@ -5,16 +5,17 @@ from __future__ import annotations
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.constraints import verify_keys, verify_not_null
+from starloom.operators.constraints import raise_on_breach, verify_keys, verify_not_null
 from starloom.operators.dimensions import in_key_order, members_of
 from starloom.operators.facts import link_facts, with_members
 from starloom.operators.joins import all_present
-from starloom.schemas import STAR_V1, STAR_V2, Dimension, Star, StarFrames
+from starloom.schemas import FACT, STAR_V1, STAR_V2, Dimension, Star, StarFrames
 from starloom.session import side_by_side
 from starloom.sources.catalog import describe_database, register_database
-from starloom.sources.inputs import read_staged
+from starloom.sources.inputs import read_staged, read_stored_star
 from starloom.sources.warehouse import Load, Snapshot, Warehouse
 from starloom.storage import in_full_files
 
@@ -69,6 +70,7 @@ def load_star(
     load = warehouse.load(rebuild=True)
     if stop_before_facts:
         write_dimensions(load, staged, star, set_aside=set_aside)
+        load.abandon()
         return load
     with load:
         write_star(load, staged, star, set_aside=set_aside)
@@ -76,12 +78,32 @@ def load_star(
 
 
 def adopt_star(warehouse: Warehouse, stored: StarFrames) -> None:
-    """Start a warehouse that has no star yet from an unchanged copy of an earlier one."""
-    contents = zip(STAR_V1.tables, [*(stored.members[key] for key in STAR_V1.keys), stored.facts])
+    """Start a warehouse that has no facts yet from an unchanged copy of an earlier star.
+
+    A dimension that the warehouse already has is kept, provided that its ids mean what the earlier ones did.
+    """
     with warehouse.load() as load:
+        for dimension in (dimension for dimension in STAR_V1.dimensions if dimension.table.name in load):
+            identity, name = [dimension.key, *dimension.match_on], dimension.table.name
+            lost = stored.members[dimension.key].select(identity).subtract(load.table(name).select(identity))
+            raise_on_breach({f"{name} lacks members of the star to be adopted": lost.count()})
+        contents = zip(STAR_V1.tables, [*(stored.members[key] for key in STAR_V1.keys), stored.facts])
         side_by_side(load.spark, *(partial(load.ensure, table, rows) for table, rows in contents))
 
 
+def warehouse_with_star(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
+    """The warehouse in ``target``, which adopts the folder's stored star if it has none of its own."""
+    warehouse = Warehouse(spark, target)
+    if FACT.name not in warehouse.snapshot():
+        adopt_star(warehouse, read_stored_star(spark, data_dir))
+    return warehouse
+
+
+def table_label(table: Table) -> Column:
+    """The ``table_name`` under which reports list a table of the star."""
+    return F.lit("fact" if table.name == FACT.name else table.name).alias("table_name")
+
+
 def load_star_v1(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the version 1 star from the staged table, and return each fact with the values of its members."""
     loaded = load_star(Warehouse(spark, target), read_staged(spark, data_dir), STAR_V1)
@@ -130,5 +152,9 @@ def healthcare(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 
 def _publish_dimension(spark: SparkSession, data_dir: str, target: str | None, dimension: Dimension) -> DataFrame:
+    """Number one dimension afresh, which is refused if facts refer to its present ids."""
     with Warehouse(spark, target).load() as load:
+        if FACT.name in load:
+            referring = load.table(FACT.name).where(all_present([dimension.key])).count()
+            raise_on_breach({f"{dimension.table.name} is in use by facts": referring})
         return write_dimension(load, read_staged(spark, data_dir), dimension, set_aside=True)

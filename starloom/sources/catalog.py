@@ -11,12 +11,9 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import union_all
 from starloom.schemas import Field, Table
 from starloom.session import side_by_side
-from starloom.sources.warehouse import Snapshot, Warehouse
+from starloom.sources.warehouse import NULL_PARTITION, Snapshot, Warehouse
 from starloom.storage import FileSystem
 
-# The name that Spark gives the folder of the rows whose partition column is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def create_views(snapshot: Snapshot) -> None:
     """Make each table a temporary view of the session, under its own name."""
@@ -70,7 +67,7 @@ def _register_table(snapshot: Snapshot, database: str, name: str) -> None:
         COMMENT {_quoted(_mark(snapshot))} LOCATION {_quoted(location)}""")
     if folders and table.partition_by:
         partitions = " ".join(
-            f"PARTITION ({folder.partition('/')[2].replace(_NULL_PARTITION, 'NULL')})"
+            f"PARTITION ({folder.partition('/')[2].replace(NULL_PARTITION, 'NULL')})"
             f" LOCATION {_quoted(snapshot.path(name, folder))}"
             for folder in folders
         )

@@ -2,15 +2,17 @@
 
 A load writes only new folders, ``<table>/load=<name>``, and then publishes them by creating one
 small file, ``_manifests/<version>.json``, that lists the folders of every table. Readers follow the
-newest such file, so they never see a load that failed, was stopped or is still running. Nothing an
-earlier run wrote is overwritten or deleted.
+newest such file, so they never see a load that failed, was stopped or is still running.
+
+A run can free what it wrote itself. What an earlier run wrote is never overwritten or deleted: once
+it is out of use, it is listed for the owner of the storage to remove.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from copy import deepcopy
 from dataclasses import asdict
 from typing import NamedTuple
@@ -19,21 +21,43 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import column_rules, raise_on_breach
-from starloom.operators.keys import close_gaps, with_provisional_ids
+from starloom.operators.keys import number_for_writing
 from starloom.schemas import Field, Star, StarFrames, Table
-from starloom.storage import FileSystem, Scratch, new_shared_folder, unique_name
+from starloom.storage import FileSystem, Scratch, is_unique_name, new_shared_folder, unique_name
 
 log = logging.getLogger(__name__)
 
+# The name that Spark gives the folder of the rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MANIFESTS = f"_manifests/{'[0-9]' * 12}.json"
+# An export is written in this folder, and returns to it when a newer one takes its place.
+_EXPORT_VERSIONS = "_exports"
+# The file that marks an export as the warehouse's own, and names the folder that it was written as.
+_EXPORT_MARK = "_written_as"
+
+# The folders and manifests made by the loads of this process that have ended: all that it may remove.
+_made_by_this_run: set[str] = set()
+
 
 def _empty_manifest() -> dict:
-    return {"tables": {}, "exports": {}, "streams": {}}
+    return {"tables": {}, "streams": {}}
 
 
 def _manifest_file(root: str, version: int) -> str:
     return f"{root}/_manifests/{version:012d}.json"
 
 
+def _newest_version(files: FileSystem, root: str) -> int:
+    newest = files.last_file(f"{root}/{_MANIFESTS}")
+    return int(newest.removesuffix(".json")) if newest else 0
+
+
+def _retire_export(files: FileSystem, root: str, name: str) -> None:
+    """If an export lies under this name, put it back where it was written."""
+    if files.exists(mark := f"{root}/{name}/{_EXPORT_MARK}"):
+        files.move(f"{root}/{name}", f"{root}/{_EXPORT_VERSIONS}/{files.read_text(mark)}")
+
+
 class _Written(NamedTuple):
     folder: str
     row_count: int
@@ -82,10 +106,6 @@ class Snapshot:
         members = {dimension.key: self.table(dimension.table.name) for dimension in star.dimensions}
         return StarFrames(self.table(star.fact.name), members)
 
-    def export_folder(self, name: str) -> str:
-        """Where the current files of an export lie."""
-        return self.path(name, self.manifest["exports"][name])
-
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             # The limit lets the optimiser see that there are no rows, and drop the joins to them.
@@ -112,6 +132,7 @@ class Load(Snapshot):
         self._base = base
         self._files = FileSystem(base.spark, base.root)
         self._created: list[str] = []
+        self._exports: dict[str, str] = {}
 
     def __enter__(self) -> Load:
         return self
@@ -120,9 +141,13 @@ class Load(Snapshot):
         self.scratch.remove()
         if error_type:
             self._discard()
-        elif self.manifest != self._base.manifest:
+        elif self.manifest != self._base.manifest or self._exports:
             self._publish()
 
+    def abandon(self) -> None:
+        """End the load as a crash would, leaving its folders on storage unpublished."""
+        _made_by_this_run.update(self._created)
+
     def ensure(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
         """The table as it stands. If it does not exist yet, it is created, empty or holding ``rows``."""
         if table.name in self:
@@ -138,22 +163,34 @@ class Load(Snapshot):
         """Add ``rows`` to the table. Adding none leaves it exactly as it was."""
         return self._declare(table, self.folders(table.name), self._store(table, rows, first_id))
 
-    def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in place of some partitions; the files of the others are neither read nor written."""
-        return self._declare(table, self._other_partitions(table, values), self._store(table, rows))
+    def truncate(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self._declare(table, [], [])
 
     def replace_partition(self, table: Table, value: int, rows: DataFrame, first_id: int = 1) -> DataFrame:
-        """The same for one partition, and for rows that lack the partition column."""
+        """Put rows that lack the partition column in place of one partition; the others are neither read nor written."""
         folders = self._store(table.altering(table.partition_by, default=value), rows, first_id)
         return self._declare(table, self._other_partitions(table, [value]), folders)
 
-    def replace_export(self, name: str) -> str:
-        """A new folder for files in another format, which becomes the export's current one with this load."""
-        self.manifest["exports"][name] = self._new_folder(name)
-        return self.export_folder(name)
+    def replace_partitions(self, table: Table, values: Iterable[int | None], rows: DataFrame) -> DataFrame:
+        """The same for several partitions, and for rows that have the partition column."""
+        return self._declare(table, self._other_partitions(table, values), self._store(table, rows))
+
+    def replace_export(self, name: str, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a new folder, which takes the place of ``<root>/<name>`` when the load is published.
 
-    def _other_partitions(self, table: Table, values: Iterable[int]) -> list[str]:
-        named = tuple(f"/{table.partition_by}={value}" for value in values)
+        Returns that fixed path. Raises ``FileExistsError`` if something other than an export lies there.
+        """
+        path = f"{self.root}/{name}"
+        if self._files.exists(path) and not self._files.exists(f"{path}/{_EXPORT_MARK}"):
+            raise FileExistsError(f"{path} is not an export of this warehouse")
+        folder = self._exports[name] = self._new_folder(_EXPORT_VERSIONS)
+        write(self.path(_EXPORT_VERSIONS, folder))
+        self._files.create_text(f"{self.path(_EXPORT_VERSIONS, folder)}/{_EXPORT_MARK}", folder)
+        return path
+
+    def _other_partitions(self, table: Table, values: Iterable[int | None]) -> list[str]:
+        named = tuple(f"/{table.partition_by}={NULL_PARTITION if value is None else value}" for value in values)
         return [folder for folder in self.folders(table.name) if not folder.endswith(named)]
 
     def _store(self, table: Table, rows: DataFrame, first_id: int = 1) -> list[str]:
@@ -170,15 +207,11 @@ class Load(Snapshot):
         return [written.folder]
 
     def _write_numbered(self, table: Table, rows: DataFrame, first_id: int) -> _Written:
-        """Write the rows with provisional ids, and once more if those turn out to have gaps."""
-        draft = self._write(table, with_provisional_ids(rows, table.key, first_id))
-        if draft.last_id in (None, first_id + draft.row_count - 1):
-            return draft
-        # Defaults are left to be filled in again: Spark need not sort by a constant partition column.
-        stored = self._read(table, [draft.folder]).drop(*(set(table.value_columns) - set(rows.columns)))
-        final = self._write(table, close_gaps(stored, table.key, first_id))
-        self._files.remove_own(self.path(table.name, draft.folder))
-        return final
+        """Write the rows once, with their final ids."""
+        written = self._write(table.altering(table.key, required=True), number_for_writing(rows, table.key, first_id))
+        if written.row_count:
+            raise_on_breach({f"{table.name}.{table.key} has gaps": written.last_id - first_id + 1 - written.row_count})
+        return written
 
     def _write(self, table: Table, rows: DataFrame) -> _Written:
         """Write the rows to a new folder, counting them and their breaches of the column rules on the way."""
@@ -216,11 +249,18 @@ class Load(Snapshot):
         return self._read(table, added)
 
     def _publish(self) -> None:
+        manifest_file = _manifest_file(self.root, self.version)
         try:
-            self._files.create_text(_manifest_file(self.root, self.version), json.dumps(self.manifest, indent=1))
+            if _newest_version(self._files, self.root) != self._base.version:
+                raise FileExistsError(manifest_file)
+            self._files.create_text(manifest_file, json.dumps(self.manifest, indent=1))
         except FileExistsError:
             self._discard()
             raise
+        for name, folder in self._exports.items():
+            _retire_export(self._files, self.root, name)
+            self._files.move(self.path(_EXPORT_VERSIONS, folder), f"{self.root}/{name}")
+        _made_by_this_run.update(self._created, [manifest_file])
         log.info("Published version %d of %s", self.version, self.root)
 
     def _discard(self) -> None:
@@ -237,12 +277,11 @@ class Warehouse:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
 
-    def snapshot(self) -> Snapshot:
-        """The newest published version."""
-        newest = self._files.last_file(f"{self.root}/_manifests/*.json")
-        if not newest:
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A published version, by default the newest."""
+        version = _newest_version(self._files, self.root) if version is None else version
+        if not version:
             return Snapshot(self.spark, self.root, 0, _empty_manifest())
-        version = int(newest.removesuffix(".json"))
         manifest = json.loads(self._files.read_text(_manifest_file(self.root, version)))
         return Snapshot(self.spark, self.root, version, manifest)
 
@@ -270,14 +309,42 @@ class Warehouse:
                     load.replace(load.declaration(name), load.table(name))
         return self.snapshot()
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of stopped or running loads, for a retention policy to judge."""
-        current = self.snapshot()
-        used = set(current.manifest["exports"].items())
-        used |= {(name, folder.partition("/")[0]) for name in current.table_names for folder in current.folders(name)}
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the newest versions uses: those of replaced, stopped and running loads."""
+        kept = map(self.snapshot, self._versions()[:keep_versions])
+        used = {(name, f.partition("/")[0]) for state in kept for name in state.table_names for f in state.folders(name)}
         return [
-            current.path(name, folder)
+            f"{self.root}/{name}/{folder}"
             for name in self._files.subfolders(self.root)
             for folder in self._files.subfolders(f"{self.root}/{name}", "load=")
-            if (name, folder) not in used
+            if (name, folder) not in used and is_unique_name(folder.removeprefix("load="))
         ]
+
+    def reclaim(self, keep_versions: int = 1) -> list[str]:
+        """Free the older manifests and unused folders that this run made, and return those that other runs made.
+
+        The folders of this run's running loads are returned too, and so are those of another run's, so
+        remove what is returned only while no load is running.
+        """
+        if keep_versions < 1:
+            raise ValueError("The published version must be kept.")
+        older = [_manifest_file(self.root, version) for version in self._versions()[keep_versions:]]
+        own, others = set(_made_by_this_run), []
+        for path in [*older, *self.unused_folders(keep_versions)]:
+            if path in own:
+                self._files.remove_own(path)
+                _made_by_this_run.discard(path)
+            else:
+                others.append(path)
+        return others
+
+    def drop(self) -> list[str]:
+        """Unpublish all tables, and ``reclaim`` their storage. Exports stay, for those who read them."""
+        with self.load(rebuild=True):
+            pass
+        return self.reclaim()
+
+    def _versions(self) -> list[int]:
+        """The published versions that are still on storage, newest first."""
+        names = self._files.files(f"{self.root}/{_MANIFESTS}")
+        return sorted((int(name.removesuffix(".json")) for name in names), reverse=True)

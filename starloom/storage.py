@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable
@@ -34,6 +35,10 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+def is_unique_name(name: str) -> bool:
+    return re.fullmatch(r"\d{8}T\d{6}-[0-9a-f]{12}", name) is not None
+
+
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starloom-{purpose}-{unique_name()}"
 
@@ -61,6 +66,18 @@ class FileSystem:
         statuses = self._fs.globStatus(self._path(f"{folder}/{prefix}*")) or []
         return sorted(status.getPath().getName() for status in statuses if status.isDirectory())
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder. Raises ``FileExistsError`` if the name is taken."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
+
+    def files(self, pattern: str) -> list[str]:
+        """The names of the files that match a glob pattern."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._path(pattern)) or []]
+
     def last_file(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern."""
         statuses = self._fs.globStatus(self._path(pattern))
@@ -85,9 +102,9 @@ class FileSystem:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
-    def remove_own(self, folder: str) -> None:
-        """Remove a folder that this run created under a ``unique_name``."""
-        self._fs.delete(self._path(folder), True)
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that this run created."""
+        self._fs.delete(self._path(path), True)
 
 
 class Scratch:

@@ -12,8 +12,9 @@ from starloom.operators.dimensions import smallest_ids
 from starloom.operators.facts import hot_natural_keys
 from starloom.operators.joins import all_present, join_null_safe, union_all
 from starloom.operators.lookups import look_up
-from starloom.plans.incremental import LIVE_ROLLUP, ROLLUP_REPORTS, CurrentReports, start_rollup, update_rollup
+from starloom.plans.incremental import LIVE_ROLLUP, ROLLUP_REPORTS, start_rollup, update_rollup
 from starloom.plans.maintenance import append_members, next_id
+from starloom.plans.revised_tables import RevisedTable
 from starloom.schemas import (
     DIM_HEALTH_FACTORS,
     FACT,
@@ -34,7 +35,7 @@ from starloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 LATE_AFTER = timedelta(hours=24)
 
-REPORTS = CurrentReports("current_reports", ("year", *FLAT_COLUMNS))
+REPORTS = RevisedTable("current_reports", ("year", *FLAT_COLUMNS))
 FACTOR_REVISIONS = Table("factor_revisions", fields_of("revision_id", "received_at", *FACTOR_COLUMNS))
 RESOLVED_FACTS = Table("revision_facts", fields_of("revision_id", *FACT.columns))
 UNRESOLVED_FACTS = Table("unresolved_revision_facts", RESOLVED_FACTS.fields)
@@ -46,7 +47,7 @@ def current_reports(spark: SparkSession, data_dir: str, target: str | None = Non
     """Keep a table of every report's latest version, from which withdrawn reports disappear."""
     feed = _read_feed(spark, data_dir, pace).select(*REPORTS.feed_columns)
     written = run_stream("current_reports", feed, Warehouse(spark, target), pace, REPORTS.ensure, REPORTS.apply)
-    return written.table(REPORTS.standing.name).select("fact_id", "revision_id", *REPORTS.columns)
+    return REPORTS.read(written).select("fact_id", "revision_id", *REPORTS.columns)
 
 
 def mortality_rollup(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:

@@ -23,11 +23,13 @@ class Pace:
     """How a stream takes its input. By default it works off what has arrived, and then ends.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running. ``files_per_batch`` cuts a backlog
-    into several batches.
+    into several batches. A running stream frees what it wrote before its last ``keep_versions`` batches
+    and no longer needs, so a reader has that long to finish.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    keep_versions: int = 100
 
 
 CATCH_UP = Pace()
@@ -69,6 +71,8 @@ def run_stream(
                 raise RuntimeError(f"{checkpoint} is at batch {batch_id}, but the tables are at batch {last_batch}")
             apply_batch(load, batch)
             load.streams[name]["last_batch"] = batch_id
+        if load.version % pace.keep_versions == 0:
+            warehouse.reclaim(pace.keep_versions)
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)

@@ -1,4 +1,4 @@
-"""The commands, from CSV files on disk to published tables. The broken file is made up for the test."""
+"""The commands, from CSV files on disk to published tables. The broken files are made up for the test."""
 
 import re
 from pathlib import Path
@@ -24,7 +24,8 @@ def delivery(tmp_path):
 
 def test_build_refuses_a_broken_file_unless_told_to_skip_it(spark, delivery, warehouse, caplog, capsys):
     header = FLAT_HEADER.replace("breast_cancer_cases,breast_cancer_deaths", "Breast_Cancer_Deaths,Breast_Cancer_Cases")
-    (delivery / "swapped.csv").write_text(f"{header}\n{csv_line(report(breast_cancer_deaths=4321))}\n")
+    (delivery / "swapped.csv").write_text(f"{header}\r{csv_line(report(breast_cancer_deaths=4321))}\r")
+    (delivery / "western.csv").write_text(f"{FLAT_HEADER}\n{csv_line(report(country='Éland'))}", encoding="latin-1")
     (delivery / "torn.csv").write_text(f"{FLAT_HEADER}\n{csv_line(report())}\nArland,Eur")
     at_warehouse = ["--warehouse", warehouse.root]
 
@@ -48,12 +49,15 @@ def test_split_writes_the_rows_in_order_and_replaces_the_earlier_export(delivery
 
     earlier = split(["EUROPE,1,2"])
     folder = split([f"ASIA,{number},2e7" for number in range(50)])
-    assert folder == warehouse.snapshot().export_folder("region_csv")
-    parts = [part.read_text().splitlines() for part in sorted(Path(folder.removeprefix("file:")).glob("part-*"))]
+    assert folder == earlier == f"{warehouse.root}/region_csv"
+    parts = [part.read_text().splitlines() for part in sorted(Path(folder.removeprefix("file:")).rglob("part-*"))]
     assert {part[0] for part in parts} == {",REGION,URBANIZATION_RATE,GDP_PER_CAPITA"}
     assert [line for part in parts for line in part[1:]] == [f"{n},3,{n}.0,20000000.0" for n in range(50)]
-    assert cli.main(["compact", "--warehouse", warehouse.root]) == 0
-    assert earlier in capsys.readouterr().out.splitlines()
+    for command in ("compact", "unused", "drop"):
+        assert cli.main([command, "--warehouse", warehouse.root]) == 0
+        # This process wrote the earlier export, so it frees it once it is asked what is unused.
+        assert capsys.readouterr().out.count("/_exports/") == (command == "compact")
+    assert warehouse.snapshot().table_names == []
 
 
 def test_listed_jobs_can_be_run(spark, sample_dir, tmp_path, warehouse, capsys):

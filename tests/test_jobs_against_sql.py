@@ -29,6 +29,8 @@ from starloom.plans import (
     reports_sql,
     star,
     star_sql,
+    upkeep,
+    upkeep_sql,
 )
 from starloom.streaming import deliveries, deliveries_sql, feed, feed_sql
 from tests.compare import assert_matches_sql, assert_serial
@@ -52,6 +54,8 @@ STATEMENTS = {
     deliveries.ingest_lines: deliveries_sql.TOTALS_PER_FILE,
     drills.failed_load_drill: drills_sql.VISIBLE_ROWS_PER_ATTEMPT,
     drills.restart_drill: drills_sql.IDS_AFTER_RESTART,
+    drills.reclaim_drill: drills_sql.ROWS_AFTER_RECLAIMING,
+    drills.repeated_export_drill: drills_sql.REGIONS_PER_EXPORT,
     drills.repeated_year_drill: maintenance_sql.TOTALS_WITH_NEW_YEAR,
     exports.region_export: exports_sql.REGION_EXPORT,
     exports.person_frame: exports_sql.PERSON_FRAME,
@@ -106,6 +110,7 @@ STATEMENTS = {
     star.demographics: star_sql.DEMOGRAPHIC_MEMBERS,
     star.health_factors: star_sql.FACTOR_MEMBERS,
     star.healthcare: star_sql.HEALTHCARE_MEMBERS,
+    upkeep.yearly_cycle: upkeep_sql.SIZES_PER_STAGE,
 }
 
 # Jobs that hand out ids in any order: their statement, and the id columns that it leaves out.

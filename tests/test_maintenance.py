@@ -2,11 +2,13 @@
 
 import pytest
 
+from starloom.operators.constraints import ConstraintViolation
 from starloom.operators.facts import with_members
-from starloom.plans import incremental, maintenance, marts, star
-from starloom.schemas import DIMENSION_KEYS, FACT, STAR_V1, STAR_V2, STORED_DIMENSIONS, STORED_FACTS, StarFrames
+from starloom.plans import incremental, integrity, maintenance, marts, star, upkeep, upkeep_sql
+from starloom.plans.revised_tables import RevisedTable
+from starloom.schemas import DIMENSION_KEYS, FACT, STAR_V1, STAR_V2
 from starloom.sources.inputs import read_staged, read_stored_star
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import deliver, report, revision, write_tables
 
 
@@ -15,15 +17,15 @@ from tests.tables import deliver, report, revision, write_tables
     [
         (maintenance.append_healthcare_members, "dim_healthcare"),
         (maintenance.upsert_countries, "dim_country"),
-        (maintenance.merge_revisions, "fact_measures"),
+        (maintenance.merge_revisions, "fact_measures_base"),
         (incremental.refresh_mortality_rollup, "live_mortality_rollup"),
     ],
 )
 def test_a_second_run_changes_no_value(spark, awkward_dir, warehouse, job, table):
     job(spark, awkward_dir, warehouse.root)
-    first = warehouse.table(table).drop("action").collect()
+    first = warehouse.table(table).collect()
     job(spark, awkward_dir, warehouse.root)
-    assert_rows(warehouse.table(table).drop("action"), first)
+    assert_rows(warehouse.table(table), first)
 
 
 def test_a_new_year_keeps_the_stored_rows_and_reaches_its_own_values(spark, awkward_dir, warehouse):
@@ -59,17 +61,17 @@ def test_a_new_year_refreshes_the_marts_that_the_warehouse_has(spark, tmp_path,
 
 def test_after_merging_members_every_fact_reaches_the_same_values(spark, awkward_dir, warehouse):
     maintenance.merge_duplicate_members(spark, awkward_dir, warehouse.root)
-    members = {key: warehouse.table(table.name) for key, table in STORED_DIMENSIONS.items()}
-    after = with_members(StarFrames(warehouse.table(STORED_FACTS.name), members), "left")
+    merged = warehouse.snapshot().star(STAR_V1)
+    after = with_members(merged, "left")
     before = with_members(read_stored_star(spark, awkward_dir), "left")
     assert_rows(after.drop(*DIMENSION_KEYS), before.drop(*DIMENSION_KEYS).collect())
-    assert all(rows.count() == rows.drop(key).distinct().count() for key, rows in members.items())
+    assert all(rows.count() == rows.drop(key).distinct().count() for key, rows in merged.members.items())
 
 
 def test_with_placeholders_no_id_dangles(spark, awkward_dir, warehouse):
     assert maintenance.add_placeholder_members(spark, awkward_dir, warehouse.root).count() == 4
     assert maintenance.add_placeholder_members(spark, awkward_dir, warehouse.root).isEmpty()
-    assert_rows(warehouse.table("stored_demographics").where("demo_id = 21"), [(21, None, None)])
+    assert_rows(warehouse.table("dim_demographics").where("demo_id = 21"), [(21, None, None)])
 
 
 def test_a_refresh_takes_a_stored_fact_out_only_once(spark, tmp_path, warehouse):
@@ -82,3 +84,89 @@ def test_a_refresh_takes_a_stored_fact_out_only_once(spark, tmp_path, warehouse)
         deliver(tmp_path / "data", "stat_revisions", [arriving])
         refreshed = incremental.refresh_mortality_rollup(spark, data_dir, warehouse.root)
         assert_rows(refreshed.where("level = 1").select("region", "countries", "total_cases"), expected)
+
+
+@pytest.fixture
+def flawed_dir(tmp_path):
+    """Four stored facts: a sound one, one of a duplicate member, one with a dangling id and one with a null id."""
+    ids = dict.fromkeys(DIMENSION_KEYS, 1)
+    flaws = [{}, {"country_id": 2}, {"factor_id": 9}, {"healthcare_id": None}]
+    return write_tables(
+        tmp_path / "data",
+        stored_facts=[report(fact_id=number, year=2020, **ids | flaw) for number, flaw in enumerate(flaws, start=1)],
+        stored_country=[report(country_id=number, country_name="Arland") for number in (1, 2)],
+        **{name: [report(**ids)] for name in ("stored_demographics", "stored_factors", "stored_healthcare")},
+        health_stats=[report(), report(country="Belvia", obesity_rate="1")],
+    )
+
+
+def test_a_mart_has_the_same_rows_whichever_others_are_published(spark, flawed_dir, warehouse):
+    stored = read_stored_star(spark, flawed_dir)
+    with warehouse.load() as together:
+        marts.write_marts(together, stored, marts.MARTS_V1)
+    assert_rows(together.table(marts.COVERAGE), [(m.name, n, 10 * n) for m, n in zip(marts.MARTS_V1, [4, 3, 3, 4])])
+    for mart in marts.MARTS_V1[:3]:
+        with warehouse.load(rebuild=True) as alone:
+            marts.write_marts(alone, stored, [mart])
+        assert_rows(alone.table(mart.name), together.table(mart.name).collect())
+
+
+def test_jobs_on_one_warehouse_build_on_each_other(spark, flawed_dir, warehouse):
+    upkeep.yearly_cycle(spark, flawed_dir, warehouse.root)
+    maintenance.merge_duplicate_members(spark, flawed_dir, warehouse.root)
+    statistics = integrity.table_statistics(spark, flawed_dir, warehouse.root)
+    facts = warehouse.table(FACT.name).select("fact_id", "country_id", "factor_id").orderBy("fact_id").collect()
+    assert facts[:4] == [(1, 1, 1), (2, 1, 1), (3, 1, 9), (4, 1, 1)]
+    assert sorted(fact[1:] for fact in facts[4:]) == [(1, 1), (2, 10)]
+    assert_rows(warehouse.table("dim_health_factors").select("factor_id"), [(1,), (9,), (10,)])
+    assert warehouse.table(marts.RISK_FACTORS_CUBE.name).selectExpr("max(countries)").first()[0] == 6
+    assert statistics.where("column_name = 'fact_id'").first().distinct_count == 6
+
+
+def test_a_dimension_is_never_renumbered_under_its_facts(spark, flawed_dir, warehouse, tmp_path):
+    star.load_star_v1(spark, flawed_dir, warehouse.root)
+    with pytest.raises(ConstraintViolation, match="dim_country is in use"):
+        star.countries(spark, flawed_dir, warehouse.root)
+    star.countries(spark, flawed_dir, str(tmp_path / "other"))
+    with pytest.raises(ConstraintViolation, match="dim_country lacks members"):
+        maintenance.append_year(spark, flawed_dir, str(tmp_path / "other"))
+
+
+def test_revised_facts_reach_the_values_of_their_revisions(spark, on_every_input):
+    def check(data_dir):
+        facts, stored = upkeep.apply_revisions(spark, data_dir), read_stored_star(spark, data_dir).facts
+        assert_matches_sql(facts.drop(*DIMENSION_KEYS), data_dir, upkeep_sql.REVISED_FACTS)
+        assert facts.where("NOT revised").select(stored.columns).exceptAll(stored).isEmpty()
+
+    on_every_input(check)
+
+
+def test_a_star_takes_in_a_revision_once_and_rewrites_only_its_years(spark, flawed_dir, tmp_path, warehouse):
+    untouched = star.warehouse_with_star(spark, flawed_dir, warehouse.root).snapshot().folders(FACT.name)
+    deliver(tmp_path / "data", "stat_revisions", [revision(2, 7, day=2, obesity_rate="3")])
+    revised = upkeep.apply_revisions(spark, flawed_dir, warehouse.root).where("revised")
+    assert_rows(revised.select("fact_id", *DIMENSION_KEYS), [(7, 1, 1, 10, 1)])
+    applied = warehouse.snapshot()
+    assert set(untouched) < set(applied.folders(FACT.name))
+    deliver(tmp_path / "data", "stat_revisions", [revision(1, 7, day=1, withdrawn=True)])
+    upkeep.apply_revisions(spark, flawed_dir, warehouse.root)
+    assert warehouse.snapshot().version == applied.version
+
+
+def test_the_rows_written_follow_the_size_of_a_scattered_batch(spark, warehouse):
+    table = RevisedTable("reports", ["year"])
+
+    def apply(ids, year):
+        columns = "id AS fact_id", "localtimestamp() AS issued_at", f"{year} AS revision_id", "id = 0 AS withdrawn"
+        with warehouse.load() as load:
+            table.ensure(load, spark.range(1000).selectExpr("id << 20 AS fact_id", "2020 AS year"))
+            table.apply(load, ids.selectExpr("id << 20 AS id").selectExpr(*columns, f"{year} AS year"))
+        return spark.read.parquet(f"{warehouse.root}/reports_*/*").count()
+
+    assert apply(spark.range(0, 1000, 50), 2021) == 1000 + 20
+    assert apply(spark.range(0, 1000, 100), 2022) == 1000 + 20 + 10
+    assert_rows(table.read(warehouse.snapshot()).groupBy("year").count(), [(2020, 980), (2021, 10), (2022, 9)])
+    apply(spark.range(1, 1000, 2), 2023)
+    assert warehouse.snapshot().folders(table.changes.name) == []
+    expected = [(2020, 480), (2021, 10), (2022, 9), (2023, 500)]
+    assert_rows(table.read(warehouse.snapshot()).groupBy("year").count(), expected)

@@ -5,20 +5,21 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.operators import lookups
 from starloom.operators.dimensions import members_of
 from starloom.operators.facts import with_members
 from starloom.operators.joins import join_null_safe
-from starloom.operators.keys import number_rows
+from starloom.operators.keys import index_lines, number_rows
 from starloom.operators.lookups import look_up
 from starloom.operators.summaries import sum_staged, summarise
 from starloom.plans import analyses, marts, reports
 from starloom.schemas import IMPORT_LINES, STAR_V1, STAR_V2, Field, Table
 from starloom.sources import flat_csv
 from starloom.sources.inputs import read_staged, read_stored_star, read_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_serial
 
 
 @pytest.fixture
@@ -100,6 +101,29 @@ def test_ids_and_counts_are_right_when_every_task_fails_halfway_once(spark, ware
     assert_rows(written, enumerate(range(300), start=1))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_numbered_rows_are_shuffled_once_and_written_once(spark, warehouse, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    writes = Mock(wraps=DataFrameWriter.parquet)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *arguments, **options: writes(*arguments, **options))
+    table = Table("numbered", (Field("serial", "bigint"), Field("id", "bigint")), key="serial")
+    assert_serial(warehouse.publish(table, spark.range(300).mapInArrow(count, "id bigint").repartition("id")), "serial")
+    assert (computed.value, writes.call_count) == (300, 1)
+
+
+def test_indexing_lines_takes_one_shuffle_and_one_sort(spark, scratch, plan_of):
+    lines = spark.range(500).selectExpr("id DIV 170 AS file_id", "id % 170 * 3 - 9 AS line_no", "id").repartition(3)
+    indexed = index_lines(lines, "row_index", scratch, rows_per_task=64)
+    assert re.findall(r"- (Exchange|Sort) ", plan_of(indexed)) == ["Sort", "Exchange"]
+    assert indexed.collect() == [(number, number) for number in range(500)]
+
+
 def test_numbering_needs_no_shuffle_and_no_window(spark, scratch, plan_of):
     plan = plan_of(number_rows(spark.range(100, numPartitions=4), "serial", scratch))
     assert not re.search("Exchange|Window|from_json", plan)

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -100,6 +101,38 @@ def test_compaction_merges_appends_and_keeps_rows_and_ids(warehouse, names):
     assert warehouse.compact().version == compacted.version
 
 
+def test_reclaiming_frees_replaced_and_stopped_loads_and_spares_everything_else(spark, warehouse, names, tmp_path):
+    for name in "abc":
+        warehouse.publish("table", names(name))
+    stopped = warehouse.load()
+    stopped.replace("table", names("stopped"))
+    stopped.abandon()
+    foreign = tmp_path / "warehouse" / "notes" / "load=mine" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    with warehouse.load() as running:
+        running.replace("other", names("running"))
+        assert warehouse.reclaim(keep_versions=2) == [running.path("other", *running.folders("other"))]
+    assert_rows(spark.read.parquet(f"{warehouse.root}/table").select("name"), ["b", "c"])
+    assert_rows(warehouse.snapshot(2).table("table"), ["b"])
+    assert_rows(warehouse.table("other"), [("running",)])
+    assert warehouse.drop() == []
+    assert foreign.exists() and not list((tmp_path / "warehouse").rglob("*.parquet"))
+
+
+def test_what_an_earlier_run_wrote_is_listed_and_left(spark, warehouse, names, tmp_path):
+    warehouse.publish("table", names("a"))
+    inherited = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "inherited")))
+    left = inherited.drop()
+    assert len(left) == 2 and all(Path(path.removeprefix("file:")).exists() for path in left)
+
+
+def test_an_export_never_takes_the_place_of_someone_elses_folder(warehouse, tmp_path):
+    (tmp_path / "warehouse" / "theirs").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="not an export"), warehouse.load() as load:
+        load.replace_export("theirs", print)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_load(spark, warehouse, names):
     shared = Path(shared_folder(spark))
     assert shared == Path(spark.conf.get("spark.checkpoint.dir"))
