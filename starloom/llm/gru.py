@@ -40,7 +40,8 @@ def new_network(classes: int, hidden: int, random: np.random.Generator) -> Netwo
         return random.normal(0, scale, shape).astype(np.float32)
 
     gates = (2, 3 * hidden, hidden)
-    return Network(weights(256, hidden, scale=0.1), weights(*gates), weights(*gates), weights(2, classes, hidden), weights(classes, 1, scale=0))
+    embedding, bias = weights(256, hidden, scale=0.1), np.zeros((classes, 1), np.float32)
+    return Network(embedding, weights(*gates), weights(*gates), weights(2, classes, hidden), bias)
 
 
 def position_probabilities(network: Network, windows: np.ndarray) -> np.ndarray:

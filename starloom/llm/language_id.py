@@ -41,7 +41,8 @@ def fit_language_model(
     Rows with a null ``lang``, or a null or empty text, teach nothing.
     """
     labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL AND text != ''")
-    sizes = Scratch(docs.sparkSession).keep(labelled.groupBy("lang").agg(F.sum(passage_count(WINDOW_BYTES)).alias("windows")))
+    sizes = labelled.groupBy("lang").agg(F.sum(passage_count(WINDOW_BYTES)).alias("windows"))
+    sizes = Scratch(docs.sparkSession).keep(sizes)
     share = sample_windows / max(sizes.count(), 1) / F.col("windows")
     sample = sample_passages(look_up(labelled, sizes, ["lang"]), WINDOW_BYTES, share, sample_windows).toArrow()
     if not len(sample):

@@ -128,7 +128,8 @@ class LineIndex:
         lines = self.keyed_lines(docs) if lines is None else lines
         asked = self._by_shard(lines.select(*KEY).distinct()).cogroup(self.filters.groupBy("shard"))
         probable = self.scratch.keep(asked.applyInArrow(_probe, "key_high long, key_low long"))
-        owners = self.scratch.keep(look_up(self.counts.where("holders > 1"), probable, KEY, "left_semi").drop("holders"))
+        repeated = self.counts.where("holders > 1").drop("holders")
+        owners = self.scratch.keep(look_up(repeated, probable, KEY, "left_semi"))
         lost = look_up(lines, owners, KEY).where("doc_id != owner")
         drops = self.scratch.keep(lost.groupBy("doc_id", "row_key").agg(F.collect_set("line_no").alias("dropped")))
 

@@ -43,7 +43,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024,
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, *, shard_size: int = 16_384, max_passes: int = 64) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 1024, *, shard_size: int = 16_384, max_passes: int = 64
+) -> DataFrame:
     """Give each row, by its ``length``, a ``sequence_id`` and its ``offset`` in that sequence.
 
     A full piece is a sequence by itself and is not shuffled. The others are dealt at random into
@@ -77,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, *, shard_size: int = 16
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
+    """One row per ``sequence_id``: its ``ids``, and for attention masks its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
@@ -93,5 +95,6 @@ def _pieces(doc_ids: pa.Array, totals: np.ndarray, ids: np.ndarray, capacity: in
     ends = totals[docs] - (counts[docs] - 1 - piece) * capacity
     lengths = np.minimum(ends, capacity)
     buffers = [None, pa.py_buffer((offsets_of(lengths) * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
-    columns = {"doc_id": doc_ids.take(docs), "piece": piece.astype(np.int32), "start": ends - lengths, "length": lengths}
-    return pa.record_batch({**columns, "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers)})
+    columns = {"piece": piece.astype(np.int32), "start": ends - lengths, "length": lengths}
+    piece_ids = pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+    return pa.record_batch({"doc_id": doc_ids.take(docs), **columns, "ids": piece_ids})

@@ -58,7 +58,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     words = fit_word_model(training)
     scored = score_words(docs, words, text_score(F.col("text"), fit_context_mixer(training)).alias("mixed"))
     train_tokens = F.lit(words.tokens).cast("long").alias("train_tokens")
-    return scored.select("doc_id", held_out(LANGUAGE_MODEL_FOLDS), "n_tokens", "n_known", train_tokens, "base_score", "mixed.*")
+    return scored.select(
+        "doc_id", held_out(LANGUAGE_MODEL_FOLDS), "n_tokens", "n_known", train_tokens, "base_score", "mixed.*"
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,9 @@ windows AS (
     QUALIFY count(*) OVER eight = 8
 ),
 repeated AS (SELECT row_no, place FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, run) > 1),
-covered AS (SELECT row_no, count(DISTINCT place + step) AS repeats FROM repeated, range(8) AS steps(step) GROUP BY row_no)
+covered AS (
+    SELECT row_no, count(DISTINCT place + step) AS repeats FROM repeated, range(8) AS steps(step) GROUP BY row_no
+)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[{_BLANK}]', '', 'g')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(repeats, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed

@@ -59,7 +59,8 @@ def deal_into_tiles(
 def gathered(dealt: DataFrame) -> DataFrame:
     """One row per ``tile`` that has two or more ``members``."""
     member = F.struct(*(column for column in dealt.columns if column != "tile"))
-    return dealt.repartition("tile").groupBy("tile").agg(F.collect_list(member).alias("members")).where("size(members) > 1")
+    tiles = dealt.repartition("tile").groupBy("tile").agg(F.collect_list(member).alias("members"))
+    return tiles.where("size(members) > 1")
 
 
 def pairs_in_tiles(tiles: pa.RecordBatch) -> Pairs:
@@ -84,6 +85,7 @@ def shortlist(dealt: DataFrame, candidates: Callable[[pa.RecordBatch], Pairs]) -
             for left, right in candidates(tiles):
                 wanted[left] = wanted[right] = True
             tile = tiles["tile"].take(tiles["members"].value_parent_indices())
-            yield pa.record_batch({"tile": tile, "node": members.field("node"), "side": members.field("side")}).filter(wanted)
+            columns = {"tile": tile, "node": members.field("node"), "side": members.field("side")}
+            yield pa.record_batch(columns).filter(wanted)
 
     return gathered(dealt).mapInArrow(pick, dealt.select("tile", "node", "side").schema.toNullable())

@@ -31,7 +31,8 @@ class MemoisedTokenizer:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content or token.content[0].isalpha() for token in added)
+            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and not any(token.content[0].isalpha() for token in added)
         )
         self._forget()
 

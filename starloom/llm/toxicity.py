@@ -46,7 +46,7 @@ class ToxicityModel(NamedTuple):
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``doc_id``, ``text`` and ``toxic`` of the labelled rows. Null labels are ignored; of two, the toxic one wins."""
+    """The ``doc_id``, ``text`` and ``toxic`` of the labelled rows. Null labels are ignored; of two, toxic wins."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = Scratch(docs.sparkSession).keep(known.groupBy("doc_id").agg(F.expr("max(int(toxic) > 0) AS toxic")))
     texts = docs.select("doc_id", "text")
@@ -161,7 +161,9 @@ def _feature_rows(texts: pa.Array, features: np.ndarray) -> SparseRows:
     return SparseRows(np.concatenate(present), np.log2(1 + np.concatenate(counts)), offsets_of(list(map(len, present))))
 
 
-def _training_rows(examples: DataFrame, features: np.ndarray, share: float, limit: int) -> tuple[SparseRows, np.ndarray]:
+def _training_rows(
+    examples: DataFrame, features: np.ndarray, share: float, limit: int
+) -> tuple[SparseRows, np.ndarray]:
     """The features and labels of a ``share`` of the examples, ``limit`` at most."""
 
     def as_lists(texts: pa.Array) -> list[pa.Array]:

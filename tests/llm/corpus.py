@@ -18,7 +18,7 @@ SYLLABLES = {
 }
 INSULTS = ["grobnik", "snarfhead", "plonkwit"]
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}),
+    "documents": pa.schema(dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")),
     "labels": pa.schema({"doc_id": "int64", "toxic": "int32"}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
 }
@@ -35,7 +35,7 @@ ODD_TEXTS = [
     "#*$%&|<> " * 30,
 ]
 # Names that the operators use for their working and result columns.
-CLASHING_COLUMNS = ["row", "node", "score", "count", "place", "lines", "n_lines", "copy", "size", "draw", "_salt", "a.b"]
+CLASHING_COLUMNS = "row node score count place lines n_lines copy size draw _salt a.b".split()
 
 
 def words(chance: random.Random, count: int, lang: str = "aa") -> list[str]:
@@ -72,9 +72,11 @@ def odd_tables() -> dict[str, list[dict]]:
         texts[index] += f" {chance.choice(INSULTS)} ta {chance.choice(INSULTS)}"
     for index in range(1, 40, 5):
         texts[index] += chance.choice(["\nAll rights reserved", "\n\t ALL rights reserved \r"]) * 2 + "\nshort\n"
-    texts += [texts[2], texts[2].upper(), texts[3] + " ro", texts[4] + "\n" + texts[4], prose(chance, 50_000), *ODD_TEXTS]
+    texts += [texts[2], texts[2].upper(), texts[3] + " ro", texts[4] + "\n" + texts[4]]
+    texts += [prose(chance, 50_000), *ODD_TEXTS]
+    sources = ["big"] * 5 + ["small", None]
     documents = [
-        {"doc_id": index - 3, "text": text, "lang": lang, "source": chance.choice(["big"] * 5 + ["small", None]), "n_chars": text and len(text) or None}
+        dict(doc_id=index - 3, text=text, lang=lang, source=chance.choice(sources), n_chars=len(text) if text else None)
         for index, (text, lang) in enumerate(zip(texts, langs + [None] * len(texts)))
     ]
     labels = [{"doc_id": index - 3, "toxic": int(index % 5 == 0)} for index in range(160)]

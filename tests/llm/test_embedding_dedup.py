@@ -17,7 +17,8 @@ def units(vectors):
 def search_and_brute_force(spark, vectors, labels, **settings):
     vectors = vectors.astype(np.float32).astype(float)
     rows = spark.createDataFrame(list(zip(range(len(labels)), vectors.tolist(), labels.tolist())), SCHEMA)
-    linked = (units(vectors) @ units(vectors).T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    linked = (units(vectors) @ units(vectors).T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     return near_duplicate_vectors(rows.coalesce(2), **settings), linked
 
 
@@ -26,7 +27,8 @@ def test_a_large_group_and_exact_copies_get_exact_link_counts(spark):
     vectors = random.standard_normal((700, 32))
     vectors[:250] = vectors[0] + 0.12 * random.standard_normal((250, 32))
     vectors[600:] = vectors[random.integers(240, 270, 100)] * random.choice([1, 4], (100, 1))
-    found, linked = search_and_brute_force(spark, random.permutation(vectors), random.integers(2, size=700), block_size=40)
+    vectors, labels = random.permutation(vectors), random.integers(2, size=700)
+    found, linked = search_and_brute_force(spark, vectors, labels, block_size=40)
     smallest = smallest_reachable(range(700), np.argwhere(linked).tolist())
     assert_rows(found, [(i, count, smallest[i], smallest[i] == i) for i, count in enumerate(linked.sum(axis=1))])
 
@@ -58,8 +60,10 @@ def test_unusable_vectors_link_with_nothing(spark, odd_corpus):
 
 def test_nulls_repeated_rows_and_other_lengths(spark):
     same = [1.0, 2.0]
-    rows = [(5, same, 1), (5, same, 1), (-1, same, 1), (None, same, 1), (2, same, None), (3, same, None), (4, [*same, 0.0], 1)]
-    expected = [(5, 1, -1, False)] * 2 + [(-1, 1, -1, True), (None, 0, None, True), *((i, 0, i, True) for i in (2, 3, 4))]
+    rows = [(5, same, 1), (5, same, 1), (-1, same, 1), (None, same, 1), (2, same, None), (3, same, None)]
+    rows.append((4, [*same, 0.0], 1))
+    alone = [(i, 0, i, True) for i in (None, 2, 3, 4)]
+    expected = [(5, 1, -1, False), (5, 1, -1, False), (-1, 1, -1, True), *alone]
     assert_rows(near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)), expected)
 
 

@@ -27,7 +27,8 @@ def test_backpropagation_agrees_with_finite_differences():
     _, gradient = gru.loss_and_gradient(network, windows, labels)
     for name, weights, slope in zip(network._fields, network, gradient):
         step = 1e-6 * random_numbers.standard_normal(weights.shape)
-        up, down = (gru.loss_and_gradient(network._replace(**{name: weights + s}), windows, labels)[0] for s in (step, -step))
+        moved = (network._replace(**{name: weights + change}) for change in (step, -step))
+        up, down = (gru.loss_and_gradient(other, windows, labels)[0] for other in moved)
         assert (up - down) / 2 == pytest.approx(np.sum(slope * step), rel=1e-4)
 
 

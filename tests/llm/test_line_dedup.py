@@ -17,9 +17,11 @@ def test_the_query_gives_the_rows_of_its_statement(spark, on_every_corpus):
 
 def test_keys_owners_and_other_columns(spark, like_a_cluster):
     first = "ten chars!\nten chars!\nééééééééé\nÉcole normale"
-    rows = [(2, " TEN chars!\r\nééééééééé\n\nécole normale", "x"), (1, first, "y"), (3, "ten chars!", None), (4, None, "z")]
+    second = " TEN chars!\r\nééééééééé\n\nécole normale"
+    rows = [(2, second, "x"), (1, first, "y"), (3, "ten chars!", None), (4, None, "z")]
     found = dedup_lines(spark.createDataFrame(rows, "doc_id int, text string, lines string"))
-    expected = [(1, first, "y", 4, 0), (2, "ééééééééé\n\nécole normale", "x", 4, 1), (3, "", None, 1, 1), (4, None, "z", 1, 0)]
+    rest = "ééééééééé\n\nécole normale"
+    expected = [(1, first, "y", 4, 0), (2, rest, "x", 4, 1), (3, "", None, 1, 1), (4, None, "z", 1, 0)]
     assert_rows(found, expected)
 
 

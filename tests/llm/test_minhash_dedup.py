@@ -51,7 +51,8 @@ def test_no_link_is_lost_in_crowded_buckets_around_the_threshold(documents, conf
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = (prose(random.Random(seed), 200) for seed in range(2))
     staying = [(1, text, "x"), (3, other, "x"), (4, None, "x"), (5, "", "x"), (None, text, "x")]
-    docs = spark.createDataFrame([*staying, staying[0], (2, text + " more", "x")], "doc_id int, text string, node string")
+    rows = [*staying, staying[0], (2, text + " more", "x")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, node string")
     assert_rows(drop_near_duplicates(docs.coalesce(2)), staying)
 
 
@@ -69,6 +70,7 @@ def test_estimates_are_unbiased_at_any_size(size, similarity):
 
 
 def test_the_collision_correction_matches_the_collisions_of_disjoint_sets():
-    registers = hyperminhash.sketch(np.sort(np.random.default_rng(0).integers(2**64, size=(400, 2000), dtype=np.uint64)))
+    sets = np.sort(np.random.default_rng(0).integers(2**64, size=(400, 2000), dtype=np.uint64))
+    registers = hyperminhash.sketch(sets)
     seen = (registers[:200, None] == registers[200:]).sum(axis=2).mean()
     assert seen == pytest.approx(hyperminhash.chance_collisions(np.array(2000), np.array(2000)), rel=0.12)

@@ -27,7 +27,8 @@ def test_counts_match_their_statement_and_verdicts_those_of_running_all_rules(sp
     def check(folder):
         found = queries.quality_verdicts(spark, folder)
         assert_matches_sql(found.drop("kept"), folder, queries_sql.QUALITY_COUNTS)
-        texts = [(doc_id, Measures((text or "").encode())) for doc_id, text in sql_rows(folder, "SELECT doc_id, text FROM documents")]
+        rows = sql_rows(folder, "SELECT doc_id, coalesce(text, '') FROM documents")
+        texts = [(doc_id, Measures(text.encode())) for doc_id, text in rows]
         expected = [(doc_id, not any(rule(text) for rule in RULES.values()), False) for doc_id, text in texts]
         assert_rows(found.selectExpr("doc_id", "kept", "kept AND base_failed"), expected)
 
@@ -37,7 +38,8 @@ def test_counts_match_their_statement_and_verdicts_those_of_running_all_rules(sp
 @pytest.mark.parametrize("name", RULES)
 def test_each_rule_rejects_its_own_junk_and_not_prose(name):
     assert RULES[name](Measures(" ".join(JUNK[name]).encode()))
-    assert not any(RULES[name](Measures(" ".join(words(random.Random(2), 120, lang)).encode())) for lang in ("aa", "cc"))
+    for lang in ("aa", "cc"):
+        assert not RULES[name](Measures(" ".join(words(random.Random(2), 120, lang)).encode()))
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, larger_dir):
@@ -49,7 +51,8 @@ def test_rules_are_ordered_by_what_they_add_per_cost():
     rules = dict.fromkeys(["slow", "cheap", "echo_of_cheap", "useless"])
     rejects = np.array([[1, 1, 1, 0], [1, 0, 0, 0], [1, 0, 0, 0], [0, 0, 0, 0]], bool)
     cascade = order_rules(rules, rejects, np.array([10, 1, 2, 0.5]))
-    assert [(stage.name, stage.selectivity) for stage in cascade] == [("cheap", 1 / 4), ("slow", 2 / 3), ("useless", 0), ("echo_of_cheap", 0)]
+    expected = [("cheap", 1 / 4), ("slow", 2 / 3), ("useless", 0), ("echo_of_cheap", 0)]
+    assert [(stage.name, stage.selectivity) for stage in cascade] == expected
 
 
 def test_costs_are_measured(documents):
@@ -58,5 +61,6 @@ def test_costs_are_measured(documents):
 
 
 def test_a_rejected_text_meets_no_further_rule(documents):
-    cascade = [Stage("empty", lambda text: not text.words, 0, 0), Stage("ratio", lambda text: 1 / text.n_words > 1, 0, 0)]
+    rules = {"empty": lambda text: not text.words, "ratio": lambda text: 1 / text.n_words > 1}
+    cascade = [Stage(name, rule, 0, 0) for name, rule in rules.items()]
     assert_rows(apply_cascade(documents([(1, None), (2, "word")]), cascade), [(1, "empty", False), (2, None, True)])

@@ -43,4 +43,5 @@ def test_ranked_pieces_give_counts_near_those_of_their_own_tokenizer(spark, samp
     assert sum(map(math.exp, read_piece_probabilities(path).values())) == pytest.approx(1)
     texts = [text for (text,) in sql_rows(sample_dir, "SELECT text FROM documents")]
     own = sum(map(len, sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)))
-    assert queries.token_counts(spark, sample_dir).selectExpr("sum(n_tokens)").first()[0] == pytest.approx(own, rel=0.06)
+    counted = sum(row.n_tokens for row in queries.token_counts(spark, sample_dir).collect())
+    assert counted == pytest.approx(own, rel=0.06)
