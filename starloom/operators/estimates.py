@@ -67,7 +67,7 @@ def quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int])
 
 
 def common_values(rows: DataFrame, columns: Sequence[str], min_share: float, max_error: float = 0.001) -> DataFrame:
-    """Per ``column_name``, each non-null ``value`` whose ``estimate`` is a ``share`` of the rows of ``min_share`` or more.
+    """Per ``column_name``, each non-null ``value`` with its ``estimate`` and ``share``, if that reaches ``min_share``.
 
     No share is off by more than ``max_error``.
     """

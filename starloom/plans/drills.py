@@ -106,13 +106,14 @@ def reclaim_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_export_drill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the cleaned table and then the cleaned files to one path, and count per region what a CSV reader finds there."""
+    """Export the cleaned table, then the cleaned files, to one path, and count what a CSV reader finds there."""
     warehouse, scratch = Warehouse(spark), Scratch(spark)
     path = f"{warehouse.root}/{exports.REGION_EXPORT}"
 
     def found(run: int) -> DataFrame:
         rows = spark.read.csv(path, exports.REGION_EXPORT_SCHEMA, header=True, recursiveFileLookup=True)
-        counts = F.count("*").alias("row_count"), F.min("row_index").alias("first_index"), F.max("row_index").alias("last_index")
+        extremes = F.min("row_index").alias("first_index"), F.max("row_index").alias("last_index")
+        counts = F.count("*").alias("row_count"), *extremes
         return scratch.keep(rows.groupBy(F.lit(run).alias("run"), "region").agg(*counts))
 
     with warehouse.load() as load:

@@ -72,7 +72,7 @@ def unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_statistics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Gather exact column statistics of the warehouse's star and keep them with it, adopting the stored star if need be.
+    """Gather exact column statistics of the warehouse's star, or of a copy of the stored one, and keep them with it.
 
     The result calls each table by the name that it has in the input folder.
     """

@@ -147,9 +147,10 @@ def write_marts(load: Load, star: StarFrames, marts: Sequence[Mart]) -> None:
         f"'{name}', zeroifnull(sum(IF({covered}, facts, 0))), sum(IF({covered}, cases_sum, NULL))"
         for name, covered in covers.items()
     )
+    coverage = sums.selectExpr(f"stack({len(marts)}, {', '.join(totals)}) AS (mart, facts, total_cases)")
     side_by_side(
         load.spark,
-        partial(load.replace, COVERAGE, sums.selectExpr(f"stack({len(marts)}, {', '.join(totals)}) AS (mart, facts, total_cases)")),
+        partial(load.replace, COVERAGE, coverage),
         *(partial(load.replace, mart.name, summarise(sums.where(covers[mart.name]), mart)) for mart in marts),
     )
 

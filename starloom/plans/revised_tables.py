@@ -26,7 +26,7 @@ MAX_CHANGE_FOLDERS = 64
 
 
 class Changes(NamedTuple):
-    """The ``ids`` that some revisions changed, the versions that now stand, those displaced, and the ids that were new."""
+    """The ``ids`` that some revisions changed, the versions that now stand, those displaced, and the new ids."""
 
     ids: DataFrame
     added: DataFrame

@@ -29,7 +29,8 @@ def _members(stage: int, name: str, table: str, key: str, columns: str) -> str:
 
 
 def _facts(stage: int, name: str, keys: list[str]) -> str:
-    tests = (f"{key} IS NOT NULL" if stage > 2 else f"{key} IN (SELECT {key} FROM {_TABLE_OF_KEY[key]})" for key in keys)
+    has_member = "{key} IS NOT NULL" if stage > 2 else "{key} IN (SELECT {key} FROM {table})"
+    tests = (has_member.format(key=key, table=_TABLE_OF_KEY[key]) for key in keys)
     return f"""
     SELECT {stage}, '{name}', count(*), sum(breast_cancer_cases)::BIGINT FROM (
         SELECT breast_cancer_cases FROM stored_facts

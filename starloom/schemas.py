@@ -314,4 +314,4 @@ STORED_DIMENSIONS = {
 STORED_COUNTRY = STORED_DIMENSIONS["country_id"]
 STORED_TABLES = (STORED_FACTS, *STORED_DIMENSIONS.values())
 # What each table of a warehouse's star is called among the input tables.
-STORED_NAMES = {table.name: stored.name for table in STAR_V1.tables for stored in STORED_TABLES if stored.key == table.key}
+STORED_NAMES = {own.name: stored.name for own in STAR_V1.tables for stored in STORED_TABLES if stored.key == own.key}

@@ -26,7 +26,7 @@ class Cursor:
     malformed_line: int | None = None
 
     def check(self, data: np.ndarray) -> None:
-        """Move over bytes that end in a line feed, noting their first stray quote and their first byte that is not UTF-8."""
+        """Move over bytes that end in a line feed, noting the first stray quote and the first undecodable byte."""
         first_line, quotes = self.lines + 1, np.flatnonzero(data == _QUOTE)
         opens = np.arange(len(quotes)) % 2 == self.in_quotes
         strays = quotes[~_BESIDE_QUOTE[data[np.where(opens, quotes - 1, quotes + 1)]]]
@@ -39,7 +39,7 @@ class Cursor:
             self.undecodable_line = self.undecodable_line or first_line + int(ends.searchsorted(error.start))
 
     def read(self, data: np.ndarray) -> pa.Array:
-        """Move over such bytes and return their lines. The first and the last are only parts if quotes span the edge."""
+        """Move over such bytes and return their lines. The first and last are mere parts if quotes span the edge."""
         ends = self._advance(data, np.flatnonzero(data == _QUOTE))
         is_pair = (data[ends] == _LF) & (data[ends - 1] == _CR)
         text = np.delete(data, np.concatenate([ends, ends[is_pair] - 1]))

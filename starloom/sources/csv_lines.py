@@ -62,7 +62,8 @@ def read_csv_lines(spark: SparkSession, path: str, scratch: Scratch) -> CsvLines
     files = spark.createDataFrame(listing)
     parts = scratch.keep(physical.select("split", "data").mapInArrow(partial(_read_splits, starts=starts), _PARTS))
     in_order = F.sort_array(F.collect_list(F.struct("part", "line_text")))["line_text"]
-    rejoined = parts.where("part IS NOT NULL").groupBy("file_id", "line_no").agg(F.array_join(in_order, "").alias("line_text"))
+    cut = parts.where("part IS NOT NULL")
+    rejoined = cut.groupBy("file_id", "line_no").agg(F.array_join(in_order, "").alias("line_text"))
     unread = files.where("status <> 'read'").selectExpr("file_id", "0L", "string(NULL)")
     return CsvLines(parts.where("part IS NULL").drop("part").union(scratch.keep(rejoined.union(unread))), files)
 

@@ -168,7 +168,7 @@ class Load(Snapshot):
         self._declare(table, [], [])
 
     def replace_partition(self, table: Table, value: int, rows: DataFrame, first_id: int = 1) -> DataFrame:
-        """Put rows that lack the partition column in place of one partition; the others are neither read nor written."""
+        """Put rows that lack the partition column in place of one partition, leaving the others' files alone."""
         folders = self._store(table.altering(table.partition_by, default=value), rows, first_id)
         return self._declare(table, self._other_partitions(table, [value]), folders)
 
@@ -312,7 +312,12 @@ class Warehouse:
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders that none of the newest versions uses: those of replaced, stopped and running loads."""
         kept = map(self.snapshot, self._versions()[:keep_versions])
-        used = {(name, f.partition("/")[0]) for state in kept for name in state.table_names for f in state.folders(name)}
+        used = {
+            (name, folder.partition("/")[0])
+            for state in kept
+            for name in state.table_names
+            for folder in state.folders(name)
+        }
         return [
             f"{self.root}/{name}/{folder}"
             for name in self._files.subfolders(self.root)

@@ -56,7 +56,7 @@ def test_variants_join_their_country_and_look_alikes_do_not(spark, tmp_path):
 
 
 def test_many_descriptions_hide_no_variant_and_a_shared_title_joins_no_strangers(spark, tmp_path):
-    delivered = [report(country=name, gdp_per_capita=1000 + step) for name in ("Arland", "ARLAND") for step in range(30)]
+    delivered = [report(country=name, gdp_per_capita=gdp) for name in ("Arland", "ARLAND") for gdp in range(1000, 1030)]
     delivered += [
         report(country="Arland"),
         report(country="Kingdom of Belvia", gdp_per_capita=100, urbanization_rate=10),

@@ -50,7 +50,8 @@ def test_an_unreadable_file_is_rejected_alone_with_its_reason(spark, scratch, tm
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content)
     delivery = read_csv_lines(spark, str(tmp_path), scratch)
-    expected = [(1, "read", None), (2, "malformed", 2), (3, "malformed", 7), (4, "malformed", 1), (5, "encoding", 2), (6, "encoding", 1)]
+    expected = [(1, "read", None), (2, "malformed", 2), (3, "malformed", 7), (4, "malformed", 1)]
+    expected += [(5, "encoding", 2), (6, "encoding", 1)]
     assert_rows(delivery.files.drop("path"), expected)
     assert_rows(delivery.lines, [(1, 1, "sound"), *((file_id, 0, None) for file_id in range(2, 7))])
     assert_rows(flat_csv.file_verdicts(delivery.lines).where("accepted_v1").select("file_id"), [(1,)])

@@ -18,16 +18,22 @@ def run(spark, tmp_path):
 
 def test_countries_tied_for_the_last_place_all_stay(run):
     deaths = {"A": 4, "B": 2, "C": 2, "D": 0, None: 9}
-    top = run(analyses.top_countries_by_region, 2, health_stats=[report(country=c, breast_cancer_deaths=n) for c, n in deaths.items()])
+    rows = [report(country=country, breast_cancer_deaths=count) for country, count in deaths.items()]
+    top = run(analyses.top_countries_by_region, 2, health_stats=rows)
     expected = [("A", 1, Decimal(40), 0.5), ("B", 2, Decimal(20), 0.25), ("C", 2, Decimal(20), 0.25)]
     assert_rows(top.select("country", "place", "death_rate", "share_of_region"), expected)
 
 
 def test_deaths_are_expected_from_the_reports_of_the_same_class(run):
     counts = [("A", "High", 100, 30), ("B", "High", 100, 10), ("C", "Low", 100, 50), ("C", "Low", 1, 2)]
-    rows = [report(country=c, hdi_category=hdi, breast_cancer_cases=n, breast_cancer_deaths=d) for c, hdi, n, d in counts]
+    columns = "country", "hdi_category", "breast_cancer_cases", "breast_cancer_deaths"
+    rows = [report(**dict(zip(columns, values))) for values in counts]
     spread = math.sqrt(100 * 0.2 * 0.8)
-    expected = [("A", 100, 30, 20.0, 1.5, 10 / spread), ("B", 100, 10, 20.0, 0.5, -10 / spread), ("C", 100, 50, 50.0, 1.0, 0.0)]
+    expected = [
+        ("A", 100, 30, 20.0, 1.5, 10 / spread),
+        ("B", 100, 10, 20.0, 0.5, -10 / spread),
+        ("C", 100, 50, 50.0, 1.0, 0.0),
+    ]
     assert_rows(run(analyses.standardised_mortality, health_stats=rows), expected)
 
 
@@ -66,4 +72,5 @@ def test_a_year_after_a_missing_one_has_no_change(run):
     cases = [(2018, 10), (2019, 3), (2019, 4), (2021, 50), (None, 9)]
     facts = [report(fact_id=1, country_id=1, year=year, breast_cancer_cases=count) for year, count in cases]
     years = run(reports.year_over_year, stored_facts=facts, stored_country=[report(country_id=1, country_name="A")])
-    assert_rows(years.select("year", "total_cases", "cases_change"), [(2018, 10, None), (2019, 7, -3), (2021, 50, None)])
+    expected = [(2018, 10, None), (2019, 7, -3), (2021, 50, None)]
+    assert_rows(years.select("year", "total_cases", "cases_change"), expected)
