@@ -62,6 +62,11 @@ class FileSystem:
     def create_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    def create_temporary_folder(self, folder: str) -> None:
+        """Create a folder under a ``unique_name``, to be removed when the application ends."""
+        self.create_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
+
     def subfolders(self, folder: str, prefix: str = "") -> list[str]:
         statuses = self._fs.globStatus(self._path(f"{folder}/{prefix}*")) or []
         return sorted(status.getPath().getName() for status in statuses if status.isDirectory())
@@ -112,7 +117,8 @@ class Scratch:
 
     Keeping a result cuts its lineage, so a lost executor costs a re-read and not a recomputation,
     and it gives Spark the result's true size, from which it decides whether a join may broadcast it.
-    The folder stays, for the lazy results that read from it, until ``remove`` is called.
+    The folder stays, for the lazy results that read from it, until ``remove`` is called, its ``with``
+    block ends or the application does.
     """
 
     def __init__(self, spark: SparkSession):
@@ -120,8 +126,16 @@ class Scratch:
         self._folder = new_shared_folder(spark, "scratch")
         self._used = False
 
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.remove()
+
     def keep(self, rows: DataFrame) -> DataFrame:
-        self._used = True
+        if not self._used:
+            self._used = True
+            FileSystem(self._spark, self._folder).create_temporary_folder(self._folder)
         path = f"{self._folder}/{unique_name()}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
