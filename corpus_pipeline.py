@@ -38,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source's share follows the square root of its size. Copies keep their id."""
+    """Draw one shuffled epoch in which a source's share follows the square root of its size. Copies keep their id."""
     return mix_sources(docs.select(DOCUMENT_COLUMNS), size=F.col("n_chars")).select(DOCUMENT_COLUMNS)
 
 
@@ -57,9 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written to the shared folder for the next to read."""
-    docs, scratch = read(spark, sf_dir), Scratch(spark)
+    """Apply the stages to the folder's documents, handing each result on as Parquet in the shared folder."""
+    docs, holder = read(spark, sf_dir), Scratch(spark)
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+        # A stage's input is removed as soon as its result is written.
+        with holder:
+            holder = Scratch(spark)
+            docs = holder.keep(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
