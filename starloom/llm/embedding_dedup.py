@@ -3,7 +3,8 @@
 Equal vectors are first reduced to one. Each substring of a vector's code is its bucket in one table
 (Norouzi, Punjani and Fleet, 2012). Only codes go into the tables; a vector follows only to the
 buckets where its code has a close partner. A pair is judged in the first table that it shares, so
-each link is counted once, and a task returns counts and a spanning forest instead of pairs.
+each link is counted once, and a task returns counts and a spanning forest instead of pairs. Members
+of one tight cluster, a clique, are counted as linked without being compared with each other.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import as_lists, runs
 from starloom.llm.binary_codes import Quantiser, fit_quantiser
+from starloom.llm.cliques import centre_of, find_centres
 from starloom.llm.components import connected_components, merge_roots, with_component
 from starloom.llm.samples import bounded_sample, uniform
 from starloom.llm.tiles import Pairs, deal_into_tiles, gathered, pairs_in_tiles, shortlist
@@ -48,7 +50,20 @@ def near_duplicate_vectors(
     count as one vector, and each gets that vector's result. Different vectors with one id share their
     component. Other columns are ignored, and an empty table gives an empty result.
     """
-    scratch = Scratch(vectors.sparkSession)
+    results = Scratch(vectors.sparkSession)
+    with Scratch(vectors.sparkSession) as scratch:
+        rows, distinct = _distinct_vectors(vectors, scratch)
+        findings = _search(distinct, min_cosine, recall, sample_size, block_size, scratch)
+        members = results.keep(_with_link_counts(rows, distinct, findings, scratch))
+        links = findings.select("a", "b").union(members.select("vec_id", "first_id"))
+        components = results.keep(connected_components(links, scratch))
+    return with_component(members, "vec_id", components).selectExpr(
+        "vec_id", "zeroifnull(n_links) AS n_links", "component_id", "vec_id <=> component_id AS kept"
+    )
+
+
+def _distinct_vectors(vectors: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``content`` hash, null if it cannot link; and per content one ``node`` with its ``copies``."""
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
@@ -60,42 +75,61 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count_distinct("vec_id").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    findings = _search(distinct, min_cosine, recall, sample_size, block_size, scratch)
+    return rows.select("vec_id", "content"), distinct
+
 
+def _with_link_counts(rows: DataFrame, distinct: DataFrame, findings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each row's ``vec_id`` and, if it has links, ``n_links`` and the ``first_id`` among its exact copies."""
     link_counts = scratch.keep(findings.groupBy("node").agg(F.sum("n_links").alias("n_links")))
     per_content = look_up(distinct.drop("label", "embedding"), link_counts, ["node"], "left")
     per_content = per_content.selectExpr("content", "first_id", "copies - 1 + zeroifnull(n_links) AS n_links")
     linked = scratch.keep(per_content.where("n_links > 0"))
-    members = scratch.keep(look_up(rows.select("vec_id", "content"), linked, ["content"], "left").drop("content"))
-    links = findings.select("a", "b").union(members.select("vec_id", "first_id"))
-    return with_component(members, "vec_id", connected_components(links, scratch)).selectExpr(
-        "vec_id", "zeroifnull(n_links) AS n_links", "component_id", "vec_id <=> component_id AS kept"
-    )
+    return look_up(rows, linked, ["content"], "left").drop("content")
 
 
 def _search(
     distinct: DataFrame, min_cosine: float, recall: float, sample_size: int, block_size: int, scratch: Scratch
 ) -> DataFrame:
-    """For each tile in which a ``node`` has links: their number, and a link ``a``-``b`` of a spanning forest."""
+    """Per tile or clique in which a ``node`` has links: their number, and a link ``a``-``b`` of a spanning forest."""
     total, dimensions = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not total:
         return distinct.sparkSession.createDataFrame([], _FINDINGS)
     sample = bounded_sample(distinct, uniform("content"), sample_size, total).select("embedding").toArrow()
     # Substrings lengthen with the table, so that unrelated vectors meet in buckets of a few dozen at most.
     bits = min(max(total.bit_length() - 5, 8), 30)
-    quantiser = fit_quantiser(_units(sample["embedding"].combine_chunks(), dimensions), min_cosine, bits, recall)
+    sample = _units(sample["embedding"].combine_chunks(), dimensions)
+    quantiser, centres = fit_quantiser(sample, min_cosine, bits, recall), find_centres(sample, min_cosine)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("code array<int>, centre long")
     def encode(embeddings: pa.Array) -> pa.Array:
-        return as_lists(quantiser.encode(_units(embeddings, dimensions)))
+        units = _units(embeddings, dimensions)
+        columns = as_lists(quantiser.encode(units)), centre_of(units, centres, min_cosine)
+        return pa.StructArray.from_arrays(columns, ["code", "centre"])
 
-    coded = scratch.keep(distinct.drop("content").withColumn("code", encode("embedding")))
-    entries = coded.select("*", F.size("embedding").alias("length"), F.posexplode("code").alias("table", "substring"))
-    members = entries.select(F.struct("label", "length", "table", "substring").alias("bucket"), "node", "code")
+    coded = distinct.drop("content").withColumns({"length": F.size("embedding"), "encoded": encode("embedding")})
+    coded = scratch.keep(coded.select("*", "encoded.*").drop("encoded"))
     candidates = partial(_candidates, quantiser=quantiser)
-    wanted = scratch.keep(shortlist(deal_into_tiles(members, F.lit(1), block_size, scratch), candidates))
-    tiles = gathered(look_up(wanted, coded.drop("label"), ["node"]))
-    return scratch.keep(tiles.mapInArrow(partial(_rerank, quantiser=quantiser, min_cosine=min_cosine), _FINDINGS))
+    wanted = scratch.keep(shortlist(_tables(coded, block_size, scratch), candidates))
+    tiles = gathered(look_up(wanted, coded.drop("label", "length"), ["node"]))
+    compared = tiles.mapInArrow(partial(_rerank, quantiser=quantiser, min_cosine=min_cosine), _FINDINGS)
+    return scratch.keep(compared.union(_clique_links(coded, scratch)))
+
+
+def _tables(coded: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+    """The codes, dealt into the tiles of every table. A clique that fills a block of a bucket does not meet itself."""
+    entries = coded.select("*", F.posexplode("code").alias("table", "substring"))
+    bucket = F.struct("label", "length", "table", "substring").alias("bucket")
+    members = entries.select(bucket, "node", "code", "centre")
+    crowds = members.where("centre > 0").groupBy("bucket", "centre").count().where(F.col("count") > block_size)
+    largest = scratch.keep(crowds.groupBy("bucket").agg(F.max_by("centre", "count").alias("largest")))
+    members, settled = look_up(members, largest, ["bucket"], "left"), F.expr("centre <=> largest")
+    return deal_into_tiles(members, F.lit(1), block_size, scratch, settled).drop("largest")
+
+
+def _clique_links(coded: DataFrame, scratch: Scratch) -> DataFrame:
+    clique, members = ["label", "length", "centre"], coded.where("centre > 0")
+    cliques = scratch.keep(members.groupBy(*clique).agg(F.sum("copies").alias("size"), F.min("first_id").alias("b")))
+    return look_up(members, cliques, clique).selectExpr("node", "size - copies AS n_links", "first_id AS a", "b")
 
 
 def _padded(embeddings: pa.ListArray, dimensions: int) -> np.ndarray:
@@ -110,10 +144,14 @@ def _units(embeddings: pa.ListArray, dimensions: int) -> np.ndarray:
 
 
 def _candidates(tiles: pa.RecordBatch, quantiser: Quantiser) -> Pairs:
-    """The pairs within the Hamming radius that share no earlier table."""
-    codes = tiles["members"].flatten().field("code").flatten().to_numpy().reshape(-1, quantiser.tables)
+    """The pairs within the Hamming radius that share no earlier table, and no clique."""
+    members = tiles["members"].flatten()
+    codes = members.field("code").flatten().to_numpy().reshape(-1, quantiser.tables)
+    centres = members.field("centre").to_numpy()
     tables = np.repeat(tiles["tile"].field("bucket").field("table").to_numpy(), tiles["members"].value_lengths())
     for left, right in pairs_in_tiles(tiles):
+        apart = (centres[left] != centres[right]) | (centres[left] == 0)
+        left, right = left[apart], right[apart]
         here = quantiser.first_table(codes[left], codes[right]) == tables[left]
         yield left[here], right[here]
 

@@ -1,7 +1,9 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
-from starloom.llm import queries
+from starloom.llm import embedding_dedup, queries
 from starloom.llm.binary_codes import fit_quantiser
 from starloom.llm.embedding_dedup import near_duplicate_vectors
 from tests.compare import assert_rows
@@ -22,17 +24,26 @@ def search_and_brute_force(spark, vectors, labels, **settings):
     return near_duplicate_vectors(rows.coalesce(2), **settings), linked
 
 
-def test_a_large_group_and_exact_copies_get_exact_link_counts(spark):
+@pytest.mark.parametrize("spread", [0.12, 0.2])
+def test_a_large_group_and_exact_copies_get_exact_link_counts(spark, spread):
     random = np.random.default_rng(1)
     vectors = random.standard_normal((700, 32))
-    vectors[:250] = vectors[0] + 0.12 * random.standard_normal((250, 32))
+    vectors[:250] = vectors[0] + spread * random.standard_normal((250, 32))
     vectors[600:] = vectors[random.integers(240, 270, 100)] * random.choice([1, 4], (100, 1))
     vectors, labels = random.permutation(vectors), random.integers(2, size=700)
-    found, linked = search_and_brute_force(spark, vectors, labels, block_size=40)
+    found, linked = search_and_brute_force(spark, vectors, labels, block_size=40, recall=0.999999)
     smallest = smallest_reachable(range(700), np.argwhere(linked).tolist())
     assert_rows(found, [(i, count, smallest[i], smallest[i] == i) for i, count in enumerate(linked.sum(axis=1))])
 
 
+def test_the_members_of_a_tight_cluster_are_not_dealt_out_to_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "shortlist", dealt := Mock(wraps=embedding_dedup.shortlist))
+    vectors = 1 + 0.05 * np.random.default_rng(4).standard_normal((2000, 16))
+    found, _ = search_and_brute_force(spark, vectors, np.zeros(2000, int), block_size=20, recall=0.5)
+    assert_rows(found, [(i, 1999, 0, i == 0) for i in range(2000)])
+    assert dealt.call_args.args[0].where("tile.bucket.table = 0").count() == 2000
+
+
 @pytest.mark.parametrize(("dimensions", "offset"), [(64, 0), (64, 1.5), (3, 0)])
 def test_links_around_the_threshold_are_found_and_none_is_false(spark, dimensions, offset):
     random = np.random.default_rng(2)
