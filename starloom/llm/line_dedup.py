@@ -90,11 +90,11 @@ class LineIndex:
         return self.insert_lines(self.keyed_lines(docs))
 
     def insert_lines(self, lines: DataFrame) -> LineIndex:
-        added = self.scratch.keep(lines.select(*KEY, "doc_id").distinct())
+        added, earlier = self.scratch.keep(lines.select(*KEY, "doc_id").distinct()), self.counts
         if self.keys:
             known = self.scratch.keep(look_up(self.references, added, added.columns, "left_semi"))
             added = self.scratch.keep(look_up(added, known, added.columns, "left_anti"))
-        earlier = look_up(self.counts, added, KEY, "left_semi") if self.keys else self.counts
+            earlier = look_up(earlier, added.select(*KEY).distinct(), KEY, "left_semi")
         changes = (
             added.selectExpr(*KEY, "1L AS holders", "doc_id AS owner", "0L AS before")
             .unionByName(earlier.withColumn("before", F.col("holders")))
