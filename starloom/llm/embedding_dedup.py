@@ -63,11 +63,11 @@ def near_duplicate_vectors(
 
 
 def _distinct_vectors(vectors: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``content`` hash, null if it cannot link; and per content one ``node`` with its ``copies``."""
+    """Each row's 128-bit ``content`` hash, null if it cannot link; and per content one ``node`` with its ``copies``."""
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
-    content = F.when(usable, F.unhex(F.md5(F.to_json(F.struct("label", "embedding")))))
+    content = F.when(usable, F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2))))
     rows = scratch.keep(rows.withColumn("content", content))
     distinct = scratch.keep(
         rows.where("content IS NOT NULL")

@@ -23,7 +23,7 @@ from starloom.storage import Scratch
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-WINDOWS_AT_ONCE = 512
+WINDOWS_AT_ONCE = 1024
 
 
 class LanguageModel(NamedTuple):
