@@ -86,21 +86,27 @@ def append_members(load: Load, table: Table, rows: DataFrame, first_id: int) ->
     return load.table(table.name)
 
 
-def link_exactly(load: Load, rows: DataFrame, gives_fact: Column | str = "true") -> tuple[StarFrames, int]:
+def link_exactly(load: Load, rows: DataFrame, gives_fact: Column) -> tuple[StarFrames, int]:
     """Add the rows' members that the star lacks, and link each row that ``gives_fact`` to the first ones that equal it.
 
     New members take ids that no member or fact, however dangling, uses. Also returns the next free fact id.
     """
     before, tables = load.star(STAR_V1), _dimension_tables(load)
     first_ids = next_ids([FACT.key, *STAR_V1.keys], [before.facts, *before.members.values()])
-    appends = (partial(append_members, load, table, rows, first_ids[table.key]) for table in tables)
-    members = dict(zip(STAR_V1.keys, side_by_side(load.spark, *appends)))
-    rows = rows.where(gives_fact)
-    hot = HotKeys(rows, *(table.value_columns for table in tables))
+
+    def extend(table: Table) -> DataFrame:
+        # A row that gives no fact brings its member only if that breaks no not-null rule.
+        required = [field.name for field in table.required_fields]
+        offered = rows.where(gives_fact | all_present(required)) if required else rows
+        return append_members(load, table, offered, first_ids[table.key])
+
+    members = dict(zip(STAR_V1.keys, side_by_side(load.spark, *(partial(extend, table) for table in tables))))
+    facts = rows.where(gives_fact)
+    hot = HotKeys(facts, *(table.value_columns for table in tables))
     for table in tables:
         ids = dimensions.smallest_ids(members[table.key], table.key, table.value_columns)
-        rows = look_up(rows, ids, table.value_columns, hot=hot, null_safe=True).drop(*table.value_columns)
-    return StarFrames(rows, members), first_ids[FACT.key]
+        facts = look_up(facts, ids, table.value_columns, hot=hot, null_safe=True).drop(*table.value_columns)
+    return StarFrames(facts, members), first_ids[FACT.key]
 
 
 def load_year(warehouse: Warehouse, staged: DataFrame, year: int = DEFAULT_YEAR) -> None:

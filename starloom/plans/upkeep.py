@@ -56,7 +56,7 @@ def revise_star(load: Load, revisions: DataFrame) -> bool:
         return False
     standing = look_up(as_staged(revisions), changes.added.select("revision_id"), ["revision_id"], "left_semi")
     standing = latest(standing, ["fact_id"], standing.drop("fact_id").columns)
-    linked, _ = maintenance.link_exactly(load, load.scratch.keep(standing))
+    linked, _ = maintenance.link_exactly(load, load.scratch.keep(standing), F.lit(True))
     added = load.scratch.keep(linked.facts.select(*FACT.columns))
     verify_keys(linked._replace(facts=added))
 

@@ -110,6 +110,7 @@ class FileSystem:
     def remove_own(self, path: str) -> None:
         """Remove a file or folder that this run created."""
         self._fs.delete(self._path(path), True)
+        self._fs.cancelDeleteOnExit(self._path(path))
 
 
 class Scratch:

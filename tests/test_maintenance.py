@@ -43,8 +43,8 @@ def test_a_new_year_keeps_the_stored_rows_and_reaches_its_own_values(spark, awkw
 
 
 def test_a_year_can_be_added_to_a_freshly_built_star_without_changing_its_rules(spark, tmp_path, warehouse):
-    staged = read_staged(spark, write_tables(tmp_path / "data", health_stats=[report()]))
-    star.load_star(warehouse, staged, STAR_V2)
+    staged = read_staged(spark, write_tables(tmp_path / "data", health_stats=[report(), report(country=None)]))
+    star.load_star(warehouse, staged, STAR_V2, set_aside=True)
     maintenance.load_year(warehouse, staged, 2024)
     assert_rows(warehouse.table(FACT.name).select("fact_id", "country_id", "year"), [(1, 1, 2023), (2, 1, 2024)])
     assert all(warehouse.snapshot().declaration(table.name) == table for table in STAR_V2.tables)
