@@ -1,8 +1 @@
 """Operators that prepare a text corpus for training language models. ``README.md`` here describes them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The array code that tasks run travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

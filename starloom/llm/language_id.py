@@ -23,6 +23,7 @@ from starloom.storage import Scratch
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
+# With more than four languages, fewer windows are run at once, so that their probabilities take no more memory.
 WINDOWS_AT_ONCE = 1024
 
 
@@ -84,8 +85,9 @@ def _windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _labelled(windows: np.ndarray, network: Network) -> Iterator[tuple[slice, np.ndarray]]:
-    for start in range(0, len(windows), WINDOWS_AT_ONCE):
-        some = slice(start, start + WINDOWS_AT_ONCE)
+    step = max(4 * WINDOWS_AT_ONCE // max(len(network.bias), 4), 1)
+    for start in range(0, len(windows), step):
+        some = slice(start, start + step)
         yield some, position_probabilities(network, windows[some])
 
 
