@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import as_bytes, as_lists, as_matrix, sorted_distinct, window_hashes
 from starloom.llm.components import connected_components, merge_roots, with_component
 from starloom.llm.hyperminhash import BANDS, BUCKETS, band_keys, band_values, estimate_jaccard, sketch
+from starloom.llm.narrow_joins import join_narrow
 from starloom.llm.texts import boxed, measured, row_key
 from starloom.llm.tiles import Pairs, deal_into_tiles, gathered, pairs_in_tiles, shortlist
 from starloom.operators.lookups import HotKeys, look_up
@@ -91,9 +92,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), *, bl
     verdicts = with_component(counted, "doc_id", components).where("doc_id != component_id OR count > 1")
     verdicts = scratch.keep(verdicts.selectExpr("doc_id", "node", "doc_id = component_id AS once"))
     rows = boxed(docs, "doc_id", row_key().alias("node"))
-    kept = look_up(rows, verdicts, ["doc_id", "node"], "left_anti").select("row")
+    kept = join_narrow(rows, verdicts, ["doc_id", "node"], "left_anti").select("row")
     if not (repeated := scratch.keep(verdicts.where("once"))).isEmpty():
-        kept = kept.union(look_up(rows, repeated, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"]).select("row"))
+        kept = kept.union(join_narrow(rows, repeated, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"]).select("row"))
     return kept.select("row.*")
 
 
@@ -145,7 +146,7 @@ def _shared_buckets(sets: DataFrame, scratch: Scratch) -> DataFrame:
 def _with_texts(sets: DataFrame, members: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The sets that share a bucket, each with its ``text``. This is the only time that the corpus is read again."""
     wanted = scratch.keep(members.select("node").distinct())
-    texts = look_up(docs.select(row_key().alias("node"), "text"), wanted, ["node"], "left_semi").distinct()
+    texts = join_narrow(docs.select(row_key().alias("node"), "text"), wanted, ["node"], "left_semi").distinct()
     return scratch.keep(texts.join(sets.drop("content", "copies"), "node"))
 
 
