@@ -52,8 +52,8 @@ def band_values(registers: np.ndarray) -> np.ndarray:
 
 
 def band_keys(registers: np.ndarray) -> np.ndarray:
-    """One key per band, whose remainder by ``BANDS`` is the band's number."""
-    return (scrambled(band_values(registers)) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    """One key per band, which two sketches share if they agree in that band."""
+    return (scrambled(band_values(registers)) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def estimate_jaccard(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:

@@ -1,11 +1,13 @@
 """Near-duplicate texts by banded HyperMinHash sketches, with every link confirmed on the full shingle sets.
 
-Texts with equal sets are first reduced to one. The rest meet in buckets, one per band, in two passes:
+Texts with equal sets are first reduced to one. The rest meet in buckets, one per band. A bucket's
+smallest member is its pivot, and the buckets of one pivot are merged, so near copies that share
+most of their bands meet a few times and not once per band. Then come two passes:
 
-1. Each member is compared with its bucket's pivot. That joins a group of near copies of any size
-   with work in proportion to its size.
-2. Where a bucket still holds several components, all pairs across them are compared in bounded
-   tiles, so no link is lost to the choice of pivot.
+1. Each member is compared with its pivots. That joins a group of near copies of any size with work
+   in proportion to its size.
+2. Where a pivot's members still fall into several components, all pairs across these are compared
+   in bounded tiles, so no link is lost to the choice of pivot.
 
 In both, a text is fetched only if the estimated similarity leaves it a chance.
 """
@@ -20,12 +22,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import as_bytes, as_lists, as_matrix, sorted_distinct, window_hashes
 from starloom.llm.components import connected_components, merge_roots, with_component
-from starloom.llm.hyperminhash import BANDS, BUCKETS, band_keys, band_values, estimate_jaccard, sketch
+from starloom.llm.hyperminhash import BUCKETS, band_keys, band_values, estimate_jaccard, sketch
 from starloom.llm.narrow_joins import join_narrow
 from starloom.llm.texts import boxed, measured, row_key
 from starloom.llm.tiles import Pairs, deal_into_tiles, gathered, pairs_in_tiles, shortlist
@@ -35,7 +37,7 @@ from starloom.storage import Scratch
 # An estimate this many standard deviations below the threshold rules a pair out: a true link about once in a million.
 ESTIMATE_DEVIATIONS = 5.5
 # In a block, a text counts as at least this many shingles, and a longer one by its size.
-TYPICAL_SHINGLES = 1024
+TYPICAL_SHINGLES = 512
 SHINGLES_AT_ONCE = 4096
 
 
@@ -65,7 +67,7 @@ class Likeness:
         return fits & (estimate_jaccard(left, right, sizes, other_sizes) >= floor)
 
 
-def near_duplicate_texts(docs: DataFrame, likeness: Likeness = Likeness(), *, block_size: int = 256) -> DataFrame:
+def near_duplicate_texts(docs: DataFrame, likeness: Likeness = Likeness(), *, block_size: int = 512) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept``.
 
     A text that is null or has no words links with nothing. Nor does a row without an id, which has
@@ -80,7 +82,7 @@ def near_duplicate_texts(docs: DataFrame, likeness: Likeness = Likeness(), *, bl
     return classes.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), *, block_size: int = 256) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), *, block_size: int = 512) -> DataFrame:
     """The rows that ``near_duplicate_texts`` keeps, with all their columns.
 
     Of rows that repeat both an id and a text with words, one stays.
@@ -124,23 +126,29 @@ def _components(
     originals = scratch.keep(sets.where("copies > 1").selectExpr("content", "doc_id AS b"))
     copies = look_up(linkable.selectExpr("content", "doc_id AS a"), originals, ["content"]).select("a", "b")
 
-    members = _shared_buckets(sets, scratch)
+    members = _neighbourhoods(sets, scratch)
     suspects = _with_texts(sets, members, docs, scratch)
-    near = connected_components(_pivot_links(members, suspects, likeness, scratch), scratch)
-    rest = _remaining_links(members, suspects, near, likeness, block_size, scratch)
+    pairs = members.where("node != pivot")
+    near = connected_components(_pivot_links(pairs, suspects, likeness, scratch), scratch)
+    rest = _remaining_links(pairs, suspects, near, likeness, block_size, scratch)
     return connected_components(copies.union(near).union(rest), scratch)
 
 
-def _shared_buckets(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``bucket`` and ``node`` where a set meets others, with the bucket's ``pivot``."""
+def _neighbourhoods(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that shares a bucket, with the ``pivot`` of each such bucket."""
 
     @F.arrow_udf("array<long>")
     def buckets(registers: pa.Array) -> pa.Array:
         return as_lists(band_keys(as_matrix(registers, np.uint16)))
 
     members = sets.select(F.explode_outer(buckets("registers")).alias("bucket"), "node")
-    sizes = members.repartition("bucket").groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return scratch.keep(look_up(members, scratch.keep(sizes.where("size > 1").drop("size")), ["bucket"]))
+    is_hot, bucket = HotKeys(members, ["bucket"]).salts(["bucket"]) > 1, Window.partitionBy("bucket")
+    extremes = {"pivot": F.min("node").over(bucket), "last": F.max("node").over(bucket)}
+    ordinary = members.where(~is_hot).withColumns(extremes).where("pivot < last")
+    # Hot buckets are too large for a window, but there are at most two of them per shuffle partition.
+    hot_pivots = members.where(is_hot).groupBy("bucket").agg(F.min("node").alias("pivot"))
+    hot = members.join(F.broadcast(hot_pivots), "bucket")
+    return scratch.keep(ordinary.select("node", "pivot").union(hot.select("node", "pivot")).distinct())
 
 
 def _with_texts(sets: DataFrame, members: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -150,19 +158,18 @@ def _with_texts(sets: DataFrame, members: DataFrame, docs: DataFrame, scratch: S
     return scratch.keep(texts.join(sets.drop("content", "copies"), "node"))
 
 
-def _pivot_links(members: DataFrame, suspects: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
+def _pivot_links(pairs: DataFrame, suspects: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
     @F.arrow_udf("boolean")
     def may_be_alike(one: pa.Array, other: pa.Array) -> pa.Array:
         registers = (as_matrix(side.field("registers"), np.uint16) for side in (one, other))
         sizes = (side.field("n_shingles").to_numpy() for side in (one, other))
         return pa.array(likeness.may_hold(*registers, *sizes))
 
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        details, hot = suspects.select("node", F.struct(*columns)), HotKeys(pairs, ["node"], ["pivot"])
-        with_one = look_up(pairs, details.toDF("node", "one"), ["node"], hot=hot)
+    def with_both(nodes: DataFrame, *columns: str) -> DataFrame:
+        details, hot = suspects.select("node", F.struct(*columns)), HotKeys(nodes, ["node"], ["pivot"])
+        with_one = look_up(nodes, details.toDF("node", "one"), ["node"], hot=hot)
         return look_up(with_one, details.toDF("pivot", "other"), ["pivot"], hot=hot)
 
-    pairs = scratch.keep(members.where("node != pivot").select("node", "pivot").distinct())
     likely = with_both(pairs, "n_shingles", "registers").where(may_be_alike("one", "other"))
     texts = with_both(scratch.keep(likely.select("node", "pivot")), "doc_id", "text")
     return texts.select("one", "other").mapInArrow(partial(_confirm_pairs, likeness=likeness), "a long, b long")
@@ -180,11 +187,11 @@ def _confirm_pairs(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Ite
 
 
 def _remaining_links(
-    members: DataFrame, suspects: DataFrame, near: DataFrame, likeness: Likeness, block_size: int, scratch: Scratch
+    pairs: DataFrame, suspects: DataFrame, near: DataFrame, likeness: Likeness, block_size: int, scratch: Scratch
 ) -> DataFrame:
-    """A spanning forest of the links between members of a bucket that ``near`` has not joined."""
-    labels = scratch.keep(with_component(suspects.select("node", "doc_id", "n_shingles"), "doc_id", near))
-    labelled = scratch.keep(look_up(members.drop("pivot"), labels.drop("doc_id"), ["node"]))
+    """A spanning forest of the links between the members of a pivot that ``near`` has not joined."""
+    labels = scratch.keep(with_component(suspects.drop("text"), "doc_id", near).drop("doc_id"))
+    labelled = scratch.keep(look_up(pairs.withColumnRenamed("pivot", "bucket"), labels, ["node"]))
     mixed = (
         labelled.groupBy("bucket", "component_id")
         .count()
@@ -195,21 +202,19 @@ def _remaining_links(
     unsettled = scratch.keep(look_up(labelled, scratch.keep(mixed.drop("parts")), ["bucket"]))
     weight, settled = F.greatest("n_shingles", F.lit(TYPICAL_SHINGLES)), F.expr("component_id = largest")
     dealt = deal_into_tiles(unsettled, weight, block_size * TYPICAL_SHINGLES, scratch, settled).drop("largest")
-    sketched = look_up(dealt, suspects.select("node", "registers"), ["node"], hot=HotKeys(unsettled, ["node"]))
-    wanted = scratch.keep(shortlist(sketched, partial(_candidates, likeness=likeness)))
+    wanted = scratch.keep(shortlist(dealt, partial(_candidates, likeness=likeness)))
     tiles = gathered(look_up(wanted, suspects.select("node", "doc_id", "text"), ["node"]))
     return tiles.mapInArrow(partial(_confirm_tiles, likeness=likeness), "a long, b long")
 
 
 def _candidates(tiles: pa.RecordBatch, likeness: Likeness) -> Pairs:
-    """The pairs from different components that share no earlier band and may be alike."""
+    """The pairs from different components that share a band and may be alike."""
     members = tiles["members"].flatten()
     registers = as_matrix(members.field("registers"), np.uint16)
     sizes, components = (members.field(name).to_numpy() for name in ("n_shingles", "component_id"))
     bands = band_values(registers)
-    own_band = np.repeat(tiles["tile"].field("bucket").to_numpy() % BANDS, tiles["members"].value_lengths())
     for left, right in pairs_in_tiles(tiles):
-        new = (components[left] != components[right]) & ((bands[left] == bands[right]).argmax(axis=1) == own_band[left])
+        new = (components[left] != components[right]) & (bands[left] == bands[right]).any(axis=1)
         left, right = left[new], right[new]
         likely = likeness.may_hold(registers[left], registers[right], sizes[left], sizes[right])
         yield left[likely], right[likely]
