@@ -56,7 +56,9 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return (scrambled(band_values(registers)) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def estimate_jaccard(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+def estimate_jaccard(
+    left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
+) -> np.ndarray:
     """The share of filled buckets whose registers agree, less those expected to agree by chance."""
     filled = np.count_nonzero(left | right, axis=1)
     agreeing = filled - np.count_nonzero(left != right, axis=1)

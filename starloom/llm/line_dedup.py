@@ -37,8 +37,9 @@ _FILTERS = "shard long, cuckoo binary"
 def dedup_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     """Index the documents and remove their repeated lines, as ``LineIndex.dedup`` describes."""
     index = LineIndex.empty(docs.sparkSession, min_length)
-    lines = index.keyed_lines(docs)
-    return index.insert_lines(lines).dedup(docs, lines)
+    with index.scratch:
+        lines = index.keyed_lines(docs)
+        return index.insert_lines(lines).dedup(docs, lines)
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,8 @@ class LineIndex:
         repeated = self.counts.where("holders > 1").drop("holders")
         owners = self.scratch.keep(look_up(repeated, probable, KEY, "left_semi"))
         lost = look_up(lines, owners, KEY).where("doc_id != owner")
-        drops = self.scratch.keep(lost.groupBy("doc_id", "row_key").agg(F.collect_set("line_no").alias("dropped")))
+        drops = lost.groupBy("doc_id", "row_key").agg(F.collect_set("line_no").alias("dropped"))
+        drops = Scratch(docs.sparkSession).keep(drops)
 
         rows = look_up(boxed(docs, "doc_id", row_key().alias("row_key")), drops, ["doc_id", "row_key"], "left")
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")

@@ -75,11 +75,11 @@ def near_duplicate_texts(docs: DataFrame, likeness: Likeness = Likeness(), *, bl
     one document: each is returned, and the links of all count. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    scratch = Scratch(docs.sparkSession)
-    sketches = _sketches(docs, likeness, scratch)
-    components = _components(docs, sketches, likeness, block_size, scratch)
-    classes = with_component(sketches.select("doc_id", "n_shingles"), "doc_id", components)
-    return classes.withColumn("kept", F.expr("doc_id <=> component_id"))
+    with Scratch(docs.sparkSession) as scratch:
+        sketches = _sketches(docs, likeness, scratch)
+        components = _components(docs, sketches, likeness, block_size, scratch)
+        classes = with_component(sketches.select("doc_id", "n_shingles"), "doc_id", components)
+        return Scratch(docs.sparkSession).keep(classes).withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), *, block_size: int = 512) -> DataFrame:
@@ -87,16 +87,17 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), *, bl
 
     Of rows that repeat both an id and a text with words, one stays.
     """
-    scratch = Scratch(docs.sparkSession)
-    sketches = _sketches(docs, likeness, scratch)
-    components = _components(docs, sketches, likeness, block_size, scratch)
-    counted = scratch.keep(_linkable(sketches).groupBy("doc_id", "node").count())
-    verdicts = with_component(counted, "doc_id", components).where("doc_id != component_id OR count > 1")
-    verdicts = scratch.keep(verdicts.selectExpr("doc_id", "node", "doc_id = component_id AS once"))
+    key, results = ["doc_id", "node"], Scratch(docs.sparkSession)
+    with Scratch(docs.sparkSession) as scratch:
+        sketches = _sketches(docs, likeness, scratch)
+        components = _components(docs, sketches, likeness, block_size, scratch)
+        counted = scratch.keep(_linkable(sketches).groupBy(key).count())
+        surplus = with_component(counted, "doc_id", components).where("doc_id != component_id OR count > 1")
+        verdicts = results.keep(surplus.selectExpr(*key, "doc_id = component_id AS stays_once"))
     rows = boxed(docs, "doc_id", row_key().alias("node"))
-    kept = join_narrow(rows, verdicts, ["doc_id", "node"], "left_anti").select("row")
-    if not (repeated := scratch.keep(verdicts.where("once"))).isEmpty():
-        kept = kept.union(join_narrow(rows, repeated, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"]).select("row"))
+    kept = join_narrow(rows, verdicts, key, "left_anti").select("row")
+    if not (repeated := verdicts.where("stays_once")).isEmpty():
+        kept = kept.union(join_narrow(rows, repeated, key).dropDuplicates(key).select("row"))
     return kept.select("row.*")
 
 

@@ -18,6 +18,7 @@ from starloom.llm.quality import apply_cascade, plan_cascade
 from starloom.llm.token_counts import UnigramVocabulary, count_tokens, read_piece_probabilities
 from starloom.llm.toxicity import ToxicityModel, fit_toxicity_model, labelled_texts, score_toxicity
 from starloom.llm.word_model import fit_word_model, score_words
+from starloom.storage import Scratch
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -103,7 +104,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier that the labelled documents teach, apart from the held-out ones."""
     labels = read(spark, data_dir, "labels").where(~held_out(CLASSIFIER_FOLDS))
-    return fit_toxicity_model(labelled_texts(read(spark, data_dir), labels))
+    with Scratch(spark) as scratch:
+        return fit_toxicity_model(labelled_texts(read(spark, data_dir), labels, scratch))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import GOLDEN, as_bytes, offsets_of, sorted_distinct
 from starloom.llm.count_tables import count_table
+from starloom.llm.narrow_joins import join_narrow
 from starloom.llm.samples import uniform
 from starloom.llm.sparse_logistic import SparseRows, fit_logistic, sigmoid
 from starloom.llm.texts import measured, text_blocks
-from starloom.operators.lookups import look_up
 from starloom.storage import Scratch
 
 GRAM_LENGTHS = range(4, 9)
@@ -31,8 +31,6 @@ CHARACTERS_AT_ONCE = 1 << 18
 # The likelihood-ratio statistic that an unrelated n-gram exceeds once in a hundred thousand times.
 MIN_EVIDENCE = 19.5
 MIN_RATIO = 1.0
-# Labels are two numbers each. Up to this many are broadcast, so that the texts need not be shuffled to meet them.
-MAX_BROADCAST_LABELS = 2_000_000
 _TINY = 1e-9
 _BLANKS_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
@@ -45,14 +43,11 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``doc_id``, ``text`` and ``toxic`` of the labelled rows. Null labels are ignored; of two, toxic wins."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    known = Scratch(docs.sparkSession).keep(known.groupBy("doc_id").agg(F.expr("max(int(toxic) > 0) AS toxic")))
-    texts = docs.select("doc_id", "text")
-    if known.count() <= MAX_BROADCAST_LABELS:
-        return texts.join(F.broadcast(known), "doc_id")
-    return Scratch(docs.sparkSession).keep(look_up(texts, known, ["doc_id"]))
+    known = scratch.keep(known.groupBy("doc_id").agg(F.expr("max(int(toxic) > 0) AS toxic")))
+    return scratch.keep(join_narrow(docs.select("doc_id", "text"), known, ["doc_id"]))
 
 
 def fit_toxicity_model(
@@ -172,8 +167,9 @@ def _training_rows(
 
     drawn = examples.withColumn("draw", uniform("doc_id", "text")).where(F.col("draw") < share)
     described = drawn.withColumn("row", measured(F.col("text"), as_lists, "features array<int>, values array<double>"))
-    stored = Scratch(examples.sparkSession).keep(described.select("draw", "toxic", "row.*"))
-    sample = stored.orderBy("draw").limit(limit).distinct().toArrow().sort_by("draw")
+    with Scratch(examples.sparkSession) as scratch:
+        stored = scratch.keep(described.select("draw", "toxic", "row.*"))
+        sample = stored.orderBy("draw").limit(limit).distinct().toArrow().sort_by("draw")
     present, values = (sample[name].combine_chunks() for name in ("features", "values"))
     offsets = offsets_of(present.value_lengths().to_numpy())
     return SparseRows(present.flatten().to_numpy(), values.flatten().to_numpy(), offsets), sample["toxic"].to_numpy()

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starloom.llm import hyperminhash, queries
+from starloom.llm import hyperminhash, narrow_joins, queries
 from starloom.llm.minhash_dedup import Likeness, drop_near_duplicates, near_duplicate_texts
 from tests.compare import assert_rows, sql_rows
 from tests.llm.corpus import ascii_lower, prose, smallest_reachable, split_words, words
@@ -30,7 +30,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, on_every_corpus):
     on_every_corpus(check)
 
 
-def test_no_link_is_lost_in_crowded_buckets_around_the_threshold(documents, configure):
+def test_no_link_is_lost_in_crowded_buckets_around_the_threshold(documents, configure, monkeypatch):
+    monkeypatch.setattr(narrow_joins, "MAX_BROADCAST_ROWS", 10)
     configure("spark.sql.autoBroadcastJoinThreshold", "4k")
     chance = random.Random(5)
     template, long_text = words(chance, 150), words(chance, 400)

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from starloom.llm import queries, toxicity
+from starloom.llm import narrow_joins, queries, toxicity
 from starloom.llm.arrays import offsets_of
 from starloom.llm.sparse_logistic import SparseRows, fit_logistic, sigmoid
 from tests.compare import assert_rows, sql_rows
@@ -32,18 +32,18 @@ def test_insults_at_the_end_of_a_very_long_text_count_and_length_alone_does_not(
     assert_rows(kept, enumerate([long_text, *ODD_TEXTS], start=1))
 
 
-def test_labels_beyond_the_broadcast_bound_are_joined_alike(spark, odd_corpus, monkeypatch, like_a_cluster):
-    tables = queries.read(spark, odd_corpus), queries.read(spark, odd_corpus, "labels")
+def test_labels_beyond_the_broadcast_bound_are_joined_alike(spark, odd_corpus, scratch, monkeypatch, like_a_cluster):
+    tables = queries.read(spark, odd_corpus), queries.read(spark, odd_corpus, "labels"), scratch
     expected = toxicity.labelled_texts(*tables).collect()
-    monkeypatch.setattr(toxicity, "MAX_BROADCAST_LABELS", 10)
+    monkeypatch.setattr(narrow_joins, "MAX_BROADCAST_ROWS", 10)
     assert_rows(toxicity.labelled_texts(*tables), expected)
 
 
 @pytest.mark.parametrize("label", [0, 1])
-def test_examples_of_one_kind_teach_only_that_kind(spark, documents, label):
+def test_examples_of_one_kind_teach_only_that_kind(spark, documents, scratch, label):
     docs = documents([(1, "taro mi"), (2, None)])
     labels = spark.createDataFrame([(1, label), (2, label)], "doc_id long, toxic int")
-    model = toxicity.fit_toxicity_model(toxicity.labelled_texts(docs, labels))
+    model = toxicity.fit_toxicity_model(toxicity.labelled_texts(docs, labels, scratch))
     assert_rows(toxicity.score_toxicity(docs, model).drop("score"), [(1, label), (2, label)])
 
 
