@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
 from starloom.operators.lookups import look_up
+from starloom.session import shuffle_partitions
 from starloom.storage import Scratch
 
 # monotonically_increasing_id keeps the row's place in these low bits and the task above them.
@@ -59,16 +60,17 @@ def running_totals(ordered: DataFrame, column: str, name: str, scratch: Scratch)
     return stored.withColumn(name, in_task + _pick(starts, task)), starts[-1]
 
 
-def index_lines(records: DataFrame, name: str, scratch: Scratch, rows_per_task: int = 1 << 20) -> DataFrame:
+def index_lines(records: DataFrame, name: str, scratch: Scratch, min_task_rows: int = 1 << 20) -> DataFrame:
     """Replace ``file_id`` and ``line_no`` by an index from 0 in their order, and give the rows in that order.
 
     The records are computed once. Counts per block of lines tell where each block starts and which
     task it goes to, so they are shuffled and sorted only once, and nothing is sampled.
     """
     position = ["file_id", "line_no"]
-    stored = scratch.keep(records.withColumn("block", F.floor(F.col("line_no") / max(rows_per_task // 16, 1))))
+    stored = scratch.keep(records.withColumn("block", F.floor(F.col("line_no") / max(min_task_rows // 16, 1))))
     counts = stored.groupBy("file_id", "block").count().orderBy("file_id", "block")
     blocks, total = running_totals(counts, "count", "start", scratch)
+    rows_per_task = max(min_task_rows, total // shuffle_partitions(records.sparkSession) + 1)
     blocks = blocks.withColumn("task", F.floor(F.col("start") / rows_per_task).cast("int"))
     in_task = Window.partitionBy("task")
     blocks = scratch.keep(blocks.select("file_id", "block", "task", F.min("start").over(in_task).alias("start")))

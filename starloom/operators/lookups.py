@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.estimates import common_values
 from starloom.operators.joins import join_null_safe
+from starloom.session import shuffle_partitions
 
 # A key is hot if it would fill this much of an even partition, and it is cut into parts of at most that size.
 HOT_FILL = 0.5
@@ -52,7 +53,7 @@ class HotKeys:
     @cached_property
     def _tiers(self) -> dict[str, dict[int, list[str]]]:
         """Per key, the hashes of its hot values by their number of salts. There are at most two per partition."""
-        hot_share = HOT_FILL / _shuffle_partitions(self._rows.sparkSession)
+        hot_share = HOT_FILL / shuffle_partitions(self._rows.sparkSession)
         hashes = self._rows.selectExpr(*(f"{self._hash(on)} AS {name}" for on, name in self._names.items()))
         tiers = {name: defaultdict(list) for name in hashes.columns}
         for found in common_values(hashes, hashes.columns, hot_share, max_error=hot_share / 4).collect():
@@ -84,7 +85,7 @@ def look_up(
     # The salt is the row's task and not a random number, so a retried task sends each row to the same place.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    if size <= threshold * _shuffle_partitions(spark):
+    if size <= threshold * shuffle_partitions(spark):
         copied = copied.hint("shuffle_hash")
     return join(salted, copied, [*on, "_salt"]).drop("_salt")
 
@@ -109,10 +110,6 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()

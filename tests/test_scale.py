@@ -119,7 +119,7 @@ def test_numbered_rows_are_shuffled_once_and_written_once(spark, warehouse, monk
 
 def test_indexing_lines_takes_one_shuffle_and_one_sort(spark, scratch, plan_of):
     lines = spark.range(500).selectExpr("id DIV 170 AS file_id", "id % 170 * 3 - 9 AS line_no", "id").repartition(3)
-    indexed = index_lines(lines, "row_index", scratch, rows_per_task=64)
+    indexed = index_lines(lines, "row_index", scratch, min_task_rows=64)
     assert re.findall(r"- (Exchange|Sort) ", plan_of(indexed)) == ["Sort", "Exchange"]
     assert indexed.collect() == [(number, number) for number in range(500)]
 

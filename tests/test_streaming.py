@@ -36,6 +36,13 @@ def test_several_batches_and_a_restart_give_the_result_of_the_whole_input(spark,
     assert [stream["last_batch"] for stream in warehouse.snapshot().streams.values()] == [2]
 
 
+def test_a_running_stream_frees_its_older_versions(spark, awkward_dir, tmp_path, warehouse):
+    rollup = feed.mortality_rollup(spark, awkward_dir, warehouse.root, Pace(files_per_batch=1, keep_versions=1))
+    assert_matches_sql(rollup, awkward_dir, feed_sql.MORTALITY_ROLLUP)
+    assert warehouse.unused_folders() == []
+    assert len(list((tmp_path / "warehouse" / "_manifests").glob("*.json"))) == 1
+
+
 def test_added_factor_members(spark, on_every_input):
     def check(data_dir):
         added = feed.factor_members(spark, data_dir)
