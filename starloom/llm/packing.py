@@ -14,6 +14,7 @@ from starloom.llm.arrays import offsets_of, ranges
 from starloom.llm.bin_packing import assign_bins
 from starloom.llm.texts import boxed, text_blocks
 from starloom.llm.token_ids import MemoisedTokenizer
+from starloom.session import shuffle_partitions
 from starloom.storage import Scratch
 
 _PLACE = ("sequence_id", "offset")
@@ -74,7 +75,8 @@ def pack_pieces(
     shards = short // shard_size + 1
     dealt = rows.where(is_short).withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards)).cast("int"))
     # A shard is small but slow to search, so shards must not be merged into few tasks by their bytes.
-    packed = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack_shard, alone.schema.toNullable())
+    tasks = min(shards, shuffle_partitions(pieces.sparkSession))
+    packed = dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, alone.schema.toNullable())
     return packed.union(alone).select("row.*", *_PLACE)
 
 
