@@ -28,8 +28,8 @@ GRAM_LENGTHS = range(4, 9)
 SLOT_BITS = 22
 SLOTS = 1 << SLOT_BITS
 CHARACTERS_AT_ONCE = 1 << 18
-# The likelihood-ratio statistic that an unrelated n-gram exceeds once in a hundred thousand times.
-MIN_EVIDENCE = 19.5
+# The likelihood-ratio statistic that an unrelated n-gram exceeds once in ten thousand times.
+MIN_EVIDENCE = 15.1
 MIN_RATIO = 1.0
 _TINY = 1e-9
 _BLANKS_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
