@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import offsets_of, ranges
 from starloom.llm.bin_packing import assign_bins
 from starloom.llm.texts import boxed, text_blocks
-from starloom.llm.token_ids import MemoisedTokenizer
+from starloom.llm.token_ids import MemoisedTokenizer, read_tokenizer
 from starloom.session import shuffle_partitions
 from starloom.storage import Scratch
 
@@ -27,7 +26,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024,
     as little-endian unsigned 32-bit integers. A null or empty text is just the end id. Every row is a
     document of its own, whatever its id. Other columns are ignored, and an empty table gives no pieces.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    definition = read_tokenizer(tokenizer_path)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = None, np.array([end_id], "<u4")

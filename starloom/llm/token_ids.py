@@ -2,74 +2,130 @@
 
 from __future__ import annotations
 
+import json
+import string
+from itertools import pairwise
+from pathlib import Path
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from starloom.llm.arrays import as_bytes, distinct_parts, offsets_of, ranges
 
 REMEMBERED_WORDS = 1 << 20
 WORDS_PER_CALL = 1024
+_STOPS = ".,;:!?\n"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Words in which each space starts one short pre-token, and nothing else does.
+_PLAIN_WORD = r"^( \pL+)+$"
+_MAX_PLAIN_BYTES = 200
+
+
+class TokenizerFile(NamedTuple):
+    """A tokenizer's JSON and, if it is an ordinary byte-level BPE, the id of each token's bytes."""
+
+    definition: str
+    byte_ranks: dict[bytes, int] | None
+
+
+def read_tokenizer(path: str) -> TokenizerFile:
+    tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    parts = json.loads(definition := tokenizer.to_str())
+    return TokenizerFile(definition, _byte_ranks(parts["model"]) if _is_ordinary_byte_level(parts) else None)
+
+
+def _is_ordinary_byte_level(parts: dict) -> bool:
+    """Whether only the usual pattern splits a text, and a token's id is also its rank among the merges."""
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    extras = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+    return (
+        (model["type"], splitter.get("type"), parts["normalizer"]) == ("BPE", "ByteLevel", None)
+        and splitter["use_regex"]
+        and not (splitter["add_prefix_space"] or any(map(model.get, extras)))
+        and not any(map(_reaches_across_words, parts["added_tokens"]))
+        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and all(a < b for a, b in pairwise(model["vocab"]["".join(pair)] for pair in model["merges"]))
+    )
+
+
+def _reaches_across_words(added: dict) -> bool:
+    content, flags = added["content"], (added["lstrip"], added["rstrip"], added["single_word"])
+    return any(flags) or content[0].isalpha() or not set(content).isdisjoint(" " + _STOPS)
+
+
+def _byte_ranks(model: dict) -> dict[bytes, int]:
+    # A byte-level vocabulary writes visible bytes as themselves, and the others, in order, from U+0100 on.
+    invisible = [byte for byte in range(256) if chr(byte) not in model["vocab"]]
+    to_latin = dict(enumerate(invisible, 256))
+    tokens = [*(token for token in model["vocab"] if len(token) == 1), *map("".join, model["merges"])]
+    return {token.translate(to_latin).encode("latin-1"): model["vocab"][token] for token in tokens}
 
 
 class MemoisedTokenizer:
     """Gives the same ids as the tokenizer does for whole texts, without added special tokens.
 
-    A byte-level tokenizer always starts a new pre-token at a space that follows a visible ASCII
-    character or precedes an ASCII letter, so texts may be cut there. Other tokenizers get whole texts.
+    An ordinary byte-level tokenizer always starts a pre-token at a space that follows a visible ASCII
+    character or precedes an ASCII letter, and at a stop that follows such a letter, so texts are cut
+    into words there. Plain words go to ``tiktoken``, which makes the same merges several times faster.
+    Any other kind of tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        self._cuts_words = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-            and not any(token.content[0].isalpha() for token in added)
-        )
+    def __init__(self, file: TokenizerFile):
+        self._tokenizer, self._merger = Tokenizer.from_str(file.definition), None
+        if ranks := file.byte_ranks:
+            self._merger = tiktoken.Encoding("words", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
+            self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(int)
         self._forget()
 
     def encode(self, block: pa.Array) -> list[np.ndarray]:
         """The ids of each text of a block."""
-        texts = as_bytes(block)
+        texts = [text.decode(errors="replace").encode() for text in as_bytes(block)]
         data, text_offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
-            before, after = data[:-2], data[2:] | 0x20
-            beside_ascii = (before > ord(" ")) & (before <= ord("~")) | (after >= ord("a")) & (after <= ord("z"))
-            is_cut[1:-2] = (data[1:-1] == ord(" ")) & beside_ascii
+        if self._merger:
+            before, here, is_letter = data[:-2], data[1:-1], _IS_LETTER[data]
+            beside_ascii = (before > ord(" ")) & (before <= ord("~")) | is_letter[2:]
+            is_cut[1:-2] = (here == ord(" ")) & beside_ascii | _IS_STOP[here] & is_letter[:-2]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words, occurrences = distinct_parts(data, cuts)
-        places = self._remember(words)[occurrences]
+        places = self._remember(words.cast(pa.large_string()))[occurrences]
         lengths = self._lengths[places]
         ids = self._ids[ranges(offsets_of(self._lengths)[places], lengths)]
         return np.split(ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets[1:-1])])
 
     def _forget(self) -> None:
-        self._words, self._ids, self._lengths = pa.array([], pa.large_binary()), np.zeros(0, "<u4"), np.zeros(0, int)
+        self._words, self._ids, self._lengths = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(0, int)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode the words that are new, and return where each word is in the memo."""
-        if len(self._words) > REMEMBERED_WORDS or self._words.nbytes > 16 * REMEMBERED_WORDS:
+        if len(self._words) > REMEMBERED_WORDS or self._words.nbytes > 32 * REMEMBERED_WORDS:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids, lengths = [self._ids], [self._lengths]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            decoded = [word.decode(errors="replace") for word in some]
-            encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain &= (pc.binary_length(words).to_numpy()[new] <= _MAX_PLAIN_BYTES) & (self._merger is not None)
+        for chosen, encode in ((new[is_plain], self._encode_plain), (new[~is_plain], self._encode_any)):
+            places[chosen] = len(self._words) + np.arange(len(chosen))
+            some = words.take(chosen)
+            encoded = [encode(some[start : start + WORDS_PER_CALL]) for start in range(0, len(some), WORDS_PER_CALL)]
+            self._words = pa.concat_arrays([self._words, some])
+            self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *encoded))
         return places
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._merger.encode_to_numpy("".join(words.to_numpy(zero_copy_only=False)))
+        word_offsets = offsets_of(pc.binary_length(words).to_numpy())
+        return ids, np.diff(offsets_of(self._token_bytes[ids]).searchsorted(word_offsets))
+
+    def _encode_any(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the words, and how many each has."""
+        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, "<u4"), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))

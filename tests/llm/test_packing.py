@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from starloom.llm import queries
 from starloom.llm.bin_packing import assign_bins, best_fit_decreasing, improve
 from starloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
-from starloom.llm.token_ids import MemoisedTokenizer
+from starloom.llm.token_ids import MemoisedTokenizer, read_tokenizer
 from tests.compare import assert_rows, sql_rows
 
 
@@ -50,7 +50,7 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_few_sequences(spark, on_every_c
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     whole = Tokenizer.from_file(queries.tokenizer_path(name))
-    memoised = MemoisedTokenizer(whole.to_str())
+    memoised = MemoisedTokenizer(read_tokenizer(queries.tokenizer_path(name)))
     parts = st.sampled_from([" ", " ", "\n", " ", " ", "a", "Z", "'s", "'", "é", "7", ".", "😀", "<|endoftext|>"])
 
     @settings(deadline=None, max_examples=300)
@@ -62,6 +62,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     check()
 
 
+def test_every_word_of_the_vocabulary_and_random_compounds_merge_alike(tokenizer):
+    file = read_tokenizer(queries.tokenizer_path(queries.PACKING_TOKENIZER))
+    pieces = [piece.decode(errors="ignore").strip() for piece in file.byte_ranks]
+    text = " ".join([*pieces, *map("".join, np.random.default_rng(0).choice(pieces, (20_000, 2)))])
+    assert MemoisedTokenizer(file).encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 def test_swaps_empty_bins_that_best_fit_needs():
     sizes = [5, 5, 4, 4, 3, 3, 3, 3] * 30
     assert len(best_fit_decreasing(sizes, 10)) == 100
