@@ -42,8 +42,9 @@ def text_score(text: Column, model: BitMixer) -> Column:
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         grams, offsets = _text_grams(texts)
-        distinct = pa.array(grams).dictionary_encode()
-        bits = segment_sums(model.code_lengths(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()], offsets)
+        grams = pa.array(grams).dictionary_encode()
+        lengths = pa.array(model.code_lengths(grams.dictionary.to_numpy())).take(grams.indices)
+        bits = segment_sums(lengths.to_numpy(), offsets)
         return [-bits * math.log10(2), bits / np.diff(offsets)]
 
     return measured(text, score, "score double, bits_per_byte double")
@@ -63,10 +64,22 @@ def _normalised(text: bytes) -> bytes:
 
 
 def _text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    grams = [grams_of(BOUNDARY * HISTORY + _normalised(text) + BOUNDARY) for text in as_bytes(texts)]
-    return np.concatenate(grams), offsets_of([len(own) for own in grams])
+    """The grams of all texts, and the offsets at which each text's grams begin."""
+    marked = [BOUNDARY * HISTORY + _normalised(text) + BOUNDARY for text in as_bytes(texts)]
+    offsets = offsets_of([len(text) - HISTORY for text in marked])
+    grams = np.empty(offsets[-1], np.uint64)
+    for text, start, stop in zip(marked, offsets, offsets[1:]):
+        grams[start:stop] = grams_of(text)
+    return grams, offsets
+
+
+def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    grams, _ = _text_grams(texts)
+    grams.sort()
+    lasts = np.flatnonzero(np.append(grams[1:] != grams[:-1], True))
+    return grams[lasts], np.diff(lasts, prepend=-1)
 
 
 def _count_texts(batches: Iterable[pa.RecordBatch], counts: np.ndarray) -> None:
     for texts in blocks_of_task(batches):
-        count_bits(counts, *np.unique(_text_grams(texts)[0], return_counts=True))
+        count_bits(counts, *_distinct_grams(texts))

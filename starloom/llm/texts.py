@@ -14,20 +14,23 @@ from pyspark.sql.types import StructType
 from starloom.llm.arrays import runs
 
 BLOCK_BYTES = 4 << 20
+# What a text counts for besides its bytes, so that a block of empty texts is bounded too.
+ROW_BYTES = 64
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive texts of at most ``block_bytes`` together, or one longer text. Nulls become empty texts."""
+def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts of at most ``BLOCK_BYTES`` together, or one longer text. Nulls become empty texts."""
     texts = texts.fill_null("") if texts.null_count else texts
-    row_overhead = 64
-    for block in runs(pc.binary_length(texts).to_numpy() + row_overhead, block_bytes):
+    for block in runs(pc.binary_length(texts).to_numpy() + ROW_BYTES, BLOCK_BYTES):
         yield texts[block]
+        # Arrow would keep what the block's work has freed, and NumPy could not use it.
+        pa.default_memory_pool().release_unused()
 
 
-def blocks_of_task(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+def blocks_of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
     """The ``text`` column of a task's batches, in blocks."""
     for batch in batches:
-        yield from text_blocks(batch["text"], block_bytes)
+        yield from text_blocks(batch["text"])
 
 
 def measured(text: Column, measure: Callable[[pa.Array], Sequence], fields: str) -> Column:
