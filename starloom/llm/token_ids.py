@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, encoding each distinct word only once per task."""
+"""Token ids from a ``tokenizers`` file, with a memo of the words that a task has encoded."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 
 from starloom.llm.arrays import as_bytes, distinct_parts, offsets_of, ranges
 
-REMEMBERED_WORDS = 1 << 20
+MEMO_BYTES = 16 << 20
+_BYTES_PER_ENTRY = 32
 WORDS_PER_CALL = 1024
 _STOPS = ".,;:!?\n"
 _IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
@@ -82,10 +83,19 @@ class MemoisedTokenizer:
         if ranks := file.byte_ranks:
             self._merger = tiktoken.Encoding("words", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
             self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(int)
-        self._forget()
+        self._words, self._ids, self._lengths = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(0, int)
 
     def encode(self, block: pa.Array) -> list[np.ndarray]:
         """The ids of each text of a block."""
+        words, occurrences = self._cut(block)
+        places = self._remember(words)
+        starts, lengths = offsets_of(self._lengths)[places], self._lengths[places]
+        encoded = [self._ids[ranges(starts[own], lengths[own])] for own in occurrences]
+        self._trim()
+        return encoded
+
+    def _cut(self, block: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
+        """A block's distinct words, and for each text which of them it consists of."""
         texts = [text.decode(errors="replace").encode() for text in as_bytes(block)]
         data, text_offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
@@ -96,19 +106,20 @@ class MemoisedTokenizer:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words, occurrences = distinct_parts(data, cuts)
-        places = self._remember(words.cast(pa.large_string()))[occurrences]
-        lengths = self._lengths[places]
-        ids = self._ids[ranges(offsets_of(self._lengths)[places], lengths)]
-        return np.split(ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets[1:-1])])
+        return words.cast(pa.large_string()), np.split(occurrences, cuts.searchsorted(text_offsets[1:-1]))
 
-    def _forget(self) -> None:
-        self._words, self._ids, self._lengths = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(0, int)
+    def _trim(self) -> None:
+        """Keep only the words that were met first, among which are the common ones."""
+        sizes = pc.binary_length(self._words).to_numpy() + _BYTES_PER_ENTRY
+        kept = int(np.cumsum(sizes).searchsorted(MEMO_BYTES))
+        self._words, self._lengths = self._words[:kept], self._lengths[:kept]
+        self._ids = self._ids[: self._lengths.sum()]
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode the words that are new, and return where each word is in the memo."""
-        if len(self._words) > REMEMBERED_WORDS or self._words.nbytes > 32 * REMEMBERED_WORDS:
-            self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The memo is looked up among the words, since a hash table of the words is the smaller one.
+        found, places = pc.index_in(self._words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(places < 0)
         is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
         is_plain &= (pc.binary_length(words).to_numpy()[new] <= _MAX_PLAIN_BYTES) & (self._merger is not None)
