@@ -38,7 +38,7 @@ def fit_word_model(training: DataFrame) -> WordModel:
     """Count the tokens of all texts. A null text counts as an empty one, which has just its end."""
     counted = training.select("text").mapInArrow(_count_tokens, "word binary, count long")
     tokens = Scratch(training.sparkSession).keep(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    totals = tokens.selectExpr("zeroifnull(sum(count) FILTER (WHERE word IS NULL))", "zeroifnull(sum(count))", "count(*)")
+    totals = tokens.selectExpr("zeroifnull(sum(IF(word IS NULL, count, 0)))", "zeroifnull(sum(count))", "count(*)")
     return WordModel(tokens.where("word IS NOT NULL"), *totals.first())
 
 
