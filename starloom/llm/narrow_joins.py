@@ -12,7 +12,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def join_narrow(texts: DataFrame, numbers: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Broadcast the stored table ``numbers`` if its counted rows are within the bound, and shuffle both sides if not."""
+    """Broadcast the stored table ``numbers`` if its rows are within the bound, or else shuffle both sides."""
     if numbers.count() <= MAX_BROADCAST_ROWS:
         return texts.join(F.broadcast(numbers), on, how)
     return look_up(texts, numbers, on, how)
