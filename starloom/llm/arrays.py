@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -46,6 +47,26 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def totals_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's values. Fastest when the keys are a few sorted runs."""
+    order = np.argsort(keys, kind="stable")
+    keys, is_first = keys[order], np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    return keys[is_first], np.add.reduceat(values[order], np.flatnonzero(is_first))
+
+
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of equal type and length, compressed. Bytes of equal rank stand together, as most high ones are alike."""
+    planes = (column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes() for column in columns)
+    return zstandard.compress(b"".join(planes), 1)
+
+
+def unpacked(data: bytes, dtype: type, columns: int = 1) -> np.ndarray:
+    """What was ``packed``, with a row for each column."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(columns, np.dtype(dtype).itemsize, -1)
+    return np.stack(list(planes.swapaxes(0, 1)), axis=-1).ravel().view(dtype).reshape(columns, -1)
+
+
 def distinct_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct byte strings between consecutive offsets, and which of them each part is."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]

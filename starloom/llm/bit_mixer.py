@@ -16,34 +16,66 @@ import numpy as np
 
 from starloom.llm.arrays import GOLDEN, scrambled
 
-ORDERS = (1, 2, 3, 4, 5)
+SHORT_ORDERS, LONG_ORDERS = (1, 2), (3, 4, 5)
+ORDERS = SHORT_ORDERS + LONG_ORDERS
 HISTORY = max(ORDERS)
 # Ends a text, and stands before its start. UTF-8 never uses this byte.
 BOUNDARY = b"\xff"
 GRAMS_AT_ONCE = 2048
-GRAMS_PER_UPDATE = 512
 
 _PRIOR_COUNT = 0.4
 _CONFIDENCE_LEVELS = 6
 _MAP_REACH = 12
 _MIXER_RATE, _MAP_RATE = 0.06, 0.04
 _BIT_SHIFTS = np.arange(7, -1, -1)[:, None]
-_ORDER_MASKS = np.array([(1 << 8 * order) - 1 for order in ORDERS], np.uint64)[:, None, None]
 
 
 def grams_of(data: bytes) -> np.ndarray:
     """The gram of every byte that has ``HISTORY`` bytes before it."""
     padded = bytes(7 - HISTORY) + data
     windows = np.ndarray(max(len(data) - HISTORY, 0), ">u8", padded, strides=(1,))
-    return windows & np.uint64((1 << 8 * (HISTORY + 1)) - 1)
+    return last_bytes(windows, HISTORY + 1)
 
 
-def count_bits(counts: np.ndarray, grams: np.ndarray, times: np.ndarray) -> None:
-    """Count each gram's bits so many ``times`` in ``counts``, which holds each slot's zeros and ones side by side."""
-    for start in range(0, len(grams), GRAMS_AT_ONCE):
-        some = slice(start, start + GRAMS_AT_ONCE)
-        cells = 2 * _slots(grams[some], len(counts) // 2) + _bits(grams[some])
-        np.add.at(counts, cells.ravel(), np.tile(times[some].astype(counts.dtype), 8 * len(ORDERS)))
+def last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
+    return grams & np.uint64((1 << 8 * count) - 1)
+
+
+class Predictors(NamedTuple):
+    """The bit predictors of some ``orders``. ``counts`` holds each slot's zeros and ones side by side."""
+
+    orders: tuple[int, ...]
+    counts: np.ndarray
+
+    def add(self, grams: np.ndarray, times: np.ndarray) -> None:
+        """Count each gram's bits so many ``times``."""
+        for start in range(0, len(grams), GRAMS_AT_ONCE):
+            some = slice(start, start + GRAMS_AT_ONCE)
+            cells = 2 * self._slots(grams[some]) + _bits(grams[some])
+            np.add.at(self.counts, cells.ravel(), np.tile(times[some].astype(self.counts.dtype), 8 * len(self.orders)))
+
+    def evidence(self, grams: np.ndarray, *, leave_out: bool = False) -> np.ndarray:
+        """The log-odds and the confidence of each prediction, by (order, these two, bit, gram).
+
+        With ``leave_out``, a counted gram is predicted as if that one occurrence had not been seen.
+        """
+        seen = self.counts.reshape(-1, 2).take(self._slots(grams), axis=0)
+        if leave_out:
+            seen = seen - (_bits(grams)[..., None] == np.arange(2))
+        zeros, ones = seen[..., 0].astype(np.float32), seen[..., 1].astype(np.float32)
+        confidence = np.minimum(np.ceil(np.log2(1 + zeros + ones) / 2), _CONFIDENCE_LEVELS - 1)
+        return np.stack([np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), confidence], axis=1)
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        """The slots by (order, bit, gram). The four bits of a half byte share a hash, and so lie together."""
+        marked = _marked_bytes(grams)
+        halves = np.stack([marked >> 4, marked & 0xF | 0x10])
+        earlier_half = np.stack([np.zeros_like(marked), halves[0]]).view(np.uint64)
+        contexts = scrambled(np.stack([last_bytes(grams >> 8, order) | 1 << 8 * order for order in self.orders]))
+        slot_bits = (len(self.counts) // 2).bit_length() - 1
+        lines = ((contexts[:, None] + earlier_half) * GOLDEN >> 64 - slot_bits).view(np.int64)
+        prefixes = halves[:, None] >> np.arange(4, 0, -1)[:, None]
+        return (lines[:, :, None] ^ prefixes).reshape(len(self.orders), 8, len(grams))
 
 
 class _Prediction(NamedTuple):
@@ -58,47 +90,34 @@ class _Prediction(NamedTuple):
 
 
 class BitMixer:
-    """The predictors of a table of bit counts, and the mixer and map that combine them."""
-
-    def __init__(self, counts: np.ndarray, stream: np.ndarray):
-        """Learn online from ``stream``, a sequence of grams that are among the counted ones.
+    """The gated weights and the probability map. Until it has learned, it takes the mean of the log-odds."""
 
-        They are first taken out of ``counts``. Then each is predicted, the weights and the map take a
-        step against the error, and it is counted again, so the mixer learns how far to trust each
-        predictor on text that it has not seen.
-        """
-        slots = len(counts) // 2
-        self._log_odds, self._confidence = np.zeros(slots, np.float32), np.zeros(slots, np.uint8)
+    def __init__(self) -> None:
         self._weights = np.full((len(ORDERS), 8 * _CONFIDENCE_LEVELS**2), 1 / len(ORDERS), np.float32)
         self._map = np.zeros(256 * (2 * _MAP_REACH + 2), np.float32)
-        squares = np.ones_like(self._weights), np.ones_like(self._map)
-
-        count_bits(counts, stream, np.full(len(stream), -1))
-        for start in range(0, slots, 1 << 16):
-            self._refresh(counts, np.arange(start, min(start + (1 << 16), slots)))
-        for start in range(0, len(stream), GRAMS_PER_UPDATE):
-            grams = stream[start : start + GRAMS_PER_UPDATE]
-            self._learn(grams, *squares)
-            count_bits(counts, grams, np.ones(len(grams)))
-            self._refresh(counts, _slots(grams, slots).ravel())
-
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """How many bits each gram's byte costs after its history."""
+        self._weight_squares, self._map_squares = np.ones_like(self._weights), np.ones_like(self._map)
+
+    def learn(self, grams: np.ndarray, evidence: np.ndarray) -> None:
+        """Predict the next grams of a stream from the evidence of all orders, and take a step against the error."""
+        found, bits = self._predict(grams, evidence), _bits(grams)
+        error = bits - _squash(found.mixed)
+        for weights, squares, inputs in zip(self._weights, self._weight_squares, found.inputs):
+            _ascend(weights, squares, found.gates, error * inputs, _MIXER_RATE)
+        shares = np.stack([1 - found.nearness, found.nearness]) * (bits - _squash(found.refined))
+        _ascend(self._map, self._map_squares, np.stack([found.knots, found.knots + 1]), shares, _MAP_RATE)
+
+    def code_lengths(self, grams: np.ndarray, *predictors: Predictors) -> np.ndarray:
+        """How many bits each gram's byte costs after its history, by predictors that cover the orders in turn."""
         lengths = np.zeros(len(grams))
         for start in range(0, len(grams), GRAMS_AT_ONCE):
             some = grams[start : start + GRAMS_AT_ONCE]
-            against = self._predict(some).refined * (1 - 2 * _bits(some).astype(np.float32))
-            lengths[start : start + len(some)] = np.log(1 + np.exp(np.minimum(against, 80))).sum(axis=0)
+            evidence = np.concatenate([part.evidence(some) for part in predictors])
+            against = self._predict(some, evidence).refined * (1 - 2 * _bits(some).astype(np.float32))
+            lengths[start : start + len(some)] = sum(np.log(1 + np.exp(np.minimum(against, 80))))
         return lengths / np.log(2)
 
-    def _refresh(self, counts: np.ndarray, slots: np.ndarray) -> None:
-        zeros, ones = np.maximum(counts[2 * slots], 0), np.maximum(counts[2 * slots + 1], 0)
-        self._log_odds[slots] = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        self._confidence[slots] = np.minimum(np.ceil(np.log2(1 + zeros + ones) / 2), _CONFIDENCE_LEVELS - 1)
-
-    def _predict(self, grams: np.ndarray) -> _Prediction:
-        slots = _slots(grams, len(self._log_odds))
-        inputs, (second_longest, longest) = self._log_odds.take(slots), self._confidence.take(slots[-2:])
+    def _predict(self, grams: np.ndarray, evidence: np.ndarray) -> _Prediction:
+        inputs, (second_longest, longest) = evidence[:, 0], evidence[-2:, 1].astype(np.intp)
         gates = _BIT_SHIFTS * _CONFIDENCE_LEVELS**2 + (longest * _CONFIDENCE_LEVELS + second_longest)
         mixed = np.einsum("obg,obg->bg", self._weights.take(gates, axis=1), inputs)
         place = np.clip(mixed, -_MAP_REACH, _MAP_REACH) + _MAP_REACH
@@ -107,14 +126,6 @@ class BitMixer:
         refined = mixed + self._map.take(knots) * (1 - nearness) + self._map[1:].take(knots) * nearness
         return _Prediction(inputs, gates, mixed, knots, nearness, refined)
 
-    def _learn(self, grams: np.ndarray, weight_squares: np.ndarray, map_squares: np.ndarray) -> None:
-        found, bits = self._predict(grams), _bits(grams)
-        error = bits - _squash(found.mixed)
-        for weights, squares, inputs in zip(self._weights, weight_squares, found.inputs):
-            _ascend(weights, squares, found.gates, error * inputs, _MIXER_RATE)
-        shares = np.stack([1 - found.nearness, found.nearness]) * (bits - _squash(found.refined))
-        _ascend(self._map, map_squares, np.stack([found.knots, found.knots + 1]), shares, _MAP_RATE)
-
 
 def _ascend(values: np.ndarray, squares: np.ndarray, cells: np.ndarray, slopes: np.ndarray, rate: float) -> None:
     """One AdaGrad step, in which a value moves the less the more it has been corrected."""
@@ -134,14 +145,3 @@ def _marked_bytes(grams: np.ndarray) -> np.ndarray:
 
 def _bits(grams: np.ndarray) -> np.ndarray:
     return _marked_bytes(grams) >> _BIT_SHIFTS & 1
-
-
-def _slots(grams: np.ndarray, slots: int) -> np.ndarray:
-    """The slots by (order, bit, gram). The four bits of a half byte share a hash, and so a cache line."""
-    marked = _marked_bytes(grams)
-    halves = np.stack([marked >> 4, marked & 0xF | 0x10])
-    earlier_half = np.stack([np.zeros_like(marked), halves[0]]).view(np.uint64)
-    contexts = scrambled((grams >> np.uint64(8) & _ORDER_MASKS) + _ORDER_MASKS + np.uint64(1))
-    lines = ((contexts + earlier_half) * GOLDEN >> np.uint64(65 - slots.bit_length())).view(np.int64)
-    prefixes = halves[:, None] >> np.arange(4, 0, -1)[:, None]
-    return (lines[:, :, None] ^ prefixes).reshape(len(ORDERS), 8, len(grams))

@@ -7,10 +7,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.arrays import packed, unpacked
+
 CHUNK_CELLS = 1 << 17
 TABLES_PER_MERGE = 1024
 _CHUNKS = "start long, cells binary"
@@ -30,29 +31,23 @@ def count_table(
         for start in range(0, cells, CHUNK_CELLS):
             chunk = table[start : start + CHUNK_CELLS]
             if chunk.any():
-                yield _packed(start, chunk)
+                yield _chunk_row(start, chunk)
 
     group = F.floor(F.spark_partition_id() / TABLES_PER_MERGE)
     chunks = rows.mapInArrow(count_task, _CHUNKS).withColumn("group", group)
     for keys in (["start", "group"], ["start"]):
         chunks = chunks.repartition(*keys).sortWithinPartitions("start").mapInArrow(_add_chunks, _CHUNKS)
     total = np.zeros(cells, np.float32)
-    for start, packed in chunks.collect():
-        total[start : start + CHUNK_CELLS] = _unpacked(packed)
+    for start, chunk in chunks.collect():
+        total[start : start + CHUNK_CELLS] = unpacked(chunk, np.int64)[0]
     return total
 
 
 def _add_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunks = (pair for batch in batches for pair in zip(batch["start"].to_pylist(), batch["cells"]))
     for start, alike in groupby(chunks, lambda pair: pair[0]):
-        yield _packed(start, sum(_unpacked(packed.as_py()) for _, packed in alike))
-
-
-def _packed(start: int, chunk: np.ndarray) -> pa.RecordBatch:
-    # Most counts are small, so their bytes compress better when those of equal rank stand together.
-    planes = chunk.view(np.uint8).reshape(-1, 8).T
-    return pa.record_batch({"start": [start], "cells": [zstandard.compress(planes.tobytes(), 1)]})
+        yield _chunk_row(start, sum(unpacked(chunk.as_py(), np.int64)[0] for _, chunk in alike))
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.ravel().view(np.int64)
+def _chunk_row(start: int, chunk: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"start": [start], "cells": [packed(chunk)]})

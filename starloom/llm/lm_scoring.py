@@ -1,85 +1,177 @@
 """Scoring texts by how well a context-mixing model of the corpus predicts them.
 
 The model reads a text as its words, with A-Z in lower case and single spaces between them, and then
-an end mark. Its bit counts cover every training text. It does not change while it scores, so a
-text's score depends neither on the texts scored before it nor on how they are partitioned.
+an end mark. Its bit counts cover every training text, in a table of shards that grows with the corpus.
+The costs of the commonest grams, a fixed number, go to the tasks; every other gram is sent to its shard.
+The model does not change while it scores, so a text's score depends neither on the texts scored before
+it nor on how they are partitioned.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import as_bytes, offsets_of, segment_sums
-from starloom.llm.bit_mixer import BOUNDARY, HISTORY, ORDERS, BitMixer, count_bits, grams_of
-from starloom.llm.count_tables import count_table
+from starloom.llm import gram_shards
+from starloom.llm.arrays import as_bytes, offsets_of, packed, runs, segment_sums, totals_by_key, unpacked
+from starloom.llm.bit_mixer import LONG_ORDERS, BitMixer, Predictors, grams_of
 from starloom.llm.samples import sample_passages
-from starloom.llm.texts import blocks_of_task, measured
+from starloom.llm.texts import measured
+from starloom.storage import Scratch
 
 PASSAGE_BYTES = 128
-
-
-def fit_context_mixer(training: DataFrame, *, table_bits: int = 22, sample_bytes: int = 1 << 19) -> BitMixer:
-    """Count the bits of all texts in ``2**table_bits`` slots, then adapt the mixer on at most ``sample_bytes`` of them.
-
-    A null text counts as an empty one. Without any text, every bit is predicted as even odds.
+GRAMS_PER_UPDATE = 512
+# This much text gets one shard. Distinct contexts, and so the shards, grow about with the square root of the text.
+FIRST_SHARD_BYTES = 1 << 18
+# Costs are whole numbers of these units, so that their sums do not depend on the order of adding.
+UNITS_PER_BIT = 1 << 16
+
+
+class ContextMixer(NamedTuple):
+    """``tables`` has the ``counts`` of each ``shard``. The ``common_grams`` are sorted, and have ``common_costs``."""
+
+    tables: DataFrame
+    shards: int
+    short: Predictors
+    mixer: BitMixer
+    common_grams: np.ndarray
+    common_costs: np.ndarray
+
+
+def fit_context_mixer(
+    training: DataFrame,
+    *,
+    shards: int | None = None,
+    table_bits: int = 22,
+    sample_bytes: int = 1 << 19,
+    common_grams: int = 1 << 21,
+) -> ContextMixer:
+    """Count the bits of all texts, then adapt the mixer online on at most ``sample_bytes`` of them.
+
+    Each of the ``shards``, whose number by default follows the size of the texts, has ``2**table_bits``
+    slots. A null text counts as an empty one. Without any text, every bit is predicted as even odds.
     """
-    counts = count_table(training.select("text"), _count_texts, 2 << table_bits)
-    corpus_bytes = float(counts.sum(dtype=np.float64)) / (8 * len(ORDERS))
-    share = F.lit(sample_bytes / max(corpus_bytes, 1))
-    sample = sample_passages(training.select("doc_id", "text"), PASSAGE_BYTES, share, sample_bytes // PASSAGE_BYTES)
-    passages = [b"", *as_bytes(sample.toArrow()["passage"])]
-    return BitMixer(counts, np.concatenate([grams_of(_normalised(passage)) for passage in passages]))
+    texts = training.select("doc_id", "text")
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shards = shards or math.ceil(math.sqrt(corpus_bytes / FIRST_SHARD_BYTES))
+    sample, stream = np.unique(_sampled_grams(texts, sample_bytes, corpus_bytes), return_inverse=True)
+    tables = Scratch(texts.sparkSession).keep(gram_shards.count_shards(texts, shards, table_bits, sample, common_grams))
+    short = gram_shards.short_predictors(tables, table_bits)
 
+    # Each gram is left out of its own evidence, so the mixer learns how far to trust a predictor on unseen text.
+    mixer, long_evidence = BitMixer(), gram_shards.sample_evidence(tables, shards, sample)
+    for start in range(0, len(stream), GRAMS_PER_UPDATE):
+        some = stream[start : start + GRAMS_PER_UPDATE]
+        grams = sample[some]
+        mixer.learn(grams, np.concatenate([short.evidence(grams, leave_out=True), long_evidence[..., some]]))
 
-def text_score(text: Column, model: BitMixer) -> Column:
-    """A struct of the text's ``score``, its log10 probability, and its ``bits_per_byte``, the end mark included."""
+    price = partial(_price_common, short=short, mixer=mixer)
+    common = tables.select("counts", "common").mapInArrow(price, "gram long, cost int").toArrow().sort_by("gram")
+    grams, costs = common["gram"].to_numpy().view(np.uint64), common["cost"].to_numpy()
+    return ContextMixer(tables.select("shard", "counts"), shards, short, mixer, grams, costs)
 
-    def score(texts: pa.Array) -> list[np.ndarray]:
-        grams, offsets = _text_grams(texts)
-        grams = pa.array(grams).dictionary_encode()
-        lengths = pa.array(model.code_lengths(grams.dictionary.to_numpy())).take(grams.indices)
-        bits = segment_sums(lengths.to_numpy(), offsets)
-        return [-bits * math.log10(2), bits / np.diff(offsets)]
 
-    return measured(text, score, "score double, bits_per_byte double")
-
-
-def score_texts(docs: DataFrame, model: BitMixer) -> DataFrame:
-    """Each row's ``doc_id``, ``score`` and ``bits_per_byte``.
+def score_texts(docs: DataFrame, model: ContextMixer) -> DataFrame:
+    """Each row's ``doc_id``, its log10 probability ``score``, and its ``bits_per_byte``, the end mark included.
 
     A null or empty text is just the end mark, and texts of any length are scored whole. Each row gets
     its own result, whatever its id; other columns are ignored, and an empty table gives an empty result.
     """
-    return docs.select("doc_id", text_score(F.col("text"), model).alias("scored")).select("doc_id", "scored.*")
-
-
-def _normalised(text: bytes) -> bytes:
-    return b" ".join(text.lower().split())
-
-
-def _text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of all texts, and the offsets at which each text's grams begin."""
-    marked = [BOUNDARY * HISTORY + _normalised(text) + BOUNDARY for text in as_bytes(texts)]
-    offsets = offsets_of([len(text) - HISTORY for text in marked])
-    grams = np.empty(offsets[-1], np.uint64)
-    for text, start, stop in zip(marked, offsets, offsets[1:]):
-        grams[start:stop] = grams_of(text)
-    return grams, offsets
-
-
-def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    grams, _ = _text_grams(texts)
-    grams.sort()
-    lasts = np.flatnonzero(np.append(grams[1:] != grams[:-1], True))
-    return grams[lasts], np.diff(lasts, prepend=-1)
-
-
-def _count_texts(batches: Iterable[pa.RecordBatch], counts: np.ndarray) -> None:
-    for texts in blocks_of_task(batches):
-        count_bits(counts, *_distinct_grams(texts))
+    sum_common = partial(_sum_common, common=model.common_grams, costs=model.common_costs)
+    sums = measured(F.col("text"), sum_common, "bytes long, cost long, rare array<long>")
+    rows = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
+    rows = Scratch(docs.sparkSession).keep(rows.withColumn("place", F.monotonically_increasing_id()))
+    bits = (F.col("cost") + F.zeroifnull("rare_cost")) / UNITS_PER_BIT
+    return rows.join(_rare_costs(rows, model), "place", "left").select(
+        "doc_id", (-bits * math.log10(2)).alias("score"), (bits / F.col("bytes")).alias("bits_per_byte")
+    )
+
+
+def _sampled_grams(texts: DataFrame, sample_bytes: int, corpus_bytes: int) -> np.ndarray:
+    sample = sample_passages(texts, PASSAGE_BYTES, F.lit(sample_bytes / corpus_bytes), sample_bytes // PASSAGE_BYTES)
+    passages = [b"", *as_bytes(sample.toArrow()["passage"])]
+    return np.concatenate([grams_of(gram_shards.normalised(passage)) for passage in passages])
+
+
+def _long_predictors(counts: pa.Scalar) -> Predictors:
+    return Predictors(LONG_ORDERS, unpacked(counts.as_py(), np.float32)[0])
+
+
+def _in_units(bits: np.ndarray) -> np.ndarray:
+    return np.rint(bits * UNITS_PER_BIT).astype(np.int32)
+
+
+def _price_common(batches: Iterable[pa.RecordBatch], short: Predictors, mixer: BitMixer) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for counts, common in zip(batch["counts"], batch["common"]):
+            grams = unpacked(common.as_py(), np.uint64)[0]
+            costs = _in_units(mixer.code_lengths(grams, short, _long_predictors(counts)))
+            yield pa.record_batch({"gram": grams.view(np.int64), "cost": costs})
+
+
+def _sum_common(texts: pa.Array, common: np.ndarray, costs: np.ndarray) -> list:
+    """Each text's number of grams, the cost of its common ones, and its other ones."""
+    grams, offsets = gram_shards.text_grams(texts)
+    encoded = pa.array(grams).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    order, prices = np.argsort(distinct), np.full(len(distinct), -1, np.int32)
+    if len(common):
+        places = np.minimum(common.searchsorted(distinct[order]), len(common) - 1)
+        prices[order] = np.where(common[places] == distinct[order], costs[places], -1)
+    prices = pa.array(prices).take(encoded.indices).to_numpy()
+    rare = np.flatnonzero(prices < 0)
+    rare_lists = pa.ListArray.from_arrays(rare.searchsorted(offsets), grams[rare].view(np.int64))
+    return [np.diff(offsets), segment_sums(np.maximum(prices, 0, dtype=np.int64), offsets), rare_lists]
+
+
+def _rare_costs(rows: DataFrame, model: ContextMixer) -> DataFrame:
+    """The ``rare_cost`` of each ``place``. A bounded run of rows, named by its ``origin``, asks each shard once."""
+    ask, answer = partial(_ask, shards=model.shards), partial(_answer, short=model.short, mixer=model.mixer)
+    questions = rows.select("place", "rare").mapInArrow(ask, "shard int, pairs binary, origin long")
+    return (
+        questions.unionByName(model.tables.withColumn("shard", F.col("shard").cast("int")), allowMissingColumns=True)
+        .repartitionById(model.shards, "shard")
+        .sortWithinPartitions(F.isnull("counts"))
+        .mapInArrow(answer, "origin long, pairs binary")
+        .groupBy("origin")
+        .applyInArrow(_add_answers, "place long, rare_cost long")
+    )
+
+
+def _ask(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places, sizes = batch["place"].to_numpy(), batch["rare"].value_lengths().to_numpy()
+        for run in runs(sizes, gram_shards.PAIRS_AT_ONCE):
+            grams = batch["rare"][run].flatten().to_numpy().view(np.uint64)
+            questions = gram_shards.dealt(grams, np.repeat(places[run], sizes[run]), shards)
+            yield questions.append_column("origin", pa.array(np.full(len(questions), places[run.start])))
+
+
+def _answer(batches: Iterable[pa.RecordBatch], short: Predictors, mixer: BitMixer) -> Iterator[pa.RecordBatch]:
+    """For one shard, whose counts come first if it has any: what the grams of each question cost each place."""
+    long = Predictors(LONG_ORDERS, np.zeros(len(short.counts), np.float32))
+    rows = (row for batch in batches for row in zip(batch["counts"], batch["origin"], batch["pairs"]))
+    for is_table, alike in groupby(rows, lambda row: row[0].is_valid):
+        if is_table:
+            long = _long_predictors(next(alike)[0])
+            continue
+        for portion in gram_shards.in_portions((origin, gram_shards.pairs_of(pairs)) for _, origin, pairs in alike):
+            origins, questions = zip(*portion)
+            distinct, which = np.unique(np.concatenate([grams for grams, _ in questions]), return_inverse=True)
+            costs = _in_units(mixer.code_lengths(distinct, short, long)).astype(np.uint64)[which]
+            costs = np.split(costs, offsets_of([len(grams) for grams, _ in questions])[1:-1])
+            answers = [packed(*totals_by_key(places, own)) for (_, places), own in zip(questions, costs)]
+            yield pa.record_batch({"origin": list(origins), "pairs": answers})
+
+
+def _add_answers(answers: pa.Table) -> pa.Table:
+    places, costs = totals_by_key(*np.hstack([gram_shards.pairs_of(pairs) for pairs in answers["pairs"]]))
+    return pa.table({"place": places.view(np.int64), "rare_cost": costs.view(np.int64)})

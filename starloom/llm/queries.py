@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from starloom.llm.embedding_dedup import near_duplicate_vectors
 from starloom.llm.language_id import fit_language_model, identify_languages
 from starloom.llm.line_dedup import dedup_lines
-from starloom.llm.lm_scoring import fit_context_mixer, text_score
+from starloom.llm.lm_scoring import fit_context_mixer, score_texts
 from starloom.llm.minhash_dedup import Likeness, near_duplicate_texts
 from starloom.llm.mixing import mix_sources
 from starloom.llm.packing import cut_into_pieces, pack_pieces
 from starloom.llm.quality import apply_cascade, plan_cascade
+from starloom.llm.texts import row_key
 from starloom.llm.token_counts import UnigramVocabulary, count_tokens, read_piece_probabilities
 from starloom.llm.toxicity import ToxicityModel, fit_toxicity_model, labelled_texts, score_toxicity
 from starloom.llm.word_model import fit_word_model, score_words
+from starloom.operators.lookups import HotKeys, look_up
 from starloom.storage import Scratch
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -57,10 +59,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir)
     training = docs.where(~held_out(LANGUAGE_MODEL_FOLDS))
     words = fit_word_model(training)
-    scored = score_words(docs, words, text_score(F.col("text"), fit_context_mixer(training)).alias("mixed"))
-    train_tokens = F.lit(words.tokens).cast("long").alias("train_tokens")
-    return scored.select(
-        "doc_id", held_out(LANGUAGE_MODEL_FOLDS), "n_tokens", "n_known", train_tokens, "base_score", "mixed.*"
+    # Ids may repeat or be null, so the two scores of a row meet by a hash of its id and text.
+    mixed = score_texts(docs.select(row_key().alias("doc_id"), "text"), fit_context_mixer(training))
+    mixed = Scratch(spark).keep(mixed.withColumnRenamed("doc_id", "row_key"))
+    scored, key = score_words(docs, words, row_key().alias("row_key")), ["row_key"]
+    counts = "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens")
+    return look_up(scored, mixed.dropDuplicates(key), key, hot=HotKeys(mixed, key)).select(
+        "doc_id", held_out(LANGUAGE_MODEL_FOLDS), *counts, "base_score", "score", "bits_per_byte"
     )
 
 

@@ -6,18 +6,22 @@ import pytest
 from pyspark import TaskContext
 
 from starloom.llm import queries, queries_sql
-from starloom.llm.bit_mixer import BitMixer, count_bits, grams_of
+from starloom.llm.arrays import unpacked
+from starloom.llm.bit_mixer import ORDERS, BitMixer, Predictors, grams_of
 from starloom.llm.count_tables import count_table
 from starloom.llm.lm_scoring import fit_context_mixer, score_texts
 from starloom.llm.word_model import fit_word_model, score_words
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.corpus import prose
+from tests.llm.corpus import ODD_TEXTS, prose
 
 
-def mixer_of(text, adapted_on):
-    grams, counts = grams_of(text.encode()), np.zeros(2 << 18, np.float32)
-    count_bits(counts, grams, np.ones(len(grams)))
-    return BitMixer(counts, grams[:adapted_on])
+def coder_of(text, adapted_on):
+    """The code lengths of grams, by one table that has counted the text and a mixer that has seen its start."""
+    grams, mixer, predictors = grams_of(text.encode()), BitMixer(), Predictors(ORDERS, np.zeros(2 << 18, np.float32))
+    predictors.add(grams, np.ones(len(grams)))
+    for some in np.array_split(grams[:adapted_on], 50):
+        mixer.learn(some, predictors.evidence(some, leave_out=True))
+    return lambda asked: mixer.code_lengths(asked, predictors)
 
 
 def test_the_word_model_gives_the_rows_of_its_statement_and_every_text_has_a_score(spark, on_every_corpus):
@@ -39,12 +43,12 @@ def test_word_scores_do_not_depend_on_which_words_are_joined(documents, common_w
 @pytest.mark.parametrize("history", [b" taro", b"\xff" * 5, b"QQQQQ"])
 def test_the_probabilities_of_the_next_byte_sum_to_one(history):
     grams = np.concatenate([grams_of(history + bytes([byte])) for byte in range(256)])
-    assert np.sum(2 ** -mixer_of(prose(random.Random(1), 2000), 5000).code_lengths(grams)) == pytest.approx(1, abs=1e-4)
+    assert np.sum(2 ** -coder_of(prose(random.Random(1), 2000), 5000)(grams)) == pytest.approx(1, abs=1e-4)
 
 
 def test_adapting_the_mixer_shortens_the_code_of_unseen_text():
     training, unseen = (prose(random.Random(seed), 4000) for seed in range(2))
-    fixed, adapted = (mixer_of(training, size).code_lengths(grams_of(unseen.encode())).mean() for size in (0, 10**6))
+    fixed, adapted = (coder_of(training, size)(grams_of(unseen.encode())).mean() for size in (0, 10**6))
     assert adapted < 0.98 * fixed < 2
 
 
@@ -59,6 +63,28 @@ def test_held_out_prose_costs_fewer_bits_than_noise_however_it_is_partitioned(do
     assert_rows(score_texts(texts.coalesce(1), model), [fluent, scrambled, foreign])
 
 
+def test_scores_do_not_depend_on_which_grams_are_sent_to_their_shards(documents):
+    chance = random.Random(5)
+    training = documents((i, prose(chance, 200)) for i in range(20))
+    texts = documents((7, text) for text in [prose(chance, 300), *ODD_TEXTS, None])
+    all_sent, few_sent = (fit_context_mixer(training, shards=3, table_bits=16, common_grams=n) for n in (0, 3000))
+    assert len(all_sent.common_grams) == 0 < len(few_sent.common_grams) <= 3000
+    assert_rows(score_texts(texts, all_sent), score_texts(texts, few_sent).collect())
+
+
+def test_a_larger_corpus_gets_more_shards_which_count_every_bit_once(documents):
+    text = " ".join(prose(random.Random(6), 30_000).split())
+    small, large = (fit_context_mixer(documents(enumerate([text] * n)), table_bits=16) for n in (1, 9))
+    assert (small.shards, large.shards) == (1, 3)
+    counted = sum(unpacked(row.counts, np.float32).sum(dtype=float) for row in large.tables.collect())
+    assert counted + large.short.counts.sum(dtype=float) == 9 * (len(text) + 1) * 8 * len(ORDERS)
+
+
+def test_without_training_texts_every_bit_has_even_odds(documents):
+    scored = score_texts(documents([(1, "taro mi"), (2, None)]), fit_context_mixer(documents([]), table_bits=16))
+    assert [row.bits_per_byte for row in scored.collect()] == pytest.approx([8, 8])
+
+
 def test_a_count_table_is_exact_when_every_task_fails_once(spark):
     def count(batches, table):
         for batch in batches:
