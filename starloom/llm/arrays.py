@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,20 @@ def unpacked(data: bytes, dtype: type, columns: int = 1) -> np.ndarray:
     return np.stack(list(planes.swapaxes(0, 1)), axis=-1).ravel().view(dtype).reshape(columns, -1)
 
 
+class PackedArray:
+    """An array that travels to the tasks compressed, and is unpacked by those that use its ``values``."""
+
+    def __init__(self, values: np.ndarray):
+        self._data, self._dtype = packed(values), values.dtype
+
+    def __getstate__(self) -> dict:
+        return {"_data": self._data, "_dtype": self._dtype}
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        return unpacked(self._data, self._dtype)[0]
+
+
 def distinct_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct byte strings between consecutive offsets, and which of them each part is."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]

@@ -54,6 +54,11 @@ def pairs_of(value: pa.Scalar) -> np.ndarray:
     return unpacked(value.as_py(), np.uint64, 2)
 
 
+def added(*pairs: np.ndarray) -> np.ndarray:
+    """Merge arrays of pairs into one that has each key once, in order, with the sum of its numbers."""
+    return np.stack(totals_by_key(*np.hstack([np.zeros((2, 0), np.uint64), *pairs])))
+
+
 def in_portions[T](parts: Iterable[tuple[T, np.ndarray]]) -> Iterator[list[tuple[T, np.ndarray]]]:
     """Gather labelled arrays of pairs until they hold ``PAIRS_AT_ONCE``, so that equal grams are handled together."""
     portion, size = [], 0
@@ -109,13 +114,13 @@ def _count_shard(
     batches: Iterable[pa.RecordBatch], shards: int, table_bits: int, sample: np.ndarray, common: int
 ) -> Iterator[pa.RecordBatch]:
     shard, long = TaskContext.get().partitionId(), Predictors(LONG_ORDERS, np.zeros(2 << table_bits, np.int64))
-    commonest = endings = np.zeros((2, 0), np.uint64)
+    commonest = endings = added()
     for portion in in_portions((shard, pairs_of(pairs)) for batch in batches for pairs in batch["pairs"]):
-        grams, times = tally = _added(*(pairs for _, pairs in portion))
+        grams, times = tally = added(*(pairs for _, pairs in portion))
         long.add(grams, times)
-        endings = _added(endings, np.stack([last_bytes(grams, max(SHORT_ORDERS) + 1), times]))
+        endings = added(endings, np.stack([last_bytes(grams, max(SHORT_ORDERS) + 1), times]))
         # Which grams count as common changes only where their cost is looked up, so a running choice will do.
-        commonest = _added(commonest, tally)
+        commonest = added(commonest, tally)
         commonest = commonest[:, np.argsort(commonest[1])[::-1][:common]]
     evidence = long.evidence(sample[shard_of(sample, shards) == shard], leave_out=True)
     row = {
@@ -126,7 +131,3 @@ def _count_shard(
         "evidence": np.moveaxis(evidence, -1, 0).astype(np.float16).tobytes(),
     }
     yield pa.RecordBatch.from_pylist([row])
-
-
-def _added(*tallies: np.ndarray) -> np.ndarray:
-    return np.stack(totals_by_key(*np.hstack(tallies)))

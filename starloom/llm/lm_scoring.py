@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import gram_shards
-from starloom.llm.arrays import as_bytes, offsets_of, packed, runs, segment_sums, totals_by_key, unpacked
-from starloom.llm.bit_mixer import LONG_ORDERS, BitMixer, Predictors, grams_of
+from starloom.llm.arrays import PackedArray, as_bytes, offsets_of, packed, runs, segment_sums, totals_by_key, unpacked
+from starloom.llm.bit_mixer import LONG_ORDERS, SHORT_ORDERS, BitMixer, Predictors, grams_of
 from starloom.llm.samples import sample_passages
 from starloom.llm.texts import measured
 from starloom.storage import Scratch
@@ -36,14 +36,14 @@ UNITS_PER_BIT = 1 << 16
 
 
 class ContextMixer(NamedTuple):
-    """``tables`` has the ``counts`` of each ``shard``. The ``common_grams`` are sorted, and have ``common_costs``."""
+    """``tables`` has the long contexts' ``counts`` by ``shard``, and ``short`` the others. Common grams are sorted."""
 
     tables: DataFrame
     shards: int
-    short: Predictors
+    short: PackedArray
     mixer: BitMixer
-    common_grams: np.ndarray
-    common_costs: np.ndarray
+    common_grams: PackedArray
+    common_costs: PackedArray
 
 
 def fit_context_mixer(
@@ -73,10 +73,11 @@ def fit_context_mixer(
         grams = sample[some]
         mixer.learn(grams, np.concatenate([short.evidence(grams, leave_out=True), long_evidence[..., some]]))
 
-    price = partial(_price_common, short=short, mixer=mixer)
-    common = tables.select("counts", "common").mapInArrow(price, "gram long, cost int").toArrow().sort_by("gram")
-    grams, costs = common["gram"].to_numpy().view(np.uint64), common["cost"].to_numpy()
-    return ContextMixer(tables.select("shard", "counts"), shards, short, mixer, grams, costs)
+    short_counts = PackedArray(short.counts)
+    price = partial(_price_common, short=short_counts, mixer=mixer)
+    priced = tables.select("counts", "common").mapInArrow(price, "pairs binary").toArrow()["pairs"]
+    grams, costs = map(PackedArray, gram_shards.added(*map(gram_shards.pairs_of, priced)))
+    return ContextMixer(tables.select("shard", "counts"), shards, short_counts, mixer, grams, costs)
 
 
 def score_texts(docs: DataFrame, model: ContextMixer) -> DataFrame:
@@ -85,7 +86,7 @@ def score_texts(docs: DataFrame, model: ContextMixer) -> DataFrame:
     A null or empty text is just the end mark, and texts of any length are scored whole. Each row gets
     its own result, whatever its id; other columns are ignored, and an empty table gives an empty result.
     """
-    sum_common = partial(_sum_common, common=model.common_grams, costs=model.common_costs)
+    sum_common = partial(_sum_common, common_grams=model.common_grams, common_costs=model.common_costs)
     sums = measured(F.col("text"), sum_common, "bytes long, cost long, rare array<long>")
     rows = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
     rows = Scratch(docs.sparkSession).keep(rows.withColumn("place", F.monotonically_increasing_id()))
@@ -105,20 +106,22 @@ def _long_predictors(counts: pa.Scalar) -> Predictors:
     return Predictors(LONG_ORDERS, unpacked(counts.as_py(), np.float32)[0])
 
 
-def _in_units(bits: np.ndarray) -> np.ndarray:
-    return np.rint(bits * UNITS_PER_BIT).astype(np.int32)
+def _costs(grams: np.ndarray, short: PackedArray, long: Predictors, mixer: BitMixer) -> np.ndarray:
+    bits = mixer.code_lengths(grams, Predictors(SHORT_ORDERS, short.values), long)
+    return np.rint(bits * UNITS_PER_BIT).astype(np.uint64)
 
 
-def _price_common(batches: Iterable[pa.RecordBatch], short: Predictors, mixer: BitMixer) -> Iterator[pa.RecordBatch]:
+def _price_common(batches: Iterable[pa.RecordBatch], short: PackedArray, mixer: BitMixer) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for counts, common in zip(batch["counts"], batch["common"]):
             grams = unpacked(common.as_py(), np.uint64)[0]
-            costs = _in_units(mixer.code_lengths(grams, short, _long_predictors(counts)))
-            yield pa.record_batch({"gram": grams.view(np.int64), "cost": costs})
+            costs = _costs(grams, short, _long_predictors(counts), mixer)
+            yield pa.record_batch({"pairs": [packed(grams, costs)]})
 
 
-def _sum_common(texts: pa.Array, common: np.ndarray, costs: np.ndarray) -> list:
+def _sum_common(texts: pa.Array, common_grams: PackedArray, common_costs: PackedArray) -> list:
     """Each text's number of grams, the cost of its common ones, and its other ones."""
+    common, costs = common_grams.values, common_costs.values.view(np.int64)
     grams, offsets = gram_shards.text_grams(texts)
     encoded = pa.array(grams).dictionary_encode()
     distinct = encoded.dictionary.to_numpy()
@@ -155,9 +158,9 @@ def _ask(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
             yield questions.append_column("origin", pa.array(np.full(len(questions), places[run.start])))
 
 
-def _answer(batches: Iterable[pa.RecordBatch], short: Predictors, mixer: BitMixer) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterable[pa.RecordBatch], short: PackedArray, mixer: BitMixer) -> Iterator[pa.RecordBatch]:
     """For one shard, whose counts come first if it has any: what the grams of each question cost each place."""
-    long = Predictors(LONG_ORDERS, np.zeros(len(short.counts), np.float32))
+    long = Predictors(LONG_ORDERS, np.zeros(len(short.values), np.float32))
     rows = (row for batch in batches for row in zip(batch["counts"], batch["origin"], batch["pairs"]))
     for is_table, alike in groupby(rows, lambda row: row[0].is_valid):
         if is_table:
@@ -166,12 +169,12 @@ def _answer(batches: Iterable[pa.RecordBatch], short: Predictors, mixer: BitMixe
         for portion in gram_shards.in_portions((origin, gram_shards.pairs_of(pairs)) for _, origin, pairs in alike):
             origins, questions = zip(*portion)
             distinct, which = np.unique(np.concatenate([grams for grams, _ in questions]), return_inverse=True)
-            costs = _in_units(mixer.code_lengths(distinct, short, long)).astype(np.uint64)[which]
+            costs = _costs(distinct, short, long, mixer)[which]
             costs = np.split(costs, offsets_of([len(grams) for grams, _ in questions])[1:-1])
             answers = [packed(*totals_by_key(places, own)) for (_, places), own in zip(questions, costs)]
             yield pa.record_batch({"origin": list(origins), "pairs": answers})
 
 
 def _add_answers(answers: pa.Table) -> pa.Table:
-    places, costs = totals_by_key(*np.hstack([gram_shards.pairs_of(pairs) for pairs in answers["pairs"]]))
-    return pa.table({"place": places.view(np.int64), "rare_cost": costs.view(np.int64)})
+    places, costs = gram_shards.added(*map(gram_shards.pairs_of, answers["pairs"])).view(np.int64)
+    return pa.table({"place": places, "rare_cost": costs})

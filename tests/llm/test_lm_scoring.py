@@ -68,7 +68,7 @@ def test_scores_do_not_depend_on_which_grams_are_sent_to_their_shards(documents)
     training = documents((i, prose(chance, 200)) for i in range(20))
     texts = documents((7, text) for text in [prose(chance, 300), *ODD_TEXTS, None])
     all_sent, few_sent = (fit_context_mixer(training, shards=3, table_bits=16, common_grams=n) for n in (0, 3000))
-    assert len(all_sent.common_grams) == 0 < len(few_sent.common_grams) <= 3000
+    assert len(all_sent.common_grams.values) == 0 < len(few_sent.common_grams.values) <= 3000
     assert_rows(score_texts(texts, all_sent), score_texts(texts, few_sent).collect())
 
 
@@ -77,7 +77,7 @@ def test_a_larger_corpus_gets_more_shards_which_count_every_bit_once(documents):
     small, large = (fit_context_mixer(documents(enumerate([text] * n)), table_bits=16) for n in (1, 9))
     assert (small.shards, large.shards) == (1, 3)
     counted = sum(unpacked(row.counts, np.float32).sum(dtype=float) for row in large.tables.collect())
-    assert counted + large.short.counts.sum(dtype=float) == 9 * (len(text) + 1) * 8 * len(ORDERS)
+    assert counted + large.short.values.sum(dtype=float) == 9 * (len(text) + 1) * 8 * len(ORDERS)
 
 
 def test_without_training_texts_every_bit_has_even_odds(documents):
