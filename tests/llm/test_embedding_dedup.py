@@ -1,5 +1,3 @@
-from unittest.mock import Mock
-
 import numpy as np
 import pytest
 
@@ -37,11 +35,18 @@ def test_a_large_group_and_exact_copies_get_exact_link_counts(spark, spread):
 
 
 def test_the_members_of_a_tight_cluster_are_not_dealt_out_to_meet_each_other(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "shortlist", dealt := Mock(wraps=embedding_dedup.shortlist))
+    shortlist, first_table_rows = embedding_dedup.shortlist, []
+
+    def counting_shortlist(dealt, candidates):
+        # The working tables are gone once the search has ended.
+        first_table_rows.append(dealt.where("tile.bucket.table = 0").count())
+        return shortlist(dealt, candidates)
+
+    monkeypatch.setattr(embedding_dedup, "shortlist", counting_shortlist)
     vectors = 1 + 0.05 * np.random.default_rng(4).standard_normal((2000, 16))
     found, _ = search_and_brute_force(spark, vectors, np.zeros(2000, int), block_size=20, recall=0.5)
     assert_rows(found, [(i, 1999, 0, i == 0) for i in range(2000)])
-    assert dealt.call_args.args[0].where("tile.bucket.table = 0").count() == 2000
+    assert first_table_rows == [2000]
 
 
 @pytest.mark.parametrize(("dimensions", "offset"), [(64, 0), (64, 1.5), (3, 0)])
