@@ -30,7 +30,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def fit_logistic(rows: SparseRows, scales: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    rows: SparseRows, scales: np.ndarray, labels: np.ndarray, penalty: float, row_weights: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, float]:
     """The weights, under an L2 ``penalty``, of the features multiplied by their ``scales``; and the bias."""
     sizes = np.diff(rows.offsets)
     # The bias is held only lightly, enough to stay finite if all labels are equal.
@@ -38,10 +40,11 @@ def fit_logistic(rows: SparseRows, scales: np.ndarray, labels: np.ndarray, penal
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = rows.dot(weights[:-1] * scales) + weights[-1]
-        errors = sigmoid(log_odds) - labels
+        errors = row_weights * (sigmoid(log_odds) - labels)
         per_feature = np.bincount(rows.features, np.repeat(errors, sizes) * rows.values, len(scales))
         slopes = np.append(per_feature * scales, errors.sum())
-        loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + np.sum(penalties * weights**2) / 2
+        losses = row_weights * (np.logaddexp(0, log_odds) - labels * log_odds)
+        loss = np.sum(losses) + np.sum(penalties * weights**2) / 2
         return loss, slopes + penalties * weights
 
     fitted = _minimise(loss_and_gradient, np.zeros(len(penalties)))

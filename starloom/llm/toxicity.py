@@ -3,7 +3,10 @@
 The method is that of Wang and Manning, "Baselines and bigrams" (2012). A feature is the logarithm
 of a hashed n-gram's count, not its share, so an insult weighs as much in a long text as in a short one.
 The ratios are counted over all labelled texts; n-grams whose ratio could be chance are left out, so
-that the thousands of harmless ones in a long text add no noise.
+that the thousands of harmless ones in a long text add no noise. All the others are features.
+
+Copies are no new evidence. Equal texts count once, and near copies share the weight of one text, so
+a much copied text neither makes its own n-grams look telling nor crowds the others out of the fit.
 """
 
 from __future__ import annotations
@@ -18,10 +21,12 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import GOLDEN, as_bytes, offsets_of, sorted_distinct
 from starloom.llm.count_tables import count_table
+from starloom.llm.minhash_dedup import Likeness
 from starloom.llm.narrow_joins import join_narrow
 from starloom.llm.samples import uniform
 from starloom.llm.sparse_logistic import SparseRows, fit_logistic, sigmoid
-from starloom.llm.texts import measured, text_blocks
+from starloom.llm.texts import measured, row_key, text_blocks
+from starloom.operators.lookups import look_up
 from starloom.storage import Scratch
 
 GRAM_LENGTHS = range(4, 9)
@@ -31,6 +36,10 @@ CHARACTERS_AT_ONCE = 1 << 18
 # The likelihood-ratio statistic that an unrelated n-gram exceeds once in ten thousand times.
 MIN_EVIDENCE = 15.1
 MIN_RATIO = 1.0
+# Near copies are recognised by this many shingles of each text: those with the smallest hashes.
+MARKS = 31
+# Texts are counted in whole numbers of these units, so that the sums do not depend on the order of adding.
+UNITS_PER_TEXT = 1 << 24
 _TINY = 1e-9
 _BLANKS_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
@@ -44,16 +53,20 @@ class ToxicityModel(NamedTuple):
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``doc_id``, ``text`` and ``toxic`` of the labelled rows. Null labels are ignored; of two, toxic wins."""
+    """Each distinct labelled ``text``, with its smallest ``doc_id`` and ``toxic``.
+
+    Null labels are ignored; of two for one id or one text, toxic wins.
+    """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = scratch.keep(known.groupBy("doc_id").agg(F.expr("max(int(toxic) > 0) AS toxic")))
-    return scratch.keep(join_narrow(docs.select("doc_id", "text"), known, ["doc_id"]))
+    labelled = join_narrow(docs.select("doc_id", "text"), known, ["doc_id"])
+    distinct = labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    return scratch.keep(distinct.select("doc_id", "text", "toxic"))
 
 
 def fit_toxicity_model(
     examples: DataFrame,
     *,
-    max_features: int = 1 << 14,
     sample_rows: int = 100_000,
     sample_entries: int = 2_000_000,
     penalty: float = 3.0,
@@ -63,16 +76,19 @@ def fit_toxicity_model(
     The sample has at most ``sample_rows`` rows, and fewer if these would hold over ``sample_entries``
     features together. Without any toxic example, every text scores about 0.
     """
-    counts = count_table(examples.select("text", "toxic"), _count_grams, 2 * (SLOTS + 1)).reshape(2, -1)
-    slots, ratios = _telling_slots(counts[:, :SLOTS], counts[:, SLOTS], max_features)
-    features = np.full(SLOTS, -1, np.min_scalar_type(-max_features))
-    features[slots] = np.arange(len(slots))
-    if not counts[1, SLOTS]:
-        return ToxicityModel(features, ratios, -20.0)
-
-    share = min(sample_rows / counts[:, SLOTS].sum(), sample_entries / max(counts[:, slots].sum(), 1))
-    rows, labels = _training_rows(examples, features, float(share), sample_rows)
-    weights, bias = fit_logistic(rows, ratios, labels, penalty)
+    with Scratch(examples.sparkSession) as scratch:
+        examples = _with_weight(examples, scratch)
+        counts = count_table(examples.select("text", "toxic", "weight"), _count_grams, 2 * (SLOTS + 1)).reshape(2, -1)
+        counts /= UNITS_PER_TEXT
+        slots, ratios = _telling_slots(counts[:, :SLOTS], counts[:, SLOTS])
+        features = np.full(SLOTS, -1, np.min_scalar_type(-1 - len(slots)))
+        features[slots] = np.arange(len(slots))
+        if not counts[1, SLOTS]:
+            return ToxicityModel(features, ratios, -20.0)
+
+        share = min(sample_rows / counts[:, SLOTS].sum(), sample_entries / max(counts[:, slots].sum(), 1))
+        rows, labels, row_weights = _training_rows(examples, features, float(share), sample_rows)
+    weights, bias = fit_logistic(rows, ratios, labels, penalty, row_weights)
     return ToxicityModel(features, weights * ratios, bias)
 
 
@@ -100,6 +116,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     return docs.where(toxicity(F.col("text"), model) < threshold)
 
 
+def _with_weight(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``weight``: one over the median number of texts with the same label that have each of a text's marks.
+
+    A text that is mostly its own weighs 1, however common its other passages are.
+    """
+
+    def smallest_shingles(texts: pa.Array) -> list[list]:
+        return [[Likeness().shingles(text)[:MARKS].astype(np.int64) for text in as_bytes(texts)]]
+
+    marks, on = measured(F.col("text"), smallest_shingles, "marks array<long>")["marks"], ["toxic", "mark"]
+    marked = scratch.keep(examples.select(row_key().alias("row_key"), "toxic", F.explode_outer(marks).alias("mark")))
+    shared = scratch.keep(marked.groupBy(on).count().where("count > 1"))
+    holders = look_up(marked, shared, on, "left").fillna({"count": 1})
+    copied = holders.groupBy("row_key").agg((1 / F.median("count")).alias("weight")).where("weight < 1")
+    rows = examples.select("doc_id", "text", "toxic", row_key().alias("row_key"))
+    return join_narrow(rows, scratch.keep(copied), ["row_key"], "left").fillna({"weight": 1.0})
+
+
 def _gram_slots(text: bytes) -> Iterable[np.ndarray]:
     """The slots of the n-grams of a lower-cased text with a space at each end, a bounded stretch at a time."""
     folded = f" {text.translate(_BLANKS_TO_SPACE).decode(errors='replace').lower()} "
@@ -113,19 +147,20 @@ def _gram_slots(text: bytes) -> Iterable[np.ndarray]:
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch], table: np.ndarray) -> None:
-    """Per label, count the texts that have each slot, and in one more cell the texts themselves."""
+    """Per label, add up the weights of the texts that have each slot, and in one more cell those of all texts."""
     for batch in batches:
         for label, counts in enumerate(table.reshape(2, -1)):
-            for texts in text_blocks(batch["text"].filter(batch["toxic"].to_numpy(zero_copy_only=False) == label)):
-                counts[SLOTS] += len(texts)
-                for text in as_bytes(texts):
-                    stretches = [sorted_distinct(slots.astype(np.int32)) for slots in _gram_slots(text)]
-                    # An index that occurs twice is still counted once.
-                    counts[np.concatenate(stretches)] += 1
+            own = batch.filter(batch["toxic"].to_numpy(zero_copy_only=False) == label)
+            texts = (text for block in text_blocks(own["text"]) for text in as_bytes(block))
+            for text, units in zip(texts, np.ceil(own["weight"].to_numpy() * UNITS_PER_TEXT).astype(np.int64)):
+                counts[SLOTS] += units
+                stretches = [sorted_distinct(slots.astype(np.int32)) for slots in _gram_slots(text)]
+                # An index that occurs twice is still counted once.
+                counts[np.concatenate(stretches)] += units
 
 
-def _telling_slots(counts: np.ndarray, texts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots whose presence depends most surely on the label, with their log-count ratios.
+def _telling_slots(counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All slots whose presence surely depends on the label, with their log-count ratios.
 
     ``counts`` has a row for each label, and ``texts`` the number of texts with that label.
     """
@@ -135,9 +170,8 @@ def _telling_slots(counts: np.ndarray, texts: np.ndarray, limit: int) -> tuple[n
     # One extra occurrence, shared between the labels by their sizes, smooths the ratio without tilting it.
     clean, toxic = counts[:, slots] / texts + 1 / texts.sum()
     ratios = np.log(toxic / clean)
-    strong = np.flatnonzero(np.abs(ratios) >= MIN_RATIO)
-    best = strong[np.argsort(-evidence[slots[strong]], kind="stable")[:limit]]
-    return slots[best], ratios[best]
+    strong = np.abs(ratios) >= MIN_RATIO
+    return slots[strong], ratios[strong]
 
 
 def _evidence(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -158,18 +192,20 @@ def _feature_rows(texts: pa.Array, features: np.ndarray) -> SparseRows:
 
 def _training_rows(
     examples: DataFrame, features: np.ndarray, share: float, limit: int
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and labels of a ``share`` of the examples, ``limit`` at most."""
+) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The features, labels and weights in the fit of a ``share`` of the examples by weight, ``limit`` at most."""
 
     def as_lists(texts: pa.Array) -> list[pa.Array]:
         rows = _feature_rows(texts, features)
         return [pa.ListArray.from_arrays(rows.offsets, part) for part in (rows.features, rows.values)]
 
-    drawn = examples.withColumn("draw", uniform("doc_id", "text")).where(F.col("draw") < share)
+    drawn = examples.withColumn("draw", uniform("doc_id", "text") / F.col("weight")).where(F.col("draw") < share)
     described = drawn.withColumn("row", measured(F.col("text"), as_lists, "features array<int>, values array<double>"))
     with Scratch(examples.sparkSession) as scratch:
-        stored = scratch.keep(described.select("draw", "toxic", "row.*"))
+        stored = scratch.keep(described.select("draw", "toxic", "weight", "row.*"))
         sample = stored.orderBy("draw").limit(limit).distinct().toArrow().sort_by("draw")
     present, values = (sample[name].combine_chunks() for name in ("features", "values"))
     offsets = offsets_of(present.value_lengths().to_numpy())
-    return SparseRows(present.flatten().to_numpy(), values.flatten().to_numpy(), offsets), sample["toxic"].to_numpy()
+    rows = SparseRows(present.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
+    # A near copy that was drawn also stands for those that their low weight kept out.
+    return rows, sample["toxic"].to_numpy(), np.maximum(sample["weight"].to_numpy(), min(1 / share, 1))

@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pytest
@@ -32,6 +33,40 @@ def test_insults_at_the_end_of_a_very_long_text_count_and_length_alone_does_not(
     assert_rows(kept, enumerate([long_text, *ODD_TEXTS], start=1))
 
 
+def fitted_on(spark, scratch, examples):
+    """The model that pairs of a text and its label teach."""
+    rows = [(index, *example) for index, example in enumerate(examples)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(2)
+    return toxicity.fit_toxicity_model(toxicity.labelled_texts(table, table, scratch))
+
+
+def gibberish(chance, count):
+    """Words of random letters, made up for the tests, which share hardly any n-gram."""
+    return ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(count)]
+
+
+def test_every_telling_n_gram_is_a_feature(spark, scratch):
+    chance = random.Random(1)
+    passage = " ".join(gibberish(chance, 1000))
+    examples = [(f"{passage * toxic} {prose(chance, 5000)}", toxic) for toxic in [0, 1] * 12]
+    assert len(fitted_on(spark, scratch, examples).weights) > 4.8 * len(passage)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+@pytest.mark.parametrize("changed_words", [0, 15])
+def test_hundreds_of_copies_of_a_long_text_hide_no_insult(spark, documents, scratch, label, changed_words):
+    chance = random.Random(2)
+    toxic = [int(index % 4 == 0) for index in range(400)]
+    texts = [f"{prose(chance, 60)} {chance.choice(INSULTS) * insulting}" for insulting in toxic]
+    original, copies = gibberish(chance, 1500), []
+    for _ in range(300):
+        changes = dict(zip(chance.sample(range(len(original)), changed_words), gibberish(chance, changed_words)))
+        copies.append((" ".join(changes.get(place, word) for place, word in enumerate(original)), label))
+    model = fitted_on(spark, scratch, [*zip(texts[:300], toxic), *copies])
+    assert_rows(toxicity.score_toxicity(documents(enumerate(texts[300:])), model).drop("score"), enumerate(toxic[300:]))
+    assert len(model.weights) < 1000
+
+
 def test_labels_beyond_the_broadcast_bound_are_joined_alike(spark, odd_corpus, scratch, monkeypatch, like_a_cluster):
     tables = queries.read(spark, odd_corpus), queries.read(spark, odd_corpus, "labels"), scratch
     expected = toxicity.labelled_texts(*tables).collect()
