@@ -27,6 +27,8 @@ _PRIOR_COUNT = 0.4
 _CONFIDENCE_LEVELS = 6
 _MAP_REACH = 12
 _MIXER_RATE, _MAP_RATE = 0.06, 0.04
+# Votes are whole numbers of these units, so that their sums do not depend on the order of adding.
+_UNITS_PER_VOTE = 1 << 16
 _BIT_SHIFTS = np.arange(7, -1, -1)[:, None]
 
 
@@ -97,15 +99,28 @@ class BitMixer:
         self._map = np.zeros(256 * (2 * _MAP_REACH + 2), np.float32)
         self._weight_squares, self._map_squares = np.ones_like(self._weights), np.ones_like(self._map)
 
-    def learn(self, grams: np.ndarray, evidence: np.ndarray) -> None:
+    def learn(self, grams: np.ndarray, evidence: np.ndarray, importance: np.ndarray | float = 1.0) -> None:
         """Predict the next grams of a stream from the evidence of all orders, and take a step against the error."""
         found, bits = self._predict(grams, evidence), _bits(grams)
-        error = bits - _squash(found.mixed)
+        error = importance * (bits - _squash(found.mixed))
         for weights, squares, inputs in zip(self._weights, self._weight_squares, found.inputs):
             _ascend(weights, squares, found.gates, error * inputs, _MIXER_RATE)
-        shares = np.stack([1 - found.nearness, found.nearness]) * (bits - _squash(found.refined))
+        shares = np.stack([1 - found.nearness, found.nearness]) * (importance * (bits - _squash(found.refined)))
         _ascend(self._map, self._map_squares, np.stack([found.knots, found.knots + 1]), shares, _MAP_RATE)
 
+    def votes(self) -> np.ndarray:
+        """Each value times its say, and then the says: how much its gate or knot has been corrected."""
+        gate_says = np.tile((self._weight_squares - 1).mean(axis=0), len(ORDERS))
+        says = np.rint(np.append(gate_says, self._map_squares - 1).astype(np.float64) * _UNITS_PER_VOTE)
+        return np.rint(np.append(np.append(self._weights, self._map) * says, says)).astype(np.int64)
+
+    def adopt(self, votes: np.ndarray) -> None:
+        """Take the weighted mean of the mixers whose ``votes`` were added up. Values that none has learned stay."""
+        totals, says = votes.reshape(2, -1)
+        means = np.divide(totals, says, out=np.append(self._weights, self._map), where=says > 0)
+        weights, self._map = np.split(means, [self._weights.size])
+        self._weights = weights.reshape(self._weights.shape)
+
     def code_lengths(self, grams: np.ndarray, *predictors: Predictors) -> np.ndarray:
         """How many bits each gram's byte costs after its history, by predictors that cover the orders in turn."""
         lengths = np.zeros(len(grams))

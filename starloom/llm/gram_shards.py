@@ -71,15 +71,15 @@ def in_portions[T](parts: Iterable[tuple[T, np.ndarray]]) -> Iterator[list[tuple
         yield portion
 
 
-def count_shards(texts: DataFrame, shards: int, table_bits: int, sample: np.ndarray, common_grams: int) -> DataFrame:
+def count_shards(texts: DataFrame, shards: int, table_bits: int, common_grams: int) -> DataFrame:
     """Count every ``text``, and return a row per ``shard``.
 
     It has the packed ``counts`` of the long contexts, the shard's share of the ``common`` grams, a tally
-    of the ``endings`` that the short contexts read, and the ``evidence`` on its grams of the ``sample``.
+    of the ``endings`` that the short contexts read, and the ``tally`` of all its grams.
     """
     tallies = texts.select("text").mapInArrow(partial(_tally, shards=shards), "shard int, pairs binary")
-    count = partial(_count_shard, shards=shards, table_bits=table_bits, sample=sample, common=common_grams // shards)
-    columns = "shard long, counts binary, common binary, endings binary, evidence binary"
+    count = partial(_count_shard, table_bits=table_bits, common=common_grams // shards)
+    columns = "shard long, counts binary, common binary, endings binary, tally binary"
     return tallies.repartitionById(shards, "shard").mapInArrow(count, columns)
 
 
@@ -94,13 +94,6 @@ def short_predictors(tables: DataFrame, table_bits: int) -> Predictors:
     return Predictors(SHORT_ORDERS, count_table(tables.select("endings"), count, 2 << table_bits))
 
 
-def sample_evidence(tables: DataFrame, shards: int, sample: np.ndarray) -> np.ndarray:
-    """What the long contexts say of each gram of the sample when that gram is left out."""
-    parts = tables.select("shard", "evidence").toArrow().sort_by("shard")["evidence"]
-    by_shard = np.frombuffer(b"".join(as_bytes(parts)), np.float16).reshape(len(sample), len(LONG_ORDERS), 2, 8)
-    return np.moveaxis(by_shard[np.argsort(shard_of(sample, shards), kind="stable").argsort()], 0, -1)
-
-
 def _tally(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for texts in blocks_of_task(batches):
         grams, _ = text_grams(texts)
@@ -110,24 +103,18 @@ def _tally(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.Record
         yield dealt(grams, np.diff(lasts, prepend=-1), shards)
 
 
-def _count_shard(
-    batches: Iterable[pa.RecordBatch], shards: int, table_bits: int, sample: np.ndarray, common: int
-) -> Iterator[pa.RecordBatch]:
+def _count_shard(batches: Iterable[pa.RecordBatch], table_bits: int, common: int) -> Iterator[pa.RecordBatch]:
     shard, long = TaskContext.get().partitionId(), Predictors(LONG_ORDERS, np.zeros(2 << table_bits, np.int64))
-    commonest = endings = added()
+    tally = added()
     for portion in in_portions((shard, pairs_of(pairs)) for batch in batches for pairs in batch["pairs"]):
-        grams, times = tally = added(*(pairs for _, pairs in portion))
-        long.add(grams, times)
-        endings = added(endings, np.stack([last_bytes(grams, max(SHORT_ORDERS) + 1), times]))
-        # Which grams count as common changes only where their cost is looked up, so a running choice will do.
-        commonest = added(commonest, tally)
-        commonest = commonest[:, np.argsort(commonest[1])[::-1][:common]]
-    evidence = long.evidence(sample[shard_of(sample, shards) == shard], leave_out=True)
+        tally = added(tally, *(pairs for _, pairs in portion))
+    grams, times = tally
+    long.add(grams, times)
     row = {
         "shard": shard,
         "counts": packed(long.counts.astype(np.float32)),
-        "common": packed(np.sort(commonest[0])),
-        "endings": packed(*endings),
-        "evidence": np.moveaxis(evidence, -1, 0).astype(np.float16).tobytes(),
+        "common": packed(np.sort(grams[np.argsort(times)[::-1][:common]])),
+        "endings": packed(*added(np.stack([last_bytes(grams, max(SHORT_ORDERS) + 1), times]))),
+        "tally": packed(grams, times),
     }
     yield pa.RecordBatch.from_pylist([row])

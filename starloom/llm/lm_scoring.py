@@ -2,6 +2,7 @@
 
 The model reads a text as its words, with A-Z in lower case and single spaces between them, and then
 an end mark. Its bit counts cover every training text, in a table of shards that grows with the corpus.
+Each shard adapts a mixer on all of its grams, start and end marks included, and the mixers are averaged.
 The costs of the commonest grams, a fixed number, go to the tasks; every other gram is sent to its shard.
 The model does not change while it scores, so a text's score depends neither on the texts scored before
 it nor on how they are partitioned.
@@ -21,13 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import gram_shards
-from starloom.llm.arrays import PackedArray, as_bytes, offsets_of, packed, runs, segment_sums, totals_by_key, unpacked
-from starloom.llm.bit_mixer import LONG_ORDERS, SHORT_ORDERS, BitMixer, Predictors, grams_of
-from starloom.llm.samples import sample_passages
+from starloom.llm.arrays import PackedArray, offsets_of, packed, runs, segment_sums, totals_by_key, unpacked
+from starloom.llm.bit_mixer import LONG_ORDERS, SHORT_ORDERS, BitMixer, Predictors
+from starloom.llm.count_tables import count_table
 from starloom.llm.texts import measured
 from starloom.storage import Scratch
 
-PASSAGE_BYTES = 128
 GRAMS_PER_UPDATE = 512
 # This much text gets one shard. Distinct contexts, and so the shards, grow about with the square root of the text.
 FIRST_SHARD_BYTES = 1 << 18
@@ -51,10 +51,9 @@ def fit_context_mixer(
     *,
     shards: int | None = None,
     table_bits: int = 22,
-    sample_bytes: int = 1 << 19,
     common_grams: int = 1 << 21,
 ) -> ContextMixer:
-    """Count the bits of all texts, then adapt the mixer online on at most ``sample_bytes`` of them.
+    """Count the bits of all texts, then adapt the mixer online on all of them.
 
     Each of the ``shards``, whose number by default follows the size of the texts, has ``2**table_bits``
     slots. A null text counts as an empty one. Without any text, every bit is predicted as even odds.
@@ -62,18 +61,12 @@ def fit_context_mixer(
     texts = training.select("doc_id", "text")
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards = shards or math.ceil(math.sqrt(corpus_bytes / FIRST_SHARD_BYTES))
-    sample, stream = np.unique(_sampled_grams(texts, sample_bytes, corpus_bytes), return_inverse=True)
-    tables = Scratch(texts.sparkSession).keep(gram_shards.count_shards(texts, shards, table_bits, sample, common_grams))
-    short = gram_shards.short_predictors(tables, table_bits)
-
-    # Each gram is left out of its own evidence, so the mixer learns how far to trust a predictor on unseen text.
-    mixer, long_evidence = BitMixer(), gram_shards.sample_evidence(tables, shards, sample)
-    for start in range(0, len(stream), GRAMS_PER_UPDATE):
-        some = stream[start : start + GRAMS_PER_UPDATE]
-        grams = sample[some]
-        mixer.learn(grams, np.concatenate([short.evidence(grams, leave_out=True), long_evidence[..., some]]))
-
-    short_counts = PackedArray(short.counts)
+    tables = Scratch(texts.sparkSession).keep(gram_shards.count_shards(texts, shards, table_bits, common_grams))
+    short_counts = PackedArray(gram_shards.short_predictors(tables, table_bits).counts)
+
+    mixer = BitMixer()
+    mixer.adopt(count_table(tables.select("counts", "tally"), partial(_adapt, short=short_counts), len(mixer.votes())))
+
     price = partial(_price_common, short=short_counts, mixer=mixer)
     priced = tables.select("counts", "common").mapInArrow(price, "pairs binary").toArrow()["pairs"]
     grams, costs = map(PackedArray, gram_shards.added(*map(gram_shards.pairs_of, priced)))
@@ -96,10 +89,31 @@ def score_texts(docs: DataFrame, model: ContextMixer) -> DataFrame:
     )
 
 
-def _sampled_grams(texts: DataFrame, sample_bytes: int, corpus_bytes: int) -> np.ndarray:
-    sample = sample_passages(texts, PASSAGE_BYTES, F.lit(sample_bytes / corpus_bytes), sample_bytes // PASSAGE_BYTES)
-    passages = [b"", *as_bytes(sample.toArrow()["passage"])]
-    return np.concatenate([grams_of(gram_shards.normalised(passage)) for passage in passages])
+def _adapt(batches: Iterable[pa.RecordBatch], votes: np.ndarray, short: PackedArray) -> None:
+    """Let a new mixer learn from each shard's grams, and add up their votes."""
+    for batch in batches:
+        for counts, tally in zip(batch["counts"], batch["tally"]):
+            mixer, predictors = BitMixer(), (Predictors(SHORT_ORDERS, short.values), _long_predictors(counts))
+            for grams, importance in _stream(*gram_shards.pairs_of(tally)):
+                # Left out of its own evidence, a gram shows how far to trust a predictor on unseen text.
+                evidence = np.concatenate([part.evidence(grams, leave_out=True) for part in predictors])
+                mixer.learn(grams, evidence, importance)
+            votes += mixer.votes()
+
+
+def _stream(grams: np.ndarray, times: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All tallied grams in a fixed random order, with importances that add up in proportion to their ``times``.
+
+    A gram that is commoner than the mean takes several turns, so that it does not rule a single update.
+    """
+    if not len(grams):
+        return
+    shares = times / times.mean()
+    turns = np.ceil(shares).astype(np.intp)
+    order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(grams)), turns))
+    for start in range(0, len(order), GRAMS_PER_UPDATE):
+        some = order[start : start + GRAMS_PER_UPDATE]
+        yield grams[some], shares[some] / turns[some]
 
 
 def _long_predictors(counts: pa.Scalar) -> Predictors:

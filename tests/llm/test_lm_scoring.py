@@ -7,7 +7,7 @@ from pyspark import TaskContext
 
 from starloom.llm import queries, queries_sql
 from starloom.llm.arrays import unpacked
-from starloom.llm.bit_mixer import ORDERS, BitMixer, Predictors, grams_of
+from starloom.llm.bit_mixer import BOUNDARY, HISTORY, ORDERS, BitMixer, Predictors, grams_of
 from starloom.llm.count_tables import count_table
 from starloom.llm.lm_scoring import fit_context_mixer, score_texts
 from starloom.llm.word_model import fit_word_model, score_words
@@ -80,6 +80,22 @@ def test_a_larger_corpus_gets_more_shards_which_count_every_bit_once(documents):
     assert counted + large.short.values.sum(dtype=float) == 9 * (len(text) + 1) * 8 * len(ORDERS)
 
 
+def test_the_mixer_learns_from_the_starts_and_ends_of_texts(documents):
+    # These texts are so short that each of their grams has a start or an end mark.
+    model = fit_context_mixer(documents(enumerate(["ta", "ro", "mi", ""] * 5)), shards=3, table_bits=16)
+    grams, predictors = grams_of(BOUNDARY * HISTORY + b"ta" + BOUNDARY), Predictors(ORDERS, np.zeros(2 << 16))
+    predictors.add(grams, np.ones(len(grams)))
+    assert model.mixer.code_lengths(grams, predictors)[-1] < BitMixer().code_lengths(grams, predictors)[-1]
+
+
+def test_the_model_depends_on_the_training_texts_and_not_on_their_ids_or_order(documents):
+    chance = random.Random(7)
+    texts = [prose(chance, 2000) for _ in range(60)]
+    one, other = (fit_context_mixer(documents(enumerate(own)), table_bits=16) for own in (texts, texts[::-1]))
+    unseen = documents([(1, prose(chance, 300))])
+    assert score_texts(unseen, one).collect() == score_texts(unseen, other).collect()
+
+
 def test_without_training_texts_every_bit_has_even_odds(documents):
     scored = score_texts(documents([(1, "taro mi"), (2, None)]), fit_context_mixer(documents([]), table_bits=16))
     assert [row.bits_per_byte for row in scored.collect()] == pytest.approx([8, 8])
