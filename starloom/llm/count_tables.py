@@ -16,13 +16,21 @@ CHUNK_CELLS = 1 << 17
 TABLES_PER_MERGE = 1024
 _CHUNKS = "start long, cells binary"
 
+type Count = Callable[[Iterable[pa.RecordBatch], np.ndarray], None]
 
-def count_table(
-    rows: DataFrame, count: Callable[[Iterable[pa.RecordBatch], np.ndarray], None], cells: int
-) -> np.ndarray:
-    """Let each task ``count`` its batches into a table of ``cells`` integers, and return the sum as floats.
 
-    The tables are added up chunk by chunk in two shuffles, so only the finished one is collected.
+def count_table(rows: DataFrame, count: Count, cells: int) -> np.ndarray:
+    """The table that ``count_chunks`` adds up, collected as floats."""
+    total = np.zeros(cells, np.float32)
+    for start, chunk in count_chunks(rows, count, cells).collect():
+        total[start : start + CHUNK_CELLS] = unpacked(chunk, np.int64)[0]
+    return total
+
+
+def count_chunks(rows: DataFrame, count: Count, cells: int) -> DataFrame:
+    """Let each task ``count`` its batches into a table of ``cells`` integers, and add the tables up in two shuffles.
+
+    Returns a row for each chunk that anything was counted into: its ``start``, and its ``cells`` as packed longs.
     """
 
     def count_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,10 +45,7 @@ def count_table(
     chunks = rows.mapInArrow(count_task, _CHUNKS).withColumn("group", group)
     for keys in (["start", "group"], ["start"]):
         chunks = chunks.repartition(*keys).sortWithinPartitions("start").mapInArrow(_add_chunks, _CHUNKS)
-    total = np.zeros(cells, np.float32)
-    for start, chunk in chunks.collect():
-        total[start : start + CHUNK_CELLS] = unpacked(chunk, np.int64)[0]
-    return total
+    return chunks
 
 
 def _add_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,8 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starloom.llm.arrays import segment_sums
+from starloom.llm.arrays import runs, segment_sums
 
+ENTRIES_AT_ONCE = 1 << 16
 REMEMBERED_STEPS = 10
 # The fit ends when a step lowers the loss by less than this share.
 TOLERANCE = 1e-6
@@ -25,6 +26,12 @@ class SparseRows(NamedTuple):
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return segment_sums(weights[self.features] * self.values, self.offsets)
 
+    def block(self, some: slice) -> SparseRows:
+        """Consecutive rows, without a copy of their entries."""
+        offsets = self.offsets[some.start : some.stop + 1]
+        entries = slice(offsets[0], offsets[-1])
+        return SparseRows(self.features[entries], self.values[entries], offsets - offsets[0])
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
@@ -35,13 +42,17 @@ def fit_logistic(
 ) -> tuple[np.ndarray, float]:
     """The weights, under an L2 ``penalty``, of the features multiplied by their ``scales``; and the bias."""
     sizes = np.diff(rows.offsets)
+    blocks = [(some, rows.block(some)) for some in runs(sizes, ENTRIES_AT_ONCE)]
     # The bias is held only lightly, enough to stay finite if all labels are equal.
     penalties = np.append(np.full(len(scales), penalty), 0.01)
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = rows.dot(weights[:-1] * scales) + weights[-1]
+        scaled, log_odds, per_feature = weights[:-1] * scales, np.zeros(len(sizes)), np.zeros(len(scales))
+        for some, block in blocks:
+            log_odds[some] = block.dot(scaled) + weights[-1]
         errors = row_weights * (sigmoid(log_odds) - labels)
-        per_feature = np.bincount(rows.features, np.repeat(errors, sizes) * rows.values, len(scales))
+        for some, block in blocks:
+            np.add.at(per_feature, block.features, np.repeat(errors[some], sizes[some]) * block.values)
         slopes = np.append(per_feature * scales, errors.sum())
         losses = row_weights * (np.logaddexp(0, log_odds) - labels * log_odds)
         loss = np.sum(losses) + np.sum(penalties * weights**2) / 2

@@ -7,11 +7,14 @@ that the thousands of harmless ones in a long text add no noise. All the others
 
 Copies are no new evidence. Equal texts count once, and near copies share the weight of one text, so
 a much copied text neither makes its own n-grams look telling nor crowds the others out of the fit.
+
+Tables with a cell for every slot exist only inside tasks. What is collected is the telling slots and
+a compressed sample of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN, as_bytes, offsets_of, sorted_distinct
-from starloom.llm.count_tables import count_table
+from starloom.llm.arrays import GOLDEN, as_bytes, offsets_of, packed, sorted_distinct, unpacked
+from starloom.llm.count_tables import count_chunks
 from starloom.llm.minhash_dedup import Likeness
 from starloom.llm.narrow_joins import join_narrow
 from starloom.llm.samples import uniform
@@ -45,9 +48,9 @@ _BLANKS_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 class ToxicityModel(NamedTuple):
-    """``features`` gives each n-gram slot its index in ``weights``, or -1. The weights include the ratios."""
+    """The telling n-gram ``slots`` in order, and their ``weights``, which include the ratios."""
 
-    features: np.ndarray
+    slots: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -78,25 +81,26 @@ def fit_toxicity_model(
     """
     with Scratch(examples.sparkSession) as scratch:
         examples = _with_weight(examples, scratch)
-        counts = count_table(examples.select("text", "toxic", "weight"), _count_grams, 2 * (SLOTS + 1)).reshape(2, -1)
-        counts /= UNITS_PER_TEXT
-        slots, ratios = _telling_slots(counts[:, :SLOTS], counts[:, SLOTS])
-        features = np.full(SLOTS, -1, np.min_scalar_type(-1 - len(slots)))
-        features[slots] = np.arange(len(slots))
-        if not counts[1, SLOTS]:
-            return ToxicityModel(features, ratios, -20.0)
-
-        share = min(sample_rows / counts[:, SLOTS].sum(), sample_entries / max(counts[:, slots].sum(), 1))
-        rows, labels, row_weights = _training_rows(examples, features, float(share), sample_rows)
+        chunks = scratch.keep(count_chunks(examples.select("text", "toxic", "weight"), _count_grams, 2 * (SLOTS + 1)))
+        is_total = F.col("start") == 2 * SLOTS
+        totals = chunks.where(is_total).collect()
+        texts = _per_label(totals[0].cells) if totals else np.zeros((2, 1))
+        slots, counts = _telling_slots(chunks.where(~is_total), texts)
+        ratios = _ratios(counts, texts)
+        if not texts[1, 0]:
+            return ToxicityModel(slots, ratios, -20.0)
+
+        share = min(sample_rows / texts.sum(), sample_entries / max(counts.sum(), 1))
+        rows, labels, row_weights = _training_rows(examples, slots, float(share), sample_rows)
     weights, bias = fit_logistic(rows, ratios, labels, penalty, row_weights)
-    return ToxicityModel(features, weights * ratios, bias)
+    return ToxicityModel(slots, weights * ratios, bias)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The probability that a text is toxic. A null text counts as an empty one, which scores by the bias alone."""
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        return [sigmoid(_feature_rows(texts, model.features).dot(model.weights) + model.bias)]
+        return [sigmoid(_feature_rows(texts, model.slots).dot(model.weights) + model.bias)]
 
     return measured(text, score, "score double")["score"]
 
@@ -147,9 +151,12 @@ def _gram_slots(text: bytes) -> Iterable[np.ndarray]:
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch], table: np.ndarray) -> None:
-    """Per label, add up the weights of the texts that have each slot, and in one more cell those of all texts."""
+    """Per label, add up the weights of the texts that have each slot, and in one more cell those of all texts.
+
+    The two cells of a slot are neighbours, so that they fall into the same chunk.
+    """
     for batch in batches:
-        for label, counts in enumerate(table.reshape(2, -1)):
+        for label, counts in enumerate(table.reshape(-1, 2).T):
             own = batch.filter(batch["toxic"].to_numpy(zero_copy_only=False) == label)
             texts = (text for block in text_blocks(own["text"]) for text in as_bytes(block))
             for text, units in zip(texts, np.ceil(own["weight"].to_numpy() * UNITS_PER_TEXT).astype(np.int64)):
@@ -159,53 +166,84 @@ def _count_grams(batches: Iterable[pa.RecordBatch], table: np.ndarray) -> None:
                 counts[np.concatenate(stretches)] += units
 
 
-def _telling_slots(counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All slots whose presence surely depends on the label, with their log-count ratios.
+def _per_label(cells: bytes) -> np.ndarray:
+    """A chunk of the count table in numbers of texts, with a row for each label."""
+    return unpacked(cells, np.int64).reshape(-1, 2).T.astype(np.float32, order="C") / UNITS_PER_TEXT
+
 
-    ``counts`` has a row for each label, and ``texts`` the number of texts with that label.
+def _telling_slots(chunks: DataFrame, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All slots whose presence surely depends on the label, in order, with their counts.
+
+    The counts have a row for each label, and so has ``texts``, the number of texts with that label.
     """
-    texts = texts[:, None].astype(np.float64) + _TINY
-    evidence = np.concatenate([_evidence(some, texts) for some in np.array_split(counts, 64, axis=1)])
-    slots = np.flatnonzero(evidence >= MIN_EVIDENCE)
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
+                counts = _per_label(cells.as_py())
+                sure = np.flatnonzero(_evidence(counts, texts) >= MIN_EVIDENCE).astype(np.int32)
+                strong = sure[np.abs(_ratios(counts[:, sure], texts)) >= MIN_RATIO]
+                clean, toxic = counts[:, strong]
+                yield pa.record_batch({"slot": start // 2 + strong, "clean": clean, "toxic": toxic})
+
+    found = chunks.mapInArrow(pick, "slot int, clean float, toxic float").toArrow().sort_by("slot")
+    slots, *counts = (column.to_numpy() for column in found.columns)
+    return slots, np.column_stack(counts).T
+
+
+def _ratios(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Each slot's log-count ratio."""
+    texts = texts.astype(np.float64) + _TINY
     # One extra occurrence, shared between the labels by their sizes, smooths the ratio without tilting it.
-    clean, toxic = counts[:, slots] / texts + 1 / texts.sum()
-    ratios = np.log(toxic / clean)
-    strong = np.abs(ratios) >= MIN_RATIO
-    return slots[strong], ratios[strong]
+    clean, toxic = counts / texts + 1 / texts.sum()
+    return np.log(toxic / clean)
 
 
 def _evidence(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Each slot's likelihood-ratio statistic against its presence being independent of the label."""
+    texts = texts.astype(np.float64) + _TINY
     seen = np.stack([counts, np.maximum(texts - counts, 0)]) + _TINY
     expected = seen.sum(axis=1, keepdims=True) * texts / texts.sum()
     return 2 * np.sum(seen * np.log(seen / expected), axis=(0, 1)).astype(np.float32)
 
 
-def _feature_rows(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    counted = []
+def _feature_counts(texts: pa.Array, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the places in ``slots`` of those that it has, and how often it has each."""
+    features = np.full(SLOTS, -1, np.min_scalar_type(-1 - len(slots)))
+    features[slots] = np.arange(len(slots))
     for text in as_bytes(texts):
         found = [own[own >= 0] for own in map(features.take, _gram_slots(text))]
-        counted.append(np.unique(np.concatenate(found, dtype=np.int32), return_counts=True))
-    present, counts = zip(*counted)
-    return SparseRows(np.concatenate(present), np.log2(1 + np.concatenate(counts)), offsets_of(list(map(len, present))))
+        yield np.unique(np.concatenate(found, dtype=np.int32), return_counts=True)
+
+
+def _feature_values(counts: np.ndarray) -> np.ndarray:
+    return np.log2(1 + counts)
+
+
+def _feature_rows(texts: pa.Array, slots: np.ndarray) -> SparseRows:
+    present, counts = zip(*_feature_counts(texts, slots))
+    offsets = offsets_of(list(map(len, present)))
+    return SparseRows(np.concatenate(present), _feature_values(np.concatenate(counts)), offsets)
 
 
 def _training_rows(
-    examples: DataFrame, features: np.ndarray, share: float, limit: int
+    examples: DataFrame, slots: np.ndarray, share: float, limit: int
 ) -> tuple[SparseRows, np.ndarray, np.ndarray]:
     """The features, labels and weights in the fit of a ``share`` of the examples by weight, ``limit`` at most."""
 
-    def as_lists(texts: pa.Array) -> list[pa.Array]:
-        rows = _feature_rows(texts, features)
-        return [pa.ListArray.from_arrays(rows.offsets, part) for part in (rows.features, rows.values)]
+    def compress(texts: pa.Array) -> list[list]:
+        counted = [np.array(pair, np.int32) for pair in _feature_counts(texts, slots)]
+        return [[pair.shape[1] for pair in counted], [packed(*pair) for pair in counted]]
 
     drawn = examples.withColumn("draw", uniform("doc_id", "text") / F.col("weight")).where(F.col("draw") < share)
-    described = drawn.withColumn("row", measured(F.col("text"), as_lists, "features array<int>, values array<double>"))
+    described = drawn.withColumn("row", measured(F.col("text"), compress, "size int, entries binary"))
     with Scratch(examples.sparkSession) as scratch:
         stored = scratch.keep(described.select("draw", "toxic", "weight", "row.*"))
         sample = stored.orderBy("draw").limit(limit).distinct().toArrow().sort_by("draw")
-    present, values = (sample[name].combine_chunks() for name in ("features", "values"))
-    offsets = offsets_of(present.value_lengths().to_numpy())
-    rows = SparseRows(present.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
+    offsets = offsets_of(sample["size"].to_numpy())
+    rows = SparseRows(np.empty(offsets[-1], np.int32), np.empty(offsets[-1]), offsets)
+    for start, end, entries in zip(offsets, offsets[1:], sample["entries"]):
+        present, counts = unpacked(entries.as_py(), np.int32, 2)
+        rows.features[start:end], rows.values[start:end] = present, _feature_values(counts)
     # A near copy that was drawn also stands for those that their low weight kept out.
     return rows, sample["toxic"].to_numpy(), np.maximum(sample["weight"].to_numpy(), min(1 / share, 1))

@@ -1,10 +1,12 @@
+import pickle
 import random
 import string
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from starloom.llm import narrow_joins, queries, toxicity
+from starloom.llm import narrow_joins, queries, sparse_logistic, toxicity
 from starloom.llm.arrays import offsets_of
 from starloom.llm.sparse_logistic import SparseRows, fit_logistic, sigmoid
 from tests.compare import assert_rows, sql_rows
@@ -67,6 +69,21 @@ def test_hundreds_of_copies_of_a_long_text_hide_no_insult(spark, documents, scra
     assert len(model.weights) < 1000
 
 
+def with_peak_bytes(action):
+    """What an action returns, and the most memory that Python and NumPy held for it in this process."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_no_table_of_all_slots_is_collected_or_sent_to_the_tasks(spark, odd_corpus):
+    model, peak = with_peak_bytes(lambda: queries.toxicity_model(spark, odd_corpus))
+    assert peak < 2 * toxicity.SLOTS
+    assert len(model.weights) > 0 and len(pickle.dumps(model)) < 1000 + 16 * len(model.weights)
+
+
 def test_labels_beyond_the_broadcast_bound_are_joined_alike(spark, odd_corpus, scratch, monkeypatch, like_a_cluster):
     tables = queries.read(spark, odd_corpus), queries.read(spark, odd_corpus, "labels"), scratch
     expected = toxicity.labelled_texts(*tables).collect()
@@ -94,3 +111,15 @@ def test_the_fit_reaches_the_optimum_of_the_dense_problem():
     weights, bias = fit_logistic(rows, scales, labels, 2.0)
     errors = sigmoid(dense * scales @ weights + bias) - labels
     assert np.abs(errors @ (dense * scales) + 2 * weights).max() < 0.2
+
+
+def test_fitting_in_blocks_takes_little_memory_and_changes_no_weight(monkeypatch):
+    chance = np.random.default_rng(0)
+    offsets = offsets_of([0, 100_000, *chance.choice([0, 300, 1200], 2000), 0])
+    rows = SparseRows(chance.integers(50, size=offsets[-1], dtype=np.int32), chance.random(offsets[-1]) / 100, offsets)
+    problem = rows, np.ones(50), chance.random(len(offsets) - 1) < 0.3, 2.0
+    (weights, bias), peak = with_peak_bytes(lambda: fit_logistic(*problem))
+    assert peak < rows.values.nbytes / 3
+    monkeypatch.setattr(sparse_logistic, "ENTRIES_AT_ONCE", len(rows.values))
+    whole_weights, whole_bias = fit_logistic(*problem)
+    assert (weights.tolist(), bias) == (whole_weights.tolist(), whole_bias)
